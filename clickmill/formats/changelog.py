@@ -2,68 +2,71 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from clickmill.formats.json_records import DOCUMENT, declared_members, is_parsed, parse_documents
-from clickmill.functions import json_values as json
+from clickmill.formats.json_records import decode_json
+from clickmill.functions.json_values import integer_sql
+from clickmill.functions.sql_text import literal, quoted
 
-ROW_KINDS = ("INSERT", "UPDATE", "DELETE")
+# Changes take effect by commit time, then by message, then by their place in the message.
 CHANGE_ORDER = ("es", "msg_id", "row_index")
+CHANGE_ORDER_SCHEMA = "es BIGINT, msg_id BIGINT, row_index INT"
+
+_ROWS = "ARRAY<MAP<STRING, STRING>>"
+_STATEMENT = f"database STRING, table STRING, type STRING, es BIGINT, ts BIGINT, data {_ROWS}, old {_ROWS}"
+_COLUMN_NAMES = {"database": "database_name", "table": "table_name", "type": "binlog_type", "ts": "captured_ms"}
 
-_HEADER = "database STRING, table STRING, type STRING, es BIGINT, ts BIGINT"
-_HEADER_COLUMNS = {"database": "database_name", "table": "table_name", "type": "binlog_type", "ts": "captured_ms"}
 
+def decode_statements(messages: DataFrame) -> DataFrame:
+    """Add `parsed` and the members of each message's statement."""
+    return decode_json(messages, _STATEMENT, rename=_COLUMN_NAMES)
 
-def changed_rows(documents: DataFrame, table: str | None = None, *, append_only: bool = False) -> DataFrame:
-    """Turn parsed messages into one row per changed database row, of one `table` or of all.
 
-    `binlog_type` is the kind of change, `row` the row after it (before it for a DELETE), and `old` the
-    former values of an update's changed columns. `append_only` drops deletes and former values, and
-    adds `op`, which is always INSERT, so that the rows can be joined and appended without retractions.
+def changed_rows(statements: DataFrame, *, append_only: bool = False) -> DataFrame:
+    """Turn decoded statements into one row per changed database row.
+
+    `binlog_type` is the kind of change, `row_values` the row after it (before it for a DELETE), and
+    `old_values` the former values of an update's changed columns. `append_only` drops deletes and former
+    values and adds `op`, always INSERT, so that the rows can be joined and appended without retractions.
     """
-    document = F.col(DOCUMENT)
-    statements = documents.select(
-        "msg_id", "arrived_at", *declared_members(_HEADER, document, _HEADER_COLUMNS), document
-    ).where(F.col("binlog_type").isin(*ROW_KINDS[: 2 if append_only else 3]))
-    if table is not None:
-        statements = statements.where(F.col("table_name") == table)
-    data, old = (json.member(document, name, as_type="array<variant>") for name in ("data", "old"))
+    kinds = ("INSERT", "UPDATE") if append_only else ("INSERT", "UPDATE", "DELETE")
+    header = ("msg_id", "arrived_at", "database_name", "table_name", "binlog_type", "es", "captured_ms")
+    pairs = "slice(arrays_zip(data, coalesce(old, array())), 1, array_size(data))"
     rows = (
-        statements.select("*", F.posexplode(F.arrays_zip(data.alias("row"), old.alias("old"))).alias("row_index", "_pair"))
-        .select("*", "_pair.*")
-        .where(F.col("row").isNotNull())
-        .drop(DOCUMENT, "_pair")
+        statements.where(F.col("binlog_type").isin(*kinds))
+        .selectExpr(*header, f"posexplode({pairs}) AS (row_index, pair)")
+        .selectExpr(*header, "row_index", "pair.*")
+        .toDF(*header, "row_index", "row_values", "old_values")
     )
-    return rows.drop("old").withColumn("op", F.lit("INSERT")) if append_only else rows
+    return rows.drop("old_values").withColumn("op", F.lit("INSERT")) if append_only else rows
 
 
-def decode_changes(messages: DataFrame, table: str | None = None, *, append_only: bool = False) -> DataFrame:
-    """Parse raw messages and return their `changed_rows`; undecodable messages give none."""
-    if table is not None:
-        # Spares parsing most messages of other tables. An escape may hide the name, so those are parsed.
-        messages = messages.where(F.col("payload").contains(table) | F.col("payload").contains("\\"))
-    return changed_rows(parse_documents(messages).where(is_parsed()), table, append_only=append_only)
+def table_changes(messages: DataFrame, table: str, *, append_only: bool = False) -> DataFrame:
+    """Return the `changed_rows` of one source table; undecodable messages give none."""
+    # Spares parsing most messages of other tables. An escape may hide the name, so those are parsed.
+    candidates = messages.where(F.col("payload").contains(f'"{table}"') | F.col("payload").contains("\\"))
+    statements = decode_statements(candidates.select("msg_id", "arrived_at", "payload"))
+    return changed_rows(statements.where(F.col("table_name") == table), append_only=append_only)
 
 
-def keyed_changes(messages: DataFrame, table: str, columns: str, *, whole_row: bool = False) -> DataFrame:
-    """Return the changes of one table that can be applied by key, those with an integer `id` and `es`.
+def keyed_changes(messages: DataFrame, table: str, columns: str) -> DataFrame:
+    """Return the changes of one table that can be applied by key: those with an integer `id` and `es`.
 
-    Besides the declared `columns` they have `arrived_at`, `_deleted` and the columns of CHANGE_ORDER.
-    `whole_row` adds `row_values` with every column that the change has, declared or not.
+    Besides `id` and the declared `columns` they have `row_values`, `arrived_at`, `_deleted` and the
+    columns of CHANGE_ORDER.
     """
-    typed = declared_members(f"id BIGINT, {columns}", F.col("row"))
-    whole = [column_texts(F.col("row")).alias("row_values")] if whole_row else []
-    return (
-        decode_changes(messages, table)
-        .select(*typed, *whole, *CHANGE_ORDER, "arrived_at", (F.col("binlog_type") == "DELETE").alias("_deleted"))
-        .where(F.col("id").isNotNull() & F.col("es").isNotNull())
-    )
+    common = ("row_values", "arrived_at", "binlog_type = 'DELETE' AS _deleted", *CHANGE_ORDER)
+    changes = table_changes(messages, table).selectExpr(*row_columns_sql(f"id BIGINT, {columns}"), *common)
+    return changes.where("id IS NOT NULL AND es IS NOT NULL")
 
 
-def column_texts(row: Column) -> Column:
-    """Map each column of a row to its text or to null."""
-    return row.try_cast("map<string,string>")
+def row_columns_sql(columns: str) -> list[str]:
+    """Read the declared columns from `row_values`. A value that doesn't fit its type is null."""
+    return _typed_sql(columns, lambda name: f"row_values[{name}]")
 
 
 def retractions(changes: DataFrame, columns: str) -> DataFrame:
@@ -71,17 +74,19 @@ def retractions(changes: DataFrame, columns: str) -> DataFrame:
 
     An insert is `+I` and a delete `-D`. An update retracts the former row, `-U`, and adds the new, `+U`.
     """
-    kind = F.col("binlog_type")
-    ops = (
-        F.when(kind == "INSERT", F.array(F.lit("+I")))
-        .when(kind == "DELETE", F.array(F.lit("-D")))
-        .otherwise(F.array(F.lit("-U"), F.lit("+U")))
-    )
-    new, old = (F.col(name).try_cast("map<string,variant>") for name in ("row", "old"))
-    unchanged = F.map_filter(new, lambda name, _: ~F.map_contains_key(old, name))
-    former = F.coalesce(F.to_variant_object(F.map_concat(unchanged, old)), F.col("row"))
-    return (
-        changes.withColumn("op", F.explode(ops))
-        .withColumn("_image", F.when(F.col("op") == "-U", former).otherwise(F.col("row")))
-        .select("msg_id", "row_index", "op", *declared_members(columns, F.col("_image")))
+    ops = "CASE binlog_type WHEN 'INSERT' THEN array('+I') WHEN 'DELETE' THEN array('-D') ELSE array('-U', '+U') END"
+    values = _typed_sql(
+        columns,
+        lambda name: f"IF(op = '-U' AND map_contains_key(old_values, {name}), old_values, row_values)[{name}]",
     )
+    return changes.selectExpr("*", f"explode({ops}) AS op").selectExpr("msg_id", "row_index", "op", *values)
+
+
+def _typed_sql(columns: str, text_of: Callable[[str], str]) -> list[str]:
+    typed = []
+    for field in T.StructType.fromDDL(columns):
+        text = text_of(literal(field.name))
+        is_integer = field.dataType == T.LongType()
+        value = integer_sql(text) if is_integer else f"try_cast({text} AS {field.dataType.simpleString()})"
+        typed.append(f"{value} AS {quoted(field.name)}")
+    return typed

@@ -8,12 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from clickmill.functions.sql_text import quoted
 from clickmill.plans.reuse import with_column_once
 
 
-def split_fields(line: Column, delimiter: str = "|") -> Column:
-    """Split on a literal delimiter, counting empty fields. Quotes and backslashes mean nothing."""
-    return F.split(line, re.escape(delimiter))
+def with_fields(lines: DataFrame, line: Column | str, delimiter: str = "|") -> DataFrame:
+    """Add the array `fields`, split on a literal delimiter. Empty fields count; quotes mean nothing."""
+    return with_column_once(lines, "fields", F.split(line, re.escape(delimiter)))
 
 
 def decode_delimited(lines: DataFrame, schema: str, text: str, delimiter: str = "|") -> DataFrame:
@@ -23,12 +24,10 @@ def decode_delimited(lines: DataFrame, schema: str, text: str, delimiter: str =
     fit its type, is null. Spark's CSV reader is not used, because it gives meaning to quotes.
     """
     declared = T.StructType.fromDDL(schema)
-    fields = F.col("_fields")
-    parsed = F.coalesce(F.size(fields) == len(declared), F.lit(False))
+    parsed = f"array_size(fields) <=> {len(declared)}"
     values = (
-        F.when(parsed, F.nullif(F.get(fields, place), F.lit(""))).try_cast(field.dataType).alias(field.name)
+        f"try_cast(CASE WHEN {parsed} AND get(fields, {place}) <> '' THEN get(fields, {place}) END"
+        f" AS {field.dataType.simpleString()}) AS {quoted(field.name)}"
         for place, field in enumerate(declared)
     )
-    return with_column_once(lines, "_fields", split_fields(F.col(text), delimiter)).select(
-        *lines.columns, parsed.alias("parsed"), *values
-    )
+    return with_fields(lines, text, delimiter).selectExpr(*map(quoted, lines.columns), f"{parsed} AS parsed", *values)

@@ -7,11 +7,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickmill.functions import json_values as json
-from clickmill.formats.json_records import DOCUMENT, is_parsed, parse_documents
+from clickmill.formats.json_records import decode_members
+from clickmill.functions.json_values import identifier_sql
+from clickmill.functions.sql_text import literal, quoted
 
 MEMBERS = "members"
-_MEMBER_MAP = "map<string,variant>"
 
 
 @dataclass(frozen=True)
@@ -22,34 +22,27 @@ class EventFormat:
     others: str = "others"
 
     def split(self, messages: DataFrame, text: str = "payload") -> DataFrame:
-        """Add `parsed`, the declared columns and `members`, a map of all other members with their types.
-
-        A declared member is a string as it is, an integer as its digits, and otherwise null.
-        """
-        document = F.col(DOCUMENT)
-        return parse_documents(messages, text, keep_fractions=True).select(
-            *messages.columns,
-            is_parsed().alias("parsed"),
-            *(json.as_identifier(json.member(document, name)).alias(name) for name in self.declared),
-            self._undeclared(document).alias(MEMBERS),
-        )
+        """Add `parsed`, the declared columns and `members`, a map of all other members with their types."""
+        return self.with_declared(decode_members(messages, text, MEMBERS)).withColumn(MEMBERS, self._undeclared())
+
+    def with_declared(self, events: DataFrame) -> DataFrame:
+        """Add `parsed` and, from `members`, the declared columns: a string as it is, an integer as its digits."""
+        columns = (f"{identifier_sql(f'{MEMBERS}[{literal(name)}]')} AS {quoted(name)}" for name in self.declared)
+        return events.selectExpr("*", f"{MEMBERS} IS NOT NULL AS parsed", *columns)
 
     def decode(self, messages: DataFrame, text: str = "payload") -> DataFrame:
         """Add `parsed`, the declared columns and the other members as the text of one JSON object."""
-        return self.split(messages, text).withColumn(self.others, F.to_json(MEMBERS)).drop(MEMBERS)
+        return self.split(messages, text).withColumn(MEMBERS, F.to_json(MEMBERS)).withColumnRenamed(MEMBERS, self.others)
 
     def encode(self, events: DataFrame, text: str = "payload") -> DataFrame:
         """Replace the declared columns and the catch-all by one JSON object. Declared columns win."""
-        declared = F.map_from_arrays(
-            F.array(*map(F.lit, self.declared)),
-            F.array(*(F.col(f"`{name}`").cast("variant") for name in self.declared)),
-        )
-        rest = F.coalesce(self._undeclared(F.col(DOCUMENT)), F.create_map().cast(_MEMBER_MAP))
+        entries = ", ".join(f"{literal(name)}, CAST({quoted(name)} AS VARIANT)" for name in self.declared)
+        rest = F.coalesce(self._undeclared(), F.create_map())
         return (
-            parse_documents(events, self.others, keep_fractions=True)
-            .withColumn(text, F.to_json(F.map_concat(declared, rest)))
-            .drop(DOCUMENT, self.others, *self.declared)
+            decode_members(events.withColumnRenamed(self.others, "_others"), "_others", MEMBERS)
+            .withColumn(text, F.to_json(F.map_concat(F.expr(f"map({entries})"), rest)))
+            .drop(MEMBERS, "_others", *self.declared)
         )
 
-    def _undeclared(self, document: Column) -> Column:
-        return F.map_filter(document.cast(_MEMBER_MAP), lambda name, _: ~name.isin(*self.declared))
+    def _undeclared(self) -> Column:
+        return F.map_filter(MEMBERS, lambda name, _: ~name.isin(list(self.declared)))

@@ -1,73 +1,99 @@
-"""JSON messages against a declared schema, tolerating missing members, wrong types and broken text."""
+"""JSON messages against a declared schema, tolerating missing members, wrong types and broken text.
+
+A message is parsed if it is exactly one strict JSON object. Names are case-sensitive, and of repeated
+names the last wins. For nested objects that takes `spark.sql.variant.allowDuplicateKeys`, which these
+functions turn on for the session.
+"""
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clickmill.functions import json_values as json
+from clickmill.functions import json_values
+from clickmill.functions.sql_text import quoted
 from clickmill.plans.reuse import with_column_once
 
-DOCUMENT = "document"
-
 _READERS = {
-    T.LongType(): json.as_integer,
-    T.StringType(): json.as_text,
-    T.DoubleType(): json.as_number,
-    T.BooleanType(): json.as_boolean,
+    T.LongType(): json_values.integer_sql,
+    T.StringType(): json_values.string_sql,
+    T.DoubleType(): json_values.number_sql,
+    T.BooleanType(): json_values.boolean_sql,
 }
+_NESTED_TYPES = (T.ArrayType, T.MapType, T.StructType, T.VariantType)
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
+
+# Spark's parsers ignore whatever follows the first value. So a text is parsed as the first element of an
+# array with this seal as the second, where it is only found if the text is one whole value.
+_SEAL = f"seal{uuid.uuid4().hex[:12]}"
 
 # Everything up to the next number like 12.0, skipping over strings.
 _UP_TO_WHOLE_FRACTION = r'\G(?:[^".]++|"(?:[^"\\]++|\\.)*+"|\.(?!0++(?![0-9eE])))*+\.0++'
 
 
-def parse_documents(messages: DataFrame, text: str = "payload", *, keep_fractions: bool = False) -> DataFrame:
-    """Add `document`: the parsed text if it is exactly one strict JSON object, else null.
+def decode_json(
+    messages: DataFrame, schema: str, text: str = "payload", rename: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Add `parsed` and a column for each declared member; a missing or mistyped one is null.
 
-    Of repeated member names the last wins. That needs `spark.sql.variant.allowDuplicateKeys`, which
-    this turns on for the session. Spark's parser would write 12.0 back as 12; `keep_fractions`
-    prevents that, for documents that are passed on whole.
+    BIGINT takes JSON integers, quoted or not; STRING takes strings, DOUBLE numbers and BOOLEAN booleans.
+    Nested types are cast. Undeclared members are checked but not built, so declare only what is needed.
     """
-    messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    original = F.col(text)
-    body = F.regexp_replace(original, _UP_TO_WHOLE_FRACTION, "$0e0") if keep_fractions else original
-    # The parser ignores whatever follows the first value. So the text is parsed as the first element of
-    # an array and its own hash as the second, which is only there if the text is one whole value.
-    seal = F.xxhash64(original)
-    sealed = F.try_parse_json(F.concat(F.lit("["), body, F.lit(","), seal.cast("string"), F.lit("]")))
-    parsed = F.col("_sealed")
-    is_one_object = original.rlike(r"\A[ \t\r\n]*+\{") & (F.try_variant_get(parsed, "$[1]", "bigint") == seal)
+    declared = T.StructType.fromDDL(schema).fields if schema else []
+    raw_members = [f"{quoted(field.name)}: {_raw_type(field)}" for field in declared]
+    shape = f"{_SEAL} ARRAY<STRUCT<{', '.join([*raw_members, f'{_SEAL}: STRING'])}>>, broken STRING"
+    body = _text_to_parse(messages, text, any(isinstance(field.dataType, _NESTED_TYPES) for field in declared))
+    sealed = F.concat(F.lit(f'{{"{_SEAL}":['), body, F.lit(f',{{"{_SEAL}":""}}]}}'))
+    document, seal = f"get(_sealed.{_SEAL}, 0)", f"get(_sealed.{_SEAL}, 1).{_SEAL}"
+    kept = [quoted(name) for name in messages.columns]
+    members = (f"{_member_sql(field)} AS {quoted((rename or {}).get(field.name, field.name))}" for field in declared)
     return (
-        with_column_once(messages, "_sealed", sealed)
-        .withColumn(DOCUMENT, F.when(is_one_object, F.try_variant_get(parsed, "$[0]", "variant")))
-        .drop("_sealed")
+        with_column_once(messages, "_sealed", F.from_json(sealed, shape, _STRICT))
+        .selectExpr(*kept, f"IF(_sealed.broken IS NULL AND {seal} IS NOT NULL, {document}, NULL) AS _document")
+        .selectExpr(*kept, "_document IS NOT NULL AS parsed", *members)
+    )
+
+
+def decode_members(messages: DataFrame, text: str = "payload", output: str = "members") -> DataFrame:
+    """Add `output`, a map of all top-level members with their JSON types; null if the text isn't parsed."""
+    body = _text_to_parse(messages, text, keep_fractions=True)
+    sealed = F.try_parse_json(F.concat(F.lit("["), body, F.lit(f',"{_SEAL}"]')))
+    members = F.expr(
+        f"""CASE WHEN try_variant_get(_sealed, '$[1]', 'string') = '{_SEAL}'
+        THEN try_variant_get(_sealed, '$[0]', 'map<string,variant>') END"""
     )
+    return with_column_once(with_column_once(messages, "_sealed", sealed), output, members).drop("_sealed")
 
 
-def is_parsed() -> Column:
-    return F.col(DOCUMENT).isNotNull()
+def encode_json(schema: str) -> Column:
+    """Write the declared columns as one JSON object. They are taken by name, whatever their order."""
+    declared = T.StructType.fromDDL(schema)
+    return F.to_json(F.struct(*map(quoted, declared.names)).cast(declared))
 
 
-def declared_members(schema: str, document: Column, rename: Mapping[str, str] | None = None) -> list[Column]:
-    """Read the members that `schema` declares. A missing or mistyped one makes only its column null.
+def _text_to_parse(messages: DataFrame, text: str, keep_fractions: bool) -> Column:
+    """A variant would turn 12.0 into the integer 12, which an exponent prevents."""
+    messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    original = F.col(quoted(text))
+    if not keep_fractions:
+        return original
+    with_exponents = F.regexp_replace(original, _UP_TO_WHOLE_FRACTION, "$0e0")
+    return F.when(original.contains(".0"), with_exponents).otherwise(original)
 
-    BIGINT takes JSON integers, quoted or not; STRING takes strings, DOUBLE numbers, BOOLEAN booleans.
-    """
-    columns = []
-    for field in T.StructType.fromDDL(schema):
-        if field.dataType not in _READERS:
-            raise ValueError(f"member {field.name} cannot be declared as {field.dataType.simpleString()}")
-        value = _READERS[field.dataType](json.member(document, field.name))
-        columns.append(value.alias((rename or {}).get(field.name, field.name)))
-    return columns
 
+def _raw_type(field: T.StructField) -> str:
+    """Both raw types hold any JSON value, so that only broken syntax makes the parser fail."""
+    return "STRING" if field.dataType == T.LongType() else "VARIANT"
 
-def decode_json(
-    messages: DataFrame, schema: str, text: str = "payload", rename: Mapping[str, str] | None = None
-) -> DataFrame:
-    """Add `parsed` and a column for each declared member; all of these are null if `parsed` is false."""
-    members = declared_members(schema, F.col(DOCUMENT), rename)
-    return parse_documents(messages, text).select(*messages.columns, is_parsed().alias("parsed"), *members)
+
+def _member_sql(field: T.StructField) -> str:
+    raw = f"_document.{quoted(field.name)}"
+    if isinstance(field.dataType, _NESTED_TYPES):
+        return f"try_cast({raw} AS {field.dataType.simpleString()})"
+    if field.dataType not in _READERS:
+        raise ValueError(f"member {field.name} cannot be declared as {field.dataType.simpleString()}")
+    return _READERS[field.dataType](raw)

@@ -1 +1,4 @@
-"""Column expressions. All of them run in the JVM and ignore the session's time zone."""
+"""Column expressions. All of them run in the JVM and ignore the session's time zone.
+
+Functions named `*_sql` take and return SQL text, so that one definition serves DataFrames and SQL jobs.
+"""

@@ -1,66 +1,37 @@
-"""Typed reading of parsed JSON. A missing or mistyped value is null and never an error."""
+"""Typed reading of JSON values. A missing or mistyped value is null and never an error."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
-_QUOTED_INTEGER = r"\A-?[0-9]+\z"
+def integer_sql(text: str) -> str:
+    """Read a JSON integer within 64 bits, quoted or not, from the value's text."""
+    return rf"CASE WHEN {text} RLIKE r'\A-?[0-9]+\z' THEN try_cast({text} AS BIGINT) END"
 
 
-def member(document: Column, *names: str, as_type: str = "variant") -> Column:
-    """Follow case-sensitive member names down from `document`."""
-    return F.try_variant_get(document, "$" + "".join(f'["{name}"]' for name in names), as_type)
+def string_sql(variant: str) -> str:
+    """Read a JSON string, unescaped."""
+    return f"CASE WHEN schema_of_variant({variant}) = 'STRING' THEN CAST({variant} AS STRING) END"
 
 
-def as_text(value: Column) -> Column:
-    """Return a JSON string, unescaped."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+def number_sql(variant: str) -> str:
+    """Read any JSON number as the nearest double."""
+    return f"CASE WHEN {kind_sql(variant)} = 'number' THEN CAST(CAST({variant} AS STRING) AS DOUBLE) END"
 
 
-def as_integer(value: Column) -> Column:
-    """Return a JSON integer within 64 bits, quoted or not."""
-    stored_type = F.schema_of_variant(value)
-    text = value.cast("string")
-    return F.when(stored_type == "BIGINT", value.try_cast("bigint")).when(
-        (stored_type == "STRING") & text.rlike(_QUOTED_INTEGER), text.try_cast("bigint")
-    )
+def boolean_sql(variant: str) -> str:
+    """Read JSON `true` or `false`."""
+    return f"CASE WHEN schema_of_variant({variant}) = 'BOOLEAN' THEN CAST({variant} AS BOOLEAN) END"
 
 
-def as_number(value: Column) -> Column:
-    """Return any JSON number as the nearest double."""
-    return F.when(kind(value) == "number", value.cast("string").cast("double"))
+def identifier_sql(variant: str) -> str:
+    """Read a JSON string as it is, or an integer as its digits. Beyond 64 bits that is a whole decimal."""
+    return rf"""CASE WHEN schema_of_variant({variant}) RLIKE r'\A(?:STRING|BIGINT|DECIMAL\([0-9]+,0\))'
+        THEN CAST({variant} AS STRING) END"""
 
 
-def as_boolean(value: Column) -> Column:
-    """Return JSON `true` or `false`."""
-    return F.when(F.schema_of_variant(value) == "BOOLEAN", value.cast("boolean"))
-
-
-def as_identifier(value: Column) -> Column:
-    """Return a JSON string as it is, or an integer of any length as its digits."""
-    return F.when((F.schema_of_variant(value) == "STRING") | is_integer(value), value.cast("string"))
-
-
-def as_elements(value: Column) -> Column:
-    """Return the elements of a JSON array."""
-    return value.try_cast("array<variant>")
-
-
-def is_integer(value: Column) -> Column:
-    """Tell whether `value` is a whole number; those beyond 64 bits are held as decimals."""
-    stored_type = F.schema_of_variant(value)
-    return (stored_type == "BIGINT") | stored_type.like("DECIMAL(%,0)")
-
-
-def kind(value: Column) -> Column:
+def kind_sql(variant: str) -> str:
     """Name the JSON type: string, number, boolean, null, array or object."""
-    stored_type = F.substring_index(F.schema_of_variant(value), "<", 1)
-    named = [F.lit(word) for word in ("STRING", "string", "BOOLEAN", "boolean", "VOID", "null")]
-    nested = [F.lit(word) for word in ("ARRAY", "array", "OBJECT", "object")]
-    return F.when(value.isNotNull(), F.coalesce(F.create_map(*named, *nested)[stored_type], F.lit("number")))
-
-
-def display_text(value: Column) -> Column:
-    """Return a string unescaped, JSON null as null and anything else as JSON text."""
-    return value.cast("string")
+    return f"""map(
+        'STRI', 'string', 'BIGI', 'number', 'DECI', 'number', 'DOUB', 'number',
+        'BOOL', 'boolean', 'VOID', 'null', 'ARRA', 'array', 'OBJE', 'object'
+    )[left(schema_of_variant({variant}), 4)]"""

@@ -2,28 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 _INTEGER = r"\A[+-]?[0-9]+\z"
 _DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 
 
-def parse_integer(text: Column) -> Column:
+def integer_sql(text: str) -> str:
     """Read an optional sign and ASCII digits within 64 bits; anything else is null.
 
     A plain cast would also accept surrounding blanks.
     """
-    return F.when(text.rlike(_INTEGER), text.try_cast("bigint"))
+    return f"CASE WHEN {text} RLIKE r'{_INTEGER}' THEN try_cast({text} AS BIGINT) END"
 
 
-def parse_decimal(text: Column) -> Column:
+def decimal_sql(text: str) -> str:
     """Read a finite decimal number, sign and exponent allowed; anything else is null."""
-    number = text.try_cast("double")
-    return F.when(text.rlike(_DECIMAL) & (F.abs(number) < float("inf")), number)
+    number = f"try_cast({text} AS DOUBLE)"
+    return f"CASE WHEN {text} RLIKE r'{_DECIMAL}' AND abs({number}) < DOUBLE('Infinity') THEN {number} END"
 
 
-def floor_div(value: Column, width: int) -> Column:
+def floor_div_sql(value: str, width: int) -> str:
     """Divide an integer by a positive `width`, towards minus infinity and without leaving 64 bits."""
-    quotient = F.call_function("div", value, F.lit(width))
-    return quotient - (value % width < 0).cast("bigint")
+    return f"(({value}) div {width} - IF(({value}) % {width} < 0, 1, 0))"

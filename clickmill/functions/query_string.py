@@ -1,55 +1,45 @@
 r"""Parameters of a logged query string.
 
 The web server writes a blank as `+` and a non-ASCII byte as `\xNN`. A piece counts only if it is
-`name=value` with a non-empty value and no further `=` except at its end, and the last piece of a name
-wins. The expressions are SQL text, so that one definition serves DataFrames and the SQL functions.
+`name=value` with a non-empty value and no further `=` except at its end, and the last piece of a name wins.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-_VALID_PIECE_OR_JUNK = r"(&[^&=]*+=[^&=]++)=*+(?=&|\z)|&[^&]*+"
-_BROKEN_ESCAPE = r"\\x(?![0-9A-Fa-f]{2})"
-
-
-def sql_string(text: str) -> str:
-    """Quote `text` as a SQL string literal."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+from clickmill.functions.sql_text import literal, quoted
 
-
-def valid_pieces_sql(query_string: str) -> str:
-    """Reduce a query string to `&name=value` for each piece that counts, with every `%` removed."""
-    return f"regexp_replace('&' || replace({query_string}, '%'), r'{_VALID_PIECE_OR_JUNK}', '$1')"
+_VALID_PIECE_OR_JUNK = r"(&[^&=]*+=[^&=]++)=*+(?=&|\z)|&[^&]*+"
+_BROKEN_ESCAPE = r"\\x(?![0-9A-Fa-f][0-9A-Fa-f])"
 
 
-def raw_value_sql(pieces: str, name: str) -> str:
-    """Take the last value of `name` from valid pieces, still escaped; empty if there is none.
+def with_params(rows: DataFrame, query_string: str, columns: Mapping[str, str]) -> DataFrame:
+    """Add a text column for each entry of `columns`, which maps column names to parameter names.
 
-    Searching the text from its end is much cheaper than building a map to read a few names.
+    A missing or undecodable parameter is null. Columns that the query doesn't use cost nothing.
     """
-    return f"substring_index(substring_index({pieces}, '&' || {name} || '=', -1), '&', 1)"
-
-
-def decoded_sql(raw_value: str) -> str:
-    """Undo the escapes of a raw value; null if it is missing or an escape lacks its two hex digits."""
-    return rf"""CASE
-        WHEN {raw_value} = '' THEN NULL
-        WHEN NOT contains({raw_value}, r'\x') THEN replace({raw_value}, '+', ' ')
-        WHEN {raw_value} NOT RLIKE r'{_BROKEN_ESCAPE}' THEN url_decode(replace({raw_value}, r'\x', '%'))
-    END"""
+    names = dict(zip(map(quoted, columns), _name_literals(columns.values()), strict=True))
+    kept = [quoted(name) for name in rows.columns]
+    return (
+        rows.selectExpr(*kept, f"{_valid_pieces_sql(query_string)} AS _pieces")
+        .selectExpr(*kept, *(f"{_raw_value_sql('_pieces', name)} AS {column}" for column, name in names.items()))
+        .selectExpr(*kept, *(f"{_decoded_sql(column)} AS {column}" for column in names))
+    )
 
 
 def param_map_sql(query_string: str) -> str:
     """Parse a query string into a map of all its decoded parameters."""
     # The one-element arrays bind a value to a name, so that it is computed once and not at every use.
-    return f"""transform(array({valid_pieces_sql(query_string)}), pieces ->
-        map_from_entries(transform(
-            array_distinct(regexp_extract_all(pieces, '&([^=]*)=')),
-            name -> (name, transform(array({raw_value_sql("pieces", "name")}), raw -> {decoded_sql("raw")})[0])
-        ))
+    return f"""transform(array({_valid_pieces_sql(query_string)}), pieces ->
+        transform(array(array_distinct(regexp_extract_all(pieces, '&([^=]*)='))), names ->
+            transform_values(
+                map_from_arrays(names, transform(names, name -> {_raw_value_sql("pieces", "name")})),
+                (name, raw) -> {_decoded_sql("raw")}
+            )
+        )[0]
     )[0]"""
 
 
@@ -74,18 +64,43 @@ def register_param_columns(spark: SparkSession, width: int) -> str:
     spark.sql(
         f"""CREATE OR REPLACE TEMPORARY FUNCTION {function}(query_string STRING, names ARRAY<STRING>)
         RETURNS TABLE({", ".join(f"value{i} STRING" for i in places)})
-        RETURN SELECT {", ".join(decoded_sql(f"raw{i}") for i in places)}
+        RETURN SELECT {", ".join(_decoded_sql(f"raw{i}") for i in places)}
         FROM (
-            SELECT {", ".join(f"{raw_value_sql('pieces', f'names[{i}]')} AS raw{i}" for i in places)}
-            FROM (SELECT {valid_pieces_sql("query_string")} AS pieces)
+            SELECT {", ".join(f"{_raw_value_sql('pieces', f'names[{i}]')} AS raw{i}" for i in places)}
+            FROM (SELECT {_valid_pieces_sql("query_string")} AS pieces)
         )"""
     )
     return function
 
 
-def names_sql(names: Sequence[str]) -> str:
+def names_sql(names: Iterable[str]) -> str:
     """Spell parameter names as a SQL array."""
+    return f"array({', '.join(_name_literals(names))})"
+
+
+def _name_literals(names: Iterable[str]) -> list[str]:
+    literals = []
     for name in names:
         if "&" in name or "=" in name:
             raise ValueError(f"{name!r} cannot be the name of a parameter")
-    return f"array({', '.join(map(sql_string, names))})"
+        literals.append(literal(name))
+    return literals
+
+
+def _valid_pieces_sql(query_string: str) -> str:
+    """Reduce a query string to `&name=value` for each piece that counts, with every `%` removed."""
+    return f"regexp_replace('&' || replace({query_string}, '%'), r'{_VALID_PIECE_OR_JUNK}', '$1')"
+
+
+def _raw_value_sql(pieces: str, name: str) -> str:
+    """Take the last value of `name` from valid pieces, still escaped; empty if there is none."""
+    return f"substring_index(substring_index({pieces}, '&' || {name} || '=', -1), '&', 1)"
+
+
+def _decoded_sql(raw_value: str) -> str:
+    """Undo the escapes of a raw value; null if it is missing or an escape lacks its two hex digits."""
+    return rf"""CASE
+        WHEN {raw_value} = '' THEN NULL
+        WHEN NOT contains({raw_value}, r'\x') THEN replace({raw_value}, '+', ' ')
+        WHEN {raw_value} NOT RLIKE r'{_BROKEN_ESCAPE}' THEN url_decode(replace({raw_value}, r'\x', '%'))
+    END"""

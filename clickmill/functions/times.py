@@ -1,13 +1,13 @@
-"""Epoch numbers, UTC days and fixed time steps."""
+"""Epoch numbers, UTC days and fixed time steps. Columns are given by name or as SQL text."""
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickmill.functions.numbers import floor_div
+from clickmill.functions.numbers import floor_div_sql
 
 DAY = dt.timedelta(days=1)
 HOUR = dt.timedelta(hours=1)
@@ -17,6 +17,9 @@ SECOND = dt.timedelta(seconds=1)
 # The first second after the years 1970 to 9999, in which an event time is believed.
 CALENDAR_END_SECONDS = 253_402_300_800
 
+# Options with which JSON and CSV keep the microseconds of a timestamp.
+EXACT_TIMESTAMPS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
+
 
 def millis(span: dt.timedelta) -> int:
     return span // dt.timedelta(milliseconds=1)
@@ -32,33 +35,37 @@ def interval_text(span: dt.timedelta) -> str:
 
 
 def midnight(day: dt.date) -> dt.datetime:
-    return dt.datetime.combine(day, dt.time(), dt.timezone.utc)
+    return dt.datetime.combine(day, dt.time(), dt.UTC)
 
 
-def plausible_millis(epoch_ms: Column) -> Column:
+def plausible_millis(epoch_ms: str) -> Column:
     """Tell whether epoch milliseconds lie in the years 1970 to 9999."""
-    return (epoch_ms >= 0) & (epoch_ms < CALENDAR_END_SECONDS * 1000)
+    return F.expr(f"{epoch_ms} >= 0 AND {epoch_ms} < {CALENDAR_END_SECONDS * 1000}")
 
 
-def plausible_seconds(epoch_seconds: Column) -> Column:
+def plausible_seconds(epoch_seconds: str) -> Column:
     """Tell whether epoch seconds lie in the years 1970 to 9999."""
-    return (epoch_seconds >= 0) & (epoch_seconds < CALENDAR_END_SECONDS)
+    return F.expr(f"{epoch_seconds} >= 0 AND {epoch_seconds} < {CALENDAR_END_SECONDS}")
 
 
-def utc_day(epoch_ms: Column) -> Column:
+def utc_day(epoch_ms: str) -> Column:
     """Return the UTC date of epoch milliseconds."""
-    return F.date_from_unix_date(floor_div(epoch_ms, millis(DAY)).try_cast("int"))
+    return F.expr(f"date_from_unix_date(try_cast({floor_div_sql(epoch_ms, millis(DAY))} AS INT))")
+
+
+def arrival_day() -> Column:
+    """Return the UTC date of `arrived_at`, named `day`."""
+    return utc_day("unix_millis(arrived_at)").alias("day")
 
 
-def utc_day_of(time: Column | str) -> Column:
-    """Return the UTC date of a timestamp."""
-    return utc_day(F.unix_millis(time))
+def with_event_day(rows: DataFrame, epoch_ms: str = "ts") -> DataFrame:
+    """Add `day`, the UTC date of the event time. Rows without a believable time are left out."""
+    return rows.where(plausible_millis(epoch_ms)).withColumn("day", utc_day(epoch_ms))
 
 
-def floor_time(time: Column | str, step: dt.timedelta) -> Column:
+def floor_time(time: str, step: dt.timedelta) -> Column:
     """Return the last multiple of `step` since the epoch that is not after `time`."""
-    epoch_us = F.unix_micros(time)
-    return F.timestamp_micros(epoch_us - F.pmod(epoch_us, F.lit(micros(step))))
+    return F.expr(f"timestamp_micros(unix_micros({time}) - pmod(unix_micros({time}), {micros(step)}))")
 
 
 def shifted(time: Column | str, span: dt.timedelta) -> Column:
@@ -67,7 +74,7 @@ def shifted(time: Column | str, span: dt.timedelta) -> Column:
 
 
 def utc_text_sql(epoch_ms: str) -> str:
-    """Return SQL that shows epoch milliseconds as `yyyy-MM-dd HH:mm:ss` in UTC, null if implausible."""
+    """Show epoch milliseconds as `yyyy-MM-dd HH:mm:ss` in UTC; null if they are not believable."""
     return (
         f"CASE WHEN {epoch_ms} >= 0 AND {epoch_ms} < {CALENDAR_END_SECONDS * 1000} THEN "
         f"CAST(timestampadd(SECOND, {epoch_ms} div 1000, TIMESTAMP_NTZ'1970-01-01') AS STRING) END"

@@ -4,14 +4,19 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable, Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickmill.functions.times import shifted
+from clickmill.functions.sql_text import quoted
+from clickmill.functions.times import micros
 from clickmill.operators.lookup import lookup_join
 from clickmill.workspace import Workspace
 
+# Up to this rank, Spark cuts each key down inside every task before it shuffles.
+_ROWS_PER_PASS = 1000
+
 
 def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
     """Keep the whole row that comes first in `order` for each key; nulls sort first.
@@ -28,33 +33,45 @@ def keep_last(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column
 
 
 def keep_spaced(
-    rows: DataFrame, key: str, time: str, tiebreak: str, gap: dt.timedelta, workspace: Workspace
+    rows: DataFrame,
+    key: str,
+    time: str,
+    row_id: str,
+    gap: dt.timedelta,
+    workspace: Workspace,
+    rows_per_pass: int = _ROWS_PER_PASS,
 ) -> DataFrame:
     """Keep a row unless one with the same key was kept less than `gap` before it.
 
-    Dropped rows don't extend the gap, so each kept row depends on the one kept before. Every pass
-    keeps the first remaining row of each key and goes on with only the keys that last beyond its gap.
-    Input that spans less than `gap` takes one pass, and no key's rows ever meet in one task.
+    Returns the three named columns and `has_copies`, which is false for a key's only row. Dropped rows
+    don't extend the gap, so each kept row depends on the one kept before. A pass walks the earliest
+    rows of every key in order. Keys with more rows go into another pass, from where their gap ends.
     """
-    columns = rows.columns
-    kept: DataFrame | None = None
+    rows = rows.select(key, time, row_id)
+    place = F.row_number().over(Window.partitionBy(key).orderBy(time, row_id))
+    reopens = f"unix_micros(element_at(kept, -1).{time}) + {micros(gap)}"
+    walk = f"""aggregate(earliest, slice(earliest, 1, 1),
+        (kept, next) -> IF(unix_micros(next.{time}) >= {reopens}, array_append(kept, next), kept))"""
+    passes: list[DataFrame] = []
     while True:
-        firsts = workspace.save(
-            rows.groupBy(key)
-            .agg(F.min_by(F.struct(*columns), F.struct(time, tiebreak)).alias("row"), F.max(time).alias("_last"))
-            .select("row.*", "_last")
+        walked, counts = workspace.save_counted(
+            rows.withColumn("place", place)
+            .where(F.col("place") <= rows_per_pass)
+            .groupBy(key)
+            .agg(F.sort_array(F.collect_list(F.struct(time, row_id))).alias("earliest"))
+            .selectExpr(key, f"{walk} AS kept", "size(earliest) AS seen"),
+            unfinished=f"seen = {rows_per_pass}",
         )
-        kept = firsts if kept is None else kept.unionByName(firsts)
-        reopened = firsts.select(key, shifted(time, gap).alias("_reopens"), "_last").where("_last >= _reopens")
-        if reopened.isEmpty():
-            return kept.select(*columns)
-        later = lookup_join(rows, reopened, [key], "left_semi", F.col(time) >= F.col("_reopens"))
-        rows = workspace.save(later)
+        passes.append(walked.selectExpr(key, "inline(kept)", f"seen > {0 if passes else 1} AS has_copies"))
+        if not counts["unfinished"]:
+            return reduce(DataFrame.unionByName, passes)
+        unfinished = walked.where(F.col("seen") == rows_per_pass).selectExpr(key, f"{reopens} AS _reopens")
+        rows = workspace.save(lookup_join(rows, unfinished, [key], "left_semi", f"unix_micros({time}) >= _reopens"))
 
 
 def _keep(
     pick: Callable[[Column, Column], Column], rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column]
 ) -> DataFrame:
-    values = [f"`{name}`" for name in rows.columns if name not in keys]
+    values = [quoted(name) for name in rows.columns if name not in keys]
     picked = rows.groupBy(*keys).agg(pick(F.struct(*values), F.struct(*order)).alias("_row"))
-    return picked.select(*keys, "_row.*").select(*(f"`{name}`" for name in rows.columns))
+    return picked.selectExpr(*(quoted(name) if name in keys else f"_row.{quoted(name)}" for name in rows.columns))

@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Sequence
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from clickmill.functions.sql_text import quoted
 from clickmill.plans.size import fits_broadcast
 from clickmill.plans.skew import hot_key_hashes, share_count
 
-STREAM_SALTS = 16
+# A stream cannot be sampled in advance, so every key of it is spread over this many tasks.
+_STREAM_SALTS = 16
 
 
 def lookup_join(
@@ -21,31 +21,30 @@ def lookup_join(
     dimension: DataFrame,
     on: Sequence[str],
     how: str = "left",
-    condition: Column | None = None,
+    condition: str | None = None,
     *,
     match_nulls: bool = False,
+    dimension_rows: int | None = None,
 ) -> DataFrame:
-    """Join `facts` to the `dimension` rows with equal `on` columns that also meet `condition`.
+    """Join `facts` to the `dimension` rows with equal `on` columns that also meet the SQL `condition`.
 
-    The dimension is measured first. If it fits the session's broadcast limit, the facts are not
-    shuffled at all. Otherwise both sides are shuffled by key, so that each task looks up its own part
-    of the dimension; the facts of a hot key are spread over many tasks, which each get a copy of
-    that key's rows. `how` is `left`, `inner`, `left_semi` or `left_anti`.
+    The dimension is measured first; a known bound on its rows can spare that pass. If it fits the
+    session's broadcast limit, the facts are not shuffled at all. Otherwise both sides are shuffled by key,
+    so that each task looks up its own part of the dimension, and the facts of a hot key are spread over
+    many tasks that each get a copy of that key's rows. `how` is `left`, `inner`, `left_semi` or `left_anti`.
     """
     keys = list(on)
-    if fits_broadcast(dimension):
+    if fits_broadcast(dimension, dimension_rows):
         dimension = dimension.hint("broadcast")
     else:
         facts, dimension = _salted(facts, dimension, keys)
+        dimension = dimension.hint("merge")
         keys.append("_salt")
     renamed = {key: f"_wanted_{key}" for key in keys}
-    matches = [
-        F.col(key).eqNullSafe(F.col(other)) if match_nulls else F.col(key) == F.col(other)
-        for key, other in renamed.items()
-    ]
-    if condition is not None:
-        matches.append(condition)
-    joined = facts.join(dimension.withColumnsRenamed(renamed), reduce(operator.and_, matches), how)
+    matches = [f"{quoted(key)} {'<=>' if match_nulls else '='} {quoted(other)}" for key, other in renamed.items()]
+    if condition:
+        matches.append(f"({condition})")
+    joined = facts.join(dimension.withColumnsRenamed(renamed), F.expr(" AND ".join(matches)), how)
     return joined.drop("_salt", *renamed.values())
 
 
@@ -55,24 +54,28 @@ def rows_with_keys(table: DataFrame, keys: DataFrame) -> DataFrame:
     The range of the first key column is pushed to the scan, where files sorted by it are skipped.
     """
     leading = F.col(keys.columns[0])
-    if isinstance(keys.schema[0].dataType, T.IntegralType | T.DateType):
-        low, high = keys.agg(F.min(leading), F.max(leading)).collect()[0]
+    key_type = keys.schema[0].dataType
+    if isinstance(key_type, T.IntegralType | T.DateType):
+        low, high = keys.agg(F.min(leading), F.max(leading)).first()
         table = table.where(leading.between(low, high) | leading.isNull())
+    elif isinstance(key_type, T.TimestampType):
+        earliest = keys.agg(F.unix_micros(F.min(leading))).first()[0]
+        table = table.where((leading >= F.timestamp_micros(F.lit(earliest))) | leading.isNull())
     return lookup_join(table, keys.distinct(), keys.columns, "left_semi", match_nulls=True)
 
 
 def _salted(facts: DataFrame, dimension: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Add `_salt` to both sides. It is a hash of the fact, so a retried task sends it the same way."""
     if facts.isStreaming:
-        salts, is_hot = STREAM_SALTS, F.lit(True)
+        salts, is_hot = _STREAM_SALTS, F.lit(True)
     else:
         salts, is_hot = share_count(facts), F.xxhash64(*keys).isin(hot_key_hashes(facts, keys))
     hashable = [
-        f"`{field.name}`"
+        quoted(field.name)
         for field in facts.schema
         if isinstance(field.dataType, T.AtomicType) and not isinstance(field.dataType, T.VariantType)
     ]
     salt = F.when(is_hot, F.pmod(F.hash(*hashable), F.lit(salts))).otherwise(0)
     copies = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
-    alike = dimension.withColumns({key: F.col(key).cast(facts.schema[key].dataType) for key in keys})
+    alike = dimension.withColumns({key: F.col(key).try_cast(facts.schema[key].dataType) for key in keys})
     return facts.withColumn("_salt", salt), alike.withColumn("_salt", F.explode(copies))

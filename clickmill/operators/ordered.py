@@ -13,9 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clickmill.plans.skew import sample_by_share
-
-_EXACT_TIMESTAMPS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
+from clickmill.functions.times import EXACT_TIMESTAMPS
+from clickmill.plans.skew import SAMPLED_PER_SHARE, sample_by_share
 
 
 @dataclass(frozen=True)
@@ -67,32 +66,29 @@ class OrderedScan:
         # One row per cut, and the cuts number at most a few per task.
         carried = F.broadcast(self._carried(sliced, totals))
         continues = (F.col("_slice") == F.col("_next_slice")) & (F.struct(*self._keys) == F.col("_cut_key"))
-        return (
-            scanned.join(carried, continues, "left")
-            .withColumns({name: total.combine(F.col(f"_before_{name}"), F.col(name)) for name, total in totals.items()})
-            .drop("_slice", *carried.columns)
-        )
+        combined = {name: total.combine(F.col(f"_before_{name}"), F.col(name)) for name, total in totals.items()}
+        return scanned.join(carried, continues, "left").withColumns(combined).drop("_slice", *carried.columns)
 
     def _choose_cuts(self, rows: DataFrame) -> tuple[Column, int]:
         """Cut after every share of a key's sampled rows, so that keys below one share get no cut."""
         points = rows.select(self._point.alias("point"))
         sample = sample_by_share(points)
+        if sample is None:
+            return F.array(), 0
         place = F.row_number().over(Window.partitionBy("point.key").orderBy("point.position"))
-        chosen = sample.rows.withColumn("place", place).where(F.col("place") % sample.per_share == 0)
+        chosen = sample.withColumn("place", place).where(F.col("place") % SAMPLED_PER_SHARE == 0)
         cuts = F.array_sort(F.collect_set("point"))
-        as_json, count = chosen.agg(F.to_json(cuts, _EXACT_TIMESTAMPS), F.size(cuts)).collect()[0]
-        return F.from_json(F.lit(as_json), T.ArrayType(points.schema["point"].dataType), _EXACT_TIMESTAMPS), count
+        as_json, count = chosen.agg(F.to_json(cuts, EXACT_TIMESTAMPS), F.size(cuts)).first()
+        return F.from_json(F.lit(as_json), T.ArrayType(points.schema["point"].dataType), EXACT_TIMESTAMPS), count
 
     def _slice(self) -> Column:
         """Count the cuts before a row by binary search. A cut is the last row of its slice."""
         strides = F.array(*(F.lit(1 << bit) for bit in reversed(range(self._cut_count.bit_length()))))
-        return F.aggregate(
-            strides,
-            F.lit(0),
-            lambda passed, stride: F.when(F.get(self._cuts, passed + stride - 1) < self._point, passed + stride).otherwise(
-                passed
-            ),
-        )
+
+        def advance(passed: Column, stride: Column) -> Column:
+            return F.when(F.get(self._cuts, passed + stride - 1) < self._point, passed + stride).otherwise(passed)
+
+        return F.aggregate(strides, F.lit(0), advance)
 
     def _within(self, total: Running, partition: Sequence[str]) -> Column:
         last = Window.currentRow if total.includes_row else -1
@@ -115,21 +111,16 @@ class OrderedScan:
         )
 
 
-def as_of_timeline(facts: DataFrame, versions: DataFrame, key: str, time: str, version: Column) -> DataFrame:
-    """Put facts and the versions of their key on one timeline, ready for `as_of_join`.
-
-    `version` is a struct whose leading fields rank it. Of a key's versions at one time, the greatest
-    stands for all.
-    """
-    best = versions.groupBy(key, time).agg(F.max(version).alias("_version")).withColumn("_is_fact", F.lit(False))
-    return facts.withColumn("_is_fact", F.lit(True)).unionByName(best, allowMissingColumns=True)
-
-
-def as_of_join(timeline: DataFrame, key: str, time: str, fact_id: str, output: str) -> DataFrame:
-    """Give each fact, as `output`, the greatest version of its key at or before its time, or null.
+def as_of_join(facts: DataFrame, versions: DataFrame, key: str, time: str, row_id: str, version: str) -> DataFrame:
+    """Give each fact the greatest `version` of its key at or before its time, or null.
 
-    Facts are never paired with versions: one ordered scan carries the greatest version along.
+    Both sides have the columns `key`, `time` and `row_id`, which tells the rows of one moment apart.
+    `version` is a struct column of `versions` whose leading fields rank it. Facts are never paired with
+    versions: one ordered scan carries the greatest version along.
     """
-    scan = OrderedScan(timeline, [key], [time, "_is_fact", fact_id])
-    widened = scan.add(timeline, **{output: running_max(F.col("_version"))})
-    return widened.where("_is_fact").drop("_is_fact", "_version")
+    timeline = facts.withColumn("_is_fact", F.lit(True)).unionByName(
+        versions.select(key, time, row_id, version, F.lit(False).alias("_is_fact")), allowMissingColumns=True
+    )
+    scan = OrderedScan(timeline, [key], [time, "_is_fact", row_id])
+    widened = scan.add(timeline, _latest=running_max(F.col(version))).where("_is_fact")
+    return widened.select(*facts.columns, F.col("_latest").alias(version))

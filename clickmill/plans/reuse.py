@@ -20,10 +20,9 @@ def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Evaluate `rows` in full, once, and keep them for a `with` block. Lost blocks are recomputed."""
+    """Keep `rows` from their first use to the end of a `with` block. Lost blocks are recomputed."""
     rows.persist()
     try:
-        rows.count()
         yield rows
     finally:
         rows.unpersist()

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from clickmill.functions.sql_text import quoted
+
 _SLOT_BYTES = 8
 _UNITS = {"": 1, "k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40}
 
@@ -19,25 +20,24 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(number) * _UNITS[unit]
 
 
-def measured_bytes(rows: DataFrame) -> int:
-    """Add up the uncompressed size of `rows` with one pass over their variable-length columns."""
-    row_bytes = F.lit(_SLOT_BYTES * (len(rows.columns) + 1)).cast("bigint")
-    for field in rows.schema:
-        length = _variable_bytes(rows[f"`{field.name}`"], field.dataType)
-        if length is not None:
-            row_bytes = row_bytes + F.coalesce(length, F.lit(0))
-    return rows.agg(F.sum(row_bytes)).collect()[0][0] or 0
+def measured_bytes(rows: DataFrame, row_count: int | None = None) -> int:
+    """Add up the uncompressed size of `rows`. That takes a pass, unless they are counted and of fixed width."""
+    fixed = _SLOT_BYTES * (len(rows.columns) + 1)
+    lengths = [f"coalesce({length}, 0)" for length in map(_length_sql, rows.schema) if length]
+    if row_count is not None and not lengths:
+        return fixed * row_count
+    return rows.selectExpr(f"sum({' + '.join([f'{fixed}L', *lengths])})").first()[0] or 0
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Tell, by measuring them, whether `rows` are within the session's broadcast limit."""
+def fits_broadcast(rows: DataFrame, row_count: int | None = None) -> bool:
+    """Tell, by their `measured_bytes`, whether `rows` are within the session's broadcast limit."""
     limit = broadcast_limit(rows.sparkSession)
-    return limit >= 0 and measured_bytes(rows) <= limit
+    return limit >= 0 and measured_bytes(rows, row_count) <= limit
 
 
-def _variable_bytes(column: Column, data_type: T.DataType) -> Column | None:
-    if isinstance(data_type, T.StringType | T.BinaryType):
-        return F.octet_length(column)
-    if isinstance(data_type, T.ArrayType | T.MapType | T.StructType | T.VariantType):
-        return F.octet_length(F.to_json(column))
+def _length_sql(field: T.StructField) -> str | None:
+    if isinstance(field.dataType, T.StringType | T.BinaryType):
+        return f"octet_length({quoted(field.name)})"
+    if isinstance(field.dataType, T.ArrayType | T.MapType | T.StructType | T.VariantType):
+        return f"octet_length(to_json({quoted(field.name)}))"
     return None

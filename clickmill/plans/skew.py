@@ -6,23 +6,19 @@ The findings only decide how work is spread. No result depends on them.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickmill.session import shuffle_partitions
 
-_SHARES_PER_TASK = 4
-_SAMPLED_PER_SHARE = 40
-
+# Inputs with fewer rows than this session setting are not worth splitting, however uneven their keys.
+MIN_ROWS_SETTING = "spark.clickmill.skew.minRows"
+# So many sampled rows stand for one share, which is a quarter of one task's fair load.
+SAMPLED_PER_SHARE = 40
 
-@dataclass(frozen=True)
-class Sample:
-    """Sampled rows, and how many of them stand for one share: a quarter of one task's fair load."""
-
-    rows: DataFrame
-    per_share: int
+_DEFAULT_MIN_ROWS = 200_000
+_SHARES_PER_TASK = 4
 
 
 def share_count(rows: DataFrame) -> int:
@@ -30,14 +26,18 @@ def share_count(rows: DataFrame) -> int:
     return _SHARES_PER_TASK * shuffle_partitions(rows.sparkSession)
 
 
-def sample_by_share(rows: DataFrame) -> Sample:
-    """Draw a sample whose size follows the number of tasks, not the size of the data."""
-    fraction = _SAMPLED_PER_SHARE * share_count(rows) / max(rows.count(), 1)
-    return Sample(rows.sample(min(fraction, 1.0), seed=1), _SAMPLED_PER_SHARE)
+def sample_by_share(rows: DataFrame) -> DataFrame | None:
+    """Draw a sample whose size follows the number of tasks; None if the rows are too few to matter."""
+    count = rows.count()
+    if count <= int(rows.sparkSession.conf.get(MIN_ROWS_SETTING, str(_DEFAULT_MIN_ROWS))):
+        return None
+    return rows.sample(min(SAMPLED_PER_SHARE * share_count(rows) / count, 1.0), seed=1)
 
 
 def hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     """Return `xxhash64` of each key that holds a share or more: at most about one per share."""
     sample = sample_by_share(rows.select(F.xxhash64(*keys).alias("key_hash")))
-    hot = sample.rows.groupBy("key_hash").count().where(F.col("count") >= sample.per_share)
+    if sample is None:
+        return []
+    hot = sample.groupBy("key_hash").count().where(F.col("count") >= SAMPLED_PER_SHARE)
     return [row.key_hash for row in hot.collect()]

@@ -1 +1 @@
-"""Outputs. Each takes `write(rows, batch_id)`, and the stored ones ignore a batch they already hold."""
+"""Outputs. They are filled by column name, and ignore a batch that they already hold."""

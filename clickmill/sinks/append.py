@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, field, replace
-from typing import ClassVar, Self
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.streaming import DataStreamWriter
 
 from clickmill.sinks.declared import by_name, no_rows, pass_over, publish
 from clickmill.sources.source import Source
@@ -20,26 +20,28 @@ _PLAIN_FOLDER_NAME = r"\A[A-Za-z0-9_.-]{1,100}\z"
 
 @dataclass(frozen=True)
 class AppendTable:
-    """Files in `<path>/[<column>=<value>/...]batch=<id>/`, which any loader or Spark job can read.
+    """Files below `path`, in one folder for each value of the `partition_by` columns.
 
-    Declare it once, without a path, and place it with `at`. `writers` spreads each batch evenly over
-    that many tasks. `options` go to Spark's writer and reader alike. A table belongs to one
-    checkpoint, because batch ids start again with a new one.
+    Declare it once, without a path, and place it with `at`. A stream with this one output uses Spark's
+    file sink. Any other writes `batch=<id>` folders, which also loaders other than Spark see only when
+    complete. A table belongs to one checkpoint, because batch ids start again with a new one.
     """
 
-    accepts_updates: ClassVar[bool] = False
-
     schema: str
     format: str = "parquet"
     partition_by: tuple[str, ...] = ()
     options: Mapping[str, str] = field(default_factory=dict)
-    writers: int | None = None
-    rows_per_file: int | None = None
     path: str = ""
 
-    def at(self, path: str, **changes: object) -> Self:
-        """Place the declaration at `path`, with any other fields changed."""
-        return replace(self, path=path.rstrip("/"), **changes)
+    def at(self, path: str, **options: object) -> Self:
+        """Place the declaration at `path`, with further options for Spark's writer and reader."""
+        added = {name: str(value) for name, value in options.items()}
+        return replace(self, path=path.rstrip("/"), options={**self.options, **added})
+
+    def stream_writer(self, stream: DataFrame) -> DataStreamWriter:
+        """Describe Spark's own file sink for the table."""
+        writer = by_name(stream, self.schema).writeStream.format(self.format)
+        return writer.options(path=self.path, **self.options).partitionBy(*self.partition_by)
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Store `rows` as the given batch, unless it is there already."""
@@ -48,7 +50,8 @@ class AppendTable:
         if batch.exists():
             pass_over(rows)
         else:
-            publish(self._writer(rows), root, batch)
+            writer = by_name(rows, self.schema).write.format(self.format)
+            publish(writer.options(**self.options).partitionBy(*self.partition_by), root, batch)
         # A partitioned batch is complete before its first partition moves, so a retry moves the rest.
         for partition in _partitions(batch, len(self.partition_by)):
             (batch / partition).publish_as(root / f"{partition}/{_BATCH}{batch_id}")
@@ -65,23 +68,26 @@ class AppendTable:
         """Read all stored batches."""
         if not Location(spark, self.path).exists():
             return no_rows(spark, self.schema)
-        return self.as_source().read(spark).select(*(f"`{name}`" for name in StructType.fromDDL(self.schema).names))
+        return by_name(self.as_source(spark).read(spark), self.schema)
+
+    def read_batches(self, spark: SparkSession, batch_ids: Iterable[int]) -> DataFrame:
+        """Read some batches of a table without partitions."""
+        folders = [f"{self.path}/{_BATCH}{batch_id}" for batch_id in batch_ids]
+        return spark.read.format(self.format).schema(self.schema).options(**self.options).load(folders)
 
-    def as_source(self) -> Source:
-        """Declare the table as the input of another job."""
+    def stream(self, spark: SparkSession) -> DataFrame:
+        """Read the stored batches and those still to come."""
+        return self.as_source(spark).stream(spark)
+
+    def as_source(self, spark: SparkSession) -> Source:
+        """Declare the table as the input of another job, which may start before the first batch is written."""
+        Location(spark, self.path).ensure_folder()
         options = dict(self.options) if self.partition_by else {**self.options, "recursiveFileLookup": "true"}
         return Source(self.path, self.schema, self.format, options)
 
     def _batches(self, root: Location) -> Location:
         return root / "_batches" if self.partition_by else root
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        rows = by_name(rows, self.schema)
-        writer = (rows.repartition(self.writers) if self.writers else rows).write
-        if self.rows_per_file:
-            writer = writer.option("maxRecordsPerFile", self.rows_per_file)
-        return writer.format(self.format).options(**self.options).partitionBy(*self.partition_by)
-
 
 def folder_name(name: Column) -> Column:
     """Turn a name from the data into a safe folder name: itself if it is plain, else a digest of it."""

@@ -3,33 +3,28 @@
 from __future__ import annotations
 
 import uuid
-from typing import Protocol
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from clickmill.functions.sql_text import quoted
 from clickmill.storage import Location
 
+BatchWriter = Callable[[DataFrame, int], None]
 
-class Sink(Protocol):
-    """An output of a job."""
-
-    accepts_updates: bool
-
-    def write(self, rows: DataFrame, batch_id: int) -> None: ...
+STAGING = "_staging"
 
 
 def by_name(rows: DataFrame, schema: str) -> DataFrame:
     """Pick and order the declared columns by their names. A missing one is an error."""
     declared = StructType.fromDDL(schema)
-    return rows.select(*(f"`{name}`" for name in declared.names)).to(declared)
+    return rows.selectExpr(*map(quoted, declared.names)).to(declared)
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """Return an empty table that the optimizer knows to be empty, so that joins with it cost nothing."""
-    columns = (F.lit(None).cast(field.dataType).alias(field.name) for field in StructType.fromDDL(schema))
-    return spark.range(1).select(*columns).limit(0)
+    return spark.range(1).select().to(StructType.fromDDL(schema)).limit(0)
 
 
 def publish(writer: DataFrameWriter, root: Location, target: Location) -> None:
@@ -37,7 +32,7 @@ def publish(writer: DataFrameWriter, root: Location, target: Location) -> None:
 
     Whatever a failed attempt leaves behind stays hidden from readers.
     """
-    attempt = root / f"_staging/{uuid.uuid4().hex}"
+    attempt = root / f"{STAGING}/{uuid.uuid4().hex}"
     writer.save(attempt.path)
     attempt.publish_as(target)
 

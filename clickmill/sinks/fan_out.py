@@ -1,13 +1,16 @@
-"""Writing one batch to several outputs while reading its source once."""
+"""Writing rows to several outputs while reading and decoding their source once."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickmill.plans.reuse import cached
 from clickmill.sinks.append import AppendTable
-from clickmill.streaming.run import BatchWriter
+from clickmill.sinks.declared import BatchWriter
 
 QUARANTINE = AppendTable("msg_id BIGINT, arrived_at TIMESTAMP, reason STRING, text STRING")
 
@@ -23,14 +26,33 @@ def fan_out(*writers: BatchWriter) -> BatchWriter:
     return write
 
 
-def undecodable(messages: DataFrame, text: str = "payload") -> DataFrame:
-    """Return the messages whose `parsed` is false as rows for the quarantine, with their original text."""
-    return messages.where(~F.col("parsed")).withColumns({"reason": F.lit("undecodable"), "text": F.col(text)})
+def print_batch(batch: DataFrame, batch_id: int) -> None:
+    """Show the first rows of a batch on standard output, as Spark's console sink does."""
+    print(f"Batch {batch_id}")
+    batch.show(truncate=80)
 
 
-def with_quarantine(write: BatchWriter, quarantine: str, text: str = "payload") -> BatchWriter:
-    """Hand the messages whose `parsed` is true to `write`, and store the others at `quarantine`."""
-    return fan_out(
-        lambda batch, batch_id: write(batch.where("parsed"), batch_id),
-        lambda batch, batch_id: QUARANTINE.at(quarantine).write(undecodable(batch, text), batch_id),
-    )
+def undecodable(messages: DataFrame, text: str = "payload") -> DataFrame:
+    """Return the messages whose `parsed` is false as rows for the quarantine, with their original text."""
+    return messages.where("NOT parsed").selectExpr("msg_id", "arrived_at", "'undecodable' AS reason", f"{text} AS text")
+
+
+@contextmanager
+def quarantining(
+    messages: DataFrame, quarantine: str, batch_id: int | None = None, *, keep_text: bool = False
+) -> Iterator[DataFrame]:
+    """Offer the messages whose `parsed` is true, then store the others at `quarantine`.
+
+    The offered ones lose their `payload` unless `keep_text` is set. A stream gives its `batch_id`; a batch
+    job adds to the quarantine with every run.
+    """
+    if not keep_text:
+        messages = messages.withColumn("payload", F.expr("IF(parsed, NULL, payload)"))
+    table = QUARANTINE.at(quarantine)
+    with cached(messages):
+        parsed = messages.where("parsed").drop("parsed")
+        yield parsed if keep_text else parsed.drop("payload")
+        if batch_id is None:
+            table.append(undecodable(messages))
+        else:
+            table.write(undecodable(messages), batch_id)

@@ -6,17 +6,21 @@ for an upsert topic or a key-value store, and needs nothing but Spark.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from typing import ClassVar, NamedTuple, Self
+from typing import NamedTuple, Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickmill.functions.times import micros
 from clickmill.operators.dedup import keep_last
 from clickmill.operators.lookup import rows_with_keys
-from clickmill.sinks.declared import by_name, no_rows, pass_over, publish
+from clickmill.plans.reuse import cached
+from clickmill.sinks.declared import STAGING, by_name, no_rows, pass_over, publish
+from clickmill.sinks.topic import is_message_stream
 from clickmill.storage import Location
 
 DELETED = "_deleted"
@@ -25,6 +29,13 @@ _PREFIX = "batches-"
 _MERGE_FACTOR = 16
 
 
+class Expiry(NamedTuple):
+    """A row may be forgotten once its time `column` lies more than `after` behind that of the newest row."""
+
+    column: str
+    after: dt.timedelta
+
+
 class _Span(NamedTuple):
     """The batches from `first` to `last`, held in one folder with at most one row per key."""
 
@@ -44,34 +55,61 @@ class KeyedTable:
     stale row cannot bring a key back. Declare the table once, without a path, and place it with `at`.
     """
 
-    accepts_updates: ClassVar[bool] = True
-
     schema: str
     key: tuple[str, ...]
     version: tuple[str, ...] = ()
+    expiry: Expiry | None = None
     path: str = ""
 
-    def at(self, path: str, **changes: object) -> Self:
-        """Place the declaration at `path`, with any other fields changed."""
-        return replace(self, path=path.rstrip("/"), **changes)
+    def at(self, path: str) -> Self:
+        """Place the declaration at `path`."""
+        return replace(self, path=path.rstrip("/"))
+
+    def check_location(self, spark: SparkSession) -> None:
+        """Refuse a path that names a topic or holds an append-only table: neither can take updates."""
+        own_folders = (STAGING, _PREFIX)
+        if is_message_stream(self.path) or not all(
+            name.startswith(own_folders) for name in Location(spark, self.path).folders()
+        ):
+            raise ValueError(f"{self.path} is append-only, but this output revises rows and needs a keyed table")
 
-    def write(self, rows: DataFrame, batch_id: int, *, forget: Column | None = None) -> None:
+    def write(self, rows: DataFrame, batch_id: int) -> None:
         """Upsert `rows`, at most one per key, unless the batch is stored already.
 
-        A row whose optional `_deleted` column is true deletes its key. Older rows that meet `forget`
-        are left out the next time their folders are merged.
+        A row whose optional `_deleted` column is true deletes its key.
         """
         spark = rows.sparkSession
         root = Location(spark, self.path)
         spans = self._spans(root)
+        if not spans:
+            self.check_location(spark)
         if any(span.first <= batch_id <= span.last for span in spans):
             pass_over(rows)
             return
-        self._merge_older(spark, root, spans, batch_id, forget)
+        if self.expiry is None:
+            self._merge_older(spark, root, spans, batch_id)
+        elif len(spans) >= _MERGE_FACTOR:
+            self._drop_expired(spark, root, spans)
         deleted = F.coalesce(DELETED, F.lit(False)) if DELETED in rows.columns else F.lit(False)
         stamped = rows.withColumns({DELETED: deleted, _WRITTEN_IN: F.lit(batch_id)})
         self._publish(by_name(stamped, self._stored_schema), root, _Span(batch_id, batch_id))
 
+    def add(self, rows: DataFrame, batch_id: int, amounts: Sequence[str], *, empty_when: str = "false") -> None:
+        """Like `write`, but the `amounts` are added to the stored ones. Rows that end up empty are deleted."""
+        spark = rows.sparkSession
+        if not amounts or self.last_batch(spark, before=batch_id) is None:
+            self.write(rows.withColumn(DELETED, F.expr(empty_when)), batch_id)
+            return
+        values = [name for name in rows.columns if name not in self.key]
+        with cached(rows):
+            stored = self.read(spark, before=batch_id, keys=rows.select(*self.key)).select(*self.key, *amounts)
+            summed = (
+                rows.unionByName(stored, allowMissingColumns=True)
+                .groupBy(*self.key)
+                .agg(*((F.sum if name in amounts else F.max)(name).alias(name) for name in values))
+            )
+            self.write(summed.withColumn(DELETED, F.expr(empty_when)), batch_id)
+
     def read(
         self,
         spark: SparkSession,
@@ -82,15 +120,29 @@ class KeyedTable:
     ) -> DataFrame:
         """Read the table as it is, or as it was `before` a batch, which makes a retried batch repeatable.
 
-        `keys` holds some or all of the key columns and limits the read to the rows that match it.
+        `keys` limits the read to matching rows. Its columns must never change for a key of the table.
         """
         spans = self._spans(Location(spark, self.path), before)
         rows = self._newest(spark, spans, keys).drop(_WRITTEN_IN)
         return rows if with_deleted else rows.where(~F.col(DELETED)).drop(DELETED)
 
-    def is_new(self, spark: SparkSession, before: int | None = None) -> bool:
-        """Tell whether no batch was written, at all or `before` the given one."""
-        return not self._spans(Location(spark, self.path), before)
+    def written_in(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """Read the rows that one batch upserted."""
+        written = self._newest(spark, [_Span(batch_id, batch_id)])
+        return written.where(~F.col(DELETED)).drop(DELETED, _WRITTEN_IN)
+
+    def changes(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """Read what one batch did to the table: its keys' rows with `sign` -1 as before and +1 as after."""
+        written = self._newest(spark, [_Span(batch_id, batch_id)])
+        earlier = self._spans(Location(spark, self.path), batch_id)
+        before = self._newest(spark, earlier, written.select(*self.key))
+        after = self._winners(before.unionByName(written)) if earlier else written
+        signed = after.withColumn("sign", F.lit(1)).unionByName(before.withColumn("sign", F.lit(-1)))
+        return signed.where(~F.col(DELETED)).drop(DELETED, _WRITTEN_IN)
+
+    def last_batch(self, spark: SparkSession, before: int | None = None) -> int | None:
+        """Return the id of the last batch written, at all or `before` the given one."""
+        return max((span.last for span in self._spans(Location(spark, self.path), before)), default=None)
 
     def superseded_folders(self, spark: SparkSession) -> list[str]:
         """List the folders that were merged into others. Retention tooling may remove them."""
@@ -117,11 +169,12 @@ class KeyedTable:
         rows = spark.read.schema(self._stored_schema).parquet(*(f"{self.path}/{span.folder}" for span in spans))
         if keys is not None:
             rows = rows_with_keys(rows, keys)
-        return rows if len(spans) == 1 else keep_last(rows, self.key, [*self.version, _WRITTEN_IN])
+        return rows if len(spans) == 1 else self._winners(rows)
+
+    def _winners(self, rows: DataFrame) -> DataFrame:
+        return keep_last(rows, self.key, [*self.version, _WRITTEN_IN])
 
-    def _merge_older(
-        self, spark: SparkSession, root: Location, spans: Sequence[_Span], batch_id: int, forget: Column | None
-    ) -> None:
+    def _merge_older(self, spark: SparkSession, root: Location, spans: Sequence[_Span], batch_id: int) -> None:
         """Merge finished blocks of 16, 256, ... batches: reads stay short and a row is rewritten rarely."""
         blocks: dict[_Span, list[_Span]] = defaultdict(list)
         for span in spans:
@@ -132,8 +185,14 @@ class KeyedTable:
             blocks[_Span(first, first + width - 1)].append(span)
         for block, parts in blocks.items():
             if len(parts) > 1:
-                rows = self._newest(spark, parts)
-                self._publish(rows if forget is None else rows.where(~forget), root, block)
+                self._publish(self._newest(spark, parts), root, block)
+
+    def _drop_expired(self, spark: SparkSession, root: Location, spans: Sequence[_Span]) -> None:
+        """Rewrite the whole table, which expiry keeps bounded, without its expired rows."""
+        with cached(self._newest(spark, spans)) as rows:
+            time = F.unix_micros(self.expiry.column)
+            horizon = rows.agg(F.max(time) - micros(self.expiry.after)).first()[0]
+            self._publish(rows.where(time >= F.lit(horizon)), root, _Span(spans[0].first, spans[-1].last))
 
     def _publish(self, rows: DataFrame, root: Location, span: _Span) -> None:
         publish(rows.sortWithinPartitions(*self.key).write.format("parquet"), root, root / span.folder)

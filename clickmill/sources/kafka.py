@@ -11,15 +11,24 @@ from pyspark.sql.types import StructType
 
 from clickmill.sources.source import Source
 
+KAFKA_SCHEME = "kafka://"
 _MAX_SHARDS = 1 << 16
 
 
+def kafka_address(location: str) -> tuple[str, dict[str, str]]:
+    """Split `kafka://<brokers>/<topic>` into the topic and the option that names the brokers."""
+    brokers, _, topic = location.removeprefix(KAFKA_SCHEME).partition("/")
+    if not brokers or not topic:
+        raise ValueError(f"{location} is not of the form kafka://<brokers>/<topic>")
+    return topic, {"kafka.bootstrap.servers": brokers}
+
+
 @dataclass(frozen=True)
 class KafkaSource(Source):
     """`location` is the topic; `options` name the brokers, as in `kafka.bootstrap.servers`.
 
-    The schema picks from `msg_id`, `arrived_at`, `shard` and `msg_key`, and its last column takes the
-    message text.
+    `msg_id`, `arrived_at`, `shard` and `msg_key` come from the broker. If the schema has one other column,
+    it takes the message text. If it has several, they are members of the message, a JSON object.
     """
 
     format: str = "kafka"
@@ -43,15 +52,17 @@ class KafkaSource(Source):
 
     def messages(self, records: DataFrame) -> DataFrame:
         """Give the connector's records the declared columns. `msg_id` is unique and rises within a shard."""
-        *envelope, text = StructType.fromDDL(self.schema).names
-        known = {
+        declared = StructType.fromDDL(self.schema)
+        columns = {
             "msg_id": F.col("offset") * _MAX_SHARDS + F.col("partition"),
             "arrived_at": F.col("timestamp"),
             "shard": F.col("partition"),
             "msg_key": F.col("key").cast("string"),
         }
-        message_text = F.make_valid_utf8(F.col("value").cast("string"))
-        return records.select(*(known[name].alias(name) for name in envelope), message_text.alias(text))
+        body = StructType([field for field in declared if field.name not in columns])
+        text = F.make_valid_utf8(F.col("value").cast("string"))
+        columns |= {name: text if len(body) == 1 else F.from_json(text, body)[name] for name in body.names}
+        return records.select(*(columns[name].alias(name) for name in declared.names))
 
 
 def _epoch_ms(time: dt.datetime) -> str:

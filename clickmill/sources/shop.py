@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from clickmill.sources.database import DatabaseSource
+from clickmill.sources.kafka import KAFKA_SCHEME, KafkaSource, kafka_address
 from clickmill.sources.source import Source
 
 ENVELOPE = "msg_id BIGINT, arrived_at TIMESTAMP"
@@ -28,12 +30,19 @@ SCHEMAS = {
     "route_rules": "rule_id BIGINT, event_key STRING, topic STRING, enabled BOOLEAN, published_at TIMESTAMP",
 }
 
+_TEXT_FEEDS = {"access_log", "action_feed", "event_feed", "binlog_feed", "product_docs"}
+
 
 def declare(name: str, location: str) -> Source:
-    """Declare the named table as Parquet at `location`."""
-    return Source(location, SCHEMAS[name])
+    """Declare the named table at `location`: Parquet files, `kafka://<brokers>/<topic>` or a JDBC address."""
+    if location.startswith(KAFKA_SCHEME):
+        topic, brokers = kafka_address(location)
+        return KafkaSource(topic, SCHEMAS[name], options=brokers)
+    if location.startswith("jdbc:"):
+        return DatabaseSource(location, SCHEMAS[name], options={"dbtable": name})
+    return Source(location, SCHEMAS[name], rebalance_by="msg_id" if name in _TEXT_FEEDS else None)
 
 
-def table(data_dir: str, name: str) -> Source:
+def stored(data_dir: str, name: str) -> Source:
     """Declare the named table of a folder that holds `<name>.parquet` for each."""
     return declare(name, f"{data_dir.rstrip('/')}/{name}.parquet")

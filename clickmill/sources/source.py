@@ -11,18 +11,22 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickmill.functions.times import utc_day_of
+from clickmill.functions.times import utc_day
 from clickmill.storage import Location
 
 _RATE_LIMITS = {"maxfilespertrigger", "maxbytespertrigger", "maxoffsetspertrigger"}
+# Spark gives a task at least 4 MB of a file, but much less compressed text is worth a task of parsing.
+_SMALLEST_SPLIT_BYTES = 4 << 20
+_PARSED_BYTES_PER_TASK = 128 << 10
 
 
 @dataclass(frozen=True)
 class Source:
     """Files with a declared schema. A folder that keeps receiving files serves as a topic.
 
-    Without `start`, reading begins with the earliest message. Time bounds apply to `arrived_at` and
-    are pushed to the scan. Progress is not part of a source: it lives in each run's checkpoint.
+    Without `start`, reading begins with the earliest message. Time bounds apply to `arrived_at` and are
+    pushed to the scan. `rebalance_by` names a column by which a lone file is spread over the cores if it
+    is too small to be split among them. Progress is not part of a source: it lives in a run's checkpoint.
     """
 
     location: str
@@ -30,6 +34,7 @@ class Source:
     format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
     start: dt.datetime | None = None
+    rebalance_by: str | None = None
 
     def with_options(self, **options: object) -> Self:
         """Copy the declaration with further or other reader options."""
@@ -43,29 +48,43 @@ class Source:
         """Copy the declaration without its limits on the size of a batch."""
         return replace(self, options={k: v for k, v in self.options.items() if k.lower() not in _RATE_LIMITS})
 
+    def unparsed(self) -> Self:
+        """Copy the declaration for a job that doesn't parse the text, and so gains nothing from rebalancing."""
+        return replace(self, rebalance_by=None)
+
     def read(self, spark: SparkSession, end: dt.datetime | None = None) -> DataFrame:
         """Read what has arrived, up to but excluding `end`, without touching any job's progress."""
         reader = spark.read.format(self.format).schema(self.schema).options(**self.options)
-        return self._within(reader.load(self.location), end)
+        return self._rebalanced(self._within(reader.load(self.location), end))
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """Read what has arrived and what is still to come."""
         reader = spark.readStream.format(self.format).schema(self.schema).options(**self.options)
-        return self._within(reader.load(self._stream_path(spark)), None)
+        return self._rebalanced(self._within(reader.load(self._stream_path(spark)), None))
 
-    def latest_arrival_day(self, spark: SparkSession) -> dt.date | None:
-        """Return the UTC date of the newest message, or None if there is no message."""
-        return self.read(spark).agg(utc_day_of(F.max("arrived_at"))).collect()[0][0]
+    def latest_arrival_day(self, spark: SparkSession) -> dt.date:
+        """Return the UTC date of the newest message; today's if there is no message."""
+        newest = self.unparsed().read(spark).agg(utc_day("unix_millis(max(arrived_at))"))
+        return newest.first()[0] or dt.datetime.now(dt.UTC).date()
 
     def _within(self, rows: DataFrame, end: dt.datetime | None) -> DataFrame:
         if self.start is not None:
             rows = rows.where(F.col("arrived_at") >= self.start)
         return rows if end is None else rows.where(F.col("arrived_at") < end)
 
+    def _rebalanced(self, rows: DataFrame) -> DataFrame:
+        spark = rows.sparkSession
+        size = Location(spark, self.location).file_size() if self.rebalance_by else None
+        if size is None:
+            return rows
+        tasks = min(size // _PARSED_BYTES_PER_TASK, spark.sparkContext.defaultParallelism)
+        splits = size // _SMALLEST_SPLIT_BYTES + 1
+        return rows.repartition(tasks, self.rebalance_by) if tasks > 2 * splits else rows
+
     def _stream_path(self, spark: SparkSession) -> str:
         """A file stream takes a folder or a pattern, so a single file becomes a pattern matching only it."""
-        if not Location(spark, self.location).is_file():
+        if Location(spark, self.location).file_size() is None:
             return self.location
-        folder, _, name = self.location.rpartition("/")
+        folder, slash, name = self.location.rpartition("/")
         literal_name = re.sub(r"[\\{}\[\]*?,]", r"\\\g<0>", name)
-        return f"{folder}/{{{literal_name}}}"
+        return f"{folder}{slash}{{{literal_name}}}"

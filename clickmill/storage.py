@@ -29,8 +29,28 @@ class Location:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
-    def is_file(self) -> bool:
-        return self._files.isFile(self._path)
+    def ensure_folder(self) -> None:
+        if not self.exists():
+            self._files.mkdirs(self._path)
+
+    def file_size(self) -> int | None:
+        """Return the size in bytes if this is a single file, else None."""
+        return self._files.getFileStatus(self._path).getLen() if self._files.isFile(self._path) else None
+
+    def read_text(self) -> str:
+        stream = self._files.open(self._path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def create_text(self, text: str) -> None:
+        """Write a small file that doesn't exist yet."""
+        stream = self._files.create(self._path, False)
+        try:
+            stream.write(bytearray(text.encode()))
+        finally:
+            stream.close()
 
     def folders(self, prefix: str = "") -> list[str]:
         """List the names of the sub-folders that start with `prefix`; none if the path is absent."""

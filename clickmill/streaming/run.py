@@ -8,31 +8,35 @@ from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from clickmill.functions.times import CALENDAR_END_SECONDS, SECOND, interval_text
+from clickmill.functions.times import CALENDAR_END_SECONDS, HOUR, MINUTE, SECOND, interval_text
 from clickmill.session import exclusive_settings, settings, shuffle_partitions
+from clickmill.sinks.append import AppendTable
+from clickmill.sinks.declared import BatchWriter
 from clickmill.sources.source import Source
 from clickmill.storage import Location
 from clickmill.workspace import Workspace
 
-BatchWriter = Callable[[DataFrame, int], None]
+# How far event times may run out of order, and how long idle state is kept, unless a job is told otherwise.
+ALLOWED_DISORDER = 3 * MINUTE
+STATE_RETENTION = 30 * HOUR
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
-_END_OF_TIME_SECONDS = 2 * CALENDAR_END_SECONDS
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_END_OF_INPUT = AppendTable("event_time TIMESTAMP")
 
-# State lives off the heap and commits only what changed. A cluster's own choice takes precedence.
-_DEFAULT_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
+# State lives off the heap and commits only what changed, unless the cluster has chosen a store.
+_STATE_SETTINGS = {
+    _STATE_STORE: f"{_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
-# On a local disk Spark's default checkpoint writer starts several processes for every file.
+# On a local disk Spark's default checkpoint writer starts several processes for every file, and the
+# file system keeps checksums of its own.
 _LOCAL_DISK_SETTINGS = {
-    "spark.sql.streaming.checkpointFileManagerClass": (
-        f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
-    ),
+    "spark.sql.streaming.checkpointFileManagerClass": f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager",
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
 }
 
 
@@ -61,7 +65,7 @@ class Run:
     until: Until = Until.STOPPED
 
     @classmethod
-    def once(cls, workspace: Workspace, until: Until = Until.CAUGHT_UP) -> Run:
+    def once(cls, workspace: Workspace, until: Until = Until.DRAINED) -> Run:
         """Describe a run over all present input, with a new checkpoint in `workspace`."""
         return cls(workspace.path("checkpoint"), workspace.name, until=until)
 
@@ -78,23 +82,22 @@ class Run:
         believable times. The marker moves the watermark past every window but its own, so it is
         never emitted.
         """
-        draining = self.until is Until.DRAINED
-        marker_folder = f"{self.checkpoint}/end-of-input"
-        if draining and not Location(spark, f"{marker_folder}/marker").exists():
-            marker = spark.range(0, 1, 1, 1).select(F.timestamp_seconds(F.lit(_END_OF_TIME_SECONDS)).alias("event_time"))
-            marker.write.parquet(f"{marker_folder}/marker")
-        rows = prepare((source.unthrottled() if draining else source).stream(spark))
-        markers = spark.readStream.schema("event_time TIMESTAMP").parquet(f"{marker_folder}/*")
-        return rows.unionByName(markers, allowMissingColumns=True).withWatermark("event_time", interval_text(delay))
-
-    def start(
-        self, stream: DataFrame, write: BatchWriter, mode: str = "append", *, emits_on_clock: bool = False
-    ) -> StreamingQuery:
-        """Start handing each batch of `stream` to `write`, which must tolerate getting a batch again.
-
-        With `emits_on_clock`, a batch also runs without new input when the clock has moved. Other
-        jobs have nothing to emit then, and release expired state with their next batch.
-        """
+        markers = _END_OF_INPUT.at(f"{self.checkpoint}/end-of-input")
+        if self.until is Until.DRAINED:
+            source = source.unthrottled()
+            markers.write(spark.sql(f"SELECT timestamp_seconds({2 * CALENDAR_END_SECONDS}) AS event_time"), 0)
+        elif markers.batch_ids(spark):
+            raise ValueError(f"{self.checkpoint} was drained, so every further row would be late; take a new one")
+        marker_stream = spark.readStream.schema(markers.schema).parquet(f"{markers.path}/batch=*")
+        rows = prepare(source.stream(spark)).unionByName(marker_stream, allowMissingColumns=True)
+        return rows.withWatermark("event_time", interval_text(delay))
+
+    def append(self, stream: DataFrame, table: AppendTable, *, emits_on_clock: bool = False) -> StreamingQuery:
+        """Start appending `stream` to its only output."""
+        return self.launch(stream.sparkSession, table.stream_writer(stream), emits_on_clock=emits_on_clock)
+
+    def each_batch(self, stream: DataFrame, write: BatchWriter, mode: str = "append") -> StreamingQuery:
+        """Start handing each batch of `stream` to `write`, which must tolerate getting a batch again."""
         spark = stream.sparkSession
         adaptive = {"spark.sql.adaptive.enabled": spark.conf.get("spark.sql.adaptive.enabled")}
 
@@ -103,7 +106,14 @@ class Run:
             with settings(batch.sparkSession, adaptive):
                 write(batch, batch_id)
 
-        writer = stream.writeStream.outputMode(mode).foreachBatch(write_batch)
+        return self.launch(spark, stream.writeStream.outputMode(mode).foreachBatch(write_batch))
+
+    def launch(self, spark: SparkSession, writer: DataStreamWriter, *, emits_on_clock: bool = False) -> StreamingQuery:
+        """Start any sink with this run's checkpoint, name and pace.
+
+        With `emits_on_clock`, a batch also runs without new input when the watermark has moved. Other
+        jobs have nothing to emit then, and release expired state with their next batch.
+        """
         writer = writer.option("checkpointLocation", self.checkpoint)
         if self.name:
             writer = writer.queryName(self.name)
@@ -115,9 +125,11 @@ class Run:
             return writer.start()
 
     def _settings(self, spark: SparkSession, emits_on_clock: bool) -> dict[str, str]:
-        defaults = dict(_DEFAULT_SETTINGS)
+        defaults = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+        if spark.conf.get(_STATE_STORE, None) is None:
+            defaults |= _STATE_SETTINGS
         if Location(spark, self.checkpoint).is_on_local_disk:
-            defaults.update(_LOCAL_DISK_SETTINGS)
+            defaults |= _LOCAL_DISK_SETTINGS
         return {
             **{key: value for key, value in defaults.items() if spark.conf.get(key, None) is None},
             "spark.sql.shuffle.partitions": str(shuffle_partitions(spark)),

@@ -9,7 +9,8 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from clickmill.session import is_local
 from clickmill.storage import Location
@@ -51,6 +52,12 @@ class Workspace:
         rows.write.parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
+    def save_counted(self, rows: DataFrame, **conditions: str) -> tuple[DataFrame, dict[str, int]]:
+        """Like `save`, and count in the same pass the rows that meet each SQL condition."""
+        observation = Observation()
+        counts = (F.count_if(F.expr(condition)).alias(name) for name, condition in conditions.items())
+        return self.save(rows.observe(observation, *counts)), observation.get
+
     def discard(self) -> None:
         """Remove the folder, after which nothing saved in it can be read."""
         Location(self.spark, self.root).remove()
