@@ -15,7 +15,7 @@ from clickmill.sources.kafka import KAFKA_SCHEME, kafka_address
 CONSOLE = "console"
 DEFAULT_WRITERS = 4
 
-_LINES = AppendTable("line STRING, writer INT", format="text", partition_by=("writer",))
+_LINES = AppendTable("line STRING, writer STRING", format="text", partition_by=("writer",))
 
 
 def is_message_stream(location: str) -> bool:
@@ -58,7 +58,7 @@ class Topic:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Read `msg_id`, `payload` and `writer` of all messages in a folder."""
-        return _LINES.at(self.location).read(spark).select(*from_line("line"), "writer")
+        return _LINES.at(self.location).read(spark).select(*from_line("line"), F.col("writer").cast("int"))
 
     def connector(self) -> tuple[str, dict[str, str]]:
         """Name Spark's connector for a message stream, with its options."""

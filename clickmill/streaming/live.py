@@ -28,7 +28,7 @@ def figure_states(figures: Figures, stream: DataFrame) -> DataFrame:
     """Keep one small state row for a key's totals and one for each distinct value, so that no set grows."""
     if not figures.distinct:
         return figures.of(stream)
-    return figures.members(stream).groupBy(*figures.keys, "measure", "member").agg(*figures.total_columns(), _is_new())
+    return _stamped(figures.members(stream)).groupBy(*figures.keys, "measure", "member").agg(*figures.total_columns(), _is_new())
 
 
 def store_figures(figures: Figures, states: DataFrame, batch_id: int, table: KeyedTable) -> None:
@@ -47,9 +47,13 @@ def first_rows(stream: DataFrame, keys: Sequence[str | Column], order: Sequence[
     No row is ever revised. If one of the keys has a watermark, keys are forgotten as it passes.
     """
     first = F.min_by(F.struct(*stream.columns), F.struct(*order)).alias("row")
-    return stream.groupBy(*keys).agg(first, _is_new()).where("is_new").select("row.*")
+    return _stamped(stream).groupBy(*keys).agg(first, _is_new()).where("is_new").select("row.*")
 
 
 def _is_new() -> Column:
     """A stream's current timestamp is that of its batch, also on a retry. A new group has seen only one."""
-    return F.expr("min(current_timestamp()) = max(current_timestamp()) AS is_new")
+    return F.expr("min(_batch_time) = max(_batch_time) AS is_new")
+
+
+def _stamped(stream: DataFrame) -> DataFrame:
+    return stream.withColumn("_batch_time", F.current_timestamp())

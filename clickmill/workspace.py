@@ -52,7 +52,7 @@ class Workspace:
         rows.write.parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
-    def save_counted(self, rows: DataFrame, **conditions: str) -> tuple[DataFrame, dict[str, int]]:
+    def save_counted(self, rows: DataFrame, /, **conditions: str) -> tuple[DataFrame, dict[str, int]]:
         """Like `save`, and count in the same pass the rows that meet each SQL condition."""
         observation = Observation()
         counts = (F.count_if(F.expr(condition)).alias(name) for name, condition in conditions.items())
