@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from clickmill.functions.sql_text import literal, quoted
@@ -30,12 +32,20 @@ def ensure_table_like(spark: SparkSession, table: str, model: str) -> None:
 
 
 def load_by_name(rows: DataFrame, table: str) -> None:
-    """Replace the contents of `table` by `rows`, matching columns by name. Columns not given are null."""
+    """Replace the contents of a Parquet `table` by `rows`, matching columns by name. Columns not given are null.
+
+    Each load is a new folder of the database, and the table is pointed at it only when it is complete.
+    """
     spark = rows.sparkSession
-    known = {name.lower() for name in spark.table(table).columns}
+    declared = spark.table(table).schema
+    known = {name.lower() for name in declared.names}
     if unknown := [name for name in rows.columns if name.lower() not in known]:
         raise ValueError(f"{table} has no column {', '.join(unknown)}")
-    spark.sql(f"INSERT OVERWRITE {_qualified(table)} BY NAME SELECT * FROM {{rows}}", rows=rows)
+    entry = spark.catalog.getTable(_qualified(table))
+    folder = f"{spark.catalog.getDatabase(quoted(entry.database)).locationUri}/{entry.name}-{uuid.uuid4().hex[:12]}"
+    rows.to(declared).write.parquet(folder)
+    spark.sql(f"ALTER TABLE {_qualified(table)} SET LOCATION {literal(folder)}")
+    spark.catalog.refreshTable(_qualified(table))
 
 
 def _qualified(name: str) -> str:

@@ -1,8 +1,8 @@
 """JSON messages against a declared schema, tolerating missing members, wrong types and broken text.
 
 A message is parsed if it is exactly one strict JSON object. Names are case-sensitive, and of repeated
-names the last wins. For nested objects that takes `spark.sql.variant.allowDuplicateKeys`, which these
-functions turn on for the session.
+names the last wins. That takes `spark.sql.variant.allowDuplicateKeys`, which these functions turn on for
+the session. `from_json` is not used, because it reads any value as a string and overlooks trailing text.
 """
 
 from __future__ import annotations
@@ -15,21 +15,22 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clickmill.functions import json_values
-from clickmill.functions.sql_text import quoted
+from clickmill.functions.sql_text import literal, quoted
+from clickmill.functions.times import EXACT_TIMESTAMPS
 from clickmill.plans.reuse import with_column_once
 
+# For each declared type, the type in which a member is extracted and the function that then checks it.
+# Of all JSON values, only a string can be extracted as BINARY.
 _READERS = {
-    T.LongType(): json_values.integer_sql,
-    T.StringType(): json_values.string_sql,
-    T.DoubleType(): json_values.number_sql,
-    T.BooleanType(): json_values.boolean_sql,
+    T.LongType(): ("STRING", json_values.integer_sql),
+    T.StringType(): ("BINARY", "CAST({} AS STRING)".format),
+    T.DoubleType(): ("VARIANT", json_values.number_sql),
+    T.BooleanType(): ("VARIANT", json_values.boolean_sql),
 }
-_NESTED_TYPES = (T.ArrayType, T.MapType, T.StructType, T.VariantType)
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
 
-# Spark's parsers ignore whatever follows the first value. So a text is parsed as the first element of an
+# Spark's parser ignores whatever follows the first value. So a text is parsed as the first element of an
 # array with this seal as the second, where it is only found if the text is one whole value.
-_SEAL = f"seal{uuid.uuid4().hex[:12]}"
+_SEAL = uuid.uuid4().hex[:16]
 
 # Everything up to the next number like 12.0, skipping over strings.
 _UP_TO_WHOLE_FRACTION = r'\G(?:[^".]++|"(?:[^"\\]++|\\.)*+"|\.(?!0++(?![0-9eE])))*+\.0++'
@@ -41,59 +42,48 @@ def decode_json(
     """Add `parsed` and a column for each declared member; a missing or mistyped one is null.
 
     BIGINT takes JSON integers, quoted or not; STRING takes strings, DOUBLE numbers and BOOLEAN booleans.
-    Nested types are cast. Undeclared members are checked but not built, so declare only what is needed.
+    Nested types are cast. `rename` gives members other column names.
     """
-    declared = T.StructType.fromDDL(schema).fields if schema else []
-    raw_members = [f"{quoted(field.name)}: {_raw_type(field)}" for field in declared]
-    shape = f"{_SEAL} ARRAY<STRUCT<{', '.join([*raw_members, f'{_SEAL}: STRING'])}>>, broken STRING"
-    body = _text_to_parse(messages, text, any(isinstance(field.dataType, _NESTED_TYPES) for field in declared))
-    sealed = F.concat(F.lit(f'{{"{_SEAL}":['), body, F.lit(f',{{"{_SEAL}":""}}]}}'))
-    document, seal = f"get(_sealed.{_SEAL}, 0)", f"get(_sealed.{_SEAL}, 1).{_SEAL}"
-    kept = [quoted(name) for name in messages.columns]
-    members = (f"{_member_sql(field)} AS {quoted((rename or {}).get(field.name, field.name))}" for field in declared)
-    return (
-        with_column_once(messages, "_sealed", F.from_json(sealed, shape, _STRICT))
-        .selectExpr(*kept, f"IF(_sealed.broken IS NULL AND {seal} IS NOT NULL, {document}, NULL) AS _document")
-        .selectExpr(*kept, "_document IS NOT NULL AS parsed", *members)
-    )
+    extracted, columns = [], []
+    for member in T.StructType.fromDDL(schema) if schema else ():
+        raw_type, value = _reading(member)
+        extracted.append(f"{quoted(member.name)}: {raw_type}")
+        columns.append(f"{value} AS {quoted((rename or {}).get(member.name, member.name))}")
+    documents = _with_object(messages, text, "_document", f"STRUCT<{', '.join(extracted)}>")
+    return documents.selectExpr(*map(quoted, messages.columns), "_document IS NOT NULL AS parsed", *columns)
 
 
 def decode_members(messages: DataFrame, text: str = "payload", output: str = "members") -> DataFrame:
     """Add `output`, a map of all top-level members with their JSON types; null if the text isn't parsed."""
-    body = _text_to_parse(messages, text, keep_fractions=True)
-    sealed = F.try_parse_json(F.concat(F.lit("["), body, F.lit(f',"{_SEAL}"]')))
-    members = F.expr(
-        f"""CASE WHEN try_variant_get(_sealed, '$[1]', 'string') = '{_SEAL}'
-        THEN try_variant_get(_sealed, '$[0]', 'map<string,variant>') END"""
-    )
-    return with_column_once(with_column_once(messages, "_sealed", sealed), output, members).drop("_sealed")
+    return _with_object(messages, text, output, "MAP<STRING, VARIANT>")
 
 
 def encode_json(schema: str) -> Column:
     """Write the declared columns as one JSON object. They are taken by name, whatever their order."""
     declared = T.StructType.fromDDL(schema)
-    return F.to_json(F.struct(*map(quoted, declared.names)).cast(declared))
+    return F.to_json(F.struct(*map(quoted, declared.names)).cast(declared), EXACT_TIMESTAMPS)
 
 
-def _text_to_parse(messages: DataFrame, text: str, keep_fractions: bool) -> Column:
-    """A variant would turn 12.0 into the integer 12, which an exponent prevents."""
+def _with_object(messages: DataFrame, text: str, output: str, object_type: str) -> DataFrame:
+    """Parse each text once and add it as a struct or map; null unless it is one JSON object."""
     messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     original = F.col(quoted(text))
-    if not keep_fractions:
-        return original
-    with_exponents = F.regexp_replace(original, _UP_TO_WHOLE_FRACTION, "$0e0")
-    return F.when(original.contains(".0"), with_exponents).otherwise(original)
-
-
-def _raw_type(field: T.StructField) -> str:
-    """Both raw types hold any JSON value, so that only broken syntax makes the parser fail."""
-    return "STRING" if field.dataType == T.LongType() else "VARIANT"
-
-
-def _member_sql(field: T.StructField) -> str:
-    raw = f"_document.{quoted(field.name)}"
-    if isinstance(field.dataType, _NESTED_TYPES):
-        return f"try_cast({raw} AS {field.dataType.simpleString()})"
-    if field.dataType not in _READERS:
-        raise ValueError(f"member {field.name} cannot be declared as {field.dataType.simpleString()}")
-    return _READERS[field.dataType](raw)
+    # A variant would show 12.0 as the integer 12, which an exponent prevents.
+    body = F.when(original.contains(".0"), F.regexp_replace(original, _UP_TO_WHOLE_FRACTION, "$0e0")).otherwise(original)
+    sealed = F.try_parse_json(F.concat(F.lit("["), body, F.lit(f',"{_SEAL}"]')))
+    unsealed = F.expr(
+        f"""CASE WHEN try_variant_get(_sealed, '$[1]', 'STRING') = '{_SEAL}'
+        THEN try_variant_get(_sealed, '$[0]', {literal(object_type)}) END"""
+    )
+    return with_column_once(with_column_once(messages, "_sealed", sealed), output, unsealed).drop("_sealed")
+
+
+def _reading(member: T.StructField) -> tuple[str, str]:
+    """Return the type in which to extract a member, and the SQL that makes its column from that."""
+    raw = f"_document.{quoted(member.name)}"
+    if isinstance(member.dataType, T.ArrayType | T.MapType | T.StructType | T.VariantType):
+        return member.dataType.simpleString(), raw
+    if member.dataType not in _READERS:
+        raise ValueError(f"member {member.name} cannot be declared as {member.dataType.simpleString()}")
+    raw_type, checked = _READERS[member.dataType]
+    return raw_type, checked(raw)

@@ -2,6 +2,7 @@ r"""Parameters of a logged query string.
 
 The web server writes a blank as `+` and a non-ASCII byte as `\xNN`. A piece counts only if it is
 `name=value` with a non-empty value and no further `=` except at its end, and the last piece of a name wins.
+Spark's `str_to_map` keeps the other pieces too and fails on a repeated name, so it is not used.
 """
 
 from __future__ import annotations
@@ -9,10 +10,12 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clickmill.functions.sql_text import literal, quoted
+from clickmill.plans.reuse import with_column_once
 
-_VALID_PIECE_OR_JUNK = r"(&[^&=]*+=[^&=]++)=*+(?=&|\z)|&[^&]*+"
+_PIECE_THAT_DOES_NOT_COUNT = r"&(?![^&=]*+=[^&=]++=*+(?![^&]))[^&]*+"
 _BROKEN_ESCAPE = r"\\x(?![0-9A-Fa-f][0-9A-Fa-f])"
 
 
@@ -21,34 +24,37 @@ def with_params(rows: DataFrame, query_string: str, columns: Mapping[str, str])
 
     A missing or undecodable parameter is null. Columns that the query doesn't use cost nothing.
     """
-    names = dict(zip(map(quoted, columns), _name_literals(columns.values()), strict=True))
+    names = {quoted(column): literal(f"&{name}") for column, name in columns.items()}
     kept = [quoted(name) for name in rows.columns]
     return (
-        rows.selectExpr(*kept, f"{_valid_pieces_sql(query_string)} AS _pieces")
-        .selectExpr(*kept, *(f"{_raw_value_sql('_pieces', name)} AS {column}" for column, name in names.items()))
+        rows.selectExpr(*kept, f"{_tokens_sql(query_string)} AS _tokens")
+        .selectExpr(*kept, *(f"{_raw_value_sql('_tokens', name)} AS {column}" for column, name in names.items()))
         .selectExpr(*kept, *(f"{_decoded_sql(column)} AS {column}" for column in names))
     )
 
 
-def param_map_sql(query_string: str) -> str:
-    """Parse a query string into a map of all its decoded parameters."""
-    # The one-element arrays bind a value to a name, so that it is computed once and not at every use.
-    return f"""transform(array({_valid_pieces_sql(query_string)}), pieces ->
-        transform(array(array_distinct(regexp_extract_all(pieces, '&([^=]*)='))), names ->
-            transform_values(
-                map_from_arrays(names, transform(names, name -> {_raw_value_sql("pieces", "name")})),
-                (name, raw) -> {_decoded_sql("raw")}
-            )
-        )[0]
-    )[0]"""
+def explode_params(rows: DataFrame, query_string: str) -> DataFrame:
+    """Repeat each row for every parameter that it has, with `param_name` and the decoded `value`."""
+    kept = [quoted(name) for name in rows.columns]
+    return (
+        with_column_once(rows, "_tokens", F.expr(_tokens_sql(query_string)))
+        .selectExpr("*", "posexplode(_tokens) AS (_place, _token)")
+        .where("startswith(_token, '&') AND array_position(_tokens, _token) = _place + 1")
+        .selectExpr(*kept, "substr(_token, 2) AS param_name", "get(_tokens, _place - 1) AS value")
+        .selectExpr(*kept, "param_name", f"{_decoded_sql('value')} AS value")
+    )
 
 
 def register_param_map(spark: SparkSession, function: str = "query_params") -> None:
-    """Make `query_params(query_string)` callable from SQL; it returns the map of parameters."""
+    """Make `query_params(query_string)` callable from SQL; it returns the map of all decoded parameters."""
+    names = "array_distinct(filter(tokens, token -> startswith(token, '&')))"
+    entries = f"transform({names}, name -> (substr(name, 2), {_raw_value_sql('tokens', 'name')}))"
+    # The one-element array binds the tokens to a name, so that they are computed once and not at every use.
+    raw_map = f"map_from_entries(transform(array({_tokens_sql('query_string')}), tokens -> reverse({entries}))[0])"
     spark.sql(
         f"""CREATE OR REPLACE TEMPORARY FUNCTION {function}(query_string STRING)
         RETURNS MAP<STRING, STRING>
-        RETURN {param_map_sql("query_string")}"""
+        RETURN transform_values({raw_map}, (name, raw) -> {_decoded_sql("raw")})"""
     )
 
 
@@ -61,46 +67,38 @@ def register_param_columns(spark: SparkSession, width: int) -> str:
     """
     function = f"query_param_columns_{width}"
     places = range(width)
+    raw_values = (_raw_value_sql("tokens", f"'&' || names[{i}]") + f" AS raw{i}" for i in places)
     spark.sql(
         f"""CREATE OR REPLACE TEMPORARY FUNCTION {function}(query_string STRING, names ARRAY<STRING>)
         RETURNS TABLE({", ".join(f"value{i} STRING" for i in places)})
         RETURN SELECT {", ".join(_decoded_sql(f"raw{i}") for i in places)}
-        FROM (
-            SELECT {", ".join(f"{_raw_value_sql('pieces', f'names[{i}]')} AS raw{i}" for i in places)}
-            FROM (SELECT {_valid_pieces_sql("query_string")} AS pieces)
-        )"""
+        FROM (SELECT {", ".join(raw_values)} FROM (SELECT {_tokens_sql("query_string")} AS tokens))"""
     )
     return function
 
 
 def names_sql(names: Iterable[str]) -> str:
     """Spell parameter names as a SQL array."""
-    return f"array({', '.join(_name_literals(names))})"
+    return f"array({', '.join(map(literal, names))})"
 
 
-def _name_literals(names: Iterable[str]) -> list[str]:
-    literals = []
-    for name in names:
-        if "&" in name or "=" in name:
-            raise ValueError(f"{name!r} cannot be the name of a parameter")
-        literals.append(literal(name))
-    return literals
+def _tokens_sql(query_string: str) -> str:
+    """Split the pieces that count, without any `%`, from the last to the first.
 
-
-def _valid_pieces_sql(query_string: str) -> str:
-    """Reduce a query string to `&name=value` for each piece that counts, with every `%` removed."""
-    return f"regexp_replace('&' || replace({query_string}, '%'), r'{_VALID_PIECE_OR_JUNK}', '$1')"
+    `a=1&b=&c=2` gives `2`, `&c`, `1`, `&a`. Only names start with `&`, so none is mistaken for a value.
+    """
+    pieces = f"regexp_replace('&' || replace({query_string}, '%'), r'{_PIECE_THAT_DOES_NOT_COUNT}', '')"
+    return f"reverse(split(replace({pieces}, '&', '=&'), '='))"
 
 
-def _raw_value_sql(pieces: str, name: str) -> str:
-    """Take the last value of `name` from valid pieces, still escaped; empty if there is none."""
-    return f"substring_index(substring_index({pieces}, '&' || {name} || '=', -1), '&', 1)"
+def _raw_value_sql(tokens: str, name_token: str) -> str:
+    """Take the still escaped value that stands before the first such name; null if there is none."""
+    return f"get({tokens}, int(array_position({tokens}, {name_token})) - 2)"
 
 
 def _decoded_sql(raw_value: str) -> str:
-    """Undo the escapes of a raw value; null if it is missing or an escape lacks its two hex digits."""
+    """Undo the escapes of a raw value; null if an escape lacks its two hex digits."""
     return rf"""CASE
-        WHEN {raw_value} = '' THEN NULL
         WHEN NOT contains({raw_value}, r'\x') THEN replace({raw_value}, '+', ' ')
         WHEN {raw_value} NOT RLIKE r'{_BROKEN_ESCAPE}' THEN url_decode(replace({raw_value}, r'\x', '%'))
     END"""

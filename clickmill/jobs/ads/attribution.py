@@ -12,6 +12,7 @@ from clickmill.functions.times import MINUTE, SECOND, plausible_seconds, utc_day
 from clickmill.operators.dedup import keep_first
 from clickmill.operators.intervals import IntervalJoin, mark_followed
 from clickmill.operators.ordered import as_of_join
+from clickmill.plans.skew import hot_values
 from clickmill.sinks.append import AppendTable
 from clickmill.sources.shop import stored
 from clickmill.sources.source import Source
@@ -31,21 +32,25 @@ def match_conversions(
     run: Run,
     window: dt.timedelta = ATTRIBUTION_WINDOW,
     disorder: dt.timedelta = ALLOWED_DISORDER,
+    hot_tids: tuple[int, ...] = (),
 ) -> StreamingQuery:
     """Append each conversion with every click in the `window` before it, as soon as both have arrived.
 
     Rows that come more than `disorder` out of order may miss their match; the backfill finds those.
+    `hot_tids` names tracking ids with too many clicks for one task, such as a stuck one.
     """
     conversions = ad_conversions.stream(spark).selectExpr("conversion_id", "tid", "ts AS conversion_ts")
     clicks = ad_clicks.stream(spark).selectExpr("tid", "ts AS click_ts")
-    pairs = IntervalJoin("tid", "conversion_ts", "click_ts", window).of_streams(conversions, clicks, disorder)
+    pairs = IntervalJoin("tid", "conversion_ts", "click_ts", window).of_streams(conversions, clicks, disorder, hot_tids)
     return run.append(pairs.withColumn("label", F.concat_ws(" : ", "conversion_id", "tid")), MATCHES.at(output))
 
 
 def conversion_interval_join_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the stored conversions and clicks and return their matches."""
     work = Workspace(spark, "match_conversions")
-    wait_for(match_conversions(spark, *_stored(data_dir), work.path("matches"), Run.once(work)))
+    conversions, clicks = _stored(data_dir)
+    hot_tids = hot_values(clicks.read(spark), "tid")
+    wait_for(match_conversions(spark, conversions, clicks, work.path("matches"), Run.once(work), hot_tids=hot_tids))
     return MATCHES.at(work.path("matches")).read(spark)
 
 
@@ -77,7 +82,8 @@ def credit_last_clicks(
     clicks = ad_clicks.read(spark).where("tid IS NOT NULL AND ts IS NOT NULL")
     # Inverting its bits makes the smallest id the greatest, while null stays below all.
     rank = "struct(ts, payout, ~offer_id AS offer, ~advertiser_id AS advertiser) AS click"
-    ranked = clicks.selectExpr("tid", "ts", "unix_micros(arrived_at) AS row_id", rank)
+    # The id only lets a flood of clicks in one second be split; their order decides nothing.
+    ranked = clicks.selectExpr("tid", "ts", "monotonically_increasing_id() AS row_id", rank)
     latest = as_of_join(conversions, ranked, "tid", "ts", "row_id", "click")
     credited = latest.withColumn("click", F.expr(f"IF(try_subtract(ts, click.ts) <= {window // SECOND}, click, NULL)"))
     return credited.selectExpr(

@@ -66,11 +66,11 @@ def audit_late_rows(
         source.read(spark).where("ts IS NOT NULL").select(F.lit(feed).alias("feed"), "tid", "ts", "arrived_at")
         for feed, source in (("ad_clicks", ad_clicks), ("ad_conversions", ad_conversions))
     )
-    rows = clicks.unionByName(conversions)
+    rows = clicks.unionByName(conversions).withColumn("copy", F.monotonically_increasing_id())
     # Rows that arrive together are scanned from the oldest up, so that none of them makes another late.
-    scan = OrderedScan(rows, ["feed"], ["arrived_at", "ts", "tid"])
-    scanned = scan.add(rows, newest_ts=running_max(F.col("ts")))
-    behind = scanned.withColumn("behind_seconds", F.try_subtract("newest_ts", "ts"))
+    # `copy` only lets a flood of equal rows be split; their order decides nothing.
+    scan = OrderedScan.of(rows, ["feed"], ["arrived_at", "ts", "copy"]).add(newest_ts=running_max(F.col("ts")))
+    behind = scan.rows.drop("copy").withColumn("behind_seconds", F.try_subtract("newest_ts", "ts"))
     return behind.where(f"behind_seconds IS NULL OR behind_seconds > {disorder // SECOND}")
 
 

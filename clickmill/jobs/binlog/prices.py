@@ -20,15 +20,18 @@ def build_price_history(spark: SparkSession, binlog_feed: Source) -> DataFrame:
         "id", *CHANGE_ORDER, f"struct(NOT {DELETED} AS present, IF({DELETED}, NULL, price) AS price) AS state"
     )
     last_of_moment = keep_last(changes, ["id", "es"], CHANGE_ORDER).select("id", "es", "state")
-    states = Workspace(spark, "build_price_history").save(last_of_moment).selectExpr("*", "~es AS backwards")
-    starts = (
-        OrderedScan(states, ["id"], ["es"])
-        .add(states, previous=earlier_max(F.struct("es", "state")))
-        .where("NOT state <=> previous.state")
+    states = Workspace(spark, "build_price_history").save(last_of_moment)
+    # A period is reported by the change that ends it, and an item's last period by a closing row without a time.
+    closing = states.select("id").distinct()
+    timeline = states.unionByName(closing, allowMissingColumns=True).withColumn("is_closing", F.isnull("es"))
+    turns = "NOT state <=> previous.state"
+    scan = (
+        OrderedScan.of(timeline, ["id"], ["is_closing", "es"])
+        .add(previous=earlier_max(F.struct("es", "state")))
+        .add(period=earlier_max(F.expr(f"IF({turns}, struct(es, state), NULL)")))
     )
-    periods = OrderedScan(states, ["id"], ["backwards"]).add(starts, next=earlier_max(F.col("backwards")))
-    return periods.where("state.present").selectExpr(
-        "id AS merchandise_id", "es AS valid_from_ms", "~next AS valid_to_ms", "state.price"
+    return scan.rows.where(f"{turns} AND period.state.present").selectExpr(
+        "id AS merchandise_id", "period.es AS valid_from_ms", "es AS valid_to_ms", "period.state.price"
     )
 
 

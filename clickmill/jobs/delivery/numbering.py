@@ -2,26 +2,37 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import functions as F
 
 from clickmill.sinks.append import AppendTable
-from clickmill.sources.sequence import strided_sequence
+from clickmill.sources.sequence import numbers_emitted, strided_sequence
 from clickmill.sources.shop import stored
-from clickmill.streaming.run import Run, wait_for
+from clickmill.streaming.run import Run, Until, wait_for
 from clickmill.workspace import Workspace
 
 NUMBERS = AppendTable("seq_value BIGINT, reader INT")
 
 
-def issue_numbers(spark: SparkSession, count: int, output: str, run: Run, readers: int = 4) -> StreamingQuery:
-    """Append numbers from `readers` on, without overlap or gap, until all runs together have issued `count`."""
-    return run.append(strided_sequence(spark, readers, count), NUMBERS.at(output))
+def issue_numbers(
+    spark: SparkSession, count: int, output: str, run: Run, readers: int = 4, per_batch: int = 10_000_000
+) -> None:
+    """Append the `count` numbers from `readers` on, each once, committing after `per_batch` of every reader.
+
+    A stopped job goes on from its checkpoint, which belongs to one `count` and one number of readers.
+    """
+    numbers = strided_sequence(spark, readers, min(per_batch, max(count, 1))).where(F.col("seq_value") < readers + count)
+    emitted = 0
+    while emitted < count:
+        one_batch = replace(run, until=Until.CAUGHT_UP).append(numbers, NUMBERS.at(output))
+        wait_for(one_batch)
+        emitted = numbers_emitted(one_batch)
 
 
 def strided_sequence_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Issue one number for every stored action and return them with their readers."""
     work = Workspace(spark, "issue_numbers")
-    count = stored(data_dir, "app_actions").read(spark).count()
-    wait_for(issue_numbers(spark, count, work.path("numbers"), Run.once(work)))
+    issue_numbers(spark, stored(data_dir, "app_actions").read(spark).count(), work.path("numbers"), Run.once(work))
     return NUMBERS.at(work.path("numbers")).read(spark)

@@ -19,6 +19,11 @@ _EVENT_MEMBERS = "key STRING, uid BIGINT, ts BIGINT, os STRING, site BIGINT"
 _EXPERIMENTS_RELEASE = dt.datetime(2025, 3, 7, tzinfo=dt.UTC)
 
 
+def register_schema(spark: SparkSession, registry: str, topic: str, schema: str, valid_from: dt.datetime) -> None:
+    """Publish a new version of a topic's schema. It may add and retire members, but not change their types."""
+    SchemaRegistry(spark, registry).register(topic, schema, valid_from)
+
+
 def register_shop_schemas(spark: SparkSession, registry: str) -> None:
     """Publish the schema history of the click and event topics. Doing so again changes nothing."""
     schemas = SchemaRegistry(spark, registry)

@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from clickmill.formats.event_json import MEMBERS
 from clickmill.functions.sql_text import literal, quoted
 from clickmill.jobs.events.layouts import with_member_texts
+from clickmill.operators.aggregates import Figures
 from clickmill.operators.lookup import lookup_join
 from clickmill.sinks.append import AppendTable
 from clickmill.sinks.fan_out import quarantining
@@ -25,8 +26,12 @@ from clickmill.sources.source import Source
 from clickmill.streaming.run import Run, wait_for
 from clickmill.workspace import Workspace
 
+_COMMON = "msg_id BIGINT, key STRING, uid STRING, _overflow MAP<STRING, STRING>"
 _COLUMNS = AppendTable("member_name STRING, column_name STRING")
 _PLAIN_NAME = re.compile(r"[a-z][a-z0-9]*(_[a-z0-9]+)*")
+_USAGE = Figures(
+    ("member_name",), {"filled_rows": "count(*)", "first_msg_id": "min(msg_id)", "last_msg_id": "max(msg_id)"}
+)
 
 
 def column_name(member: str) -> str:
@@ -42,23 +47,23 @@ def load_wide_events(
 ) -> StreamingQuery:
     """Append each event as one row with a text column per member, adding columns as members appear.
 
-    A client that puts ids into member names would make the table unusable. So the job stops, before it
-    writes the batch, if there would be more than `max_columns`; such events belong in the map layout.
+    A client that puts ids into member names would make the table unusable. So once it has `max_columns`,
+    further members are kept in the map `_overflow`.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         with quarantining(batch, quarantine, batch_id) as events:
-            filled = events.select(F.explode(MEMBERS)).where("value IS NOT NULL").select("key").distinct()
-            columns = {row.key: column_name(row.key) for row in filled.take(max_columns + 1)}
-            _add_columns(batch.sparkSession, output, columns, max_columns)
+            columns, overflows = _assign_columns(events, output, max_columns)
             cells = (f"{MEMBERS}[{literal(member)}] AS {quoted(column)}" for member, column in columns.items())
-            _rows(output, columns.values()).write(events.selectExpr("msg_id", "key", "uid", *cells), batch_id)
+            rest = F.map_filter(MEMBERS, lambda name, value: value.isNotNull() & ~name.isin(list(columns)))
+            rows = events.withColumn("_overflow", rest if overflows else F.lit(None))
+            _rows(output, columns.values()).write(rows.selectExpr("msg_id", "key", "uid", "_overflow", *cells), batch_id)
 
     return run.each_batch(with_member_texts(event_feed.stream(spark)), write)
 
 
 def member_columns(spark: SparkSession, path: str) -> dict[str, str]:
-    """Return the column of each member that the table at `path` has."""
+    """Return the column of each member that the table at `path` has one for."""
     return dict(sorted(_COLUMNS.at(f"{path}/columns").read(spark).collect()))
 
 
@@ -68,21 +73,14 @@ def read_wide_events(spark: SparkSession, path: str) -> DataFrame:
 
 
 def describe_wide_events(spark: SparkSession, table: str) -> DataFrame:
-    """List the wide event table's added columns, with how many rows fill each and which came first and last."""
-    events = read_wide_events(spark, table)
-    added = events.drop("msg_id", "key", "uid").columns
-    marks = ", ".join(["NULL", *(f"IF({quoted(name)} IS NULL, NULL, '{name}')" for name in added)])
-    usage = (
-        events.selectExpr("msg_id", f"explode(split(concat_ws(' ', {marks}), ' ')) AS column_name")
-        .groupBy("column_name")
-        .agg(
-            F.count("*").alias("filled_rows"),
-            F.min("msg_id").alias("first_msg_id"),
-            F.max("msg_id").alias("last_msg_id"),
-        )
-    )
-    named = lookup_join(usage, _COLUMNS.at(f"{table}/columns").read(spark), ["column_name"], "inner")
-    return named.select("member_name", *usage.columns)
+    """List the wide event table's members, with how many rows fill each and which came first and last."""
+    columns = member_columns(spark, table)
+    marks = ", ".join(f"IF({quoted(column)} IS NULL, NULL, {literal(member)})" for member, column in columns.items())
+    filled = f"concat(array({marks}), coalesce(map_keys(_overflow), array()))"
+    cells = _rows(table, columns.values()).read(spark).selectExpr("msg_id", f"explode({filled}) AS member_name")
+    usage = _USAGE.of(cells.where("member_name IS NOT NULL"))
+    named = lookup_join(usage, _COLUMNS.at(f"{table}/columns").read(spark), ["member_name"])
+    return named.select("member_name", "column_name", *_USAGE.totals)
 
 
 def event_wide_layout(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,15 +91,21 @@ def event_wide_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     return describe_wide_events(spark, work.path("events"))
 
 
-def _add_columns(spark: SparkSession, path: str, needed: dict[str, str], max_columns: int) -> None:
+def _assign_columns(events: DataFrame, path: str, max_columns: int) -> tuple[dict[str, str], bool]:
+    """Return the columns that `events` fill, and whether the table is full. Frequent new members come first."""
+    spark = events.sparkSession
     known = member_columns(spark, path)
-    if len(known | needed) > max_columns:
-        raise ValueError(f"{path} would have more than {max_columns} columns")
-    if new := [f"({literal(member)}, {literal(needed[member])})" for member in needed if member not in known]:
-        listed = spark.range(0, 1, 1, 1).selectExpr(f"inline(array({', '.join(new)})) AS (member_name, column_name)")
+    filled = events.select(F.explode(MEMBERS)).where("value IS NOT NULL").groupBy("key").count()
+    ranked = filled.orderBy(~F.col("key").isin(list(known)), F.desc("count"), "key")
+    members = [row.key for row in ranked.take(max_columns)]
+    added = {name: column_name(name) for name in [m for m in members if m not in known][: max(max_columns - len(known), 0)]}
+    if added:
+        entries = ", ".join(f"({literal(member)}, {literal(column)})" for member, column in added.items())
+        listed = spark.sql(f"SELECT inline(array({entries})) AS (member_name, column_name)")
         _COLUMNS.at(f"{path}/columns").append(listed)
+    known |= added
+    return {member: known[member] for member in members if member in known}, len(known) >= max_columns
 
 
 def _rows(path: str, columns: Iterable[str]) -> AppendTable:
-    added = "".join(f", {quoted(name)} STRING" for name in columns)
-    return AppendTable(f"msg_id BIGINT, key STRING, uid STRING{added}").at(f"{path}/rows")
+    return AppendTable(_COMMON + "".join(f", {quoted(name)} STRING" for name in columns)).at(f"{path}/rows")

@@ -16,7 +16,7 @@ def day_of(epoch_ms: str) -> str:
 
 
 def floored(epoch_ms: str, step_ms: int) -> str:
-    """Round epoch milliseconds down to a step, as a timestamp."""
+    """Return the start of the step that holds the epoch milliseconds, as a timestamp."""
     return f"epoch_ms({epoch_ms} // {step_ms} * {step_ms})"
 
 

@@ -137,11 +137,13 @@ def boundary_timer_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def _counted_on(known: DataFrame, actions: DataFrame, idle: dt.timedelta) -> DataFrame:
     """Number `actions`, going on from each user's last `known` action, which is scanned before them."""
     rows = actions.withColumn("is_new", F.lit(True)).unionByName(known, allowMissingColumns=True)
-    scan = OrderedScan(rows, ["user_id"], ["is_new", "arrived_at", "msg_id"])
-    placed = scan.add(rows, place=running_sum(F.lit(1)), previous=earlier_max(F.unix_micros("arrived_at")))
     start = f"""IF(previous IS NULL OR unix_micros(arrived_at) - previous >= {micros(idle)},
         struct(place, coalesce(running_count, 1) AS count, coalesce(counting_since, arrived_at) AS since), NULL)"""
-    counted = scan.add(placed, start=running_max(F.expr(start))).where("is_new")
-    return counted.withColumns(
+    scan = (
+        OrderedScan.of(rows, ["user_id"], ["is_new", "arrived_at", "msg_id"])
+        .add(place=running_sum(F.lit(1)), previous=earlier_max(F.unix_micros("arrived_at")))
+        .add(start=running_max(F.expr(start)))
+    )
+    return scan.rows.where("is_new").withColumns(
         {"running_count": F.expr("start.count + place - start.place"), "counting_since": F.col("start.since")}
     )

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from clickmill.functions.numbers import integer_sql
 from clickmill.functions.query_string import (
+    explode_params,
     names_sql,
-    param_map_sql,
     register_param_columns,
     register_param_map,
     with_params,
@@ -55,8 +55,7 @@ def query_params_to_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def profile_params(spark: SparkSession, access_log: Source) -> DataFrame:
     """List the parameters that clients really send, and how many of their values are broken or integers."""
     values = (
-        with_query_string(access_log.read(spark))
-        .selectExpr("arrived_at", f"explode({param_map_sql('query_string')}) AS (param_name, value)")
+        explode_params(with_query_string(access_log.read(spark)), "query_string")
         .groupBy("param_name", "value")
         .agg(F.count("*").alias("messages"), F.min("arrived_at").alias("first_seen"))
     )

@@ -18,6 +18,7 @@ from clickmill.operators.dedup import keep_last
 from clickmill.operators.lookup import lookup_join
 from clickmill.sinks.append import AppendTable
 from clickmill.sinks.keyed import DELETED, KeyedTable
+from clickmill.sinks.topic import publish_upserts
 from clickmill.sources.shop import stored
 from clickmill.sources.source import Source
 from clickmill.streaming.run import Run, wait_for
@@ -112,11 +113,18 @@ def cached_site_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def widen_and_revise(
-    spark: SparkSession, app_actions: Source, site_zones: Source, binlog_feed: Source, store: str, run: Run
+    spark: SparkSession,
+    app_actions: Source,
+    site_zones: Source,
+    binlog_feed: Source,
+    store: str,
+    run: Run,
+    upsert_topic: str | None = None,
 ) -> StreamingQuery:
     """Keep every action with its site as it is now: a change to a site revises the actions already stored.
 
-    Revisions need a keyed store, so a topic or an append-only table is refused as the target.
+    Revisions need a keyed store, so a topic or an append-only table is refused as the target. New and revised
+    rows can also be sent, by key, to a compacted `upsert_topic`.
     """
     widened = WIDENED_ACTIONS.at(store)
     widened.check_location(spark)
@@ -136,6 +144,8 @@ def widen_and_revise(
             revised = sites.subtract(former).union(former.subtract(sites)).select("site_id")
             actions = actions.unionByName(widened.read(session, before=batch_id, keys=revised).select(*actions.columns))
         widened.write(lookup_join(actions, sites, ["site_id"]), batch_id)
+        if upsert_topic:
+            publish_upserts(widened.upsert_records(session, batch_id), batch_id, upsert_topic)
 
     actions = app_actions.stream(spark).select("msg_id", "user_id", "site_id")
     return each_batch_of_both(run, actions, site_changes(binlog_feed.stream(spark)), write)

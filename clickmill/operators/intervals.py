@@ -7,6 +7,7 @@ neighbourhood, and a hot key is spread over as many tasks as it has buckets.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from clickmill.functions.numbers import floor_div_sql
 from clickmill.functions.times import SECOND, interval_text, plausible_seconds
 from clickmill.operators.lookup import lookup_join
+from clickmill.plans.skew import STREAM_SALTS, with_every_salt, with_salt
 
 
 @dataclass(frozen=True)
@@ -37,15 +39,27 @@ class IntervalJoin:
         pairs = lookup_join(self._in_own_bucket(right), self._in_reach(left), [self.key, "_bucket"], "inner", close)
         return pairs.drop("_bucket")
 
-    def of_streams(self, left: DataFrame, right: DataFrame, disorder: dt.timedelta) -> DataFrame:
-        """Join two streams on event time. Rows are forgotten once no row within `disorder` can match them."""
+    def of_streams(
+        self, left: DataFrame, right: DataFrame, disorder: dt.timedelta, hot_keys: Sequence[object] = ()
+    ) -> DataFrame:
+        """Join two streams on event time. Rows are forgotten once no row within `disorder` can match them.
+
+        A live batch lies in few buckets, so the right rows of the `hot_keys` are salted as well. The state is
+        laid out by them: after a change, rows from before it may miss their match.
+        """
+        is_hot = F.col(self.key).isin(*hot_keys)
         left = self._in_reach(_on_clock(left, self.left_time, "_left_clock", disorder))
         right = self._in_own_bucket(_on_clock(right, self.right_time, "_right_clock", disorder))
-        close = f"""{self.key} = _right_key AND _bucket = _right_bucket
-            AND _right_clock >= _left_clock - INTERVAL {self.before // SECOND} SECONDS
-            AND _right_clock <= _left_clock + INTERVAL {self.after // SECOND} SECONDS"""
-        pairs = left.join(right.withColumnsRenamed({self.key: "_right_key", "_bucket": "_right_bucket"}), F.expr(close))
-        return pairs.drop("_bucket", "_left_clock", "_right_key", "_right_bucket", "_right_clock")
+        renamed = {name: f"_right_{name}" for name in (self.key, "_bucket", "_salt")}
+        close = [
+            *(f"{name} = {other}" for name, other in renamed.items()),
+            f"_right_clock >= _left_clock - INTERVAL {self.before // SECOND} SECONDS",
+            f"_right_clock <= _left_clock + INTERVAL {self.after // SECOND} SECONDS",
+        ]
+        pairs = with_every_salt(left, is_hot, STREAM_SALTS).join(
+            with_salt(right, is_hot, STREAM_SALTS).withColumnsRenamed(renamed), F.expr(" AND ".join(close))
+        )
+        return pairs.drop("_bucket", "_salt", "_left_clock", "_right_clock", *renamed.values())
 
     def _bucket_sql(self, time: str) -> str:
         return floor_div_sql(time, 2 * ((self.before + self.after) // SECOND) + 1)
@@ -82,5 +96,6 @@ def mark_followed(rows: DataFrame, events: DataFrame, key: str, time: str, withi
 
 
 def _on_clock(rows: DataFrame, time: str, clock: str, disorder: dt.timedelta) -> DataFrame:
-    timed = rows.where(plausible_seconds(time)).withColumn(clock, F.timestamp_seconds(time))
+    """The clock is a second ahead, because Spark's first watermark is the epoch and a row on it counts as late."""
+    timed = rows.where(plausible_seconds(time)).withColumn(clock, F.expr(f"timestamp_seconds({time} + 1)"))
     return timed.withWatermark(clock, interval_text(disorder))

@@ -10,10 +10,7 @@ from pyspark.sql import types as T
 
 from clickmill.functions.sql_text import quoted
 from clickmill.plans.size import fits_broadcast
-from clickmill.plans.skew import hot_key_hashes, share_count
-
-# A stream cannot be sampled in advance, so every key of it is spread over this many tasks.
-_STREAM_SALTS = 16
+from clickmill.plans.skew import STREAM_SALTS, hot_values, share_count, with_every_salt, with_salt
 
 
 def lookup_join(
@@ -65,17 +62,12 @@ def rows_with_keys(table: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def _salted(facts: DataFrame, dimension: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Add `_salt` to both sides. It is a hash of the fact, so a retried task sends it the same way."""
+    """Add `_salt` to both sides. A stream cannot be sampled in advance, so all its keys count as hot."""
     if facts.isStreaming:
-        salts, is_hot = _STREAM_SALTS, F.lit(True)
+        salts, is_hot = STREAM_SALTS, F.lit(True)
     else:
-        salts, is_hot = share_count(facts), F.xxhash64(*keys).isin(hot_key_hashes(facts, keys))
-    hashable = [
-        quoted(field.name)
-        for field in facts.schema
-        if isinstance(field.dataType, T.AtomicType) and not isinstance(field.dataType, T.VariantType)
-    ]
-    salt = F.when(is_hot, F.pmod(F.hash(*hashable), F.lit(salts))).otherwise(0)
-    copies = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
+        key_hash = F.xxhash64(*keys)
+        hot_hashes = hot_values(facts.select(key_hash.alias("key_hash")), "key_hash")
+        salts, is_hot = share_count(facts), key_hash.isin(*hot_hashes)
     alike = dimension.withColumns({key: F.col(key).try_cast(facts.schema[key].dataType) for key in keys})
-    return facts.withColumn("_salt", salt), alike.withColumn("_salt", F.explode(copies))
+    return with_salt(facts, is_hot, salts), with_every_salt(alike, is_hot, salts)

@@ -7,13 +7,15 @@ that are scanned in parallel, and each slice starts from the totals of the slice
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clickmill.functions.times import EXACT_TIMESTAMPS
+from clickmill.plans.reuse import with_column_once
 from clickmill.plans.skew import SAMPLED_PER_SHARE, sample_by_share
 
 
@@ -42,73 +44,64 @@ def earlier_max(value: Column) -> Running:
     return Running(value, F.max, F.greatest, includes_row=False)
 
 
-class OrderedScan:
-    """The rows of each key in ascending `order`, nulls first. `order` should tell a key's rows apart.
+class _Cuts(NamedTuple):
+    """A constant, sorted array with the key and position of the last row of each slice: a few per task."""
 
-    Building a scan samples `rows`, and a hot key makes `add` read them twice, so costly input should
-    be cached or saved first.
-    """
+    points: Column
+    count: int
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> None:
-        self._keys = list(keys)
-        self._order = list(order)
-        self._point = F.struct(F.struct(*keys).alias("key"), F.struct(*order).alias("position"))
-        self._cuts, self._cut_count = self._choose_cuts(rows)
-
-    def add(self, rows: DataFrame, **totals: Running) -> DataFrame:
-        """Add a column for each of `totals`. `rows` are the scan's rows, perhaps with more columns."""
-        if not self._cut_count:
-            return rows.withColumns({name: self._within(total, self._keys) for name, total in totals.items()})
-        sliced = rows.withColumn("_slice", self._slice())
-        scanned = sliced.withColumns(
-            {name: self._within(total, [*self._keys, "_slice"]) for name, total in totals.items()}
-        )
-        # One row per cut, and the cuts number at most a few per task.
-        carried = F.broadcast(self._carried(sliced, totals))
-        continues = (F.col("_slice") == F.col("_next_slice")) & (F.struct(*self._keys) == F.col("_cut_key"))
-        combined = {name: total.combine(F.col(f"_before_{name}"), F.col(name)) for name, total in totals.items()}
-        return scanned.join(carried, continues, "left").withColumns(combined).drop("_slice", *carried.columns)
-
-    def _choose_cuts(self, rows: DataFrame) -> tuple[Column, int]:
-        """Cut after every share of a key's sampled rows, so that keys below one share get no cut."""
-        points = rows.select(self._point.alias("point"))
-        sample = sample_by_share(points)
-        if sample is None:
-            return F.array(), 0
-        place = F.row_number().over(Window.partitionBy("point.key").orderBy("point.position"))
-        chosen = sample.withColumn("place", place).where(F.col("place") % SAMPLED_PER_SHARE == 0)
-        cuts = F.array_sort(F.collect_set("point"))
-        as_json, count = chosen.agg(F.to_json(cuts, EXACT_TIMESTAMPS), F.size(cuts)).first()
-        return F.from_json(F.lit(as_json), T.ArrayType(points.schema["point"].dataType), EXACT_TIMESTAMPS), count
-
-    def _slice(self) -> Column:
-        """Count the cuts before a row by binary search. A cut is the last row of its slice."""
-        strides = F.array(*(F.lit(1 << bit) for bit in reversed(range(self._cut_count.bit_length()))))
-
-        def advance(passed: Column, stride: Column) -> Column:
-            return F.when(F.get(self._cuts, passed + stride - 1) < self._point, passed + stride).otherwise(passed)
-
-        return F.aggregate(strides, F.lit(0), advance)
-
-    def _within(self, total: Running, partition: Sequence[str]) -> Column:
+
+@dataclass(frozen=True)
+class OrderedScan:
+    """Rows in the order of each key, to which running totals are added. Make one with `of`."""
+
+    _sliced: DataFrame
+    _keys: Sequence[str]
+    _order: Sequence[str]
+    _cuts: _Cuts | None
+
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedScan:
+        """Scan the rows of each key in ascending `order`, nulls first, which should tell them apart.
+
+        This samples `rows`, and a hot key makes `add` read them twice, so cache or save costly input first.
+        """
+        point = F.struct(F.struct(*keys).alias("key"), F.struct(*order).alias("position"))
+        cuts = _choose_cuts(rows.select(point.alias("point")))
+        return cls(_with_slice(rows, point, cuts) if cuts else rows, keys, order, cuts)
+
+    @property
+    def rows(self) -> DataFrame:
+        """The rows with the totals added so far."""
+        return self._sliced.drop("_slice")
+
+    def add(self, **totals: Running) -> OrderedScan:
+        """Add a column for each of `totals`. Later totals may use it, at the cost of no further shuffle."""
+        scanned = self._sliced.withColumns({name: self._within_slice(total) for name, total in totals.items()})
+        if self._cuts:
+            carried = F.broadcast(self._carried(totals))
+            continues = (F.col("_slice") == F.col("_next_slice")) & (F.struct(*self._keys) == F.col("_cut_key"))
+            combined = {name: total.combine(F.col(f"_before_{name}"), F.col(name)) for name, total in totals.items()}
+            scanned = scanned.join(carried, continues, "left").withColumns(combined).drop(*carried.columns)
+        return replace(self, _sliced=scanned)
+
+    def _within_slice(self, total: Running) -> Column:
+        partition = [*self._keys, "_slice"] if self._cuts else self._keys
         last = Window.currentRow if total.includes_row else -1
         window = Window.partitionBy(*partition).orderBy(*self._order).rowsBetween(Window.unboundedPreceding, last)
         return total.aggregate(total.value).over(window)
 
-    def _carried(self, sliced: DataFrame, totals: dict[str, Running]) -> DataFrame:
-        """Compute, for each cut, the totals of its key up to the cut."""
+    def _carried(self, totals: dict[str, Running]) -> DataFrame:
+        """Compute one row per cut, with the totals of its key up to the cut."""
         key = F.struct(*self._keys)
         per_slice = (
-            sliced.where(key == F.get(self._cuts, F.col("_slice"))["key"])
+            self._sliced.where(key == F.get(self._cuts.points, F.col("_slice"))["key"])
             .groupBy(key.alias("_cut_key"), (F.col("_slice") + 1).alias("_next_slice"))
             .agg(*(total.aggregate(total.value).alias(name) for name, total in totals.items()))
         )
         so_far = Window.partitionBy("_cut_key").orderBy("_next_slice")
-        return per_slice.select(
-            "_cut_key",
-            "_next_slice",
-            *(total.aggregate(F.col(name)).over(so_far).alias(f"_before_{name}") for name, total in totals.items()),
-        )
+        before = (total.aggregate(F.col(name)).over(so_far).alias(f"_before_{name}") for name, total in totals.items())
+        return per_slice.select("_cut_key", "_next_slice", *before)
 
 
 def as_of_join(facts: DataFrame, versions: DataFrame, key: str, time: str, row_id: str, version: str) -> DataFrame:
@@ -121,6 +114,31 @@ def as_of_join(facts: DataFrame, versions: DataFrame, key: str, time: str, row_i
     timeline = facts.withColumn("_is_fact", F.lit(True)).unionByName(
         versions.select(key, time, row_id, version, F.lit(False).alias("_is_fact")), allowMissingColumns=True
     )
-    scan = OrderedScan(timeline, [key], [time, "_is_fact", row_id])
-    widened = scan.add(timeline, _latest=running_max(F.col(version))).where("_is_fact")
-    return widened.select(*facts.columns, F.col("_latest").alias(version))
+    scan = OrderedScan.of(timeline, [key], [time, "_is_fact", row_id]).add(_latest=running_max(F.col(version)))
+    return scan.rows.where("_is_fact").select(*facts.columns, F.col("_latest").alias(version))
+
+
+def _choose_cuts(points: DataFrame) -> _Cuts | None:
+    """Cut after every share of a key's sampled rows, so that keys below one share get no cut."""
+    sample = sample_by_share(points)
+    if sample is None:
+        return None
+    place = F.row_number().over(Window.partitionBy("point.key").orderBy("point.position"))
+    chosen = sample.withColumn("place", place).where(F.col("place") % SAMPLED_PER_SHARE == 0)
+    cuts = F.sort_array(F.collect_set("point"))
+    as_json, count = chosen.agg(F.to_json(cuts, EXACT_TIMESTAMPS), F.size(cuts)).first()
+    cuts_type = T.ArrayType(points.schema["point"].dataType)
+    return _Cuts(F.from_json(F.lit(as_json), cuts_type, EXACT_TIMESTAMPS), count) if count else None
+
+
+def _with_slice(rows: DataFrame, point: Column, cuts: _Cuts) -> DataFrame:
+    """Add `_slice`, the number of cuts before a row.
+
+    It is a binary search with one projection per step: a higher-order function would not be compiled.
+    """
+    passed = F.col("_passed")
+    rows = rows.withColumn("_passed", F.lit(0))
+    for bit in reversed(range(cuts.count.bit_length())):
+        further = passed + (1 << bit)
+        rows = rows.withColumn("_passed", F.when(F.get(cuts.points, further - 1) < point, further).otherwise(passed))
+    return with_column_once(rows, "_slice", passed).drop("_passed")

@@ -1,21 +1,23 @@
-"""Finding, from a bounded sample, the keys that would overload one task.
+"""Finding, from a bounded sample, the keys that would overload one task, and spreading them.
 
 The findings only decide how work is spread. No result depends on them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from clickmill.functions.sql_text import quoted
 from clickmill.session import shuffle_partitions
 
 # Inputs with fewer rows than this session setting are not worth splitting, however uneven their keys.
 MIN_ROWS_SETTING = "spark.clickmill.skew.minRows"
 # So many sampled rows stand for one share, which is a quarter of one task's fair load.
 SAMPLED_PER_SHARE = 40
+# A hot key of a stream is spread over this many tasks.
+STREAM_SALTS = 16
 
 _DEFAULT_MIN_ROWS = 200_000
 _SHARES_PER_TASK = 4
@@ -34,10 +36,29 @@ def sample_by_share(rows: DataFrame) -> DataFrame | None:
     return rows.sample(min(SAMPLED_PER_SHARE * share_count(rows) / count, 1.0), seed=1)
 
 
-def hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Return `xxhash64` of each key that holds a share or more: at most about one per share."""
-    sample = sample_by_share(rows.select(F.xxhash64(*keys).alias("key_hash")))
+def hot_values(rows: DataFrame, key: str) -> tuple:
+    """Return the non-null values of one column that hold a share or more: at most about one per share."""
+    sample = sample_by_share(rows.select(key).dropna())
     if sample is None:
-        return []
-    hot = sample.groupBy("key_hash").count().where(F.col("count") >= SAMPLED_PER_SHARE)
-    return [row.key_hash for row in hot.collect()]
+        return ()
+    return tuple(row[key] for row in sample.groupBy(key).count().where(F.col("count") >= SAMPLED_PER_SHARE).collect())
+
+
+def with_salt(rows: DataFrame, is_hot: Column, salts: int) -> DataFrame:
+    """Add `_salt`, which deals hot rows out to `salts` values.
+
+    It is a hash of the row and its input partition, so a retried task sends every row the same way, and
+    identical rows are spread as widely as they are stored.
+    """
+    hashable = [
+        quoted(field.name)
+        for field in rows.schema
+        if isinstance(field.dataType, T.AtomicType) and not isinstance(field.dataType, T.VariantType)
+    ]
+    salt = F.pmod(F.hash(*hashable, F.spark_partition_id()), F.lit(salts))
+    return rows.withColumn("_salt", F.when(is_hot, salt).otherwise(0))
+
+
+def with_every_salt(rows: DataFrame, is_hot: Column, salts: int) -> DataFrame:
+    """Repeat hot rows for every `_salt`, so that they meet all their partners from `with_salt`."""
+    return rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))

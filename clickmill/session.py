@@ -11,6 +11,16 @@ from pyspark.sql import SparkSession
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _settings_lock = threading.RLock()
 
+# Settings that only make the jobs faster. Streams use them too, unless their session has chosen otherwise.
+TUNING = {
+    # Spark's default type for timestamps has no statistics, so files could not be skipped by time.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # The JVM never compiles a longer method, and a stage with dozens of parsed columns would make one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Batches are cached only while they are written, which doesn't repay compressing them.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+}
+
 
 def build_session(
     name: str = "clickmill", master: str | None = None, options: Mapping[str, str] | None = None
@@ -19,10 +29,9 @@ def build_session(
     builder = (
         SparkSession.builder.appName(name)
         .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config(map=dict(options or {}))
+        .config(map={**TUNING, **(options or {})})
     )
     return (builder.master(master) if master else builder).getOrCreate()
 

@@ -6,11 +6,11 @@ from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, field, replace
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from clickmill.sinks.declared import by_name, no_rows, pass_over, publish
+from clickmill.sinks.declared import by_name, no_rows, pass_over, staged
 from clickmill.sources.source import Source
 from clickmill.storage import Location
 
@@ -46,14 +46,16 @@ class AppendTable:
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Store `rows` as the given batch, unless it is there already."""
         root = Location(rows.sparkSession, self.path)
-        batch = self._batches(root) / f"{_BATCH}{batch_id}"
+        batches, name = self._batches(root), f"{_BATCH}{batch_id}"
+        batch = batches / name
         if batch.exists():
             pass_over(rows)
         else:
-            writer = by_name(rows, self.schema).write.format(self.format)
-            publish(writer.options(**self.options).partitionBy(*self.partition_by), root, batch)
+            writer = by_name(rows, self.schema).write.format(self.format).options(**self.options)
+            with staged(batches, name) as attempt:
+                writer.partitionBy(*self.partition_by).save(attempt.path)
         # A partitioned batch is complete before its first partition moves, so a retry moves the rest.
-        for partition in _partitions(batch, len(self.partition_by)):
+        for partition in _partitions(batch, self.partition_by):
             (batch / partition).publish_as(root / f"{partition}/{_BATCH}{batch_id}")
 
     def append(self, rows: DataFrame) -> None:
@@ -61,8 +63,8 @@ class AppendTable:
         self.write(rows, max(self.batch_ids(rows.sparkSession), default=-1) + 1)
 
     def batch_ids(self, spark: SparkSession) -> list[int]:
-        names = self._batches(Location(spark, self.path)).folders(_BATCH)
-        return sorted(int(name.removeprefix(_BATCH)) for name in names)
+        """List the stored batches in rising order."""
+        return self._batches(Location(spark, self.path)).numbers(_BATCH)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Read all stored batches."""
@@ -94,10 +96,10 @@ def folder_name(name: Column) -> Column:
     return F.when(name.rlike(_PLAIN_FOLDER_NAME), name).otherwise(F.concat(F.lit("~"), F.sha1(name)))
 
 
-def _partitions(folder: Location, depth: int) -> Iterator[str]:
-    """Yield the paths of the partition folders `depth` levels below `folder`."""
-    for name in folder.folders() if depth else ():
-        if depth == 1:
+def _partitions(folder: Location, columns: tuple[str, ...]) -> Iterator[str]:
+    """Yield the paths below `folder` of its partitions by `columns`."""
+    for name in folder.names(f"{columns[0]}=") if columns else ():
+        if len(columns) == 1:
             yield name
         else:
-            yield from (f"{name}/{below}" for below in _partitions(folder / name, depth - 1))
+            yield from (f"{name}/{below}" for below in _partitions(folder / name, columns[1:]))

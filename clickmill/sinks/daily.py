@@ -6,12 +6,13 @@ import datetime as dt
 from dataclasses import dataclass, replace
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickmill.sinks.declared import by_name, no_rows
+from clickmill.sinks.declared import by_name, no_rows, staged
 from clickmill.storage import Location
 
+_LOAD = "load="
 _DAY = "day="
 
 
@@ -29,7 +30,11 @@ class Days:
 
 @dataclass(frozen=True)
 class DailyTable:
-    """Parquet files partitioned by the schema's `day`. Declare it once and place it with `at`."""
+    """Parquet files in folders `load=<n>/day=<date>`. Declare it once and place it with `at`.
+
+    A day's rows are those of the last load that has the day. So all days of a load change at the same
+    moment, a failed load changes none, and a running query never loses the files that it is reading.
+    """
 
     schema: str
     path: str = ""
@@ -40,20 +45,35 @@ class DailyTable:
 
     def replace_days(self, rows: DataFrame, days: Days | None = None) -> list[dt.date]:
         """Replace the days that occur in `rows` and return them. Any other of the given `days` is emptied."""
-        spark = rows.sparkSession
-        observation = Observation()
-        rows = by_name(rows, self.schema).observe(observation, F.collect_set("day").alias("days"))
-        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(self.path)
-        written = sorted(observation.get["days"])
-        for day in self._stored_days(spark).difference(written):
-            if days and days.first <= day <= days.last:
-                no_rows(spark, self.schema).drop("day").write.mode("overwrite").parquet(f"{self.path}/{_DAY}{day}")
+        root = Location(rows.sparkSession, self.path)
+        with staged(root, f"{_LOAD}{max(root.numbers(_LOAD), default=-1) + 1}") as load:
+            by_name(rows, self.schema).write.partitionBy("day").parquet(load.path)
+            written = _days_in(load)
+            for day in self._current_folders(root):
+                if days and days.first <= day <= days.last:
+                    (load / f"{_DAY}{day}").ensure_folder()
         return written
 
     def read(self, spark: SparkSession) -> DataFrame:
-        if not Location(spark, self.path).exists():
+        """Read the current rows. A filter on `day` skips the other days' folders."""
+        folders = self._current_folders(Location(spark, self.path)).values()
+        if not folders:
             return no_rows(spark, self.schema)
-        return by_name(spark.read.schema(self.schema).parquet(self.path), self.schema)
+        return by_name(spark.read.schema(self.schema).option("basePath", self.path).parquet(*folders), self.schema)
+
+    def superseded_folders(self, spark: SparkSession) -> list[str]:
+        """List the folders of replaced days. Retention tooling may remove them."""
+        root = Location(spark, self.path)
+        current = self._current_folders(root)
+        return [folder for day, folder in self._all_folders(root) if folder != current[day]]
+
+    def _current_folders(self, root: Location) -> dict[dt.date, str]:
+        return dict(self._all_folders(root))
+
+    def _all_folders(self, root: Location) -> list[tuple[dt.date, str]]:
+        loads = (root / f"{_LOAD}{number}" for number in root.numbers(_LOAD))
+        return [(day, f"{load.path}/{_DAY}{day}") for load in loads for day in _days_in(load)]
+
 
-    def _stored_days(self, spark: SparkSession) -> set[dt.date]:
-        return {dt.date.fromisoformat(name.removeprefix(_DAY)) for name in Location(spark, self.path).folders(_DAY)}
+def _days_in(load: Location) -> list[dt.date]:
+    return [dt.date.fromisoformat(name.removeprefix(_DAY)) for name in load.names(_DAY)]

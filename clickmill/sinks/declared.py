@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from clickmill.functions.sql_text import quoted
@@ -27,14 +28,15 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     return spark.range(1).select().to(StructType.fromDDL(schema)).limit(0)
 
 
-def publish(writer: DataFrameWriter, root: Location, target: Location) -> None:
-    """Write below a hidden folder of `root`, then rename the result to `target`.
+@contextmanager
+def staged(root: Location, name: str) -> Iterator[Location]:
+    """Offer a hidden path below `root` to write a folder to, which gets its `name` when the block ends well.
 
     Whatever a failed attempt leaves behind stays hidden from readers.
     """
     attempt = root / f"{STAGING}/{uuid.uuid4().hex}"
-    writer.save(attempt.path)
-    attempt.publish_as(target)
+    yield attempt
+    attempt.publish_as(root / name)
 
 
 def pass_over(rows: DataFrame) -> None:

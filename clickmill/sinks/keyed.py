@@ -15,11 +15,12 @@ from typing import NamedTuple, Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickmill.functions.times import micros
+from clickmill.formats.json_records import encode_json
+from clickmill.functions.times import EXACT_TIMESTAMPS, micros
 from clickmill.operators.dedup import keep_last
 from clickmill.operators.lookup import rows_with_keys
 from clickmill.plans.reuse import cached
-from clickmill.sinks.declared import STAGING, by_name, no_rows, pass_over, publish
+from clickmill.sinks.declared import STAGING, by_name, no_rows, pass_over, staged
 from clickmill.sinks.topic import is_message_stream
 from clickmill.storage import Location
 
@@ -67,9 +68,8 @@ class KeyedTable:
 
     def check_location(self, spark: SparkSession) -> None:
         """Refuse a path that names a topic or holds an append-only table: neither can take updates."""
-        own_folders = (STAGING, _PREFIX)
         if is_message_stream(self.path) or not all(
-            name.startswith(own_folders) for name in Location(spark, self.path).folders()
+            name.startswith((STAGING, _PREFIX, ".")) for name in Location(spark, self.path).names()
         ):
             raise ValueError(f"{self.path} is append-only, but this output revises rows and needs a keyed table")
 
@@ -140,6 +140,13 @@ class KeyedTable:
         signed = after.withColumn("sign", F.lit(1)).unionByName(before.withColumn("sign", F.lit(-1)))
         return signed.where(~F.col(DELETED)).drop(DELETED, _WRITTEN_IN)
 
+    def upsert_records(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """Describe one batch for a compacted topic: each `key` and its new `value` as JSON, null if deleted."""
+        changes = self.changes(spark, batch_id)
+        value = F.when(F.col("sign") > 0, encode_json(self.schema))
+        key = F.to_json(F.struct(*self.key), EXACT_TIMESTAMPS)
+        return changes.groupBy(key.alias("key")).agg(F.max(value).alias("value"))
+
     def last_batch(self, spark: SparkSession, before: int | None = None) -> int | None:
         """Return the id of the last batch written, at all or `before` the given one."""
         return max((span.last for span in self._spans(Location(spark, self.path), before)), default=None)
@@ -148,7 +155,7 @@ class KeyedTable:
         """List the folders that were merged into others. Retention tooling may remove them."""
         root = Location(spark, self.path)
         needed = {span.folder for span in self._spans(root)}
-        return [f"{self.path}/{name}" for name in root.folders(_PREFIX) if name not in needed]
+        return [f"{self.path}/{name}" for name in root.names(_PREFIX) if name not in needed]
 
     @property
     def _stored_schema(self) -> str:
@@ -156,7 +163,7 @@ class KeyedTable:
 
     def _spans(self, root: Location, before: int | None = None) -> list[_Span]:
         """Choose the fewest folders that hold every batch once."""
-        stored = (_Span(*map(int, name.removeprefix(_PREFIX).split("-"))) for name in root.folders(_PREFIX))
+        stored = (_Span(*map(int, name.removeprefix(_PREFIX).split("-"))) for name in root.names(_PREFIX))
         chosen: list[_Span] = []
         for span in sorted(stored, key=lambda span: (span.first, -span.last)):
             if (before is None or span.last < before) and (not chosen or span.first > chosen[-1].last):
@@ -195,4 +202,5 @@ class KeyedTable:
             self._publish(rows.where(time >= F.lit(horizon)), root, _Span(spans[0].first, spans[-1].last))
 
     def _publish(self, rows: DataFrame, root: Location, span: _Span) -> None:
-        publish(rows.sortWithinPartitions(*self.key).write.format("parquet"), root, root / span.folder)
+        with staged(root, span.folder) as attempt:
+            rows.sortWithinPartitions(*self.key).write.parquet(attempt.path)

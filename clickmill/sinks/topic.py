@@ -15,6 +15,8 @@ from clickmill.sources.kafka import KAFKA_SCHEME, kafka_address
 CONSOLE = "console"
 DEFAULT_WRITERS = 4
 
+UPSERT_RECORDS = AppendTable("key STRING, value STRING", format="json")
+
 _LINES = AppendTable("line STRING, writer STRING", format="text", partition_by=("writer",))
 
 
@@ -23,6 +25,14 @@ def is_message_stream(location: str) -> bool:
     return location == CONSOLE or location.startswith(KAFKA_SCHEME)
 
 
+def connector(location: str) -> tuple[str, dict[str, str]]:
+    """Name Spark's connector for a message stream, with its options."""
+    if location == CONSOLE:
+        return "console", {"truncate": "false"}
+    topic, brokers = kafka_address(location)
+    return "kafka", {"topic": topic, **brokers}
+
+
 def with_writer(messages: DataFrame, writers: int) -> DataFrame:
     """Deal messages out evenly to `writer` 0 and up, by a hash of `msg_id`: keys and retries don't matter."""
     if writers < 1:
@@ -30,6 +40,17 @@ def with_writer(messages: DataFrame, writers: int) -> DataFrame:
     return messages.withColumn("writer", F.expr(f"CAST(pmod(xxhash64(msg_id), {writers}) AS INT)"))
 
 
+def publish_upserts(records: DataFrame, batch_id: int, location: str) -> None:
+    """Send one batch of `key` and `value` to a topic whose readers keep the last value of each key.
+
+    A null value deletes its key. A batch has at most one record per key, so sending it again does no harm.
+    """
+    if is_message_stream(location):
+        _send(records, location)
+    else:
+        UPSERT_RECORDS.at(location).write(records, batch_id)
+
+
 @dataclass(frozen=True)
 class Topic:
     """Takes messages with a `msg_id` and a one-line JSON `payload`, and spreads them evenly over `writers`.
@@ -45,31 +66,28 @@ class Topic:
         """Describe the sink for a stream that has no other output."""
         if not is_message_stream(self.location):
             return _LINES.at(self.location).stream_writer(self._lines(messages))
-        connector, options = self.connector()
-        return self.records(messages).writeStream.format(connector).options(**options)
+        name, options = connector(self.location)
+        return self.records(messages).writeStream.format(name).options(**options)
 
     def write(self, messages: DataFrame, batch_id: int) -> None:
         """Publish one batch."""
-        if not is_message_stream(self.location):
+        if is_message_stream(self.location):
+            _send(self.records(messages), self.location)
+        else:
             _LINES.at(self.location).write(self._lines(messages), batch_id)
-            return
-        connector, options = self.connector()
-        self.records(messages).write.format(connector).options(**options).mode("append").save()
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Read `msg_id`, `payload` and `writer` of all messages in a folder."""
         return _LINES.at(self.location).read(spark).select(*from_line("line"), F.col("writer").cast("int"))
 
-    def connector(self) -> tuple[str, dict[str, str]]:
-        """Name Spark's connector for a message stream, with its options."""
-        if self.location == CONSOLE:
-            return "console", {"truncate": "false"}
-        topic, brokers = kafka_address(self.location)
-        return "kafka", {"topic": topic, **brokers}
-
     def records(self, messages: DataFrame) -> DataFrame:
         """Shape messages for the connector."""
         return messages.repartition(self.writers, "msg_id").selectExpr("string(msg_id) AS key", "payload AS value")
 
     def _lines(self, messages: DataFrame) -> DataFrame:
         return with_writer(messages, self.writers).withColumn("line", to_line())
+
+
+def _send(records: DataFrame, location: str) -> None:
+    name, options = connector(location)
+    records.write.format(name).options(**options).mode("append").save()

@@ -1,76 +1,26 @@
 """A stream of numbers from parallel readers that never overlap or leave gaps.
 
-Of n readers, reader i emits i + n, i + 2n and so on. The stream's position is how many numbers all readers
-have emitted together. It lives in the checkpoint, so a restart goes on from there.
+Of n readers, reader i emits i + n, i + 2n and so on. Spark's rate source deals numbers out to its partitions
+in just that way, and its position, how many numbers are out, lives in the checkpoint.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
+import json
 
-import numpy as np
-import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
-from pyspark.sql.types import StructType
+from pyspark.sql.streaming import StreamingQuery
 
-# Tasks carry these classes with them, so the executors don't need this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_NUMBERS_PER_TASK = 1 << 22
-_NUMBERS_PER_CHUNK = 1 << 16
-
-
-def strided_sequence(spark: SparkSession, readers: int, count: int) -> DataFrame:
-    """Stream `seq_value` and `reader` until `count` numbers are out. A later run may raise the count."""
+def strided_sequence(spark: SparkSession, readers: int, per_batch: int) -> DataFrame:
+    """Stream `seq_value` and `reader` without end; each reader emits `per_batch` numbers in every batch."""
     if readers < 1:
         raise ValueError("there must be at least one reader")
-    spark.dataSource.register(StridedSequence)
-    return spark.readStream.format(StridedSequence.name()).options(readers=readers, count=count).load()
-
-
-class StridedSequence(DataSource):
-    """The source behind `strided_sequence`."""
-
-    @classmethod
-    def name(cls) -> str:
-        return "strided_sequence"
-
-    def schema(self) -> str:
-        return "seq_value BIGINT, reader INT"
-
-    def streamReader(self, schema: StructType) -> DataSourceStreamReader:
-        return _Readers(int(self.options["readers"]), int(self.options["count"]))
-
-
-class _Readers(DataSourceStreamReader):
-    def __init__(self, readers: int, count: int) -> None:
-        self._readers = readers
-        self._count = count
-
-    def initialOffset(self) -> dict[str, int]:
-        return {"emitted": 0, "readers": self._readers}
-
-    def latestOffset(self) -> dict[str, int]:
-        return {"emitted": self._count, "readers": self._readers}
-
-    def partitions(self, start: dict[str, int], end: dict[str, int]) -> list[InputPartition]:
-        """Give each reader its own tasks, and a long backlog as many of them as it needs."""
-        if start["readers"] != end["readers"] or start["emitted"] > end["emitted"]:
-            raise ValueError(f"a sequence that stands at {start} cannot go on to {end}")
-        stride = end["readers"]
-        due = range(stride + start["emitted"], stride + end["emitted"])
-        shares = (due[first::stride] for first in range(stride))
-        return [InputPartition(part) for share in shares for part in _cut(share, _NUMBERS_PER_TASK) or [share]]
-
-    def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
-        for chunk in _cut(partition.value, _NUMBERS_PER_CHUNK):
-            values = np.arange(chunk.start, chunk.stop, chunk.step, dtype=np.int64)
-            reader = np.full(len(values), chunk.start % chunk.step, dtype=np.int32)
-            yield pa.record_batch({"seq_value": values, "reader": reader})
+    rate = spark.readStream.format("rate-micro-batch").options(numPartitions=readers, rowsPerBatch=readers * per_batch)
+    return rate.load().selectExpr(f"value + {readers} AS seq_value", f"int(value % {readers}) AS reader")
 
 
-def _cut(numbers: range, size: int) -> list[range]:
-    return [numbers[first : first + size] for first in range(0, len(numbers), size)]
+def numbers_emitted(query: StreamingQuery) -> int:
+    """Return how many numbers the sequence behind `query` had emitted, in all runs, at the last commit."""
+    progress = query.lastProgress
+    return json.loads(progress.json)["sources"][0]["endOffset"]["offset"] if progress else 0

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from clickmill.sources.database import DatabaseSource
 from clickmill.sources.kafka import KAFKA_SCHEME, KafkaSource, kafka_address
+from clickmill.sources.lines import LINES_SCHEME, LineSource
 from clickmill.sources.source import Source
 
 ENVELOPE = "msg_id BIGINT, arrived_at TIMESTAMP"
@@ -34,7 +35,11 @@ _TEXT_FEEDS = {"access_log", "action_feed", "event_feed", "binlog_feed", "produc
 
 
 def declare(name: str, location: str) -> Source:
-    """Declare the named table at `location`: Parquet files, `kafka://<brokers>/<topic>` or a JDBC address."""
+    """Declare the named table as Parquet files, `lines:<text files>`, `kafka://<brokers>/<topic>` or by JDBC."""
+    if location.startswith(LINES_SCHEME):
+        if name not in _TEXT_FEEDS:
+            raise ValueError(f"{name} has typed columns and cannot be read from lines of text")
+        return LineSource(location.removeprefix(LINES_SCHEME), SCHEMAS[name])
     if location.startswith(KAFKA_SCHEME):
         topic, brokers = kafka_address(location)
         return KafkaSource(topic, SCHEMAS[name], options=brokers)

@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+import re
+
+from py4j.java_gateway import JavaClass
 from pyspark.sql import SparkSession
 
+_BETWEEN_PATHS = re.compile(r",(?=[a-z][a-z0-9+.-]*:/)")
+
 
 class Location:
     """A path on a Hadoop-compatible file system."""
@@ -11,7 +16,7 @@ class Location:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
         self.path = path.rstrip("/")
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        self._path = self._java("org.apache.hadoop.fs.Path")(self.path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> Location:
@@ -52,14 +57,20 @@ class Location:
         finally:
             stream.close()
 
-    def folders(self, prefix: str = "") -> list[str]:
-        """List the names of the sub-folders that start with `prefix`; none if the path is absent."""
+    def names(self, prefix: str = "") -> list[str]:
+        """List the folder's entries that start with `prefix`; none if the path is absent."""
         if not self.exists():
             return []
-        entries = self._files.listStatus(self._path)
-        names = (entry.getPath().getName() for entry in entries if entry.isDirectory())
+        # One text for all entries, because every call into the JVM costs about as much as the listing.
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(self._files.listStatus(self._path))
+        listing = self._java("org.apache.commons.lang3.ArrayUtils").toString(paths)[1:-1]
+        names = (path.rpartition("/")[2] for path in _BETWEEN_PATHS.split(listing) if path)
         return sorted(name for name in names if name.startswith(prefix))
 
+    def numbers(self, prefix: str) -> list[int]:
+        """List, in rising order, the numbers of the entries named `prefix` and a number."""
+        return sorted(int(name.removeprefix(prefix)) for name in self.names(prefix))
+
     def publish_as(self, target: Location) -> None:
         """Give this folder its final name in one step, so that readers see all of it or nothing."""
         self._files.mkdirs(target._path.getParent())
@@ -69,3 +80,6 @@ class Location:
     def remove(self) -> None:
         """Remove the folder. Only for scratch folders that the caller created itself."""
         self._files.delete(self._path, True)
+
+    def _java(self, class_name: str) -> JavaClass:
+        return getattr(self._spark._jvm, class_name)

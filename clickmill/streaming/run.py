@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from clickmill.functions.times import CALENDAR_END_SECONDS, HOUR, MINUTE, SECOND, interval_text
-from clickmill.session import exclusive_settings, settings, shuffle_partitions
+from clickmill.session import TUNING, exclusive_settings, settings, shuffle_partitions
 from clickmill.sinks.append import AppendTable
 from clickmill.sinks.declared import BatchWriter
 from clickmill.sources.source import Source
@@ -40,7 +40,7 @@ _LOCAL_DISK_SETTINGS = {
 }
 
 
-class Until(enum.Enum):
+class Until(enum.StrEnum):
     """When a run ends."""
 
     STOPPED = "stopped"
@@ -125,7 +125,7 @@ class Run:
             return writer.start()
 
     def _settings(self, spark: SparkSession, emits_on_clock: bool) -> dict[str, str]:
-        defaults = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+        defaults = dict(TUNING)
         if spark.conf.get(_STATE_STORE, None) is None:
             defaults |= _STATE_SETTINGS
         if Location(spark, self.checkpoint).is_on_local_disk:

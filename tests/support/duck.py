@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
 import math
 from pathlib import Path
 
@@ -42,14 +41,16 @@ def _columns(table: pa.Table) -> list[tuple[str, int]]:
 
 
 def _sorted_rows(table: pa.Table) -> list[tuple]:
-    columns = ([_plain(value) for value in column.to_pylist()] for column in table.columns)
-    return sorted(zip(*columns, strict=True), key=repr)
+    return sorted(zip(*map(_plain, table.columns), strict=True), key=repr)
 
 
-def _plain(value: object) -> object:
-    if isinstance(value, dt.datetime):
-        return value.astimezone(dt.UTC).replace(tzinfo=None) if value.tzinfo else value
-    return sorted(value) if isinstance(value, list) else value
+def _plain(column: pa.ChunkedArray) -> list:
+    """Take timestamps as epoch microseconds, with or without a zone, and maps in the order of their keys."""
+    if pa.types.is_timestamp(column.type):
+        return column.cast(pa.timestamp("us", column.type.tz)).cast(pa.int64()).to_pylist()
+    if pa.types.is_map(column.type):
+        return [entries and sorted(entries) for entries in column.to_pylist()]
+    return column.to_pylist()
 
 
 def _same(actual: object, expected: object) -> bool:
