@@ -1,9 +1,9 @@
 """Logistic regression on categories with any number of values, fitted by grouping.
 
-A row's log-odds are the sum of one effect per feature. The features are fitted one after another, each by
-one Newton step on what those before it leave unexplained. Effects shrink towards zero as far as the feature
-looks like noise (empirical Bayes), so there is no penalty to tune. The model is a table, not a vector on one
-machine, and sums are exact decimals, so the same examples always give the same model.
+A row's log-odds are the sum of one effect per feature. The features are fitted one after another: a value's
+effect is the log ratio of its observed odds to those that the earlier features predict. Effects shrink towards
+zero as far as the feature looks like noise (empirical Bayes), so there is no penalty to tune. The model is a
+table, not a vector on one machine, and sums are exact decimals, so the same examples give the same model.
 """
 
 from __future__ import annotations
@@ -38,8 +38,7 @@ def fit(examples: DataFrame, label: str, features: Sequence[str], path: str) ->
         for place, feature in enumerate(features, 1):
             with cached(_residuals(fitted, feature)) as residuals:
                 values, variance = _prior(residuals)
-                effect = F.col("excess") * variance / (1 + F.col("weight") * variance)
-                model.write(residuals.withColumns({"feature": F.lit(feature), "effect": effect}), place)
+                model.write(residuals.withColumns({"feature": F.lit(feature), "effect": _effect(variance)}), place)
             fitted = _with_effect(fitted, model.read_batches(spark, [place]), feature, values)
 
 
@@ -70,13 +69,23 @@ def _with_effect(rows: DataFrame, effects: DataFrame, feature: str, values: int)
 
 
 def _residuals(cells: DataFrame, feature: str) -> DataFrame:
-    """Return, per value, the hits beyond those expected so far, and the variance of that excess."""
-    expected = cells.withColumn("p", F.expr(_PROBABILITY))
-    return expected.groupBy(F.col(feature).cast("bigint").alias("value")).agg(
-        _exact_sum("hits - trials * p").alias("excess"), _exact_sum("trials * p * (1 - p)").alias("weight")
+    """Return, per value, the hits and misses expected so far, the hits in `excess`, and its variance as `weight`."""
+    predicted = cells.withColumn("p", F.expr(_PROBABILITY))
+    return predicted.groupBy(F.col(feature).cast("bigint").alias("value")).agg(
+        _exact_sum("trials * p").alias("expected_hits"),
+        _exact_sum("trials * (1 - p)").alias("expected_misses"),
+        _exact_sum("hits - trials * p").alias("excess"),
+        _exact_sum("trials * p * (1 - p)").alias("weight"),
     )
 
 
+def _effect(variance: float) -> Column:
+    """Turn the part of a value's excess that is not put down to chance into a log odds ratio."""
+    evidence = F.col("weight") * variance
+    believed = F.col("excess") * evidence / (1 + evidence)
+    return F.log1p(believed / F.col("expected_hits")) - F.log1p(-believed / F.col("expected_misses"))
+
+
 def _prior(residuals: DataFrame) -> tuple[int, float]:
     """Count the values and estimate the variance of their true effects: the scatter beyond that of chance."""
     sums = residuals.agg(F.count("*"), _exact_sum("excess * excess / weight"), _exact_sum("weight"))

@@ -2,11 +2,13 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
+from clickmill.functions.times import SECOND
 from clickmill.plans.skew import MIN_ROWS_SETTING
 from clickmill.session import build_session, settings
 from clickmill.streaming.run import Run, Until
@@ -20,6 +22,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     options = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "true",
         "spark.driver.memory": "4g",
     }
     # A task may fail once, so that tests can lose one.
@@ -40,6 +43,12 @@ def sample(data_root: Path) -> Tables:
     return Tables(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_sample(data_root: Path) -> Tables:
+    """Enough rows to judge estimates and models by."""
+    return Tables(data_root / "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def awkward_tables(data_root: Path, tmp_path_factory: pytest.TempPathFactory) -> Tables:
     """A small sample, together with rows that are as odd as the tables allow."""
@@ -63,6 +72,14 @@ def run(work: Workspace) -> Run:
     return Run.once(work, Until.CAUGHT_UP)
 
 
+@pytest.fixture
+def live_run(spark: SparkSession, run: Run) -> Iterator[Run]:
+    """A run that goes on until the test ends."""
+    yield replace(run, until=Until.STOPPED, interval=SECOND / 10)
+    for query in spark.streams.active:
+        query.stop()
+
+
 @pytest.fixture
 def as_if_huge(spark: SparkSession) -> Iterator[None]:
     """Make small inputs take the ways meant for large ones: nothing is broadcast, and hot keys are split."""

@@ -27,7 +27,7 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 def assert_matches_sql(result: DataFrame, connection: duckdb.DuckDBPyConnection, sql: str) -> int:
     """Check column names, types and rows, in any order of rows, and return the number of rows."""
-    actual, expected = result.toArrow(), connection.execute(sql).to_arrow_table()
+    actual, expected = result.toArrow(), connection.sql(sql).to_arrow_table()
     assert _columns(actual) == _columns(expected), (_columns(actual), _columns(expected))
     actual_rows, expected_rows = _sorted_rows(actual), _sorted_rows(expected)
     for actual_row, expected_row in zip(actual_rows, expected_rows, strict=False):

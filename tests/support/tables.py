@@ -11,6 +11,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
 from clickmill.sources.shop import SCHEMAS, stored
 from clickmill.sources.source import Source
@@ -88,6 +89,11 @@ def values(result: DataFrame, *columns: str) -> list:
     return [row[0] for row in rows] if len(chosen.columns) == 1 else rows
 
 
+def state_rows(query: StreamingQuery) -> int:
+    """Count the rows that a stream remembered after its last batch."""
+    return sum(operator.numRowsTotal for operator in query.lastProgress.stateOperators)
+
+
 def plan_of(result: DataFrame) -> str:
     """Return the physical plan, with the filters and columns of its scans in full."""
     return result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
