@@ -7,6 +7,7 @@ Spark's `str_to_map` keeps the other pieces too and fails on a repeated name, so
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,22 +15,33 @@ from pyspark.sql import functions as F
 
 from clickmill.functions.sql_text import literal, quoted
 from clickmill.plans.reuse import with_column_once
+from clickmill.session import SHORT_METHODS, default_to
 
-_PIECE_THAT_DOES_NOT_COUNT = r"&(?![^&=]*+=[^&=]++=*+(?![^&]))[^&]*+"
+_VALUE = r"=([^&=]++)=*+(?![^&])"
+_PIECE_THAT_DOES_NOT_COUNT = rf"&(?![^&=]*+{_VALUE})[^&]*+"
 _BROKEN_ESCAPE = r"\\x(?![0-9A-Fa-f][0-9A-Fa-f])"
 
+# Splitting a query string costs about as much as searching it for this many names.
+_WORTH_A_SEARCH_EACH = 6
+
 
 def with_params(rows: DataFrame, query_string: str, columns: Mapping[str, str]) -> DataFrame:
     """Add a text column for each entry of `columns`, which maps column names to parameter names.
 
     A missing or undecodable parameter is null. Columns that the query doesn't use cost nothing.
     """
-    names = {quoted(column): literal(f"&{name}") for column, name in columns.items()}
+    if len(columns) <= _WORTH_A_SEARCH_EACH:
+        prepared = _pieces_sql(query_string)
+        raw = {quoted(column): _searched_sql("_params", name) for column, name in columns.items()}
+    else:
+        default_to(rows.sparkSession, SHORT_METHODS)
+        prepared = _tokens_sql(query_string)
+        raw = {quoted(column): _raw_value_sql("_params", literal(f"&{name}")) for column, name in columns.items()}
     kept = [quoted(name) for name in rows.columns]
     return (
-        rows.selectExpr(*kept, f"{_tokens_sql(query_string)} AS _tokens")
-        .selectExpr(*kept, *(f"{_raw_value_sql('_tokens', name)} AS {column}" for column, name in names.items()))
-        .selectExpr(*kept, *(f"{_decoded_sql(column)} AS {column}" for column in names))
+        rows.selectExpr(*kept, f"{prepared} AS _params")
+        .selectExpr(*kept, *(f"{value} AS {column}" for column, value in raw.items()))
+        .selectExpr(*kept, *(f"{_decoded_sql(column)} AS {column}" for column in raw))
     )
 
 
@@ -82,12 +94,22 @@ def names_sql(names: Iterable[str]) -> str:
     return f"array({', '.join(map(literal, names))})"
 
 
+def _pieces_sql(query_string: str) -> str:
+    """Remove every `%`, and start the first piece with `&` like all others."""
+    return f"'&' || replace({query_string}, '%')"
+
+
+def _searched_sql(pieces: str, name: str) -> str:
+    """Find the last, still escaped value of `name`; null if there is none."""
+    return f"try_element_at(regexp_extract_all({pieces}, {literal(f'&{re.escape(name)}{_VALUE}')}), -1)"
+
+
 def _tokens_sql(query_string: str) -> str:
-    """Split the pieces that count, without any `%`, from the last to the first.
+    """Split the pieces that count, from the last to the first.
 
     `a=1&b=&c=2` gives `2`, `&c`, `1`, `&a`. Only names start with `&`, so none is mistaken for a value.
     """
-    pieces = f"regexp_replace('&' || replace({query_string}, '%'), r'{_PIECE_THAT_DOES_NOT_COUNT}', '')"
+    pieces = f"regexp_replace({_pieces_sql(query_string)}, r'{_PIECE_THAT_DOES_NOT_COUNT}', '')"
     return f"reverse(split(replace({pieces}, '&', '=&'), '='))"
 
 

@@ -17,7 +17,7 @@ from clickmill.sinks.keyed import KeyedTable
 from clickmill.sources.shop import stored
 from clickmill.sources.source import Source
 from clickmill.streaming.cumulative import DaySoFar
-from clickmill.streaming.live import keep_current
+from clickmill.streaming.hopping import HoppingCounts
 from clickmill.streaming.run import ALLOWED_DISORDER, STATE_RETENTION, Run, wait_for
 from clickmill.workspace import Workspace
 
@@ -50,7 +50,8 @@ def count_views(
 
     views = run.stream_on_clock(spark, app_actions, timed_views, disorder)
     counts = views.groupBy("site_id", F.window("event_time", interval_text(size))).agg(F.count("*").alias("view_count"))
-    return run.append(_with_bounds(counts), VIEW_WINDOWS.at(output), emits_on_clock=True)
+    bounded = counts.withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
+    return run.append(bounded, VIEW_WINDOWS.at(output), emits_on_clock=True)
 
 
 def tumbling_window_views(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,10 +71,13 @@ def track_recent_activity(
     retention: dt.timedelta = STATE_RETENTION,
 ) -> StreamingQuery:
     """Keep actions and exact visitors per event type in overlapping windows of arrival time, open ones too."""
-    window = F.window("arrived_at", interval_text(size), interval_text(slide))
-    actions = _with_bounds(app_actions.stream(spark).select("event_type", "user_id", window))
-    expiring = actions.withWatermark("window_end", interval_text(retention))
-    return keep_current(Figures(RECENT_ACTIVITY.key, ACTIONS, VISITORS), expiring, RECENT_ACTIVITY.at(store), run)
+    counts = HoppingCounts(("event_type",), VISITORS["visitors"], size, slide)
+
+    def write(states: DataFrame, batch_id: int) -> None:
+        activity = counts.windows(states).withColumnsRenamed({"rows": "actions", "new_values": "visitors"})
+        RECENT_ACTIVITY.at(store).add(activity, batch_id, ["visitors"])
+
+    return run.each_batch(counts.states(app_actions.stream(spark), retention), write, "update")
 
 
 def hopping_window_activity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,7 +163,3 @@ def window_changes_only(spark: SparkSession, data_dir: str) -> DataFrame:
     wait_for(send_changed_figures(spark, actions, work.path("updates"), work.path("store"), Run.once(work)))
     updates = audience_changes(work.path("updates")).windows.read(spark)
     return updates.select("site_id", "day", "window_end", "visitors", "buyers")
-
-
-def _with_bounds(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")}).drop("window")

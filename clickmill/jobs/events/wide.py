@@ -29,9 +29,7 @@ from clickmill.workspace import Workspace
 _COMMON = "msg_id BIGINT, key STRING, uid STRING, _overflow MAP<STRING, STRING>"
 _COLUMNS = AppendTable("member_name STRING, column_name STRING")
 _PLAIN_NAME = re.compile(r"[a-z][a-z0-9]*(_[a-z0-9]+)*")
-_USAGE = Figures(
-    ("member_name",), {"filled_rows": "count(*)", "first_msg_id": "min(msg_id)", "last_msg_id": "max(msg_id)"}
-)
+_USAGE = {"filled_rows": "count(*)", "first_msg_id": "min(msg_id)", "last_msg_id": "max(msg_id)"}
 
 
 def column_name(member: str) -> str:
@@ -74,13 +72,16 @@ def read_wide_events(spark: SparkSession, path: str) -> DataFrame:
 
 def describe_wide_events(spark: SparkSession, table: str) -> DataFrame:
     """List the wide event table's members, with how many rows fill each and which came first and last."""
-    columns = member_columns(spark, table)
-    marks = ", ".join(f"IF({quoted(column)} IS NULL, NULL, {literal(member)})" for member, column in columns.items())
-    filled = f"concat(array({marks}), coalesce(map_keys(_overflow), array()))"
-    cells = _rows(table, columns.values()).read(spark).selectExpr("msg_id", f"explode({filled}) AS member_name")
-    usage = _USAGE.of(cells.where("member_name IS NOT NULL"))
-    named = lookup_join(usage, _COLUMNS.at(f"{table}/columns").read(spark), ["member_name"])
-    return named.select("member_name", "column_name", *_USAGE.totals)
+    columns = member_columns(spark, table).values()
+    events = _rows(table, columns).read(spark)
+    # Joining the names skips the many empty cells, which an array would have to hold.
+    marks = "".join(f", IF({quoted(column)} IS NULL, NULL, '{column}')" for column in columns)
+    cells = events.selectExpr("msg_id", f"explode(split(concat_ws(' '{marks}), ' ')) AS column_name")
+    names = _COLUMNS.at(f"{table}/columns").read(spark)
+    in_columns = lookup_join(Figures(("column_name",), _USAGE).of(cells), names, ["column_name"], "inner")
+    entries = events.selectExpr("msg_id", "explode(map_keys(_overflow)) AS member_name")
+    usage = in_columns.unionByName(Figures(("member_name",), _USAGE).of(entries), allowMissingColumns=True)
+    return usage.select("member_name", "column_name", *_USAGE)
 
 
 def event_wide_layout(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,8 +99,8 @@ def _assign_columns(events: DataFrame, path: str, max_columns: int) -> tuple[dic
     filled = events.select(F.explode(MEMBERS)).where("value IS NOT NULL").groupBy("key").count()
     ranked = filled.orderBy(~F.col("key").isin(list(known)), F.desc("count"), "key")
     members = [row.key for row in ranked.take(max_columns)]
-    added = {name: column_name(name) for name in [m for m in members if m not in known][: max(max_columns - len(known), 0)]}
-    if added:
+    new, room = [member for member in members if member not in known], max(max_columns - len(known), 0)
+    if added := {member: column_name(member) for member in new[:room]}:
         entries = ", ".join(f"({literal(member)}, {literal(column)})" for member, column in added.items())
         listed = spark.sql(f"SELECT inline(array({entries})) AS (member_name, column_name)")
         _COLUMNS.at(f"{path}/columns").append(listed)

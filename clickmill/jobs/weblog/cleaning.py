@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from clickmill.formats.delimited import decode_delimited
 from clickmill.formats.json_records import encode_json
 from clickmill.functions.times import arrival_day
-from clickmill.jobs.weblog.records import LOG_SCHEMA, TRACKING_HOST, click_records, screened
+from clickmill.jobs.weblog.records import LOG_SCHEMA, TRACKING_HOST, click_params, click_records, screened
 from clickmill.sinks.fan_out import QUARANTINE, undecodable
 from clickmill.sinks.topic import DEFAULT_WRITERS, Topic
 from clickmill.sources.shop import stored
@@ -33,9 +33,13 @@ def clean_access_log(
 
     All typed columns are offered as the streaming temporary `view`, for further SQL in the same session.
     """
-    click_records(access_log.stream(spark), host).createOrReplaceTempView(view)
-    clicks = spark.table(view).selectExpr("msg_id", "user_id AS userId", "site_id AS siteId")
-    messages = clicks.withColumn("payload", encode_json(PUBLISHED_CLICK))
+    log = access_log.stream(spark)
+    click_records(log, host).createOrReplaceTempView(view)
+    messages = (
+        click_records(log, host, click_params("user_id", "site_id"))
+        .withColumnsRenamed({"user_id": "userId", "site_id": "siteId"})
+        .withColumn("payload", encode_json(PUBLISHED_CLICK))
+    )
     return run.launch(spark, Topic(output, writers).stream_writer(messages))
 
 

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from clickmill.functions.times import HOUR, floor_time
 from clickmill.jobs.measures import ACTIONS, NOT_STAFF
 from clickmill.jobs.sites import primary_rows
-from clickmill.jobs.weblog.records import CLICK_PARAMS, TRACKING_HOST, click_records
+from clickmill.jobs.weblog.records import TRACKING_HOST, click_params, click_records
 from clickmill.operators.aggregates import Figures
 from clickmill.operators.lookup import lookup_join
 from clickmill.sinks.append import AppendTable
@@ -24,7 +24,7 @@ from clickmill.streaming.run import Run, Until, wait_for
 from clickmill.workspace import Workspace
 
 _CLICK = "msg_id BIGINT, ts BIGINT, user_id BIGINT, site_id BIGINT, event_type STRING"
-_PARAMS = [param for param in CLICK_PARAMS if param.column in ("user_id", "site_id", "event_type")]
+_PARAMS = click_params("user_id", "site_id", "event_type")
 _FIGURES = Figures(("hour_start", "zone_id", "event_type"), ACTIONS, {"visitors": "user_id"})
 
 CLEANED = AppendTable(_CLICK, format="json")

@@ -76,6 +76,11 @@ CLICK_PARAMS = (
 )
 
 
+def click_params(*columns: str) -> list[Param]:
+    """Pick the parameters behind some columns of the click record."""
+    return [param for param in CLICK_PARAMS if param.column in columns]
+
+
 def field_sql(name: str) -> str:
     """Take the named field from a split line; null if the line is too short."""
     return f"get(fields, {LOG_FIELDS.index(name)})"

@@ -176,13 +176,14 @@ def _loaded_periods(site_zones: DataFrame, changes: DataFrame, reload_every: dt.
         .agg(F.max(version).alias("row"))
         .withColumns({"row": F.max("row").over(per_row), "dropped": F.lead("loaded", 1, _FOREVER).over(per_row)})
         .where(f"NOT row.{DELETED} AND row.site_id IS NOT NULL")
-        .select("row.site_id", "mapping_id", "row.site_name", "row.zone_id", "loaded", "dropped")
+        .groupBy("row.site_id", "loaded", "dropped")
+        .agg(F.min(F.struct("mapping_id", "row.site_name", "row.zone_id")).alias("row"))
     )
+    # However often a site is changed, it has at most one turn per reload, and one life from any turn to another.
     turns = (
         lives.selectExpr("site_id", "explode(array(loaded, dropped)) AS since")
         .distinct()
         .withColumn("until", F.lead("since").over(Window.partitionBy("site_id").orderBy("since")))
     )
     rivals = turns.join(lives, "site_id").where("loaded <= since AND since < dropped")
-    primary = F.min_by(F.struct("site_name", "zone_id"), "mapping_id").alias("row")
-    return rivals.groupBy("site_id", "since", "until").agg(primary).select("*", "row.*")
+    return rivals.groupBy("site_id", "since", "until").agg(F.min("row").alias("row")).select("*", "row.*")

@@ -12,6 +12,14 @@ from clickmill.functions.sql_text import quoted
 from clickmill.plans.size import fits_broadcast
 from clickmill.plans.skew import STREAM_SALTS, hot_values, share_count, with_every_salt, with_salt
 
+_MAX_LISTED_KEYS = 1000
+# The key types whose range is pushed to a scan, with the SQL functions that turn them into integers and back.
+_NUMBERED_TYPES = {
+    T.LongType(): ("bigint", "bigint"),
+    T.DateType(): ("unix_date", "date_from_unix_date"),
+    T.TimestampType(): ("unix_micros", "timestamp_micros"),
+}
+
 
 def lookup_join(
     facts: DataFrame,
@@ -48,17 +56,21 @@ def lookup_join(
 def rows_with_keys(table: DataFrame, keys: DataFrame) -> DataFrame:
     """Keep the rows of a large `table` that equal a row of `keys` in the columns of `keys`.
 
-    The range of the first key column is pushed to the scan, where files sorted by it are skipped.
+    A few integer keys are pushed to the scan as a list, so a database or sorted files yield just those rows.
+    Of any others, the range of the first column is pushed, and a join does the rest.
     """
-    leading = F.col(keys.columns[0])
-    key_type = keys.schema[0].dataType
-    if isinstance(key_type, T.IntegralType | T.DateType):
-        low, high = keys.agg(F.min(leading), F.max(leading)).first()
-        table = table.where(leading.between(low, high) | leading.isNull())
-    elif isinstance(key_type, T.TimestampType):
-        earliest = keys.agg(F.unix_micros(F.min(leading))).first()[0]
-        table = table.where((leading >= F.timestamp_micros(F.lit(earliest))) | leading.isNull())
-    return lookup_join(table, keys.distinct(), keys.columns, "left_semi", match_nulls=True)
+    wanted, leading, kind = keys.distinct(), quoted(keys.columns[0]), keys.schema[0].dataType
+    if len(keys.columns) == 1 and isinstance(kind, T.IntegralType):
+        listed = [key for (key,) in wanted.take(_MAX_LISTED_KEYS + 1)]
+        if len(listed) <= _MAX_LISTED_KEYS:
+            numbers = ", ".join(str(key) for key in listed if key is not None) or "NULL"
+            return table.where(f"{leading} IN ({numbers}) OR {None in listed} AND {leading} IS NULL")
+    to_number, from_number = _NUMBERED_TYPES.get(kind, (None, None))
+    if to_number is None:
+        return lookup_join(table, wanted, keys.columns, "left_semi", match_nulls=True)
+    count, low, high = wanted.selectExpr("count(*)", *(f"{to_number}({end}({leading}))" for end in ("min", "max"))).first()
+    in_range = f"{leading} >= {from_number}({low or 0}) AND {leading} <= {from_number}({high or 0}) OR {leading} IS NULL"
+    return lookup_join(table.where(in_range), wanted, keys.columns, "left_semi", match_nulls=True, dimension_rows=count)
 
 
 def _salted(facts: DataFrame, dimension: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:

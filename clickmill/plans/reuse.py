@@ -8,6 +8,8 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickmill.session import exclusive_settings
+
 
 def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column that is evaluated exactly once per row.
@@ -21,7 +23,9 @@ def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` from their first use to the end of a `with` block. Lost blocks are recomputed."""
-    rows.persist()
+    # Otherwise even a few cached rows would stay in as many partitions as the largest shuffle needs.
+    with exclusive_settings(rows.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
+        rows.persist()
     try:
         yield rows
     finally:

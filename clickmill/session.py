@@ -11,12 +11,14 @@ from pyspark.sql import SparkSession
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _settings_lock = threading.RLock()
 
+# The JVM never compiles a longer method, and a stage with dozens of parsed columns would make one.
+SHORT_METHODS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
 # Settings that only make the jobs faster. Streams use them too, unless their session has chosen otherwise.
 TUNING = {
+    **SHORT_METHODS,
     # Spark's default type for timestamps has no statistics, so files could not be skipped by time.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # The JVM never compiles a longer method, and a stage with dozens of parsed columns would make one.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Batches are cached only while they are written, which doesn't repay compressing them.
     "spark.sql.inMemoryColumnarStorage.compressed": "false",
 }
@@ -48,6 +50,17 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get(_SHUFFLE_PARTITIONS))
 
 
+def not_yet_set(spark: SparkSession, values: Mapping[str, str]) -> dict[str, str]:
+    """Leave out the settings for which the session has chosen a value."""
+    return {key: value for key, value in values.items() if spark.conf.get(key, None) is None}
+
+
+def default_to(spark: SparkSession, values: Mapping[str, str]) -> None:
+    """Give the session those settings that it lacks. They stay, because a DataFrame may run at any later time."""
+    for key, value in not_yet_set(spark, values).items():
+        spark.conf.set(key, value)
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Apply session settings inside a `with` block and restore the former ones after it."""

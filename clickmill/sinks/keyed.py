@@ -23,6 +23,7 @@ from clickmill.plans.reuse import cached
 from clickmill.sinks.declared import STAGING, by_name, no_rows, pass_over, staged
 from clickmill.sinks.topic import is_message_stream
 from clickmill.storage import Location
+from clickmill.workspace import saved
 
 DELETED = "_deleted"
 _WRITTEN_IN = "_batch"
@@ -101,10 +102,10 @@ class KeyedTable:
             self.write(rows.withColumn(DELETED, F.expr(empty_when)), batch_id)
             return
         values = [name for name in rows.columns if name not in self.key]
-        with cached(rows):
-            stored = self.read(spark, before=batch_id, keys=rows.select(*self.key)).select(*self.key, *amounts)
+        with saved(rows) as gains:
+            stored = self.read(spark, before=batch_id, keys=gains.select(*self.key)).select(*self.key, *amounts)
             summed = (
-                rows.unionByName(stored, allowMissingColumns=True)
+                gains.unionByName(stored, allowMissingColumns=True)
                 .groupBy(*self.key)
                 .agg(*((F.sum if name in amounts else F.max)(name).alias(name) for name in values))
             )

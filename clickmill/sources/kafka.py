@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from clickmill.plans.reuse import with_column_once
 from clickmill.sources.source import Source
 
 KAFKA_SCHEME = "kafka://"
@@ -61,7 +62,11 @@ class KafkaSource(Source):
         }
         body = StructType([field for field in declared if field.name not in columns])
         text = F.make_valid_utf8(F.col("value").cast("string"))
-        columns |= {name: text if len(body) == 1 else F.from_json(text, body)[name] for name in body.names}
+        if len(body) == 1:
+            columns[body.names[0]] = text
+        else:
+            records = with_column_once(records, "body", F.from_json(text, body))
+            columns |= {name: F.col("body")[name] for name in body.names}
         return records.select(*(columns[name].alias(name) for name in declared.names))
 
 

@@ -33,7 +33,7 @@ class LineSource(Source):
     def _messages(self, lines: DataFrame) -> DataFrame:
         declared = StructType.fromDDL(self.schema)
         return lines.selectExpr(
-            "xxhash64(_metadata.file_name, value) AS msg_id",
+            "xxhash64(_metadata.file_path, value) AS msg_id",
             "_metadata.file_modification_time AS arrived_at",
             f"make_valid_utf8(value) AS {declared.names[-1]}",
         ).to(declared)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from clickmill.functions.times import CALENDAR_END_SECONDS, HOUR, MINUTE, SECOND, interval_text
-from clickmill.session import TUNING, exclusive_settings, settings, shuffle_partitions
+from clickmill.session import TUNING, exclusive_settings, not_yet_set, settings, shuffle_partitions
 from clickmill.sinks.append import AppendTable
 from clickmill.sinks.declared import BatchWriter
 from clickmill.sources.source import Source
@@ -131,7 +131,7 @@ class Run:
         if Location(spark, self.checkpoint).is_on_local_disk:
             defaults |= _LOCAL_DISK_SETTINGS
         return {
-            **{key: value for key, value in defaults.items() if spark.conf.get(key, None) is None},
+            **not_yet_set(spark, defaults),
             "spark.sql.shuffle.partitions": str(shuffle_partitions(spark)),
             "spark.sql.streaming.stopActiveRunOnRestart": "false",
             "spark.sql.streaming.noDataMicroBatches.enabled": str(emits_on_clock).lower(),

@@ -71,3 +71,10 @@ def scratch(spark: SparkSession, label: str) -> Iterator[Workspace]:
         yield workspace
     finally:
         workspace.discard()
+
+
+@contextmanager
+def saved(rows: DataFrame) -> Iterator[DataFrame]:
+    """Offer `rows` from scratch files within a `with` block. Unlike cached rows, they are never computed again."""
+    with scratch(rows.sparkSession, "saved") as workspace:
+        yield workspace.save(rows)

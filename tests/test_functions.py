@@ -26,7 +26,9 @@ def assert_all_parsers_follow_the_rules(spark, texts):
     spread = f"{query_string.register_param_columns(spark, 3)}(q, array('a', 'b', ''))"
 
     assert [dict(params) for params in evaluate(spark, "query_params(x)", "STRING", texts)] == expected
-    assert values(query_string.with_params(rows, "q", {"a": "a", "b": "b", "c": ""}).drop("q")) == chosen
+    for more in ({}, {f"p{n}": f"p{n}" for n in range(20)}):
+        columns = {"a": "a", "b": "b", "c": ""} | more
+        assert values(query_string.with_params(rows, "q", columns), "id", "a", "b", "c") == chosen
     assert values(spark.sql(f"SELECT id, p.* FROM {{rows}}, LATERAL {spread} p(a, b, c)", rows=rows)) == chosen
     assert values(query_string.explode_params(rows, "q").drop("q")) == [
         (n, name, params[name]) for n, params in enumerate(expected) for name in sorted(params)

@@ -20,7 +20,7 @@ from clickmill.operators.intervals import IntervalJoin, mark_followed
 from clickmill.operators.lookup import lookup_join, rows_with_keys
 from clickmill.operators.ordered import OrderedScan, as_of_join, earlier_max, running_max, running_sum
 from tests.support.awkward import HIGHEST, LOWEST
-from tests.support.tables import at, values
+from tests.support.tables import at, plan_of, values
 
 ROW = "id BIGINT, key BIGINT, time BIGINT, amount BIGINT"
 
@@ -113,6 +113,13 @@ def test_rows_are_picked_by_key_and_null_is_a_key(spark, kind, keys):
     assert values(rows_with_keys(table(None, *keys), table())) == []
 
 
+@pytest.mark.parametrize(("count", "pushed"), [(1000, "In(id"), (1001, "LessThanOrEqual(id,3000)")])
+def test_few_keys_are_pushed_as_a_list_and_many_as_a_range(spark, work, count, pushed):
+    picked = rows_with_keys(work.save(spark.range(5000)), spark.range(0, 3 * count, 3))
+    assert values(picked) == list(range(0, 3 * count, 3))
+    assert pushed in plan_of(picked)
+
+
 @pytest.mark.usefixtures("at_any_size")
 @pytest.mark.parametrize(("before", "after"), [(10, 0), (3, 7), (0, 0)])
 def test_an_interval_includes_both_ends(spark, before, after):

@@ -7,6 +7,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark import TaskContext
 from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from clickmill.catalog import ensure_database, ensure_table, ensure_table_like, load_by_name
@@ -149,6 +150,20 @@ def test_a_failed_commit_is_rolled_back_and_can_be_repeated(spark, work):
     assert table.read(spark, "text").count() == 200
 
 
+def test_rows_that_a_lost_task_had_already_staged_are_not_doubled(spark, work, monkeypatch):
+    table, stage = DatabaseTable(embedded_database(spark), work.name, "text STRING"), DataFrameWriter.jdbc
+    table.create_if_absent(spark)
+
+    def stage_twice(writer, url, name, mode, properties):
+        monkeypatch.undo()
+        for _ in range(2):
+            stage(writer, url, name, "append", properties)
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", stage_twice)
+    table.write(rows_of(spark, "text", "'a'", "'a'"), 0)
+    assert values(table.read(spark, "text")) == ["a", "a"]
+
+
 def test_a_catalog_table_is_loaded_by_name(spark, tables, work):
     model, copy = f"{work.name}.students", f"{work.name}.copy"
     for age in (18, 19):
