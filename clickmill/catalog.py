@@ -10,6 +10,8 @@ from clickmill.functions.sql_text import literal, quoted
 from clickmill.sources.source import Source
 from clickmill.storage import Location
 
+_FORMATS_WITH_OWN_COLUMNS = {"jdbc", "kafka", "text"}
+
 
 def ensure_database(spark: SparkSession, database: str, location: str | None = None) -> None:
     """Create the database unless it exists; without a `location` it lies in the cluster's warehouse."""
@@ -18,12 +20,11 @@ def ensure_database(spark: SparkSession, database: str, location: str | None = N
 
 
 def ensure_table(spark: SparkSession, table: str, source: Source) -> None:
-    """Declare `table` over the files of `source`, unless it exists. No start position is stored."""
-    options = {**source.unthrottled().options, "path": Location(spark, source.location).qualified}
-    spark.sql(
-        f"""CREATE TABLE IF NOT EXISTS {_qualified(table)} ({source.schema}) USING {source.format}
-        OPTIONS ({", ".join(f"{literal(name)} {literal(value)}" for name, value in options.items())})"""
-    )
+    """Declare `table` over `source`, unless it exists. No start position is stored."""
+    options = {**source.unthrottled().options, **source.address(spark)}
+    listed = ", ".join(f"{literal(name)} {literal(value)}" for name, value in options.items())
+    columns = "" if source.format in _FORMATS_WITH_OWN_COLUMNS else f"({source.schema})"
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {_qualified(table)} {columns} USING {source.format} OPTIONS ({listed})")
 
 
 def ensure_table_like(spark: SparkSession, table: str, model: str) -> None:

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clickmill.jobs.commands import COMMANDS
 from clickmill.session import build_session
-from clickmill.sources.shop import declare
+from clickmill.sources.shop import SCHEMAS, declare
 from clickmill.sources.source import Source
 from clickmill.streaming.run import Run, Until, wait_for
 
@@ -55,7 +55,7 @@ def build_parser() -> argparse.ArgumentParser:
             else:
                 _add_value(command, parameters[name], kind)
         if typing.get_type_hints(job)["return"] is DataFrame:
-            command.add_argument("--save", metavar="PATH", help="write the result to a new folder instead of showing it")
+            command.add_argument("--save", metavar="PATH", help="write the result to a new Parquet folder")
     return parser
 
 
@@ -91,7 +91,8 @@ def _add_source(command: argparse.ArgumentParser, name: str) -> None:
     flag, group = f"--{_dashed(name)}", command.add_argument_group(f"source {name}")
     kinds = "Parquet files, lines:<text files>, kafka://<brokers>/<topic> or a JDBC address"
     group.add_argument(flag, required=True, metavar="LOCATION", help=kinds)
-    group.add_argument(f"{flag}-start", type=moment, metavar="TIME", help="skip what arrived earlier")
+    if "arrived_at" in SCHEMAS[name]:
+        group.add_argument(f"{flag}-start", type=moment, metavar="TIME", help="skip what arrived earlier")
     group.add_argument(
         f"{flag}-option", type=option, action="append", default=[], metavar="NAME=VALUE", help="for Spark's reader"
     )

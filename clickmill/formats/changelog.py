@@ -69,16 +69,18 @@ def row_columns_sql(columns: str) -> list[str]:
     return _typed_sql(columns, lambda name: f"row_values[{name}]")
 
 
+def former_value_sql(name: str) -> str:
+    """Read the text that a column had before the change. `old_values` lists only the columns that changed."""
+    return f"IF(map_contains_key(old_values, {name}), old_values, row_values)[{name}]"
+
+
 def retractions(changes: DataFrame, columns: str) -> DataFrame:
     """Turn `changed_rows` into a changelog with `op` and the declared `columns`.
 
     An insert is `+I` and a delete `-D`. An update retracts the former row, `-U`, and adds the new, `+U`.
     """
     ops = "CASE binlog_type WHEN 'INSERT' THEN array('+I') WHEN 'DELETE' THEN array('-D') ELSE array('-U', '+U') END"
-    values = _typed_sql(
-        columns,
-        lambda name: f"IF(op = '-U' AND map_contains_key(old_values, {name}), old_values, row_values)[{name}]",
-    )
+    values = _typed_sql(columns, lambda name: f"IF(op = '-U', {former_value_sql(name)}, row_values[{name}])")
     return changes.selectExpr("*", f"explode({ops}) AS op").selectExpr("msg_id", "row_index", "op", *values)
 
 

@@ -32,7 +32,8 @@ class EventFormat:
 
     def decode(self, messages: DataFrame, text: str = "payload") -> DataFrame:
         """Add `parsed`, the declared columns and the other members as the text of one JSON object."""
-        return self.split(messages, text).withColumn(MEMBERS, F.to_json(MEMBERS)).withColumnRenamed(MEMBERS, self.others)
+        events = self.split(messages, text)
+        return events.withColumn(MEMBERS, F.to_json(MEMBERS)).withColumnRenamed(MEMBERS, self.others)
 
     def encode(self, events: DataFrame, text: str = "payload") -> DataFrame:
         """Replace the declared columns and the catch-all by one JSON object. Declared columns win."""

@@ -69,7 +69,8 @@ def _with_object(messages: DataFrame, text: str, output: str, object_type: str)
     messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     original = F.col(quoted(text))
     # A variant would show 12.0 as the integer 12, which an exponent prevents.
-    body = F.when(original.contains(".0"), F.regexp_replace(original, _UP_TO_WHOLE_FRACTION, "$0e0")).otherwise(original)
+    with_exponents = F.regexp_replace(original, _UP_TO_WHOLE_FRACTION, "$0e0")
+    body = F.when(original.contains(".0"), with_exponents).otherwise(original)
     sealed = F.try_parse_json(F.concat(F.lit("["), body, F.lit(f',"{_SEAL}"]')))
     unsealed = F.expr(
         f"""CASE WHEN try_variant_get(_sealed, '$[1]', 'STRING') = '{_SEAL}'

@@ -117,3 +117,25 @@ turns AS (
 SELECT id AS merchandise_id, es AS valid_from_ms, lead(es) OVER (PARTITION BY id ORDER BY es) AS valid_to_ms, price
 FROM turns QUALIFY NOT is_delete
 """
+
+STATUS_GAPS = f"""
+WITH sent_once AS (
+    SELECT order_id AS row_id, es, msg_id, row_index, binlog_type, status, former_value
+    FROM (SELECT *, {text("status", _before("status"))} AS former_value FROM {_ORDER_ROWS})
+    WHERE order_id IS NOT NULL AND es IS NOT NULL
+    QUALIFY row_number() OVER (
+        PARTITION BY order_id, es, binlog_type, status, former_value ORDER BY msg_id, row_index
+    ) = 1
+),
+followed AS (
+    SELECT *, lag(status) OVER history AS last_seen_value,
+        lag(binlog_type <> 'DELETE', 1, false) OVER history AS existed
+    FROM sent_once WINDOW history AS (PARTITION BY row_id ORDER BY es, msg_id, row_index)
+)
+SELECT row_id, es, msg_id, row_index, CASE
+    WHEN existed AND binlog_type = 'INSERT' THEN 'missing_delete'
+    WHEN NOT existed AND binlog_type <> 'INSERT' THEN 'missing_insert'
+    WHEN existed AND former_value IS DISTINCT FROM last_seen_value THEN 'missing_update'
+END AS problem, last_seen_value, former_value
+FROM followed WHERE problem IS NOT NULL
+"""

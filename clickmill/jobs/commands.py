@@ -1,7 +1,7 @@
 """The jobs that the command line offers."""
 
 from clickmill.jobs.ads import attribution, propensity, traffic
-from clickmill.jobs.binlog import changes, orders, prices
+from clickmill.jobs.binlog import changes, continuity, orders, prices
 from clickmill.jobs.dashboards import audience, boards, repair, windows
 from clickmill.jobs.delivery import database, declarations, exports, lake, numbering, shards
 from clickmill.jobs.events import binary, layouts, registered, relay, routing, wide
@@ -33,6 +33,7 @@ COMMANDS = (
     wide.load_wide_events,
     wide.describe_wide_events,
     binary.transcode_events,
+    registered.profile_members,
     registered.register_schema,
     registered.register_shop_schemas,
     registered.decode_registered,
@@ -45,6 +46,7 @@ COMMANDS = (
     orders.feed_sales_board,
     orders.reconcile_payments,
     prices.build_price_history,
+    continuity.find_lost_changes,
     documents.parse_products,
     documents.validate_products,
     documents.store_products,
@@ -71,6 +73,7 @@ COMMANDS = (
     repair.count_days_live,
     repair.count_days_in_batch,
     repair.compare_live_with_batch,
+    repair.weigh_grace_periods,
     repair.find_hot_keys,
     state.keep_first_visits,
     state.keep_last_actions,

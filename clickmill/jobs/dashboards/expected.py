@@ -60,6 +60,13 @@ FROM (SELECT *, {ARRIVAL_MILLIS} < epoch_ms(day + 1) + 180000 AS in_time FROM {D
 GROUP BY ALL
 """
 
+LATE_SHARES = f"""
+SELECT day, count(*) AS actions, grace_ms, count(*) FILTER ({ARRIVAL_MILLIS} - ts > grace_ms) AS late_actions,
+    late_actions / actions AS late_share
+FROM (SELECT *, CAST(unnest([10, 60, 180, 600, 3600, 108000]) AS BIGINT) * 1000 AS grace_ms FROM {DATED_ACTIONS})
+GROUP BY day, grace_ms
+"""
+
 VIEW_WINDOWS = f"""
 SELECT site_id, window_start, window_start + INTERVAL 10 MINUTE AS window_end, count(*) AS view_count
 FROM (SELECT *, {floored("ts", 600_000)} AS window_start FROM {DATED_ACTIONS} WHERE event_type = 'view')

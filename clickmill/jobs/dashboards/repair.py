@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from clickmill.functions.times import DAY, micros, midnight, with_event_day
+from clickmill.functions.times import DAY, HOUR, MINUTE, SECOND, micros, midnight, millis, with_event_day
 from clickmill.jobs.measures import ACTIONS, VISITORS
 from clickmill.operators.aggregates import Figures
 from clickmill.operators.heavy_hitters import heavy_hitters
@@ -17,7 +17,7 @@ from clickmill.sinks.keyed import KeyedTable
 from clickmill.sources.shop import stored
 from clickmill.sources.source import Source
 from clickmill.streaming.live import keep_current
-from clickmill.streaming.run import ALLOWED_DISORDER, Run, wait_for
+from clickmill.streaming.run import ALLOWED_DISORDER, STATE_RETENTION, Run, wait_for
 from clickmill.workspace import Workspace
 
 _SITE_FIGURES = Figures(("day", "site_id"), ACTIONS, VISITORS)
@@ -84,6 +84,27 @@ def stream_batch_reconcile_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare_live_with_batch(spark, work.path("live"), work.path("batch"))
 
 
+def weigh_grace_periods(
+    spark: SparkSession,
+    app_actions: Source,
+    graces: tuple[dt.timedelta, ...] = (10 * SECOND, MINUTE, ALLOWED_DISORDER, 10 * MINUTE, HOUR, STATE_RETENTION),
+) -> DataFrame:
+    """Show how many of each day's actions take longer than each of the `graces` to arrive, to help choose one."""
+    delays = with_event_day(app_actions.read(spark)).selectExpr("day", "unix_millis(arrived_at) - ts AS delay")
+    late = ", ".join(f"({millis(grace)}L, count_if(delay > {millis(grace)}))" for grace in graces)
+    return (
+        delays.groupBy("day")
+        .agg(F.count("*").alias("actions"), F.expr(f"array({late}) AS late"))
+        .selectExpr("day", "actions", "inline(late) AS (grace_ms, late_actions)")
+        .withColumn("late_share", F.col("late_actions") / F.col("actions"))
+    )
+
+
+def grace_period_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what the usual grace periods would miss of the stored actions."""
+    return weigh_grace_periods(spark, stored(data_dir, "app_actions"))
+
+
 def find_hot_keys(
     spark: SparkSession,
     app_actions: Source,

@@ -23,7 +23,8 @@ def issue_numbers(
 
     A stopped job goes on from its checkpoint, which belongs to one `count` and one number of readers.
     """
-    numbers = strided_sequence(spark, readers, min(per_batch, max(count, 1))).where(F.col("seq_value") < readers + count)
+    sequence = strided_sequence(spark, readers, min(per_batch, max(count, 1)))
+    numbers = sequence.where(F.col("seq_value") < readers + count)
     emitted = 0
     while emitted < count:
         one_batch = replace(run, until=Until.CAUGHT_UP).append(numbers, NUMBERS.at(output))

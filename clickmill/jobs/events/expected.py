@@ -35,3 +35,23 @@ SELECT day, {text("method", "pay")} AS pay_method, count(*) AS payments,
     {total(f"list_sum([{integer('qty', 'item')} FOR item IN lines])")} AS total_qty
 FROM payments GROUP BY ALL
 """
+
+MEMBER_PROFILE = f"""
+WITH members AS (
+    SELECT msg_id, epoch_us(arrived_at) AS arrival, {member("key")} AS its_key, unnest(json_keys(doc)) AS member_name,
+        unnest(json_type(doc, '$.*')) AS type_name, generate_subscripts(json_keys(doc), 1) AS place
+    FROM {messages("event_feed")}
+)
+SELECT
+    CASE WHEN regexp_full_match(CAST(its_key AS VARCHAR), '".*"|-?[0-9]+') THEN its_key ->> '$' END AS event_key,
+    member_name,
+    CASE
+        WHEN type_name = 'VARCHAR' THEN 'string'
+        WHEN type_name IN ('BOOLEAN', 'NULL', 'ARRAY', 'OBJECT') THEN lower(type_name)
+        ELSE 'number'
+    END AS kind,
+    count(*) AS events, make_timestamp(min(arrival)) AS first_seen, make_timestamp(max(arrival)) AS last_seen
+FROM (SELECT * FROM members QUALIFY row_number() OVER (PARTITION BY msg_id, member_name ORDER BY place DESC) = 1)
+WHERE member_name <> 'key'
+GROUP BY ALL
+"""

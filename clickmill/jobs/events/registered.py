@@ -1,4 +1,4 @@
-"""Decoding topics by their registered schemas, so that no job has to repeat a topic's definition."""
+"""Topic schemas: finding out what is sent, registering it once, and decoding by what is registered."""
 
 from __future__ import annotations
 
@@ -7,7 +7,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickmill.formats.event_json import MEMBERS, EventFormat
 from clickmill.formats.registry import SchemaRegistry
+from clickmill.functions.json_values import kind_sql
 from clickmill.functions.sql_text import quoted
 from clickmill.jobs.widening.clicks import CLICK_MEMBERS
 from clickmill.sources.shop import stored
@@ -19,6 +21,23 @@ _EVENT_MEMBERS = "key STRING, uid BIGINT, ts BIGINT, os STRING, site BIGINT"
 _EXPERIMENTS_RELEASE = dt.datetime(2025, 3, 7, tzinfo=dt.UTC)
 
 
+def profile_members(spark: SparkSession, event_feed: Source) -> DataFrame:
+    """List the members that each kind of event really has, by JSON type, and when each was first and last seen.
+
+    That shows new, retired and mistyped members, and so when a schema needs another version.
+    """
+    events = EventFormat(("key",)).split(event_feed.read(spark))
+    members = events.selectExpr("key AS event_key", "arrived_at", f"explode({MEMBERS}) AS (member_name, value)")
+    return members.groupBy("event_key", "member_name", F.expr(kind_sql("value")).alias("kind")).agg(
+        F.count("*").alias("events"), F.min("arrived_at").alias("first_seen"), F.max("arrived_at").alias("last_seen")
+    )
+
+
+def event_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile the members of the stored events."""
+    return profile_members(spark, stored(data_dir, "event_feed"))
+
+
 def register_schema(spark: SparkSession, registry: str, topic: str, schema: str, valid_from: dt.datetime) -> None:
     """Publish a new version of a topic's schema. It may add and retire members, but not change their types."""
     SchemaRegistry(spark, registry).register(topic, schema, valid_from)

@@ -51,11 +51,12 @@ def load_wide_events(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         with quarantining(batch, quarantine, batch_id) as events:
-            columns, overflows = _assign_columns(events, output, max_columns)
+            columns, is_full = _assign_columns(events, output, max_columns)
             cells = (f"{MEMBERS}[{literal(member)}] AS {quoted(column)}" for member, column in columns.items())
             rest = F.map_filter(MEMBERS, lambda name, value: value.isNotNull() & ~name.isin(list(columns)))
-            rows = events.withColumn("_overflow", rest if overflows else F.lit(None))
-            _rows(output, columns.values()).write(rows.selectExpr("msg_id", "key", "uid", "_overflow", *cells), batch_id)
+            with_rest = events.withColumn("_overflow", rest if is_full else F.lit(None))
+            rows = with_rest.selectExpr("msg_id", "key", "uid", "_overflow", *cells)
+            _rows(output, columns.values()).write(rows, batch_id)
 
     return run.each_batch(with_member_texts(event_feed.stream(spark)), write)
 

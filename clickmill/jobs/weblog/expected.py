@@ -134,7 +134,8 @@ GROUP BY ALL
 RAW_VIEWS_OF_LAST_WHOLE_DAY = f"""
 SELECT msg_id, make_timestamp(epoch_us(arrived_at)) AS arrived_at, shard, log_line
 FROM (SELECT *, {ARRIVAL_DAY} AS day FROM {_SPLIT})
-WHERE day = (SELECT max({ARRIVAL_DAY}) - 1 FROM access_log) AND list_contains(string_split(f[15], '&'), 'eventType=view')
+WHERE day = (SELECT max({ARRIVAL_DAY}) - 1 FROM access_log)
+    AND list_contains(string_split(f[15], '&'), 'eventType=view')
 """
 
 SHARD_LOADS = f"""

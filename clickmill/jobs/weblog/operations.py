@@ -17,7 +17,9 @@ from clickmill.sources.source import Source
 _PERCENTILE_ACCURACY = 2000
 
 
-def scan_raw_log(spark: SparkSession, access_log: Source, start: dt.datetime, end: dt.datetime, piece: str) -> DataFrame:
+def scan_raw_log(
+    spark: SparkSession, access_log: Source, start: dt.datetime, end: dt.datetime, piece: str
+) -> DataFrame:
     """Fetch the raw lines that arrived from `start` until before `end` with `piece` in their query string.
 
     It is a batch read of that range alone, so it ends by itself and moves no consumer's progress.

@@ -76,7 +76,9 @@ class IntervalJoin:
         return usable.selectExpr("*", f"explode(array_distinct(array({first}, {last}))) AS _bucket")
 
 
-def mark_followed(rows: DataFrame, events: DataFrame, key: str, time: str, within: dt.timedelta, output: str) -> DataFrame:
+def mark_followed(
+    rows: DataFrame, events: DataFrame, key: str, time: str, within: dt.timedelta, output: str
+) -> DataFrame:
     """Add `output`: whether an event of the row's key comes at its time or up to `within` later.
 
     No pairs are formed. With buckets as wide as `within`, it is enough to know the last event of the

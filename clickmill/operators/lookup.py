@@ -63,14 +63,19 @@ def rows_with_keys(table: DataFrame, keys: DataFrame) -> DataFrame:
     if len(keys.columns) == 1 and isinstance(kind, T.IntegralType):
         listed = [key for (key,) in wanted.take(_MAX_LISTED_KEYS + 1)]
         if len(listed) <= _MAX_LISTED_KEYS:
-            numbers = ", ".join(str(key) for key in listed if key is not None) or "NULL"
-            return table.where(f"{leading} IN ({numbers}) OR {None in listed} AND {leading} IS NULL")
-    to_number, from_number = _NUMBERED_TYPES.get(kind, (None, None))
-    if to_number is None:
-        return lookup_join(table, wanted, keys.columns, "left_semi", match_nulls=True)
-    count, low, high = wanted.selectExpr("count(*)", *(f"{to_number}({end}({leading}))" for end in ("min", "max"))).first()
-    in_range = f"{leading} >= {from_number}({low or 0}) AND {leading} <= {from_number}({high or 0}) OR {leading} IS NULL"
-    return lookup_join(table.where(in_range), wanted, keys.columns, "left_semi", match_nulls=True, dimension_rows=count)
+            return table.where(_is_one_of_sql(leading, listed))
+    count = None
+    if kind in _NUMBERED_TYPES:
+        to_number, from_number = _NUMBERED_TYPES[kind]
+        count, *ends = wanted.selectExpr("count(*)", *(f"{to_number}({f}({leading}))" for f in ("min", "max"))).first()
+        low, high = (f"{from_number}({end or 0})" for end in ends)
+        table = table.where(f"({leading} >= {low} AND {leading} <= {high}) OR {leading} IS NULL")
+    return lookup_join(table, wanted, keys.columns, "left_semi", match_nulls=True, dimension_rows=count)
+
+
+def _is_one_of_sql(column: str, keys: Sequence[int | None]) -> str:
+    is_listed = f"{column} IN ({', '.join(str(key) for key in keys if key is not None) or 'NULL'})"
+    return f"{is_listed} OR {column} IS NULL" if None in keys else is_listed
 
 
 def _salted(facts: DataFrame, dimension: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:

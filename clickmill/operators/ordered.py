@@ -79,6 +79,7 @@ class OrderedScan:
         """Add a column for each of `totals`. Later totals may use it, at the cost of no further shuffle."""
         scanned = self._sliced.withColumns({name: self._within_slice(total) for name, total in totals.items()})
         if self._cuts:
+            # One row per cut, and the cuts number a few per task, whatever the size of the data.
             carried = F.broadcast(self._carried(totals))
             continues = (F.col("_slice") == F.col("_next_slice")) & (F.struct(*self._keys) == F.col("_cut_key"))
             combined = {name: total.combine(F.col(f"_before_{name}"), F.col(name)) for name, total in totals.items()}
@@ -92,7 +93,7 @@ class OrderedScan:
         return total.aggregate(total.value).over(window)
 
     def _carried(self, totals: dict[str, Running]) -> DataFrame:
-        """Compute one row per cut, with the totals of its key up to the cut."""
+        """Compute, for each cut, the totals of its key up to the cut."""
         key = F.struct(*self._keys)
         per_slice = (
             self._sliced.where(key == F.get(self._cuts.points, F.col("_slice"))["key"])

@@ -33,9 +33,13 @@ def build_session(
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config(map={**TUNING, **(options or {})})
+        # One batch of a job can need more than the default 100 classes, and would then compile them all again.
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config(map=dict(options or {}))
     )
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    default_to(spark, TUNING)
+    return spark
 
 
 def is_local(spark: SparkSession) -> bool:

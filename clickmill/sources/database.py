@@ -17,8 +17,11 @@ class DatabaseSource(Source):
 
     format: str = "jdbc"
 
+    def address(self, spark: SparkSession) -> dict[str, str]:
+        return {"url": self.location}
+
     def read(self, spark: SparkSession, end: dt.datetime | None = None) -> DataFrame:
-        rows = spark.read.format(self.format).options(url=self.location, **self.options).load()
+        rows = spark.read.format(self.format).options(**self.address(spark), **self.options).load()
         return self._within(rows.to(StructType.fromDDL(self.schema)), end)
 
     def stream(self, spark: SparkSession) -> DataFrame:

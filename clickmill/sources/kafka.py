@@ -34,6 +34,9 @@ class KafkaSource(Source):
 
     format: str = "kafka"
 
+    def address(self, spark: SparkSession) -> dict[str, str]:
+        return {"subscribe": self.location}
+
     def read(self, spark: SparkSession, end: dt.datetime | None = None) -> DataFrame:
         records = spark.read.format(self.format).options(**self.reader_options(end)).load()
         return self._within(self.messages(records), end)

@@ -52,6 +52,10 @@ class Source:
         """Copy the declaration for a job that doesn't parse the text, and so gains nothing from rebalancing."""
         return replace(self, rebalance_by=None)
 
+    def address(self, spark: SparkSession) -> dict[str, str]:
+        """Return the reader option that names the `location`."""
+        return {"path": Location(spark, self.location).qualified}
+
     def read(self, spark: SparkSession, end: dt.datetime | None = None) -> DataFrame:
         """Read what has arrived, up to but excluding `end`, without touching any job's progress."""
         reader = spark.read.format(self.format).schema(self.schema).options(**self.options)

@@ -91,7 +91,7 @@ class DaySoFar:
         """Repeat each step's figures in the windows up to the next step, or to the end of the day."""
         step = micros(self.step)
         last = f"coalesce(unix_micros(next_end) - {step}, (unix_date(day) + 1L) * {micros(DAY)})"
-        ends = steps.selectExpr("*", f"posexplode(sequence(unix_micros(window_end), {last}, {step})) AS (later, end_us)")
-        return ends.withColumns(
+        ends = f"posexplode(sequence(unix_micros(window_end), {last}, {step})) AS (later, end_us)"
+        return steps.selectExpr("*", ends).withColumns(
             {gain: F.expr(f"IF(later = 0, {gain}, 0)") for gain in gains} | {"window_end": F.timestamp_micros("end_us")}
         )

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from clickmill.functions.numbers import floor_div_sql
 from clickmill.functions.times import interval_text, micros
+from clickmill.streaming.live import with_batch_time
 
 
 @dataclass(frozen=True)
@@ -31,15 +32,17 @@ class HoppingCounts:
             raise ValueError(f"a window of {self.size} cannot be cut into slides of {self.slide}")
 
     def states(self, stream: DataFrame, retention: dt.timedelta) -> DataFrame:
-        """Aggregate `stream` in update mode. A block is forgotten `retention` after its last window ended."""
+        """Aggregate `stream` in update mode. A block is forgotten `retention` after its last window ended.
+
+        Every row counts for the null `member`, which holds the totals, and for its own value.
+        """
         last = floor_div_sql("unix_micros(arrived_at)", micros(self.slide))
         blocks = (floor_div_sql(window, self._overlap) for window in (f"_last - {self._overlap - 1}", "_last"))
         rows = (
-            stream.selectExpr(*self.keys, f"{last} AS _last", f"explode(array_distinct(array(NULL, {self.value})))")
-            .toDF(*self.keys, "_last", "member")
+            with_batch_time(stream)
+            .selectExpr("*", f"{last} AS _last", f"explode(array_distinct(array(NULL, {self.value}))) AS member")
             .selectExpr("*", f"explode(sequence({', '.join(blocks)})) AS _block")
             .withColumn("block_start", F.timestamp_micros(F.col("_block") * micros(self.size)))
-            .withColumn("_batch_time", F.current_timestamp())
             .withWatermark("block_start", interval_text(retention + 2 * self.size))
         )
         holds_row = [

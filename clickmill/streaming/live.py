@@ -16,6 +16,8 @@ from clickmill.operators.aggregates import Figures
 from clickmill.sinks.keyed import KeyedTable
 from clickmill.streaming.run import Run
 
+_IS_NEW = "min(_batch_time) = max(_batch_time) AS is_new"
+
 
 def keep_current(figures: Figures, stream: DataFrame, table: KeyedTable, run: Run) -> StreamingQuery:
     """Start upserting the `figures` of `stream` into `table`: with each batch, one row per key it touched."""
@@ -28,7 +30,8 @@ def figure_states(figures: Figures, stream: DataFrame) -> DataFrame:
     """Keep one small state row for a key's totals and one for each distinct value, so that no set grows."""
     if not figures.distinct:
         return figures.of(stream)
-    return _stamped(figures.members(stream)).groupBy(*figures.keys, "measure", "member").agg(*figures.total_columns(), _is_new())
+    members = with_batch_time(figures.members(stream))
+    return members.groupBy(*figures.keys, "measure", "member").agg(*figures.total_columns(), F.expr(_IS_NEW))
 
 
 def store_figures(figures: Figures, states: DataFrame, batch_id: int, table: KeyedTable) -> None:
@@ -47,13 +50,9 @@ def first_rows(stream: DataFrame, keys: Sequence[str | Column], order: Sequence[
     No row is ever revised. If one of the keys has a watermark, keys are forgotten as it passes.
     """
     first = F.min_by(F.struct(*stream.columns), F.struct(*order)).alias("row")
-    return _stamped(stream).groupBy(*keys).agg(first, _is_new()).where("is_new").select("row.*")
-
-
-def _is_new() -> Column:
-    """A stream's current timestamp is that of its batch, also on a retry. A new group has seen only one."""
-    return F.expr("min(_batch_time) = max(_batch_time) AS is_new")
+    return with_batch_time(stream).groupBy(*keys).agg(first, F.expr(_IS_NEW)).where("is_new").select("row.*")
 
 
-def _stamped(stream: DataFrame) -> DataFrame:
+def with_batch_time(stream: DataFrame) -> DataFrame:
+    """Add `_batch_time`, by which an aggregate tells this batch from earlier ones. A retry keeps its time."""
     return stream.withColumn("_batch_time", F.current_timestamp())

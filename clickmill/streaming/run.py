@@ -24,7 +24,6 @@ STATE_RETENTION = 30 * HOUR
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_END_OF_INPUT = AppendTable("event_time TIMESTAMP")
 
 # State lives off the heap and commits only what changed, unless the cluster has chosen a store.
 _STATE_SETTINGS = {
@@ -35,7 +34,9 @@ _STATE_SETTINGS = {
 # On a local disk Spark's default checkpoint writer starts several processes for every file, and the
 # file system keeps checksums of its own.
 _LOCAL_DISK_SETTINGS = {
-    "spark.sql.streaming.checkpointFileManagerClass": f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
 }
 
@@ -82,14 +83,15 @@ class Run:
         believable times. The marker moves the watermark past every window but its own, so it is
         never emitted.
         """
-        markers = _END_OF_INPUT.at(f"{self.checkpoint}/end-of-input")
+        marker = Location(spark, self.checkpoint) / "end-of-input"
         if self.until is Until.DRAINED:
             source = source.unthrottled()
-            markers.write(spark.sql(f"SELECT timestamp_seconds({2 * CALENDAR_END_SECONDS}) AS event_time"), 0)
-        elif markers.batch_ids(spark):
+            if not marker.exists():
+                marker.create_text(str(2 * CALENDAR_END_SECONDS))
+        elif marker.exists():
             raise ValueError(f"{self.checkpoint} was drained, so every further row would be late; take a new one")
-        marker_stream = spark.readStream.schema(markers.schema).parquet(f"{markers.path}/batch=*")
-        rows = prepare(source.stream(spark)).unionByName(marker_stream, allowMissingColumns=True)
+        end = spark.readStream.text(f"{marker.path}*").selectExpr("timestamp_seconds(bigint(value)) AS event_time")
+        rows = prepare(source.stream(spark)).unionByName(end, allowMissingColumns=True)
         return rows.withWatermark("event_time", interval_text(delay))
 
     def append(self, stream: DataFrame, table: AppendTable, *, emits_on_clock: bool = False) -> StreamingQuery:

@@ -2,14 +2,14 @@
 
 from clickmill.jobs.ads import attribution, traffic
 from clickmill.jobs.ads import expected as ads_sql
-from clickmill.jobs.binlog import changes, orders, prices
+from clickmill.jobs.binlog import changes, continuity, orders, prices
 from clickmill.jobs.binlog import expected as binlog_sql
 from clickmill.jobs.dashboards import audience, boards, repair, windows
 from clickmill.jobs.dashboards import expected as dashboards_sql
 from clickmill.jobs.delivery import database, declarations, exports, lake, numbering
 from clickmill.jobs.delivery import expected as delivery_sql
 from clickmill.jobs.events import expected as events_sql
-from clickmill.jobs.events import layouts, routing
+from clickmill.jobs.events import layouts, registered, routing
 from clickmill.jobs.exams import expected as exams_sql
 from clickmill.jobs.exams import scores
 from clickmill.jobs.products import documents
@@ -38,6 +38,7 @@ EXPECTED = {
     orders.zone_sales_dashboard: binlog_sql.SALES_BOARD,
     orders.payment_order_reconciliation: binlog_sql.PAYMENT_VERDICTS,
     prices.merchandise_price_history: binlog_sql.PRICE_PERIODS,
+    continuity.binlog_gap_audit: binlog_sql.STATUS_GAPS,
     audience.daily_site_visitors: dashboards_sql.SITE_AUDIENCES,
     boards.zone_dashboard_job: dashboards_sql.ZONE_BOARD,
     boards.running_site_totals: dashboards_sql.SITE_TOTALS,
@@ -45,6 +46,7 @@ EXPECTED = {
     boards.top_merchandise_per_site: dashboards_sql.TOP_ITEMS,
     repair.midnight_replay_job: dashboards_sql.LAST_DAY_FIGURES,
     repair.stream_batch_reconcile_job: dashboards_sql.LIVE_AND_BATCH_FIGURES,
+    repair.grace_period_report: dashboards_sql.LATE_SHARES,
     windows.tumbling_window_views: dashboards_sql.VIEW_WINDOWS,
     windows.hopping_window_activity: dashboards_sql.RECENT_ACTIVITY,
     windows.second_preagg_rollup: dashboards_sql.MINUTE_LOAD,
@@ -58,6 +60,7 @@ EXPECTED = {
     lake.stream_fan_out: delivery_sql.COPY_SUMMARIES,
     numbering.strided_sequence_source: delivery_sql.ISSUED_NUMBERS,
     layouts.event_json_extension_query: events_sql.PAYMENT_REPORT,
+    registered.event_schema_drift: events_sql.MEMBER_PROFILE,
     routing.event_routing_job: events_sql.ROUTED_BY_LATEST_RULES,
     routing.event_routing_live_rules: events_sql.ROUTED_BY_RULES_OF_THE_TIME,
     scores.weighted_score_job: exams_sql.WEIGHTED_TOTALS,

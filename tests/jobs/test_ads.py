@@ -16,8 +16,9 @@ def match(spark, tables, work, run):
     """Deliver clicks and conversions as tracking ids with seconds, and resume the matching job."""
 
     def deliver(clicks=(), conversions=(), **options):
+        reports = [{"conversion_id": tid * 100, "tid": tid, "ts": BASE + seconds} for tid, seconds in conversions]
         sources = (
-            tables.add("ad_conversions", [{"conversion_id": t * 100, "tid": t, "ts": BASE + s} for t, s in conversions]),
+            tables.add("ad_conversions", reports),
             tables.add("ad_clicks", [{"tid": tid, "ts": BASE + seconds} for tid, seconds in clicks]),
         )
         query = attribution.match_conversions(spark, *sources, work.path("matches"), run, **options)
@@ -50,7 +51,8 @@ def test_held_out_clicks_are_scored_at_least_as_well_as_by_their_group(spark, la
     ).fetchall()
     seen = Counter((gid, converted) for _, _, is_held_out, gid, converted in examples if not is_held_out)
     held_out = [(tid, ts, gid, converted) for tid, ts, is_held_out, gid, converted in examples if is_held_out]
-    baseline = -sum(math.log((seen[gid, hit] + 1) / (seen[gid, True] + seen[gid, False] + 2)) for *_, gid, hit in held_out)
+    chances = ((seen[gid, hit] + 1) / (seen[gid, True] + seen[gid, False] + 2) for *_, gid, hit in held_out)
+    baseline = -sum(map(math.log, chances))
 
     scores = values(propensity.conversion_propensity(spark, large_sample.folder))
     loss = -sum(math.log(probability if converted else 1 - probability) for *_, converted, probability in scores)
@@ -65,6 +67,7 @@ def test_held_out_clicks_are_scored_at_least_as_well_as_by_their_group(spark, la
 
 
 def test_without_earlier_days_every_click_is_an_even_chance(spark, tables):
-    tables.add("ad_clicks", [{"tid": 1, "ts": BASE}, {"tid": 1, "ts": BASE, "gid": 2}, {"ts": BASE}, {"tid": 2, "ts": -1}])
+    click = {"tid": 1, "ts": BASE}
+    tables.add("ad_clicks", [click, click | {"gid": 2}, click | {"tid": None}, click | {"ts": -1}])
     tables.add("ad_conversions", [{"tid": 1, "ts": BASE + 600}])
     assert values(propensity.conversion_propensity(spark, tables.folder)) == [(1, BASE, True, 0.5)]

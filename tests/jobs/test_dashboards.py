@@ -26,7 +26,8 @@ def assert_estimates_are_close(estimates, exact):
 def test_daily_visitor_estimates(spark, request, data):
     folder = request.getfixturevalue(data).folder
     exact = {row[:3]: row[3] for row in connect(folder).sql(SITE_AUDIENCES).fetchall()}
-    assert_estimates_are_close({row[:3]: row[3] for row in values(audience.approx_daily_visitors(spark, folder))}, exact)
+    estimates = values(audience.approx_daily_visitors(spark, folder))
+    assert_estimates_are_close({row[:3]: row[3] for row in estimates}, exact)
 
 
 @on_both_samples
@@ -39,10 +40,10 @@ def test_seven_day_visitor_estimates(spark, request, data):
         if row["ts"] is not None and 0 <= row["ts"] < 253402300800000:
             for zone in zones.get(row["site_id"], [None]):
                 users[row["ts"] // 86_400_000, zone].update([row["user_id"]] if (row["user_id"] or 0) > 0 else [])
-    exact = {
-        (dt.date(1970, 1, 1) + dt.timedelta(day), zone): len(set().union(*(users.get((day - n, zone), ()) for n in range(7))))
-        for day, zone in users
-    }
+    exact = {}
+    for day, zone in users:
+        week = (users.get((day - age, zone), ()) for age in range(7))
+        exact[dt.date(1970, 1, 1) + dt.timedelta(day), zone] = len(set().union(*week))
     estimates = values(audience.approx_rolling_zone_visitors(spark, tables.folder))
     assert_estimates_are_close({row[:2]: row[2] for row in estimates}, exact)
 
@@ -61,7 +62,8 @@ def test_hot_keys_are_found_with_close_counts(spark, request, data):
     tables = request.getfixturevalue(data)
     actions = tables.rows("app_actions")
     total = len(actions)
-    exact = Counter((name, row[name]) for row in actions for name in ("site_id", "user_id", "merchandise_id", "groupon_id"))
+    columns = ("site_id", "user_id", "merchandise_id", "groupon_id")
+    exact = Counter((name, row[name]) for row in actions for name in columns)
     found = values(repair.hot_key_detection(spark, tables.folder))
     assert {row[:2] for row in found} >= {key for key, count in exact.items() if count >= total / 100}
     for name, value, estimate, total_rows in found:
@@ -111,7 +113,8 @@ def test_a_replay_replaces_all_of_its_day_and_nothing_else(spark, tables, work):
     store = repair.DAILY_SITE_FIGURES.at(work.root)
     wrong = [(yesterday, 1, 99, 99), (today, 1, 99, 99), (today, 2, 99, 99)]
     store.replace_days(spark.createDataFrame(wrong, store.schema))
-    actions = tables.add("app_actions", [view(days=1), view() | {"arrived_at": at(days=1)}, view() | {"ts": ms(days=1)}])
+    late, early = view() | {"arrived_at": at(days=1)}, view() | {"ts": ms(days=1)}
+    actions = tables.add("app_actions", [view(days=1), late, early])
     for _ in range(2):
         repair.replay_day(spark, actions, work.root, today)
         assert values(store.read(spark)) == [(yesterday, 1, 99, 99), (today, 1, 1, 1)]

@@ -79,8 +79,8 @@ def test_the_map_holds_every_free_member_as_text(spark, awkward_tables, events):
 
 @pytest.mark.parametrize("max_columns", [5, 10_000])
 def test_the_wide_table_holds_and_lists_every_member(spark, awkward_tables, events, work, run, max_columns):
-    table, filled = work.path("wide"), defaultdict(list)
-    wait_for(wide.load_wide_events(spark, awkward_tables.source("event_feed"), table, work.path("bad"), run, max_columns))
+    feed, table, filled = awkward_tables.source("event_feed"), work.path("wide"), defaultdict(list)
+    wait_for(wide.load_wide_events(spark, feed, table, work.path("bad"), run, max_columns))
     columns = wide.member_columns(spark, table)
     for row, event in rows_with_their_events(wide.read_wide_events(spark, table), events, key="key"):
         cells = {name: row[column] for name, column in columns.items()} | dict(row["_overflow"] or ())
@@ -106,17 +106,21 @@ def test_binary_events_are_smaller_and_lose_nothing(spark, awkward_tables, event
 @pytest.mark.parametrize("topic", ["action_feed", "event_feed"])
 def test_registered_schemas_decide_what_is_decoded(spark, awkward_tables, work, topic):
     registered.register_shop_schemas(spark, work.root)
-    versions, readers = SchemaRegistry(spark, work.root).versions(topic), {"BIGINT": models.integer, "STRING": models.text}
+    versions = SchemaRegistry(spark, work.root).versions(topic)
+    readers = {"BIGINT": models.integer, "STRING": models.text}
     decoded = registered.registered_schema_decode(spark, awkward_tables.folder).where(f"topic = '{topic}'")
     for row, sent in zip(dicts(decoded.sort("msg_id")), awkward_tables.rows(topic), strict=True):
         version = max(version for version in versions if version.valid_from <= sent["arrived_at"])
         event = models.json_object(sent["payload"])
-        typed = {name: readers[kind]((event or {}).get(name)) for name, kind in map(str.split, version.schema.split(","))}
+        members = map(str.split, version.schema.split(","))
+        typed = {name: readers[kind]((event or {}).get(name)) for name, kind in members}
         assert (row["schema_version"], row["parsed"]) == (version.number, event is not None)
         assert json.loads(row["record"] or "{}") == {name: value for name, value in typed.items() if value is not None}
 
 
-@pytest.mark.parametrize("job", [relay.relay_events, exports.export_json, wide.load_wide_events, binary.transcode_events])
+@pytest.mark.parametrize(
+    "job", [relay.relay_events, exports.export_json, wide.load_wide_events, binary.transcode_events]
+)
 def test_undecodable_messages_are_quarantined_as_they_came(spark, awkward_tables, events, work, run, job):
     wait_for(job(spark, awkward_tables.source("event_feed"), work.path("out"), work.path("bad"), run))
     assert values(QUARANTINE.at(work.path("bad")).read(spark), "msg_id", "text") == [
@@ -130,11 +134,13 @@ def test_new_rules_take_effect_while_the_job_runs(spark, tables, work, live_run)
         return tables.add("route_rules", [rule])
 
     feed = tables.add("event_feed", [message({"key": "k"}, hours=hour) for hour in (0, 1)])
-    query = routing.route_events_on_arrival(spark, feed, publish_rule("a", 1), work.path("out"), work.path("bad"), live_run)
+    rules = publish_rule("a", 1)
+    query = routing.route_events_on_arrival(spark, feed, rules, work.path("out"), work.path("bad"), live_run)
     query.processAllAvailable()
     publish_rule("b", 2)
     tables.add("event_feed", [message({"key": "k"}, hours=2)])
     query.processAllAvailable()
     routed = values(routing.TOPIC_TABLES.at(work.path("out")).read(spark), "arrived_at", "topic")
     assert routed == [(at(), "__unrouted"), (at(hours=1), "a"), (at(hours=2), "a"), (at(hours=2), "b")]
-    assert Location(spark, work.path("out")).names("topic") == [f"topic_table={name}" for name in ("__unrouted", "a", "b")]
+    folders = Location(spark, work.path("out")).names("topic")
+    assert folders == [f"topic_table={name}" for name in ("__unrouted", "a", "b")]

@@ -20,8 +20,8 @@ def test_a_timer_fires_once_when_the_clock_reaches_it(spark, tables, work, run):
 def test_first_visits_are_forgotten_after_the_retention(spark, tables, work, run):
     remembered = []
     for visits in ([(1, 0), (2, 0)], [(1, 23), (1, 29)], [(1, 30)], [(1, 31)]):
-        source = tables.add("app_actions", [{"user_id": user, "arrived_at": at(hours=h), "ts": h} for user, h in visits])
-        query = state.keep_first_visits(spark, source, work.path("visits"), run)
+        rows = [{"user_id": user, "arrived_at": at(hours=hour), "ts": hour} for user, hour in visits]
+        query = state.keep_first_visits(spark, tables.add("app_actions", rows), work.path("visits"), run)
         wait_for(query)
         remembered.append(state_rows(query))
     assert remembered == [2, 3, 3, 1]

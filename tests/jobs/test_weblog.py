@@ -50,7 +50,8 @@ def test_dated_clicks_start_where_the_query_says_and_carry_their_processing_time
 
 def test_decoded_and_quarantined_lines_make_up_the_log(spark, awkward_tables, work):
     decoded = set(values(cleaning.decode_access_log(spark, awkward_tables.source("access_log"), work.root), "msg_id"))
-    others = [(row["msg_id"], row["log_line"]) for row in awkward_tables.rows("access_log") if row["msg_id"] not in decoded]
+    log = awkward_tables.rows("access_log")
+    others = [(row["msg_id"], row["log_line"]) for row in log if row["msg_id"] not in decoded]
     assert values(QUARANTINE.at(work.root).read(spark), "msg_id", "text") == others
 
 

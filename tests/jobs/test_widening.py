@@ -34,8 +34,8 @@ def test_a_site_change_revises_only_its_own_actions(spark, tables, work, run):
     actions = tables.add("app_actions", [{"msg_id": site, "site_id": site} for site in (1, 2)])
     site_zones = tables.add("site_zones", [{"mapping_id": site, "site_id": site, "zone_id": 5} for site in (1, 2)])
     for changes in ([], [change("site_zones", "DELETE", 1, {"id": 2})]):
-        binlog = tables.add("binlog_feed", changes)
-        wait_for(sites.widen_and_revise(spark, actions, site_zones, binlog, work.path("store"), run, work.path("topic")))
+        sources = actions, site_zones, tables.add("binlog_feed", changes)
+        wait_for(sites.widen_and_revise(spark, *sources, work.path("store"), run, work.path("topic")))
     ((key, value),) = values(UPSERT_RECORDS.at(work.path("topic")).read_batches(spark, [1]))
     assert (json.loads(key), json.loads(value)) == ({"msg_id": 2}, {"msg_id": 2, "site_id": 2})
     assert values(sites.WIDENED_ACTIONS.at(work.path("store")).read(spark), "msg_id", "zone_id") == [(1, 5), (2, None)]

@@ -57,10 +57,13 @@ NOT_OBJECTS = (
 
 ODD_VALUES = (
     *("12", '"12"', "-12", '"-12"', '" 12"', "12.0", '"12.0"', "12.50", "1e2", "0.000001", "true", "null", '""'),
-    *("9223372036854775807", "9223372036854775808", "[12]", "[]", '{"a":1,"a":[2.0,null]}', r'"家 \"1.0\"\\\n"'),
+    *("9223372036854775807", "9223372036854775808", "[12]", "[]", '{"a":1,"a":[2.0,null]}', r'"\u5bb6 \"1.0\"\\\n"'),
 )
 
-ODD_TEXTS = (None, "", " ", " a ", "null", "NULL", r"\N", '"', '""', 'a,"b"', "a\\", '\\"', "a\nb", "a\r\nb", "\r", "#é家😀")
+ODD_TEXTS = (
+    *(None, "", " ", " a ", "null", "NULL", r"\N"),
+    *('"', '""', 'a,"b"', "a\\", '\\"', "a\nb", "a\r\nb", "\r", "#é家😀"),
+)
 
 
 def log_line(query_string: str, **changed: str) -> str:
@@ -81,7 +84,7 @@ def build(sample: Tables, target: Tables) -> Tables:
 
 def _access_log() -> list[dict]:
     plain = QUERY_STRINGS[0]
-    lines = [log_line(query_string) for query_string in (*QUERY_STRINGS, plain, "", "|", "|x", f"{plain}|", f"{plain}|x")]
+    lines = [log_line(text) for text in (*QUERY_STRINGS, plain, "", "|", "|x", f"{plain}|", f"{plain}|x")]
     lines += [log_line(plain, remote_addr=address) for address in ("127.0.0.1", "127.0.0.15", "127.%0.0.1", "", '"a')]
     lines += [log_line(plain, host=host) for host in ("other.example", TRACKING_HOST.upper(), f"%{TRACKING_HOST}")]
     lines += [log_line(plain, request=text) for text in ("HEAD / HTTP/1.0", "GET / HTTP/1.0", "OPTIONS *", "GET /")]
@@ -111,7 +114,7 @@ def _event_feed() -> list[dict]:
         *_with_odd_values('{"key":"pay_done","pay":?,"lines":?}'),
         message({"key": "pay_done", "pay": {"cents": 2.0}, "lines": [{"qty": 1.0}, {"qty": "3"}, {"qty": True}]}),
         message({"key": "sign_in", **{name: name for name in names}}, days=5),
-        message({"key": "find ", "￿": 1, "😀": 2, **{f"q{n}": n for n in range(60)}}),
+        message({"key": "find ", "\uffff": 1, "😀": 2, **{f"q{n}": n for n in range(60)}}),
         *(message({"key": "odd"}, days=day, microseconds=off) for day in (1, 2, 3) for off in (-1, 0)),
     ]
 
@@ -127,20 +130,21 @@ def _binlog_feed() -> list[dict]:
         row = {"id": mapping, "site_id": number, "site_name": f"as of {es}", "zone_id": es}
         return change("site_zones", kind, es, row, **arrival)
 
+    moved, resent_after = order(2, "paid", site_id=12), (0, 0, 29, 30, 59, 61, 90, 91)
     return [
         *_with_odd_values('{"table":"shop_order","type":"INSERT","es":?,"ts":?,"database":?,"data":[{"id":"9"}]}'),
         *_with_odd_values('{"table":"shop_order","type":"UPDATE","es":5,"data":?,"old":?}'),
         *_with_odd_values('{"table":?,"type":"INSERT","es":5,"data":[{"id":"8"}]}'),
-        message(r'{"table":"shop_order","type":"INSERT","es":"5","data":[{"id":"6","id":"7"},null]}'),
+        message(r'{"table":"shop\u005forder","type":"INSERT","es":"5","data":[{"id":"6","id":"7"},null]}'),
         change("shop_order", "INSERT", 1, order(1, "paid"), order(2, "paid"), order(2, "shipped"), order(None, "paid")),
         change("shop_order", "DELETE", 9, order(1, "paid"), days=3),
         change("shop_order", "UPDATE", 5, order(1, "shipped"), days=6),
-        change("shop_order", "UPDATE", 6, order(2, "paid", site_id=12), order(3, None), old=[{"site_id": None}], days=3),
+        change("shop_order", "UPDATE", 6, moved, order(3, None), old=[{"site_id": None}], days=3),
         change("shop_order", "UPDATE", 6, order(2, "refunded", amount="x", coupon_id=""), old=[{}, {}], days=6),
         change("shop_order", "UPDATE", 7, order(4, "paid", amount=None, user_id=0, site_id=None), days=6),
         change("shop_order", "insert", 8, order(5, "paid")),
         change("../a=b", "INSERT", 8, order(5, "paid")),
-        *(change("shop_order", "INSERT", 2, order(10, "paid"), hours=hours) for hours in (0, 0, 29, 30, 59, 61, 90, 91)),
+        *(change("shop_order", "INSERT", 2, order(10, "paid"), hours=hours) for hours in resent_after),
         *(item(("UPDATE", "DELETE")[n % 11 == 0], n * 37 % 90, (1, 1, 2, None)[n % 4], hours=n) for n in range(170)),
         site("UPDATE", 5, -2, 12, hours=20),
         site("DELETE", 7, -1, 7, hours=70, microseconds=1),
@@ -195,7 +199,7 @@ def _ad_clicks() -> list[dict]:
     return [
         *({"tid": 1, "ts": now + n * 7, "offer_id": 1, "advertiser_id": 1, "payout": n, "gid": 1} for n in range(150)),
         *({"tid": 1, "ts": now, "arrived_at": at(days=3)} for _ in range(100)),
-        *({"tid": 2, "ts": now, "payout": payout, "offer_id": offer, "advertiser_id": by} for payout, offer, by in ties),
+        *({"tid": 2, "ts": now, "payout": paid, "offer_id": offer, "advertiser_id": by} for paid, offer, by in ties),
         *({"tid": 1000 + lag, "ts": now - lag} for lag in (-1, 0, 600, 601)),
         *({"tid": tid, "ts": ts} for tid in (None, 3) for ts in (None, -1, 0, -(2**62))),
         {"tid": 3, "ts": 2**62 - 1, "arrived_at": at(days=7, hours=10)},
@@ -213,7 +217,7 @@ def _ad_conversions() -> list[dict]:
 
 
 def _site_zones() -> list[dict]:
-    rows = ((-3, None, "none", 1), (-2, 7, None, None), (-1, 7, "seven", 2), (0, 7, "seven", 2), (999, 2**32 + 7, "", 3))
+    rows = ((-3, None, "none", 1), (-2, 7, None, None), (-1, 7, "Elm", 2), (0, 7, "Elm", 2), (999, 2**32 + 7, "", 3))
     return [dict(zip(("mapping_id", "site_id", "site_name", "zone_id"), row, strict=True)) for row in rows]
 
 

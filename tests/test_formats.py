@@ -3,7 +3,6 @@
 import json
 
 import pytest
-from pyspark.sql import functions as F
 
 from clickmill.formats import changelog, json_lines
 from clickmill.formats.delimited import decode_delimited
@@ -22,7 +21,7 @@ def feed(spark, tables):
 
 
 def test_only_one_strict_object_is_parsed(feed):
-    lenient = ('{"a":1,}', '{"a":NaN}', '{"a":+1}', '{"a":1}//', r'{"a":"\x41"}', '﻿{"a":1}', '{"a":1.0.0}')
+    lenient = ('{"a":1,}', '{"a":NaN}', '{"a":+1}', '{"a":1}//', r'{"a":"\x41"}', '\ufeff{"a":1}', '{"a":1.0.0}')
     messages = feed(*NOT_OBJECTS, *lenient, "{}", ' {"a":1,"a":2}\r\n')
     assert values(decode_json(messages, "").where("parsed"), "payload") == [' {"a":1,"a":2}\r\n', "{}"]
     assert values(decode_members(messages).dropna(subset="members"), "payload") == [' {"a":1,"a":2}\r\n', "{}"]

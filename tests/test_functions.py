@@ -10,7 +10,7 @@ from tests.support import models
 from tests.support.awkward import HIGHEST, LOWEST, ODD_TEXTS, QUERY_STRINGS
 from tests.support.tables import dicts, values
 
-FRAGMENTS = st.sampled_from(["a", "b", "&a=", "&b=", "&", "=", "+", "%", "\\", r"\x", "41", "26", r"\xE5\xAE", r"\xB6", "家\n"])
+FRAGMENTS = st.sampled_from([*r"a b &a= &b= & = + % \ \x 41 26 \xE5\xAE \xB6 家".split(), "\n"])
 
 
 def evaluate(spark, sql, kind, inputs):
@@ -57,7 +57,8 @@ def test_random_query_strings(spark, texts):
 
 
 def test_integers_are_a_sign_and_ascii_digits(spark):
-    cases = {"+7": 7, "-07": -7, str(LOWEST): LOWEST} | dict.fromkeys([" 7", "7\n", "7.0", "７", "", "-", str(2**63), None])
+    cases = {"+7": 7, "-07": -7, str(LOWEST): LOWEST}
+    cases |= dict.fromkeys([" 7", "7\n", "7.0", "７", "", "-", str(2**63), None])
     assert evaluate(spark, numbers.integer_sql("x"), "STRING", cases) == list(cases.values())
 
 

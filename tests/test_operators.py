@@ -109,7 +109,8 @@ def test_rows_are_picked_by_key_and_null_is_a_key(spark, kind, keys):
     def table(*chosen):
         return spark.createDataFrame([(key,) for key in chosen], f"key {kind}")
 
-    assert values(rows_with_keys(table(None, *keys), table(None, keys[0], keys[2], keys[2]))) == [None, keys[0], keys[2]]
+    wanted = [None, keys[0], keys[2]]
+    assert values(rows_with_keys(table(None, *keys), table(*wanted, *wanted))) == wanted
     assert values(rows_with_keys(table(None, *keys), table())) == []
 
 

@@ -82,7 +82,8 @@ def test_merging_old_batches_changes_no_row(spark, work):
     table, chance, newest = VERSIONED.at(work.root), random.Random(1), {}
     for batch_id in range(34):
         key, version, deleted = chance.randrange(8), chance.randrange(5), chance.random() < 0.3
-        table.write(rows_of(spark, "id, version, name, _deleted", f"{key}, {version}, '{batch_id}', {deleted}"), batch_id)
+        row = rows_of(spark, "id, version, name, _deleted", f"{key}, {version}, '{batch_id}', {deleted}")
+        table.write(row, batch_id)
         newest[key] = max(newest.get(key, ()), (version, batch_id, deleted))
     superseded = table.superseded_folders(spark)
     assert len(superseded) == 32

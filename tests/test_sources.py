@@ -2,6 +2,7 @@ import gzip
 
 import pytest
 
+from clickmill.catalog import ensure_table
 from clickmill.jobs.delivery.database import embedded_database
 from clickmill.sinks.append import AppendTable
 from clickmill.sources.shop import declare
@@ -29,6 +30,8 @@ def test_text_files_give_the_same_messages_as_a_batch_and_as_a_stream(spark, tmp
     assert values(source.read(spark), "log_line") == ["a|b", "a|b", "�"]
     assert len(set(values(source.read(spark), "msg_id"))) == 3
     assert values(streamed.read(spark)) == values(source.read(spark))
+    ensure_table(spark, work.name, source)
+    assert spark.table(work.name).count() == 3
 
 
 def test_time_bounds_become_broker_positions():
@@ -57,3 +60,5 @@ def test_a_database_dimension_is_read_as_it_is_now(spark, tables, work):
     for copies in (1, 2):
         sites.write.jdbc(url, work.name, "append")
         assert values(source.read(spark)) == [(1, None, "a", None, None)] * copies
+    ensure_table(spark, work.name, source)
+    assert spark.table(work.name).count() == 2

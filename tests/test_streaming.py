@@ -71,7 +71,8 @@ def test_day_so_far_figures_take_batches_in_any_order(spark, work, changes_only)
         rows = [(1, user, at(hours=hour)) for user, hour in visits]
         curves.write(spark.createDataFrame(rows, "site_id BIGINT, user_id BIGINT, arrived_at TIMESTAMP"), batch_id)
     expected = {6: 1, 24: 2} if changes_only else {6: 1, 12: 1, 18: 1, 24: 2}
-    assert values(curves.windows.read(spark), "window_end", "visitors") == [(at(hours=h), n) for h, n in expected.items()]
+    stored = values(curves.windows.read(spark), "window_end", "visitors")
+    assert stored == [(at(hours=hour), visitors) for hour, visitors in expected.items()]
 
 
 @pytest.fixture
