@@ -56,10 +56,10 @@ def site_keyed_layout(spark: SparkSession, data_dir: str) -> DataFrame:
 def rebalance_log(spark: SparkSession, access_log: Source, output: str, writers: int = DEFAULT_WRITERS) -> None:
     """Append all messages of the log evenly to one folder per writer, however unevenly its shards are loaded.
 
-    Spark cuts each writer's share into as many tasks as its size needs.
+    The messages are shuffled by id, so all tasks get equal loads, and each writes its part of every folder.
     """
-    messages = with_writer(access_log.unparsed().read(spark), writers)
-    REBALANCED_LOG.at(output).append(messages.hint("rebalance", "writer"))
+    messages = access_log.unparsed().read(spark).repartition("msg_id")
+    REBALANCED_LOG.at(output).append(with_writer(messages, writers))
 
 
 def rebalance_skewed_shards(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ def _next_step(reached: str, event_type: str) -> str:
 SESSIONS = f"""
 WITH gaps AS (SELECT *, ts - lag(ts) OVER (PARTITION BY user_id ORDER BY ts, msg_id) AS gap FROM {_SIGNED_IN}),
 numbered AS (
-    SELECT *, count(*) FILTER (gap > 1800000) OVER (PARTITION BY user_id ORDER BY ts, msg_id) AS visit FROM gaps
+    SELECT *, sum(IF(gap > 1800000, 1, 0)) OVER (PARTITION BY user_id ORDER BY ts, msg_id) AS visit FROM gaps
 )
 SELECT user_id, min(ts) AS start_ms, max(ts) AS end_ms,
     count(*) AS actions, count(*) FILTER (event_type = 'pay') AS pay_actions,
@@ -97,7 +97,7 @@ WITH gaps AS (
     FROM app_actions WHERE user_id > 0
 ),
 spells AS (
-    SELECT *, count(*) FILTER (gap >= 30 * 3600000000) OVER (PARTITION BY user_id ORDER BY arrival, msg_id) AS spell
+    SELECT *, sum(IF(gap >= 30 * 3600000000, 1, 0)) OVER (PARTITION BY user_id ORDER BY arrival, msg_id) AS spell
     FROM gaps
 )
 SELECT msg_id, user_id, row_number() OVER so_far AS running_count,

@@ -9,11 +9,11 @@ import pytest
 from pyspark.sql import SparkSession
 
 from clickmill.functions.times import SECOND
-from clickmill.plans.skew import MIN_ROWS_SETTING
 from clickmill.session import build_session, settings
 from clickmill.streaming.run import Run, Until
 from clickmill.workspace import Workspace
 from tests.support import awkward
+from tests.support.settings import AS_IF_HUGE, FOREIGN_TIME_ZONE
 from tests.support.tables import Tables
 
 
@@ -23,7 +23,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "true",
-        "spark.driver.memory": "4g",
+        "spark.driver.memory": "8g",
     }
     # A task may fail once, so that tests can lose one.
     session = build_session("tests", "local[*,2]", options)
@@ -82,13 +82,11 @@ def live_run(spark: SparkSession, run: Run) -> Iterator[Run]:
 
 @pytest.fixture
 def as_if_huge(spark: SparkSession) -> Iterator[None]:
-    """Make small inputs take the ways meant for large ones: nothing is broadcast, and hot keys are split."""
-    with settings(spark, {MIN_ROWS_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with settings(spark, AS_IF_HUGE):
         yield
 
 
 @pytest.fixture
 def foreign_time_zone(spark: SparkSession) -> Iterator[None]:
-    """Use a session time zone whose clocks change within the sample's week."""
-    with settings(spark, {"spark.sql.session.timeZone": "America/St_Johns"}):
+    with settings(spark, FOREIGN_TIME_ZONE):
         yield

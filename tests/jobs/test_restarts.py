@@ -19,9 +19,11 @@ from clickmill.jobs.weblog import cleaning, dated_clicks, layers
 from clickmill.jobs.widening import items, sites
 from clickmill.sources.shop import SCHEMAS
 from clickmill.streaming.run import Run, Until
+from clickmill.workspace import Workspace
 from tests.jobs.cases import EXPECTED
 from tests.support.duck import assert_matches_sql, connect
-from tests.support.tables import at, values
+from tests.support.parallel import started_for_each_job
+from tests.support.tables import Tables, at, values
 
 STREAMED_FEEDS = {
     cleaning.access_log_clean_job: ["access_log"],
@@ -72,31 +74,52 @@ FIRST, SECOND, LAST = itertools.pairwise((at(days=-1), at(hours=60, seconds=5),
 
 def lose_last_commits(root: str) -> None:
     """Leave every checkpoint below `root` as a crash would: its last batch is written but not confirmed."""
-    for commits in Path(urlparse(root).path).rglob("commits"):
+    checkpoints = list(Path(urlparse(root).path).rglob("commits"))
+    assert checkpoints
+    for commits in checkpoints:
         last = max(int(file.name) for file in commits.iterdir() if file.name.isdigit())
+        assert last > 0
         for name in (str(last), f".{last}.crc"):
             (commits / name).unlink(missing_ok=True)
 
 
+@pytest.fixture(scope="module")
+def resumed_results(request, spark, awkward_tables, tmp_path_factory):
+    """Call each job three times on growing input. All calls of one session get the same workspace and checkpoint."""
+    inputs, workspaces, runs = tmp_path_factory.mktemp("growing"), {}, {}
+
+    def run_in_parts(session, job):
+        work = workspaces[session] = Workspace(session, "resumed")
+        tables = Tables(inputs / job.__name__)
+        for name in SCHEMAS.keys() - STREAMED_FEEDS[job]:
+            tables.add(name, awkward_tables.rows(name))
+
+        def run_on(span, until):
+            for name in STREAMED_FEEDS[job]:
+                tables.add(name, (row for row in awkward_tables.rows(name) if span[0] <= row["arrived_at"] < span[1]))
+            runs[work] = Run(work.path("checkpoint"), work.name, until=until)
+            return job(session, tables.folder)
+
+        run_on(FIRST, Until.CAUGHT_UP)
+        run_on(SECOND, Until.CAUGHT_UP)
+        lose_last_commits(work.root)
+        return run_on(LAST, Until.DRAINED)
+
+    def workspace_for(session, label):
+        return workspaces.get(session) or Workspace(session, label)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Run, "once", lambda work, unbroken=Run.once: runs.get(work) or unbroken(work))
+        for job in STREAMED_FEEDS:
+            patch.setattr(inspect.getmodule(job), "Workspace", workspace_for)
+        with started_for_each_job(request, spark, run_in_parts) as results:
+            yield results
+
+
 @pytest.mark.parametrize("job", STREAMED_FEEDS)
-def test_resumed_job(spark, awkward_tables, tables, work, monkeypatch, job):
-    monkeypatch.setattr(inspect.getmodule(job), "Workspace", lambda *_: work)
-    for name in SCHEMAS.keys() - STREAMED_FEEDS[job]:
-        tables.add(name, awkward_tables.rows(name))
-
-    def run_on(span, until):
-        for name in STREAMED_FEEDS[job]:
-            tables.add(name, (row for row in awkward_tables.rows(name) if span[0] <= row["arrived_at"] < span[1]))
-        monkeypatch.setattr(Run, "once", lambda _: Run(work.path("checkpoint"), work.name, until=until))
-        return job(spark, tables.folder)
-
-    run_on(FIRST, Until.CAUGHT_UP)
-    run_on(SECOND, Until.CAUGHT_UP)
-    lose_last_commits(work.root)
-    result = run_on(LAST, Until.DRAINED)
-
-    monkeypatch.undo()
+def test_resumed_job(resumed_results, spark, awkward_tables, job):
+    result = resumed_results[job].result()
     if job in EXPECTED:
-        assert_matches_sql(result, connect(awkward_tables.folder), EXPECTED[job])
+        assert_matches_sql(result.toArrow(), connect(awkward_tables.folder), EXPECTED[job])
     else:
         assert values(result) == values(job(spark, awkward_tables.folder))

@@ -2,16 +2,34 @@
 
 import pytest
 
+from clickmill.session import settings
 from tests.jobs.cases import EXPECTED
 from tests.support.duck import assert_matches_sql, connect
+from tests.support.parallel import started_for_each_job
+from tests.support.settings import AS_IF_HUGE, FOREIGN_TIME_ZONE
+
+
+@pytest.fixture(scope="module")
+def sample_results(request, spark, sample):
+    with started_for_each_job(request, spark, lambda session, job: job(session, sample.folder).toArrow()) as results:
+        yield results
+
+
+@pytest.fixture(scope="module")
+def awkward_results(request, spark, awkward_tables):
+    def run_job(session, job):
+        with settings(session, AS_IF_HUGE | FOREIGN_TIME_ZONE):
+            return job(session, awkward_tables.folder).toArrow()
+
+    with started_for_each_job(request, spark, run_job) as results:
+        yield results
 
 
 @pytest.mark.parametrize("job", EXPECTED)
-def test_on_the_sample(spark, sample, job):
-    assert assert_matches_sql(job(spark, sample.folder), connect(sample.folder), EXPECTED[job]) > 0
+def test_on_the_sample(sample_results, sample, job):
+    assert assert_matches_sql(sample_results[job].result(), connect(sample.folder), EXPECTED[job]) > 0
 
 
 @pytest.mark.parametrize("job", EXPECTED)
-@pytest.mark.usefixtures("as_if_huge", "foreign_time_zone")
-def test_on_awkward_rows(spark, awkward_tables, job):
-    assert assert_matches_sql(job(spark, awkward_tables.folder), connect(awkward_tables.folder), EXPECTED[job]) > 0
+def test_on_awkward_rows(awkward_results, awkward_tables, job):
+    assert assert_matches_sql(awkward_results[job].result(), connect(awkward_tables.folder), EXPECTED[job]) > 0

@@ -27,7 +27,7 @@ def test_a_backlog_of_actions_gets_the_prices_of_its_time(spark, awkward_tables,
         sources = tables.add("app_actions", rows), awkward_tables.source("binlog_feed")
         wait_for(items.price_actions(spark, *sources, work.path("items"), work.path("actions"), run))
     priced = items.PRICED_ACTIONS.at(work.path("actions")).read(spark)
-    assert_matches_sql(priced, connect(awkward_tables.folder), expected.PRICED_ACTIONS)
+    assert_matches_sql(priced.toArrow(), connect(awkward_tables.folder), expected.PRICED_ACTIONS)
 
 
 def test_a_site_change_revises_only_its_own_actions(spark, tables, work, run):

@@ -7,7 +7,6 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
 
 from clickmill.sources.shop import SCHEMAS
 
@@ -25,9 +24,9 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def assert_matches_sql(result: DataFrame, connection: duckdb.DuckDBPyConnection, sql: str) -> int:
+def assert_matches_sql(actual: pa.Table, connection: duckdb.DuckDBPyConnection, sql: str) -> int:
     """Check column names, types and rows, in any order of rows, and return the number of rows."""
-    actual, expected = result.toArrow(), connection.sql(sql).to_arrow_table()
+    expected = connection.sql(sql).to_arrow_table()
     assert _columns(actual) == _columns(expected), (_columns(actual), _columns(expected))
     actual_rows, expected_rows = _sorted_rows(actual), _sorted_rows(expected)
     for actual_row, expected_row in zip(actual_rows, expected_rows, strict=False):
