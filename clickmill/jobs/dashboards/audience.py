@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -14,7 +16,7 @@ from clickmill.sinks.daily import DailyTable
 from clickmill.sinks.keyed import KeyedTable
 from clickmill.sources.shop import stored
 from clickmill.sources.source import Source
-from clickmill.streaming.live import keep_current
+from clickmill.streaming.live import forgetting_old_days, keep_current
 from clickmill.streaming.run import Run, wait_for
 from clickmill.workspace import Workspace
 
@@ -37,10 +39,16 @@ def daily_site_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_site_audiences(spark, stored(data_dir, "app_actions"))
 
 
-def estimate_site_visitors(spark: SparkSession, app_actions: Source, store: str, run: Run) -> StreamingQuery:
-    """Keep an estimate of each site's daily visitors, with state that doesn't grow with its audience."""
+def estimate_site_visitors(
+    spark: SparkSession, app_actions: Source, store: str, run: Run, retention: dt.timedelta | None = None
+) -> StreamingQuery:
+    """Keep an estimate of each site's daily visitors, with state that doesn't grow with its audience.
+
+    A `retention` closes old days, so that the state doesn't grow with time either.
+    """
     figures = Figures(VISITOR_ESTIMATES.key, ACTIONS | {"visitors": f"hll_sketch_estimate({_SKETCH})"})
-    return keep_current(figures, with_event_day(app_actions.stream(spark)), VISITOR_ESTIMATES.at(store), run)
+    actions = forgetting_old_days(with_event_day(app_actions.stream(spark)), retention)
+    return keep_current(figures, actions, VISITOR_ESTIMATES.at(store), run)
 
 
 def approx_daily_visitors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from clickmill.sinks.keyed import KeyedTable
 from clickmill.sources.shop import stored
 from clickmill.sources.source import Source
 from clickmill.streaming.buffer import CountBuffer
-from clickmill.streaming.live import figure_states, keep_current, store_figures
+from clickmill.streaming.live import figure_states, forgetting_old_days, keep_current, store_figures
 from clickmill.streaming.run import Run, wait_for
 from clickmill.workspace import Workspace
 
@@ -43,13 +43,21 @@ _ITEM_VIEWS = KeyedTable(
 
 
 def feed_zone_board(
-    spark: SparkSession, app_actions: Source, site_zones: Source, store: str, run: Run
+    spark: SparkSession,
+    app_actions: Source,
+    site_zones: Source,
+    store: str,
+    run: Run,
+    retention: dt.timedelta | None = None,
 ) -> StreamingQuery:
-    """Keep each zone's exact daily actions, visitors, buyers and paid orders. Late rows count for their own day."""
+    """Keep each zone's exact daily actions, visitors, buyers and paid orders.
+
+    Rows count for their own day however late they come, unless a `retention` closes old days to bound the state.
+    """
     paid_orders = {"paid_orders": "IF(event_type = 'pay' AND order_id > 0, order_id, NULL)"}
     figures = Figures(ZONE_BOARD.key, ACTIONS, VISITORS | BUYERS | paid_orders)
     actions = in_every_zone(with_event_day(app_actions.stream(spark)), site_zones.read(spark))
-    return keep_current(figures, actions, ZONE_BOARD.at(store), run)
+    return keep_current(figures, forgetting_old_days(actions, retention), ZONE_BOARD.at(store), run)
 
 
 def zone_dashboard_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,11 +105,18 @@ def buffered_merchandise_counts(spark: SparkSession, data_dir: str) -> DataFrame
     return ITEM_COUNTS.at(work.path("counts")).read(spark)
 
 
-def rank_items(spark: SparkSession, app_actions: Source, store: str, run: Run, places: int = 10) -> StreamingQuery:
+def rank_items(
+    spark: SparkSession,
+    app_actions: Source,
+    store: str,
+    run: Run,
+    places: int = 10,
+    retention: dt.timedelta | None = None,
+) -> StreamingQuery:
     """Keep each site's daily board of the items with the most viewers, then the most views.
 
     Counts only grow, so a batch ranks just the items on the board and those that it changed. The board is
-    keyed by place: an item that drops out is overwritten.
+    keyed by place: an item that drops out is overwritten. A `retention` closes old days to bound the state.
     """
     views = _ITEM_VIEWS.at(f"{run.checkpoint}/item-views")
     figures = Figures(views.key, {"view_count": "count(*)"}, {"viewers": "user_id"})
@@ -118,7 +133,8 @@ def rank_items(spark: SparkSession, app_actions: Source, store: str, run: Run, p
         board.write(ranked.where("NOT place <=> former_place"), batch_id)
 
     viewed = app_actions.stream(spark).where(f"event_type = 'view' AND {SIGNED_IN} AND merchandise_id > 0")
-    return run.each_batch(figure_states(figures, with_event_day(viewed)), write, "update")
+    states = figure_states(figures, forgetting_old_days(with_event_day(viewed), retention))
+    return run.each_batch(states, write, "update")
 
 
 def top_merchandise_per_site(spark: SparkSession, data_dir: str) -> DataFrame:

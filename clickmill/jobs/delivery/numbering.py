@@ -23,7 +23,7 @@ def issue_numbers(
 
     A stopped job goes on from its checkpoint, which belongs to one `count` and one number of readers.
     """
-    sequence = strided_sequence(spark, readers, min(per_batch, max(count, 1)))
+    sequence = strided_sequence(spark, readers, min(per_batch, count // max(readers, 1) + 1))
     numbers = sequence.where(F.col("seq_value") < readers + count)
     emitted = 0
     while emitted < count:

@@ -6,16 +6,19 @@ state of a key is touched once per batch. `dropDuplicates` would send each copy
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from clickmill.functions.times import DAY, interval_text, micros, shifted
 from clickmill.operators.aggregates import Figures
 from clickmill.sinks.keyed import KeyedTable
 from clickmill.streaming.run import Run
 
+_DAY_START = "_day_start"
 _IS_NEW = "min(_batch_time) = max(_batch_time) AS is_new"
 
 
@@ -26,12 +29,25 @@ def keep_current(figures: Figures, stream: DataFrame, table: KeyedTable, run: Ru
     )
 
 
+def forgetting_old_days(stream: DataFrame, retention: dt.timedelta | None) -> DataFrame:
+    """Let figures by `day` forget a day once it is over by at least `retention`; without one, they never do.
+
+    Rows of a forgotten day are dropped. So are rows dated after tomorrow, which would make every real day old.
+    """
+    if retention is None:
+        return stream
+    day_start = F.timestamp_micros(F.unix_date("day").cast("bigint") * micros(DAY))
+    believable = stream.withColumn(_DAY_START, day_start).where(day_start <= shifted("arrived_at", DAY))
+    return believable.withWatermark(_DAY_START, interval_text(retention + 2 * DAY))
+
+
 def figure_states(figures: Figures, stream: DataFrame) -> DataFrame:
     """Keep one small state row for a key's totals and one for each distinct value, so that no set grows."""
+    keys = [*figures.keys, _DAY_START] if _DAY_START in stream.columns else figures.keys
     if not figures.distinct:
-        return figures.of(stream)
+        return stream.groupBy(*keys).agg(*figures.total_columns())
     members = with_batch_time(figures.members(stream))
-    return members.groupBy(*figures.keys, "measure", "member").agg(*figures.total_columns(), F.expr(_IS_NEW))
+    return members.groupBy(*keys, "measure", "member").agg(*figures.total_columns(), F.expr(_IS_NEW))
 
 
 def store_figures(figures: Figures, states: DataFrame, batch_id: int, table: KeyedTable) -> None:

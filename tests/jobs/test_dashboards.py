@@ -3,6 +3,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from clickmill.functions.times import HOUR
 from clickmill.jobs.dashboards import audience, boards, repair, windows
 from clickmill.jobs.dashboards.expected import SITE_AUDIENCES
 from clickmill.streaming.run import Run, wait_for
@@ -88,6 +89,42 @@ def test_a_window_is_appended_once_when_it_closes_and_then_forgotten(spark, tabl
         counts_after(30)
 
 
+def test_a_retention_closes_old_days_and_a_wrong_clock_closes_none(spark, tables, work, run):
+    site_zones, remembered = tables.add("site_zones"), []
+    wrong_clock = view() | {"ts": ms(days=900)}
+    batches = (
+        [view(), wrong_clock],
+        [view(days=1)],
+        [view(user=10) | {"arrived_at": at(days=1, minutes=59)}, view(days=3)],
+        [view(days=3)],
+        [view(user=11) | {"arrived_at": at(days=3)}],
+    )
+    for batch in batches:
+        query = boards.feed_zone_board(spark, tables.add("app_actions", batch), site_zones, work.path("b"), run, HOUR)
+        wait_for(query)
+        remembered.append(state_rows(query))
+    assert remembered == [2, 4, 7, 4, 4]
+    assert values(boards.ZONE_BOARD.at(work.path("b")).read(spark), "day", "actions", "visitors") == [
+        (at().date(), 2, 2),
+        (at(days=1).date(), 1, 1),
+        (at(days=3).date(), 2, 1),
+    ]
+
+
+@pytest.mark.parametrize(
+    ("keep", "table", "audience_column"),
+    [
+        (boards.rank_items, boards.TOP_ITEMS, "viewers"),
+        (audience.estimate_site_visitors, audience.VISITOR_ESTIMATES, "visitors"),
+    ],
+)
+def test_a_retention_changes_nothing_for_rows_in_time(spark, tables, work, run, keep, table, audience_column):
+    for users in ([1, 2], [2, 3]):
+        actions = tables.add("app_actions", [view(user=user) for user in users])
+        wait_for(keep(spark, actions, work.path("store"), run, retention=HOUR))
+    assert values(table.at(work.path("store")).read(spark), audience_column) == [3]
+
+
 def test_only_sites_with_changed_figures_are_sent(spark, tables, work, run):
     store = windows.SITE_DAYS.at(work.path("store"))
     for actions in ([view(site=1), view(site=2)], [view(site=1, minutes=15), view(user=10, site=2, minutes=15)]):

@@ -1,9 +1,11 @@
+import random
 import time
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from clickmill.functions.times import HOUR, SECOND
 from clickmill.operators.aggregates import Figures
@@ -12,6 +14,7 @@ from clickmill.sinks.fan_out import fan_out
 from clickmill.sinks.keyed import KeyedTable
 from clickmill.streaming.buffer import CountBuffer
 from clickmill.streaming.cumulative import DaySoFar
+from clickmill.streaming.hopping import HoppingCounts
 from clickmill.streaming.live import keep_current
 from clickmill.streaming.lookup_cache import LookupCache
 from clickmill.streaming.replay import replay_in_parts
@@ -75,6 +78,22 @@ def test_day_so_far_figures_take_batches_in_any_order(spark, work, changes_only)
     assert stored == [(at(hours=hour), visitors) for hour, visitors in expected.items()]
 
 
+@pytest.mark.parametrize("overlap", [1, 3])
+def test_hopping_counts_equal_a_sliding_window(spark, tables, work, run, overlap):
+    chance, hopping = random.Random(overlap), HoppingCounts((), "user_id", overlap * HOUR, HOUR)
+    table = KeyedTable("window_end TIMESTAMP, rows BIGINT, new_values BIGINT", ("window_end",)).at(work.path("windows"))
+
+    def write(states, batch_id):
+        table.add(hopping.windows(states), batch_id, ["new_values"])
+
+    for _ in range(2):
+        visits = ((chance.choice([None, *range(9)]), 30 * chance.randrange(20)) for _ in range(40))
+        source = tables.add("app_actions", [{"user_id": user, "arrived_at": at(minutes=m)} for user, m in visits])
+        wait_for(run.each_batch(hopping.states(source.stream(spark), 10 * HOUR), write, "update"))
+    windows = source.read(spark).groupBy(F.window("arrived_at", f"{overlap} hours", "1 hour").end.alias("end"))
+    assert values(table.read(spark)) == values(windows.agg(F.count("*"), F.count_distinct("user_id")))
+
+
 @pytest.fixture
 def counts(work):
     return KeyedTable("site_id BIGINT, actions BIGINT", AUDIENCE.keys).at(work.path("counts"))
