@@ -38,7 +38,7 @@ class RepetitionRules:
     The base rules ask for `min_words`, of which at most `repeat_word_share` lie in three-word windows that occur
     twice. Lines that equal an earlier one may be `dup_line_share` of the lines with a word, and hold
     `dup_line_char_share` of the characters. By n-gram length, `top_gram_shares` limit the characters in the
-    occurrences of any one repeated n-gram, and `dup_gram_shares` those covered by all repeated n-grams.
+    occurrences of any one repeated n-gram, and `dup_gram_shares` those covered by n-grams that came before.
     """
 
     min_words: int = 50
@@ -100,20 +100,24 @@ def _measure(texts: pa.Array, rules: RepetitionRules) -> pa.StructArray:
     np.add.at(found["dup_line_chars"], owners[is_repeat], chars[is_repeat])
 
     longest = max([_REPEAT_WINDOW, *rules.top_gram_shares, *rules.dup_gram_shares])
-    for n, starts, occurrences in _repeated_grams(words, first_words, longest):
-        owners, ends = words.owners[starts], starts + n
-        # Where n-grams overlap, each counts up to the start of the next.
-        own_ends = np.minimum(ends, np.append(starts[1:], len(words.owners)))
+    for n, starts, grams in _repeated_grams(words, first_words, longest):
         if n == _REPEAT_WINDOW:
-            np.add.at(found["n_repeat_words"], owners, own_ends - starts)
+            np.add.at(found["n_repeat_words"], words.owners[starts], _own_ends(starts, n) - starts)
         if n in rules.top_gram_shares:
-            chars = occurrences * (chars_before[ends] - chars_before[starts])
-            np.maximum.at(found[f"top_{n}gram_chars"], owners, chars)
+            chars = np.bincount(grams)[grams] * (chars_before[starts + n] - chars_before[starts])
+            np.maximum.at(found[f"top_{n}gram_chars"], words.owners[starts], chars)
         if n in rules.dup_gram_shares:
-            np.add.at(found[f"dup_{n}gram_chars"], owners, chars_before[own_ends] - chars_before[starts])
+            later = np.delete(starts, np.unique(grams, return_index=True)[1])
+            chars = chars_before[_own_ends(later, n)] - chars_before[later]
+            np.add.at(found[f"dup_{n}gram_chars"], words.owners[later], chars)
     return pa.StructArray.from_arrays(found.values(), list(found))
 
 
+def _own_ends(starts: np.ndarray, n: int) -> np.ndarray:
+    """End each n-gram where the next one starts at the latest, so that no word is covered twice."""
+    return np.minimum(starts + n, np.append(starts[1:], starts[-1:] + n))
+
+
 def _lines(texts: pa.Array, words: Parts, chars_before: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Return, for each line with a word, its text, its characters, and whether that text had it before."""
     lines = split_words(texts, _LINE_BYTES)
@@ -124,8 +128,10 @@ def _lines(texts: pa.Array, words: Parts, chars_before: np.ndarray) -> tuple[np.
     return lines.owners[chars > 0], chars[chars > 0], is_repeat[chars > 0]
 
 
-def _repeated_grams(words: Parts, first_words: np.ndarray, longest: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Yield, for each length, the first words of the n-grams that recur in their text, and how often they occur.
+def _repeated_grams(
+    words: Parts, first_words: np.ndarray, longest: int
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Yield, for each length, the first words of the n-grams that recur in their text, and a number for each n-gram.
 
     An n-gram can only recur if the shorter one at its start does, so only those hashes are rolled on.
     """
@@ -136,7 +142,6 @@ def _repeated_grams(words: Parts, first_words: np.ndarray, longest: int) -> Iter
         starts = starts[fits]
         hashes = hashes[fits] * _ROLL + word_hashes[starts + n - 1]
         _, grams = numbered(hashes)
-        occurrences = np.bincount(grams)[grams]
-        recurs = occurrences > 1
+        recurs = np.bincount(grams)[grams] > 1
         starts, hashes = starts[recurs], hashes[recurs]
-        yield n, starts, occurrences[recurs]
+        yield n, starts, grams[recurs]
