@@ -1,10 +1,10 @@
 """A support vector machine over sentences, learnt from texts that are labelled as a whole.
 
 The kernel of two sentences is the sum of the subsequence kernel over all pairs of their words. It is approximated
-through landmark words (the Nyström method), so a sentence's margin is a sum of one number per word. A text is as
-toxic as its worst sentence. Every sentence of a clean text is labelled clean, and the worst sentence of a toxic
-text is labelled toxic; which one that is, is settled in turns with the model (Andrews et al., "Support Vector
-Machines for Multiple-Instance Learning").
+through landmark words (the Nyström method), so a sentence's margin is a sum of one number per word. Every sentence
+of a clean text is labelled clean, and the worst ones of a toxic text are labelled toxic; which those are is settled
+in turns with the model (Andrews et al., "Support Vector Machines for Multiple-Instance Learning"). A logistic curve
+turns the margins of a text's worst sentences into its score.
 """
 
 from __future__ import annotations
@@ -36,12 +36,17 @@ from clickmill.llm.string_kernel import SubsequenceKernel
 _ENDS_SENTENCE = byte_class(".!?")
 # Longer words are read as overlapping stretches, because their subsequences grow with the cube of their length.
 _STRETCH_BYTES, _STRETCH_STEP = 18, 9
-_TURNS = 6
+# Inflected forms of an insult are rare one by one, so a word is also suspected for the way it starts.
+_STEM_BYTES = 4
+# Text without full stops is cut too, so that the faint likenesses of countless words don't add up.
+_SENTENCE_WORDS = 16
+_WORST = 4
+_TURNS = 5
 _NEWTON_STEPS = 40
 
 
 class Sentences(NamedTuple):
-    """All words of some texts, where each sentence's words begin, and where each text's sentences begin."""
+    """The distinct words of the sentences of some texts, where each sentence begins, and where each text does."""
 
     words: pa.Array
     first_words: np.ndarray
@@ -68,10 +73,13 @@ class Sentences(NamedTuple):
         sources = np.repeat(np.arange(len(heads)), counts)
         skipped = ranges(np.zeros_like(counts), counts) * _STRETCH_STEP
         starts, lengths = starts[sources] + skipped, np.minimum(lengths[sources] - skipped, _STRETCH_BYTES)
-        openers = np.flatnonzero(np.diff(np.cumsum(opens)[heads[sources]], prepend=0))
-        first_sentences = np.searchsorted(raw.owners[heads[sources[openers]]], np.arange(len(texts) + 1))
         words = binaries(data[ranges(starts, lengths)], offsets_of(lengths))
-        return cls(words, np.append(openers, len(words)), first_sentences)
+        sizes = np.bincount(np.cumsum(opens)[heads[sources]])
+        is_opener = ranges(np.zeros_like(sizes), sizes) % _SENTENCE_WORDS == 0
+        is_new = np.zeros(len(words), bool)
+        is_new[np.unique(np.cumsum(is_opener) << 32 | numbered(words)[1], return_index=True)[1]] = True
+        first_sentences = np.searchsorted(raw.owners[heads[sources[is_opener]]], np.arange(len(texts) + 1))
+        return cls(words.filter(is_new), np.flatnonzero(np.append(is_opener[is_new], True)), first_sentences)
 
     @classmethod
     def joined(cls, parts: list[Sentences]) -> Sentences:
@@ -82,22 +90,26 @@ class Sentences(NamedTuple):
     def sums(self, word_values: np.ndarray) -> np.ndarray:
         return np.add.reduceat(word_values, self.first_words[:-1], dtype=np.float64)
 
-    def worst(self, sentence_values: np.ndarray) -> np.ndarray:
-        """Return each text's greatest value, or 0 for a text without sentences."""
-        has_any = np.diff(self.first_sentences) > 0
-        greatest = np.zeros(len(has_any))
-        greatest[has_any] = np.maximum.reduceat(sentence_values, self.first_sentences[:-1][has_any])
-        return greatest
+    def worst(self, sums: np.ndarray) -> np.ndarray:
+        """Return a row for each text with the numbers of its sentences that have the greatest sums, filled with -1."""
+        ranked = np.append(np.lexsort((-sums, owners_of(self.first_sentences))), -1)
+        places = self.first_sentences[:-1, None] + np.arange(_WORST)
+        return ranked[np.where(places < self.first_sentences[1:, None], places, -1)]
+
+    def evidence(self, sums: np.ndarray) -> np.ndarray:
+        """Return a row for each text: its greatest sums, how many sentences had a chance to be among them, and 1."""
+        counts = np.diff(self.first_sentences)
+        greatest = np.append(np.maximum(sums, 0), 0)[self.worst(sums)]
+        return np.column_stack([greatest[:, 0], greatest[:, 1:].sum(axis=1), np.log1p(counts), np.ones(len(counts))])
 
 
 @dataclass(frozen=True)
 class SentenceSvm:
-    """The `weights` of the landmarks, and the logistic curve from the worst sentence's sum to a probability."""
+    """The `weights` of the landmarks, and those of the logistic `curve` over a text's evidence."""
 
     kernel: SubsequenceKernel
     weights: np.ndarray
-    slope: float
-    intercept: float
+    curve: np.ndarray
 
     def scorer(self) -> Callable[[pa.Array], pa.Array]:
         """Return a function from texts to probabilities that remembers the values of words between calls."""
@@ -105,8 +117,8 @@ class SentenceSvm:
 
         def score(texts: pa.Array) -> pa.Array:
             sentences = Sentences.of(texts)
-            worst = sentences.worst(sentences.sums(word_values(sentences.words).to_numpy()))
-            return pa.array(_logistic(self.slope * worst + self.intercept))
+            sums = sentences.sums(word_values(sentences.words).to_numpy())
+            return pa.array(_logistic(sentences.evidence(sums) @ self.curve))
 
         return score
 
@@ -123,7 +135,7 @@ class SvmTraining:
 
     landmarks: int = 256
     decay: float = 0.6
-    power: int = 2
+    power: int = 3
     cost: float = 1.0
 
     def fit(self, texts: pa.Array, is_toxic: np.ndarray, weights: np.ndarray) -> SentenceSvm:
@@ -133,29 +145,35 @@ class SvmTraining:
         texts_of = owners_of(sentences.first_sentences)
         if len(np.unique(is_toxic[texts_of])) < 2:
             share = np.clip(weights[is_toxic].sum() / max(weights.sum(), 1), 1e-6, 1 - 1e-6)
-            return SentenceSvm(self._kernel(sentences.words[:0]), np.zeros(0), 0.0, np.log(share / (1 - share)))
+            curve = np.array([0, 0, 0, np.log(share / (1 - share))])
+            return SentenceSvm(self._kernel(sentences.words[:0]), np.zeros(0), curve)
         vocabulary, words = numbered(sentences.words)
-        suspicion = _suspicion(words, texts_of[owners_of(sentences.first_words)], is_toxic)
+        _, stems = numbered(pc.binary_slice(vocabulary, 0, _STEM_BYTES))
+        owners = texts_of[owners_of(sentences.first_words)]
+        suspicion = _suspicion(words, owners, is_toxic) + _suspicion(stems[words], owners, is_toxic)[stems]
         kernel = self._kernel(vocabulary.take(self._choose_landmarks(vocabulary, words, suspicion)))
         values = kernel.matrix(vocabulary, np.float16)
         strengths, axes = np.linalg.eigh(kernel.matrix(kernel.landmarks, np.float64))
         whitening = axes[:, strengths > 1e-4] / np.sqrt(strengths[strengths > 1e-4])
 
-        def features(sentence: int) -> np.ndarray:
-            own = words[sentences.first_words[sentence] : sentences.first_words[sentence + 1]]
-            return values[own].sum(axis=0, dtype=np.float32)
+        def words_of(sentence: int) -> np.ndarray:
+            return words[sentences.first_words[sentence] : sentences.first_words[sentence + 1]]
 
         sums, clean = np.maximum.reduceat(suspicion[words], sentences.first_words[:-1]), np.zeros(0, np.int64)
         for _ in range(_TURNS):
-            ties = np.flatnonzero(sums == sentences.worst(sums)[texts_of])
-            worst = ties[np.unique(texts_of[ties], return_index=True)[1]]
-            toxic, clean = worst[is_toxic[texts_of[worst]]], np.union1d(clean, worst[~is_toxic[texts_of[worst]]])
-            examples = np.array([features(sentence) for sentence in (*toxic, *clean)]) @ whitening
-            signs = np.repeat([1.0, -1.0], [len(toxic), len(clean)])
+            toxic, hardest = _label_sentences(sentences.worst(sums), sums, is_toxic)
+            clean = np.union1d(clean, hardest)
+            examples = np.array([values[own].sum(axis=0, dtype=np.float32) for own in map(words_of, (*toxic, *clean))])
+            # A toxic sentence stays toxic when a letter is slipped into its worst word.
+            insults = np.array([own[suspicion[own].argmax()] for own in map(words_of, toxic)])
+            disguised = examples[: len(toxic)] - values[insults] + kernel.matrix(_disguised(vocabulary.take(insults)))
+            examples = np.concatenate([disguised, examples]) @ whitening
+            signs = np.repeat([1.0, -1.0], [2 * len(toxic), len(clean)])
             landmark_weights = (whitening @ _fit_margin(examples, signs, self.cost)).astype(np.float32)
             rows = (values[part].astype(np.float32) for part in chunks(len(values), 1 << 12))
-            sums = sentences.sums(np.concatenate([block @ landmark_weights for block in rows])[words])
-        return SentenceSvm(kernel, landmark_weights, *_fit_curve(sentences.worst(sums), is_toxic, weights))
+            suspicion = np.concatenate([block @ landmark_weights for block in rows])
+            sums = sentences.sums(suspicion[words])
+        return SentenceSvm(kernel, landmark_weights, _fit_curve(sentences.evidence(sums), is_toxic, weights))
 
     def _kernel(self, landmarks: pa.Array) -> SubsequenceKernel:
         return SubsequenceKernel(landmarks, self.decay, self.power)
@@ -180,6 +198,20 @@ def _suspicion(words: np.ndarray, texts: np.ndarray, is_toxic: np.ndarray) -> np
     return np.log((in_toxic / share + 8) / ((in_all - in_toxic) / (1 - share) + 8))
 
 
+def _label_sentences(worst: np.ndarray, sums: np.ndarray, is_toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Return toxic sentences and clean ones: the worst of each text, and runners-up that few clean texts can match."""
+    toxic, clean = worst[is_toxic], np.setdiff1d(worst[~is_toxic, 0], -1)
+    runners_up = toxic[sums[toxic] > np.quantile(sums[clean], 0.95)]
+    return np.setdiff1d(np.append(toxic[:, 0], runners_up), -1), clean
+
+
+def _disguised(words: pa.Array) -> pa.Array:
+    """Put a byte that no text has into each word, at a place that varies from word to word."""
+    data, offsets = flat(words)
+    places = offsets[:-1] + 1 + np.arange(len(words)) % np.diff(offsets)
+    return binaries(np.insert(data, places, 0xFF), offsets + np.arange(len(offsets)))
+
+
 def _fit_margin(examples: np.ndarray, signs: np.ndarray, cost: float) -> np.ndarray:
     """Minimise the squared hinge loss by Newton's method, and return the weights without the bias."""
     examples = np.column_stack([examples, np.ones(len(examples))])
@@ -194,16 +226,16 @@ def _fit_margin(examples: np.ndarray, signs: np.ndarray, cost: float) -> np.ndar
     return weights[:-1]
 
 
-def _fit_curve(values: np.ndarray, is_toxic: np.ndarray, weights: np.ndarray) -> tuple[float, float]:
+def _fit_curve(inputs: np.ndarray, is_toxic: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """Fit a logistic curve to Platt's softened labels, which keep it from becoming a step."""
     targets = np.where(is_toxic, 1 - 1 / (is_toxic.sum() + 2), 1 / ((~is_toxic).sum() + 2))
-    inputs, curve = np.column_stack([values, np.ones(len(values))]), np.zeros(2)
+    curve = np.zeros(inputs.shape[1])
     for _ in range(_NEWTON_STEPS):
         chances = _logistic(inputs @ curve)
-        curvature = (inputs.T * weights * chances * (1 - chances)) @ inputs + 1e-6 * np.eye(2)
+        curvature = (inputs.T * weights * chances * (1 - chances)) @ inputs + 1e-6 * np.eye(len(curve))
         step = np.linalg.solve(curvature, inputs.T @ (weights * (targets - chances)))
         curve += step / max(np.abs(step).max() / 2, 1)
-    return float(curve[0]), float(curve[1])
+    return curve
 
 
 def _logistic(values: np.ndarray) -> np.ndarray:

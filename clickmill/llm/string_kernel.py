@@ -1,23 +1,24 @@
 """The gap-weighted subsequence kernel between words, for many words against a fixed set of landmarks.
 
 After Lodhi et al., "Text Classification using String Kernels". A word is the set of all its subsequences of three
-bytes, its two ends counting as bytes, and each byte that a subsequence skips multiplies its weight by a decay. So a
-word with letters put in or left out still has most of its subsequences.
+bytes, its two ends counting as bytes. A subsequence may skip up to two bytes at a time, and each multiplies its weight
+by a decay. So a word with letters put in or left out still has most of its subsequences.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cache
+from functools import cache, cached_property
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from clickmill.llm.batches import chunks, flat, offsets_of, ranges
+from clickmill.llm.batches import chunks, flat
 
-_SUBSEQUENCES_AT_ONCE = 1 << 16
-_WORDS_AT_ONCE = 512
+_MAX_GAP = 2
+_WORDS_AT_ONCE = 256
 
 
 class SubsequenceKernel:
@@ -25,36 +26,22 @@ class SubsequenceKernel:
 
     def __init__(self, landmarks: pa.Array, decay: float, power: int) -> None:
         self.landmarks, self._decay, self._power = landmarks, decay, power
-        codes, weights = [np.zeros(0, np.int64)], [np.zeros(0)]
-        for numbers, letters in _by_length(landmarks):
-            first, middle, last = (letters[places].astype(np.int64) for places in _triples(len(letters)))
-            codes.append((((first << 8 | middle) << 8 | last) * len(landmarks) + numbers).ravel())
-            weights.append((self._gap_weights(len(letters))[:, None] / self._norms(letters)).ravel())
-        # An inverted index, from a subsequence's first two bytes and then its third to the landmarks that have it.
-        entries, places = np.unique(np.concatenate(codes), return_inverse=True)
-        self._weights = np.bincount(places, np.concatenate(weights)).astype(np.float32)
-        subsequences, self._owners = np.divmod(entries, max(len(landmarks), 1))
-        pairs, pair_numbers = np.unique(subsequences >> 8, return_inverse=True)
-        self._pair_slots = np.zeros(1 << 16, np.int32)
-        self._pair_slots[pairs] = np.arange(1, len(pairs) + 1) << 8
-        counts = np.bincount(pair_numbers + 1 << 8 | subsequences & 0xFF, minlength=len(pairs) + 1 << 8)
-        self._counts, self._starts = counts.astype(np.int16), offsets_of(counts).astype(np.int32)
+
+    def __reduce__(self) -> tuple:
+        return SubsequenceKernel, (self.landmarks, self._decay, self._power)
 
     def blocks(self, words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Yield the numbers of some of the non-empty `words` and their rows of kernel values, until all had a turn."""
-        width = len(self.landmarks)
+        subsequences, table = self._landmark_table
         for numbers, letters in _by_length(words):
-            first, middle, last = _triples(len(letters))
-            pair_slots = self._pair_slots.take(letters[:, None].astype(np.uint16) << 8 | letters)
-            slots = (pair_slots[first, middle] | letters[last]).ravel()
-            counts = self._counts.take(slots)
-            shared = np.flatnonzero(counts)
-            counts, (triples, rows) = counts[shared], np.divmod(shared, len(numbers))
-            entries = ranges(self._starts.take(slots[shared]), counts)
-            cells = np.repeat(rows * width, counts) + self._owners.take(entries)
-            products = np.repeat(self._gap_weights(len(letters))[triples], counts) * self._weights.take(entries)
-            sums = np.bincount(cells, products, len(numbers) * width).reshape(len(numbers), width)
-            yield numbers, (sums.astype(np.float32) / self._norms(letters)[:, None]) ** self._power
+            rows = pc.index_in(_codes(letters).ravel(), subsequences).fill_null(len(subsequences)).to_numpy()
+            rows, gaps = rows.reshape(-1, len(numbers)), _gaps(len(letters))
+            sums = np.zeros((len(numbers), len(self.landmarks)), np.float32)
+            for gap in range(gaps.max(), -1, -1):
+                sums *= self._decay
+                for own in rows[gaps == gap]:
+                    sums += table.take(own, axis=0)
+            yield numbers, (sums / self._norms(letters)[:, None]) ** self._power
 
     def matrix(self, words: pa.Array, dtype: type = np.float32) -> np.ndarray:
         values = np.zeros((len(words), len(self.landmarks)), dtype)
@@ -62,14 +49,21 @@ class SubsequenceKernel:
             values[numbers] = rows
         return values
 
-    def _gap_weights(self, length: int) -> np.ndarray:
-        first, _, last = _triples(length)
-        return (self._decay ** (last - first - 2)).astype(np.float32)
+    @cached_property
+    def _landmark_table(self) -> tuple[pa.Array, np.ndarray]:
+        """The landmarks' subsequences, and each one's weight in each landmark. A last row stands for all others."""
+        groups = list(_by_length(self.landmarks))
+        known = np.unique(np.concatenate([np.zeros(0, np.int32), *(_codes(letters).ravel() for _, letters in groups)]))
+        table = np.zeros((len(known) + 1, len(self.landmarks)), np.float32)
+        for numbers, letters in groups:
+            weights = self._decay ** _gaps(len(letters))[:, None] / self._norms(letters)
+            np.add.at(table, (np.searchsorted(known, _codes(letters)), numbers), weights)
+        return pa.array(known), table
 
     def _norms(self, letters: np.ndarray) -> np.ndarray:
         """Return the root of each word's kernel with itself: over all equal bytes, those before times those after."""
-        places = np.arange(len(letters))
-        reach = np.triu(self._decay ** np.abs(places - places[:, None] - 1), 1).astype(np.float32)
+        skipped = np.arange(len(letters)) - np.arange(len(letters))[:, None] - 1
+        reach = np.where((skipped >= 0) & (skipped <= _MAX_GAP), self._decay**skipped, 0).astype(np.float32)
         equal = (letters[:, None] == letters).astype(np.float32)
         before, after = (np.tensordot(gaps, gaps @ equal, 1) for gaps in (reach.T, reach))
         return np.sqrt((equal * before * after).sum(axis=(0, 1)))
@@ -77,7 +71,18 @@ class SubsequenceKernel:
 
 @cache
 def _triples(length: int) -> np.ndarray:
-    return np.array(list(combinations(range(length), 3))).T
+    triples = np.array(list(combinations(range(length), 3)))
+    return triples[np.diff(triples).max(axis=1) <= _MAX_GAP + 1].T
+
+
+def _gaps(length: int) -> np.ndarray:
+    first, _, last = _triples(length)
+    return last - first - 2
+
+
+def _codes(letters: np.ndarray) -> np.ndarray:
+    first, middle, last = letters.astype(np.int32)[_triples(len(letters))]
+    return first << 16 | middle << 8 | last
 
 
 def _by_length(words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -86,8 +91,7 @@ def _by_length(words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     lengths = np.diff(offsets)
     for length in np.unique(lengths).tolist():
         chosen = np.flatnonzero(lengths == length)
-        at_once = min(_SUBSEQUENCES_AT_ONCE // _triples(length + 2).shape[1] + 1, _WORDS_AT_ONCE)
-        for numbers in (chosen[part] for part in chunks(len(chosen), at_once)):
+        for numbers in (chosen[part] for part in chunks(len(chosen), _WORDS_AT_ONCE)):
             letters = np.full((length + 2, len(numbers)), ord(" "), np.uint8)
             letters[1:-1] = data[offsets[numbers] + np.arange(length)[:, None]]
             yield numbers, letters
