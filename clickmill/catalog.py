@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from clickmill.functions.sql_text import literal, quoted
 from clickmill.sources.source import Source
@@ -32,6 +34,15 @@ def ensure_table_like(spark: SparkSession, table: str, model: str) -> None:
     spark.sql(f"CREATE TABLE IF NOT EXISTS {_qualified(table)} LIKE {_qualified(model)} USING parquet")
 
 
+def table_details(spark: SparkSession, table: str) -> tuple[StructType, str, dict[str, str]]:
+    """Return the columns, the location and the properties of a quoted `table`. SQL would blank out some of those."""
+    state = spark._jsparkSession.sessionState()
+    entry = state.catalog().getTableMetadata(state.sqlParser().parseTableIdentifier(table))
+    properties = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava(entry.properties())
+    location = unquote(entry.location().toString()) if entry.storage().locationUri().isDefined() else ""
+    return StructType.fromDDL(entry.schema().toDDL()), location, dict(properties)
+
+
 def load_by_name(rows: DataFrame, table: str) -> None:
     """Replace the contents of a Parquet `table` by `rows`, matching columns by name. Columns not given are null.
 

@@ -13,6 +13,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from clickmill.functions.times import moment
 from clickmill.jobs.commands import COMMANDS
 from clickmill.session import build_session
 from clickmill.sources.shop import SCHEMAS, declare
@@ -67,12 +68,6 @@ def duration(text: str) -> dt.timedelta:
     return dt.timedelta(**{_UNITS[match[2]]: int(match[1])})
 
 
-def moment(text: str) -> dt.datetime:
-    """Read an ISO date or time, which is UTC unless it names another offset."""
-    time = dt.datetime.fromisoformat(text)
-    return time if time.tzinfo else time.replace(tzinfo=dt.UTC)
-
-
 def option(text: str) -> tuple[str, str]:
     """Read `name=value`."""
     name, value = text.split("=", 1)

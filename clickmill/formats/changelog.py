@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clickmill.formats.json_records import decode_json
+from clickmill.formats.json_records import decode_json, may_exceed_parser_sql
 from clickmill.functions.json_values import integer_sql
 from clickmill.functions.sql_text import literal, quoted
 
@@ -46,10 +46,17 @@ def changed_rows(statements: DataFrame, *, append_only: bool = False) -> DataFra
 
 
 def table_changes(messages: DataFrame, table: str, *, append_only: bool = False) -> DataFrame:
-    """Return the `changed_rows` of one source table; undecodable messages give none."""
+    """Return the `changed_rows` of one source table.
+
+    Undecodable messages give none. A stream's progress counts those that may be the table's, and of them those
+    `beyond_parser_limits`, as the observed metric `undecodable_<table>`. The extracting job keeps their texts.
+    """
     # Spares parsing most messages of other tables. An escape may hide the name, so those are parsed.
     candidates = messages.where(F.col("payload").contains(f'"{table}"') | F.col("payload").contains("\\"))
     statements = decode_statements(candidates.select("msg_id", "arrived_at", "payload"))
+    if statements.isStreaming:
+        too_large = F.expr(f"count_if(NOT parsed AND {may_exceed_parser_sql('payload')}) AS beyond_parser_limits")
+        statements = statements.observe(f"undecodable_{table}", F.expr("count_if(NOT parsed) AS messages"), too_large)
     return changed_rows(statements.where(F.col("table_name") == table), append_only=append_only)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickmill.formats.json_records import decode_members
-from clickmill.functions.json_values import identifier_sql
+from clickmill.functions.json_values import identifier_sql, object_sql
 from clickmill.functions.sql_text import literal, quoted
 
 MEMBERS = "members"
@@ -33,17 +33,18 @@ class EventFormat:
     def decode(self, messages: DataFrame, text: str = "payload") -> DataFrame:
         """Add `parsed`, the declared columns and the other members as the text of one JSON object."""
         events = self.split(messages, text)
-        return events.withColumn(MEMBERS, F.to_json(MEMBERS)).withColumnRenamed(MEMBERS, self.others)
+        return events.withColumn(MEMBERS, F.expr(object_sql(MEMBERS))).withColumnRenamed(MEMBERS, self.others)
 
     def encode(self, events: DataFrame, text: str = "payload") -> DataFrame:
         """Replace the declared columns and the catch-all by one JSON object. Declared columns win."""
+        others = decode_members(events.withColumnRenamed(self.others, "_others"), "_others", MEMBERS).drop("_others")
+        return self.join(others.withColumn(MEMBERS, F.coalesce(self._undeclared(), F.create_map())), text)
+
+    def join(self, events: DataFrame, text: str = "payload", members: str = MEMBERS) -> DataFrame:
+        """The reverse of `split`: replace the declared columns and the map `members` by one JSON object."""
         entries = ", ".join(f"{literal(name)}, CAST({quoted(name)} AS VARIANT)" for name in self.declared)
-        rest = F.coalesce(self._undeclared(), F.create_map())
-        return (
-            decode_members(events.withColumnRenamed(self.others, "_others"), "_others", MEMBERS)
-            .withColumn(text, F.to_json(F.map_concat(F.expr(f"map({entries})"), rest)))
-            .drop(MEMBERS, "_others", *self.declared)
-        )
+        whole = F.expr(object_sql(f"map_concat(map({entries}), {quoted(members)})"))
+        return events.withColumn(text, whole).drop(members, *self.declared)
 
     def _undeclared(self) -> Column:
         return F.map_filter(MEMBERS, lambda name, _: ~name.isin(list(self.declared)))

@@ -1,8 +1,7 @@
 """JSON messages against a declared schema, tolerating missing members, wrong types and broken text.
 
 A message is parsed if it is exactly one strict JSON object. Names are case-sensitive, and of repeated
-names the last wins. That takes `spark.sql.variant.allowDuplicateKeys`, which these functions turn on for
-the session. `from_json` is not used, because it reads any value as a string and overlooks trailing text.
+names the last wins. `from_json` is not used, because it reads any value as a string and overlooks trailing text.
 """
 
 from __future__ import annotations
@@ -10,7 +9,8 @@ from __future__ import annotations
 import uuid
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from py4j.java_gateway import JavaClass
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -35,6 +35,12 @@ _SEAL = uuid.uuid4().hex[:16]
 # Everything up to the next number like 12.0, skipping over strings.
 _UP_TO_WHOLE_FRACTION = r'\G(?:[^".]++|"(?:[^"\\]++|\\.)*+"|\.(?!0++(?![0-9eE])))*+\.0++'
 
+# A variant holds integers of up to 38 digits, and other numbers of up to 15 with an exponent of up to two.
+_LONG_NUMBER_HINT = r"[0-9](?:[0-9.]{15}|[eE][+-]?+[0-9]{3})"
+_SHORT_NUMBER = r"-?+(?:[0-9]{1,38}+|[0-9.]{1,15}+(?:[eE][+-]?+[0-9]{1,2}+)?+)(?![0-9.eE])"
+_ANY_NUMBER = r"-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+"
+_UP_TO_LONG_NUMBER = rf'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+"|{_SHORT_NUMBER})*+)({_ANY_NUMBER})(?=\s*+[,\]}}])'
+
 
 def decode_json(
     messages: DataFrame, schema: str, text: str = "payload", rename: Mapping[str, str] | None = None
@@ -49,13 +55,26 @@ def decode_json(
         raw_type, value = _reading(member)
         extracted.append(f"{quoted(member.name)}: {raw_type}")
         columns.append(f"{value} AS {quoted((rename or {}).get(member.name, member.name))}")
-    documents = _with_object(messages, text, "_document", f"STRUCT<{', '.join(extracted)}>")
+    documents = _with_object(messages, F.col(quoted(text)), "_document", f"STRUCT<{', '.join(extracted)}>")
     return documents.selectExpr(*map(quoted, messages.columns), "_document IS NOT NULL AS parsed", *columns)
 
 
 def decode_members(messages: DataFrame, text: str = "payload", output: str = "members") -> DataFrame:
-    """Add `output`, a map of all top-level members with their JSON types; null if the text isn't parsed."""
-    return _with_object(messages, text, output, "MAP<STRING, VARIANT>")
+    """Add `output`, a map of all top-level members with their JSON types; null if the text isn't parsed.
+
+    Read the values with the functions of `json_values`, which give every number back as it was, however long.
+    """
+    original = F.col(quoted(text))
+    verbatim = F.regexp_replace(original, _UP_TO_LONG_NUMBER, f'$1{{"{json_values.VERBATIM}":"$2"}}')
+    exact = F.when(original.rlike(_LONG_NUMBER_HINT), verbatim).otherwise(original)
+    prepared = with_column_once(messages, "_exact", exact)
+    return _with_object(prepared, F.col("_exact"), output, "MAP<STRING, VARIANT>").drop("_exact")
+
+
+def may_exceed_parser_sql(text: str) -> str:
+    """Tell whether a text could hold what Spark refuses: a name of 50,000 characters, 1,000 digits or 1,000 levels."""
+    brackets = f"length({text}) - length(translate({text}, {literal('[{')}, ''))"
+    return f"(length({text}) > 50000 OR {brackets} >= 1000 OR {text} RLIKE '(?<![0-9])[0-9]{{500}}')"
 
 
 def encode_json(schema: str) -> Column:
@@ -64,19 +83,34 @@ def encode_json(schema: str) -> Column:
     return F.to_json(F.struct(*map(quoted, declared.names)).cast(declared), EXACT_TIMESTAMPS)
 
 
-def _with_object(messages: DataFrame, text: str, output: str, object_type: str) -> DataFrame:
+def _with_object(messages: DataFrame, original: Column, output: str, object_type: str) -> DataFrame:
     """Parse each text once and add it as a struct or map; null unless it is one JSON object."""
-    messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    original = F.col(quoted(text))
     # A variant would show 12.0 as the integer 12, which an exponent prevents.
     with_exponents = F.regexp_replace(original, _UP_TO_WHOLE_FRACTION, "$0e0")
     body = F.when(original.contains(".0"), with_exponents).otherwise(original)
-    sealed = F.try_parse_json(F.concat(F.lit("["), body, F.lit(f',"{_SEAL}"]')))
+    texts = messages.select("*", F.concat(F.lit("["), body, F.lit(f',"{_SEAL}"]')).alias("_text"))
+    sealed = with_column_once(texts, "_sealed", _parsed_with_repeated_names(messages.sparkSession, "_text"))
     unsealed = F.expr(
         f"""CASE WHEN try_variant_get(_sealed, '$[1]', 'STRING') = '{_SEAL}'
         THEN try_variant_get(_sealed, '$[0]', {literal(object_type)}) END"""
     )
-    return with_column_once(with_column_once(messages, "_sealed", sealed), output, unsealed).drop("_sealed")
+    return with_column_once(sealed, output, unsealed).drop("_text", "_sealed")
+
+
+def _parsed_with_repeated_names(spark: SparkSession, column: str) -> Column:
+    """Return `try_parse_json(column)` that lets the last of repeated names win.
+
+    Spark takes that choice from the session whenever a query runs. Here it is put into the one expression instead,
+    so the caller's session stays as it is.
+    """
+
+    def java(name: str) -> JavaClass:
+        return getattr(spark._jvm, f"org.apache.spark.sql.{name}")
+
+    text = java("catalyst.analysis.UnresolvedAttribute").quoted(column)
+    call = java("catalyst.expressions.variant.ParseJson")(text, False).replacement()
+    arguments = call.arguments().updated(1, java("catalyst.expressions.Literal").TrueLiteral())
+    return Column(java("classic.ExpressionUtils").column(call.withNewChildren(arguments)))
 
 
 def _reading(member: T.StructField) -> tuple[str, str]:

@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import uuid
+
+# A number that a variant would round is parsed as an object with this one member, which holds its text.
+VERBATIM = f"n{uuid.uuid4().hex[:16]}"
+
 
 def integer_sql(text: str) -> str:
     """Read a JSON integer within 64 bits, quoted or not, from the value's text."""
@@ -15,7 +20,7 @@ def string_sql(variant: str) -> str:
 
 def number_sql(variant: str) -> str:
     """Read any JSON number as the nearest double."""
-    return f"CASE WHEN {kind_sql(variant)} = 'number' THEN CAST(CAST({variant} AS STRING) AS DOUBLE) END"
+    return f"CASE WHEN {kind_sql(variant)} = 'number' THEN CAST({text_sql(variant)} AS DOUBLE) END"
 
 
 def boolean_sql(variant: str) -> str:
@@ -24,14 +29,32 @@ def boolean_sql(variant: str) -> str:
 
 
 def identifier_sql(variant: str) -> str:
-    """Read a JSON string as it is, or an integer as its digits. Beyond 64 bits that is a whole decimal."""
+    """Read a JSON string as it is, or an integer of any length as its digits."""
     return rf"""CASE WHEN schema_of_variant({variant}) RLIKE r'\A(?:STRING|BIGINT|DECIMAL\([0-9]+,0\))'
-        THEN CAST({variant} AS STRING) END"""
+        THEN CAST({variant} AS STRING) ELSE regexp_substr({_verbatim_sql(variant)}, r'\A-?[0-9]+\z') END"""
 
 
 def kind_sql(variant: str) -> str:
     """Name the JSON type: string, number, boolean, null, array or object."""
-    return f"""map(
+    return f"""IF({_verbatim_sql(variant)} IS NOT NULL, 'number', map(
         'STRI', 'string', 'BIGI', 'number', 'DECI', 'number', 'DOUB', 'number',
         'BOOL', 'boolean', 'VOID', 'null', 'ARRA', 'array', 'OBJE', 'object'
-    )[left(schema_of_variant({variant}), 4)]"""
+    )[left(schema_of_variant({variant}), 4)])"""
+
+
+def text_sql(variant: str) -> str:
+    """Read a JSON string unescaped, null as null, and any other value as JSON text."""
+    return _with_numbers_sql(f"CAST({variant} AS STRING)")
+
+
+def object_sql(members: str) -> str:
+    """Write a map of JSON values as the text of one object."""
+    return _with_numbers_sql(f"to_json({members})")
+
+
+def _verbatim_sql(variant: str) -> str:
+    return f"try_variant_get({variant}, '$.{VERBATIM}', 'STRING')"
+
+
+def _with_numbers_sql(text: str) -> str:
+    return rf"""regexp_replace({text}, r'\x7B"{VERBATIM}":"([^"]*)"\x7D', '$1')"""

@@ -11,14 +11,12 @@ import re
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from clickmill.functions.sql_text import literal, quoted
-from clickmill.plans.reuse import with_column_once
-from clickmill.session import SHORT_METHODS, default_to
 
 _VALUE = r"=([^&=]++)=*+(?![^&])"
 _PIECE_THAT_DOES_NOT_COUNT = rf"&(?![^&=]*+{_VALUE})[^&]*+"
+_PIECE_VALUE = "substring_index(substring_index(piece, '=', 2), '=', -1)"
 _BROKEN_ESCAPE = r"\\x(?![0-9A-Fa-f][0-9A-Fa-f])"
 
 # Splitting a query string costs about as much as searching it for this many names.
@@ -34,7 +32,6 @@ def with_params(rows: DataFrame, query_string: str, columns: Mapping[str, str])
         prepared = _pieces_sql(query_string)
         raw = {quoted(column): _searched_sql("_params", name) for column, name in columns.items()}
     else:
-        default_to(rows.sparkSession, SHORT_METHODS)
         prepared = _tokens_sql(query_string)
         raw = {quoted(column): _raw_value_sql("_params", literal(f"&{name}")) for column, name in columns.items()}
     kept = [quoted(name) for name in rows.columns]
@@ -48,21 +45,13 @@ def with_params(rows: DataFrame, query_string: str, columns: Mapping[str, str])
 def explode_params(rows: DataFrame, query_string: str) -> DataFrame:
     """Repeat each row for every parameter that it has, with `param_name` and the decoded `value`."""
     kept = [quoted(name) for name in rows.columns]
-    return (
-        with_column_once(rows, "_tokens", F.expr(_tokens_sql(query_string)))
-        .selectExpr("*", "posexplode(_tokens) AS (_place, _token)")
-        .where("startswith(_token, '&') AND array_position(_tokens, _token) = _place + 1")
-        .selectExpr(*kept, "substr(_token, 2) AS param_name", "get(_tokens, _place - 1) AS value")
-        .selectExpr(*kept, "param_name", f"{_decoded_sql('value')} AS value")
-    )
+    entries = rows.selectExpr(*kept, f"inline({_entries_sql(query_string)}) AS (param_name, value)")
+    return entries.selectExpr(*kept, "param_name", f"{_decoded_sql('value')} AS value")
 
 
 def register_param_map(spark: SparkSession, function: str = "query_params") -> None:
     """Make `query_params(query_string)` callable from SQL; it returns the map of all decoded parameters."""
-    names = "array_distinct(filter(tokens, token -> startswith(token, '&')))"
-    entries = f"transform({names}, name -> (substr(name, 2), {_raw_value_sql('tokens', 'name')}))"
-    # The one-element array binds the tokens to a name, so that they are computed once and not at every use.
-    raw_map = f"map_from_entries(transform(array({_tokens_sql('query_string')}), tokens -> reverse({entries}))[0])"
+    raw_map = f"map_from_entries({_entries_sql('query_string')})"
     spark.sql(
         f"""CREATE OR REPLACE TEMPORARY FUNCTION {function}(query_string STRING)
         RETURNS MAP<STRING, STRING>
@@ -99,6 +88,10 @@ def _pieces_sql(query_string: str) -> str:
     return f"'&' || replace({query_string}, '%')"
 
 
+def _counting_pieces_sql(query_string: str) -> str:
+    return f"regexp_replace({_pieces_sql(query_string)}, r'{_PIECE_THAT_DOES_NOT_COUNT}', '')"
+
+
 def _searched_sql(pieces: str, name: str) -> str:
     """Find the last, still escaped value of `name`; null if there is none."""
     return f"try_element_at(regexp_extract_all({pieces}, {literal(f'&{re.escape(name)}{_VALUE}')}), -1)"
@@ -109,8 +102,27 @@ def _tokens_sql(query_string: str) -> str:
 
     `a=1&b=&c=2` gives `2`, `&c`, `1`, `&a`. Only names start with `&`, so none is mistaken for a value.
     """
-    pieces = f"regexp_replace({_pieces_sql(query_string)}, r'{_PIECE_THAT_DOES_NOT_COUNT}', '')"
-    return f"reverse(split(replace({pieces}, '&', '=&'), '='))"
+    return f"reverse(split(replace({_counting_pieces_sql(query_string)}, '&', '=&'), '='))"
+
+
+def _entries_sql(query_string: str) -> str:
+    """List the name and the still escaped value of each name's last piece, in the order of those pieces.
+
+    Only if a name is repeated are the pieces sorted, by name and place, to find the last of each.
+    """
+    numbered = "transform(names, (name, n) -> (name, -n AS lateness))"
+    leading = "filter(sorted, (e, n) -> NOT e.name <=> get(sorted, n - 1).name)"
+    lasts = _with_sql("sorted", f"sort_array({numbered})", leading)
+    chosen = f"transform(sort_array(transform({lasts}, e -> -e.lateness)), n -> pieces[n])"
+    names = "transform(pieces, piece -> substring_index(piece, '=', 1))"
+    unique = _with_sql("names", names, f"IF(size(array_distinct(names)) = size(names), pieces, {chosen})")
+    kept = _with_sql("pieces", f"array_remove(split({_counting_pieces_sql(query_string)}, '&'), '')", unique)
+    return f"transform({kept}, piece -> (substring_index(piece, '=', 1), {_PIECE_VALUE}))"
+
+
+def _with_sql(name: str, value: str, result: str) -> str:
+    """Bind `value` to a `name` within `result`, so that it is computed once and not at every use."""
+    return f"transform(array({value}), {name} -> {result})[0]"
 
 
 def _raw_value_sql(tokens: str, name_token: str) -> str:

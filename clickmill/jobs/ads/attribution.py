@@ -37,8 +37,11 @@ def match_conversions(
     """Append each conversion with every click in the `window` before it, as soon as both have arrived.
 
     Rows that come more than `disorder` out of order may miss their match; the backfill finds those.
-    `hot_tids` names tracking ids with too many clicks for one task, such as a stuck one.
+    `hot_tids` names tracking ids with too many clicks for one task, such as a stuck one. The state is laid out
+    by them and by `window`, so a checkpoint refuses to resume with others.
     """
+    run.pin(spark, "hot_tids", sorted(set(hot_tids)))
+    run.pin(spark, "window", window)
     conversions = ad_conversions.stream(spark).selectExpr("conversion_id", "tid", "ts AS conversion_ts")
     clicks = ad_clicks.stream(spark).selectExpr("tid", "ts AS click_ts")
     pairs = IntervalJoin("tid", "conversion_ts", "click_ts", window).of_streams(conversions, clicks, disorder, hot_tids)

@@ -15,7 +15,8 @@ from clickmill.sinks.append import AppendTable, folder_name
 from clickmill.sinks.fan_out import quarantining
 from clickmill.sources.shop import stored
 from clickmill.sources.source import Source
-from clickmill.streaming.redelivery import without_redeliveries
+from clickmill.streaming.redelivery import each_batch_without_redeliveries
+from clickmill.streaming.replay import backlog
 from clickmill.streaming.run import STATE_RETENTION, Run, wait_for
 from clickmill.workspace import Workspace
 
@@ -57,20 +58,17 @@ def extract_binlog(
     """Append each source table's changes to a folder of its own, without messages sent again within `retention`."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        with (
-            without_redeliveries(batch, batch_id, retention, f"{run.checkpoint}/payloads") as messages,
-            quarantining(decode_statements(messages), quarantine, batch_id) as statements,
-        ):
+        with quarantining(decode_statements(batch), quarantine, batch_id) as statements:
             rows = changed_rows(statements.where("table_name IS NOT NULL"))
             EXTRACTED.at(output).write(rows.withColumn("source_table", folder_name(F.col("table_name"))), batch_id)
 
-    return run.each_batch(binlog_feed.stream(spark), write)
+    return each_batch_without_redeliveries(run, binlog_feed.stream(spark), retention, write)
 
 
 def binlog_extract_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the stored change log and list the changes that the tables hold."""
     work = Workspace(spark, "extract_binlog")
-    binlog = stored(data_dir, "binlog_feed")
+    binlog = backlog(work, data_dir, "binlog_feed", "arrived_at")
     wait_for(extract_binlog(spark, binlog, work.path("tables"), work.path("quarantine"), Run.once(work)))
     rows = EXTRACTED.at(work.path("tables")).read(spark)
     listed = rows.selectExpr("msg_id", "row_index", "table_name", "binlog_type", *row_columns_sql("id BIGINT"), "es")

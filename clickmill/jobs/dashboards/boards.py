@@ -19,6 +19,7 @@ from clickmill.sources.source import Source
 from clickmill.streaming.buffer import CountBuffer
 from clickmill.streaming.live import figure_states, forgetting_old_days, keep_current, store_figures
 from clickmill.streaming.run import Run, wait_for
+from clickmill.streaming.upkeep import keep_reloading
 from clickmill.workspace import Workspace
 
 ZONE_BOARD = KeyedTable(
@@ -53,11 +54,14 @@ def feed_zone_board(
     """Keep each zone's exact daily actions, visitors, buyers and paid orders.
 
     Rows count for their own day however late they come, unless a `retention` closes old days to bound the state.
+    The dimension is reloaded at the run's interval, and an action stays in the zones that it was counted in.
     """
     paid_orders = {"paid_orders": "IF(event_type = 'pay' AND order_id > 0, order_id, NULL)"}
     figures = Figures(ZONE_BOARD.key, ACTIONS, VISITORS | BUYERS | paid_orders)
-    actions = in_every_zone(with_event_day(app_actions.stream(spark)), site_zones.read(spark))
-    return keep_current(figures, forgetting_old_days(actions, retention), ZONE_BOARD.at(store), run)
+    sites, actions = site_zones.read(spark), forgetting_old_days(with_event_day(app_actions.stream(spark)), retention)
+    query = keep_current(figures, in_every_zone(actions, sites), ZONE_BOARD.at(store), run)
+    keep_reloading(sites, query, run.interval)
+    return query
 
 
 def zone_dashboard_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,10 +14,10 @@ from clickmill.operators.aggregates import Figures
 from clickmill.operators.dedup import keep_last
 from clickmill.sinks.append import AppendTable
 from clickmill.sinks.keyed import KeyedTable
-from clickmill.sources.shop import stored
 from clickmill.sources.source import Source
 from clickmill.streaming.cumulative import DaySoFar
 from clickmill.streaming.hopping import HoppingCounts
+from clickmill.streaming.replay import backlog
 from clickmill.streaming.run import ALLOWED_DISORDER, STATE_RETENTION, Run, wait_for
 from clickmill.workspace import Workspace
 
@@ -57,7 +57,8 @@ def count_views(
 def tumbling_window_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return the ten-minute view counts of the stored actions."""
     work = Workspace(spark, "count_views")
-    wait_for(count_views(spark, stored(data_dir, "app_actions"), work.path("windows"), Run.once(work)))
+    actions = backlog(work, data_dir, "app_actions", "ts")
+    wait_for(count_views(spark, actions, work.path("windows"), Run.once(work)))
     return VIEW_WINDOWS.at(work.path("windows")).read(spark)
 
 
@@ -83,7 +84,8 @@ def track_recent_activity(
 def hopping_window_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return the hourly activity of the stored actions, for every quarter of an hour."""
     work = Workspace(spark, "track_recent_activity")
-    wait_for(track_recent_activity(spark, stored(data_dir, "app_actions"), work.path("windows"), Run.once(work)))
+    actions = backlog(work, data_dir, "app_actions", "arrived_at")
+    wait_for(track_recent_activity(spark, actions, work.path("windows"), Run.once(work)))
     return RECENT_ACTIVITY.at(work.path("windows")).read(spark)
 
 
@@ -110,7 +112,8 @@ def roll_up_load(
 def second_preagg_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return the load per site and minute of the stored actions."""
     work = Workspace(spark, "roll_up_load")
-    wait_for(roll_up_load(spark, stored(data_dir, "app_actions"), work.path("minutes"), Run.once(work)))
+    actions = backlog(work, data_dir, "app_actions", "arrived_at")
+    wait_for(roll_up_load(spark, actions, work.path("minutes"), Run.once(work)))
     return MINUTE_LOAD.at(work.path("minutes")).read(spark)
 
 
@@ -130,7 +133,8 @@ def draw_day_curves(
 def cumulative_day_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return the hourly day-so-far curves of the stored actions."""
     work = Workspace(spark, "draw_day_curves")
-    wait_for(draw_day_curves(spark, stored(data_dir, "app_actions"), work.path("curves"), Run.once(work)))
+    actions = backlog(work, data_dir, "app_actions", "arrived_at")
+    wait_for(draw_day_curves(spark, actions, work.path("curves"), Run.once(work)))
     windows = day_curves(work.path("curves")).windows.read(spark)
     window_start = f"timestamp_micros(unix_date(day) * {micros(DAY)}) AS window_start"
     return windows.selectExpr("site_id", window_start, "window_end", "actions", "visitors")
@@ -159,7 +163,7 @@ def send_changed_figures(
 def window_changes_only(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return the updates that the stored actions send to the dashboard store."""
     work = Workspace(spark, "send_changed_figures")
-    actions = stored(data_dir, "app_actions")
+    actions = backlog(work, data_dir, "app_actions", "arrived_at")
     wait_for(send_changed_figures(spark, actions, work.path("updates"), work.path("store"), Run.once(work)))
     updates = audience_changes(work.path("updates")).windows.read(spark)
     return updates.select("site_id", "day", "window_end", "visitors", "buyers")

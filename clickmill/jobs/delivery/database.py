@@ -8,8 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 from clickmill.session import is_local
 from clickmill.sinks.database import DatabaseTable
 from clickmill.sinks.fan_out import fan_out, print_batch
-from clickmill.sources.shop import stored
 from clickmill.sources.source import Source
+from clickmill.streaming.replay import backlog
 from clickmill.streaming.run import Run, wait_for
 from clickmill.workspace import Workspace
 
@@ -38,7 +38,7 @@ def exactly_once_insert_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insert the stored click messages into a new table and return the committed rows."""
     work = Workspace(spark, "messages")
     url = spark.conf.get(DATABASE_SETTING, None) or embedded_database(spark)
-    wait_for(insert_messages(spark, stored(data_dir, "action_feed"), url, work.name, Run.once(work)))
+    wait_for(insert_messages(spark, backlog(work, data_dir, "action_feed"), url, work.name, Run.once(work)))
     return DatabaseTable(url, work.name, MESSAGES).read(spark, "value").select("value", "total")
 
 

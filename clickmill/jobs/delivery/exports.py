@@ -10,11 +10,13 @@ from pyspark.sql.streaming import StreamingQuery
 from clickmill.formats.event_json import MEMBERS, EventFormat
 from clickmill.formats.json_lines import from_line, to_line
 from clickmill.formats.json_records import decode_members
+from clickmill.functions.json_values import object_sql
 from clickmill.functions.times import EXACT_TIMESTAMPS
 from clickmill.sinks.append import AppendTable
 from clickmill.sinks.fan_out import quarantining
-from clickmill.sources.shop import SCHEMAS, stored
+from clickmill.sources.shop import SCHEMAS
 from clickmill.sources.source import Source
+from clickmill.streaming.replay import backlog
 from clickmill.streaming.run import Run, wait_for
 from clickmill.workspace import Workspace
 
@@ -49,7 +51,7 @@ def read_csv_export(spark: SparkSession, output: str) -> DataFrame:
 def csv_batch_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the stored actions and return them as loaded from the files."""
     work = Workspace(spark, "export_csv")
-    wait_for(export_csv(spark, stored(data_dir, "app_actions"), work.path("batches"), Run.once(work)))
+    wait_for(export_csv(spark, backlog(work, data_dir, "app_actions"), work.path("batches"), Run.once(work)))
     return read_csv_export(spark, work.path("batches"))
 
 
@@ -63,8 +65,9 @@ def export_json(
         with quarantining(batch, quarantine, batch_id, keep_text=True) as events:
             batches.write(events.withColumn("line", to_line()), batch_id)
 
+    one_line = f"coalesce({object_sql(MEMBERS)}, payload) AS payload"
     events = decode_members(event_feed.stream(spark), output=MEMBERS).selectExpr(
-        "msg_id", "arrived_at", f"{MEMBERS} IS NOT NULL AS parsed", f"coalesce(to_json({MEMBERS}), payload) AS payload"
+        "msg_id", "arrived_at", f"{MEMBERS} IS NOT NULL AS parsed", one_line
     )
     return run.each_batch(events, write)
 
@@ -72,7 +75,7 @@ def export_json(
 def json_batch_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the stored events and return them as loaded from the files."""
     work = Workspace(spark, "export_json")
-    feed = stored(data_dir, "event_feed")
+    feed = backlog(work, data_dir, "event_feed")
     wait_for(export_json(spark, feed, work.path("batches"), work.path("quarantine"), Run.once(work)))
     lines = JSON_BATCHES.at(work.path("batches")).read(spark).select(*from_line("line"))
     events = EventFormat().with_declared(decode_members(lines, output=MEMBERS))

@@ -14,6 +14,7 @@ from clickmill.sinks.append import AppendTable
 from clickmill.sinks.fan_out import fan_out
 from clickmill.sources.shop import SCHEMAS, stored
 from clickmill.sources.source import Source
+from clickmill.streaming.replay import backlog
 from clickmill.streaming.run import Run, wait_for
 from clickmill.workspace import Workspace
 
@@ -85,5 +86,5 @@ def stream_fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the stored conversions to both outputs and return their comparison."""
     work = Workspace(spark, "copy_conversions")
     outputs = work.path("store"), work.path("lake")
-    wait_for(copy_conversions(spark, stored(data_dir, "ad_conversions"), *outputs, Run.once(work)))
+    wait_for(copy_conversions(spark, backlog(work, data_dir, "ad_conversions"), *outputs, Run.once(work)))
     return compare_copies(spark, *outputs)

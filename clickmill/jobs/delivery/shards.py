@@ -2,48 +2,43 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
-from clickmill.operators.lookup import lookup_join
 from clickmill.sinks.append import AppendTable
+from clickmill.sinks.sharded import in_shards, with_positions
 from clickmill.sinks.topic import DEFAULT_WRITERS, with_writer
 from clickmill.sources.shop import SCHEMAS, stored
 from clickmill.sources.source import Source
+from clickmill.streaming.run import Run
 from clickmill.workspace import Workspace
 
 KEYED_ACTIONS = AppendTable(f"{SCHEMAS['app_actions']}, shard INT", partition_by=("shard",))
 REBALANCED_LOG = AppendTable(f"{SCHEMAS['access_log']}, writer INT", partition_by=("writer",))
 
-# The batch, the task and the task's file counter, which together put a shard's files in order.
-_FILE_NUMBERS = r"batch=([0-9]+)/part-([0-9]+)-[^/]*\.c([0-9]+)\.[^/]*$"
+_ARRIVAL_ORDER = ("arrived_at", "msg_id")
 
 
 def shard_by_key(spark: SparkSession, app_actions: Source, output: str, key: str = "site_id", shards: int = 12) -> None:
-    """Append all actions to `shards` folders, those of one `key` always to the same one and in order of arrival.
+    """Append all actions to `shards` folders, those of one `key` always to the same one and in order of arrival."""
+    KEYED_ACTIONS.at(output).append(in_shards(app_actions.read(spark), key, shards, _ARRIVAL_ORDER))
 
-    A range sort cuts a busy key into consecutive files, so neither a shard nor a key is one task's work.
-    """
-    actions = app_actions.read(spark).withColumn("shard", F.pmod(F.hash(key), F.lit(shards)))
-    KEYED_ACTIONS.at(output).append(actions.sort("shard", key, "arrived_at", "msg_id"))
 
+def keep_sharding_by_key(
+    spark: SparkSession, app_actions: Source, output: str, run: Run, key: str = "site_id", shards: int = 12
+) -> StreamingQuery:
+    """Append actions to `shards` folders as they arrive. A `key` keeps its shard and its order over restarts."""
+    run.pin(spark, "layout", (key, shards))
 
-def list_key_positions(spark: SparkSession, table: str, key: str = "site_id") -> DataFrame:
-    """Give each sharded action its `position` among the rows of its key, as they are stored.
+    def write(batch: DataFrame, batch_id: int) -> None:
+        KEYED_ACTIONS.at(output).write(in_shards(batch, key, shards, _ARRIVAL_ORDER), batch_id)
+
+    return run.each_batch(app_actions.stream(spark), write)
 
-    A key's rows lie together in a file, so it is enough to know where they end and how many came before.
-    """
-    actions = KEYED_ACTIONS.at(table).as_source(spark).read(spark)
-    files = actions.selectExpr("msg_id", key, "shard", "_metadata.file_path AS file", "_metadata.row_index AS row")
-    numbers = (F.regexp_extract("file", _FILE_NUMBERS, group).cast("bigint") for group in (1, 2, 3))
-    rows_so_far = F.sum("rows").over(Window.partitionBy(key).orderBy(*numbers))
-    offsets = (
-        files.groupBy(key, "file")
-        .agg(F.count("*").alias("rows"), F.max("row").alias("last_row"))
-        .select(key, "file", (rows_so_far - F.col("last_row")).alias("offset"))
-    )
-    placed = lookup_join(files, offsets, [key, "file"], "inner", match_nulls=True)
-    return placed.selectExpr("msg_id", key, "shard", "row + offset AS position")
+
+def list_key_positions(spark: SparkSession, table: str, key: str = "site_id") -> DataFrame:
+    """Give each sharded action its `position` among the rows of its key, as they are stored."""
+    return with_positions(spark, KEYED_ACTIONS.at(table), key).select("msg_id", key, "shard", "position")
 
 
 def site_keyed_layout(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,6 +57,14 @@ def rebalance_log(spark: SparkSession, access_log: Source, output: str, writers:
     REBALANCED_LOG.at(output).append(with_writer(messages, writers))
 
 
+def keep_rebalancing_log(
+    spark: SparkSession, access_log: Source, output: str, run: Run, writers: int = DEFAULT_WRITERS
+) -> StreamingQuery:
+    """Append the messages of the log evenly to one folder per writer as they arrive."""
+    messages = access_log.unparsed().stream(spark).repartition("msg_id")
+    return run.append(with_writer(messages, writers), REBALANCED_LOG.at(output))
+
+
 def rebalance_skewed_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebalance the stored log and return each message with its old shard and its writer."""
     output = Workspace(spark, "rebalance_log").path("log")

@@ -9,11 +9,13 @@ from pyspark.sql.types import StructType
 
 from clickmill.formats.json_records import decode_members
 from clickmill.formats.protobuf import ProtobufFormat
+from clickmill.functions.json_values import object_sql
 from clickmill.plans.reuse import with_column_once
 from clickmill.sinks.append import AppendTable
 from clickmill.sinks.fan_out import quarantining
-from clickmill.sources.shop import ENVELOPE, stored
+from clickmill.sources.shop import ENVELOPE
 from clickmill.sources.source import Source
+from clickmill.streaming.replay import backlog
 from clickmill.streaming.run import Run, wait_for
 from clickmill.workspace import Workspace
 
@@ -39,7 +41,7 @@ def typed_events(messages: DataFrame) -> DataFrame:
     return with_column_once(decode_members(messages), "fitting", fitting).selectExpr(
         *messages.columns,
         "members IS NOT NULL AS parsed",
-        "to_json(map_filter(members, (name, value) -> NOT map_contains_key(fitting, name))) AS others",
+        object_sql("map_filter(members, (name, value) -> NOT map_contains_key(fitting, name))") + " AS others",
         *(f"CAST(fitting['{name}'] AS {type_name}) AS {name}" for name, type_name in types.items()),
     )
 
@@ -58,7 +60,7 @@ def transcode_events(spark: SparkSession, event_feed: Source, output: str, quara
 def event_protobuf_transcode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transcode the stored events and return them as decoded from the binary messages, with both sizes."""
     work = Workspace(spark, "transcode_events")
-    feed = stored(data_dir, "event_feed")
+    feed = backlog(work, data_dir, "event_feed")
     wait_for(transcode_events(spark, feed, work.path("events"), work.path("quarantine"), Run.once(work)))
     events = BINARY_EVENTS.at(work.path("events")).read(spark).withColumn("event", EVENT_MESSAGE.decode("message"))
     decoded = events.selectExpr("msg_id", "json_bytes", "octet_length(message) AS message_bytes", "event.*")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from clickmill.formats.event_json import MEMBERS, EventFormat
 from clickmill.formats.json_records import decode_json
-from clickmill.functions.json_values import identifier_sql, integer_sql, kind_sql, string_sql
+from clickmill.functions.json_values import identifier_sql, integer_sql, kind_sql, string_sql, text_sql
 from clickmill.functions.times import arrival_day
 from clickmill.sinks.append import AppendTable
 from clickmill.sinks.fan_out import quarantining
@@ -29,14 +29,15 @@ JSON_EVENTS = AppendTable(f"{ENVELOPE}, key STRING, uid STRING, others STRING")
 
 def with_member_texts(messages: DataFrame) -> DataFrame:
     """Split events so that `members` holds text: a string unescaped, null as null, anything else as JSON."""
-    return EventFormat().split(messages).withColumn(MEMBERS, F.col(MEMBERS).cast("map<string,string>"))
+    texts = F.expr(f"transform_values({MEMBERS}, (name, value) -> {text_sql('value')})")
+    return EventFormat().split(messages).withColumn(MEMBERS, texts)
 
 
 def store_as_key_values(spark: SparkSession, event_feed: Source, output: str, quarantine: str) -> None:
     """Append one row per event and free member, with the value in the column that suits its JSON type."""
     with quarantining(EventFormat().split(event_feed.read(spark)), quarantine) as events:
         members = events.selectExpr("msg_id", "key AS event_key", "uid", f"explode({MEMBERS}) AS (member_name, value)")
-        rows = members.selectExpr("*", f"{kind_sql('value')} AS kind", "CAST(value AS STRING) AS text").selectExpr(
+        rows = members.selectExpr("*", f"{kind_sql('value')} AS kind", f"{text_sql('value')} AS text").selectExpr(
             "*",
             f"""CASE WHEN kind IN ('string', 'boolean') THEN text WHEN kind = 'number' THEN {identifier_sql("value")}
             END AS text_value""",

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickmill.formats.event_json import MEMBERS, EventFormat
+from clickmill.functions.json_values import object_sql
 from clickmill.sinks.fan_out import quarantining
 from clickmill.sinks.topic import DEFAULT_WRITERS, Topic
-from clickmill.sources.shop import stored
 from clickmill.sources.source import Source
+from clickmill.streaming.replay import backlog
 from clickmill.streaming.run import Run, wait_for
 from clickmill.workspace import Workspace
 
@@ -33,21 +34,21 @@ def relay_events(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         with quarantining(batch, quarantine, batch_id) as events:
-            Topic(output, writers).write(layout.encode(events), batch_id)
+            Topic(output, writers).write(layout.join(events, members=others), batch_id)
 
-    return run.each_batch(layout.decode(event_feed.stream(spark)), write)
+    return run.each_batch(layout.split(event_feed.stream(spark)).withColumnRenamed(MEMBERS, others), write)
 
 
 def event_json_relay_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Relay the stored events and return them as decoded from the output."""
     work = Workspace(spark, "relay_events")
-    feed = stored(data_dir, "event_feed")
+    feed = backlog(work, data_dir, "event_feed")
     wait_for(relay_events(spark, feed, work.path("events"), work.path("quarantine"), Run.once(work)))
     relayed = EventFormat().split(Topic(work.path("events")).read(spark))
     return relayed.select(
         "msg_id",
         F.col("key").alias("event_key"),
         "uid",
-        F.to_json(MEMBERS).alias("others"),
+        F.expr(object_sql(MEMBERS)).alias("others"),
         F.sort_array(F.map_keys(MEMBERS)).alias("other_names"),
     )

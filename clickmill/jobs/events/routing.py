@@ -17,6 +17,7 @@ from clickmill.sinks.append import AppendTable, folder_name
 from clickmill.sinks.fan_out import quarantining
 from clickmill.sources.shop import JSON_FEED, stored
 from clickmill.sources.source import Source
+from clickmill.streaming.replay import backlog
 from clickmill.streaming.run import Run, wait_for
 from clickmill.workspace import Workspace
 
@@ -45,7 +46,7 @@ def route_events(spark: SparkSession, event_feed: Source, route_rules: Source, o
 def event_routing_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route the stored events by the latest rules and return what the topic tables hold."""
     work = Workspace(spark, "route_events")
-    sources = stored(data_dir, "event_feed"), stored(data_dir, "route_rules")
+    sources = backlog(work, data_dir, "event_feed"), stored(data_dir, "route_rules")
     wait_for(route_events(spark, *sources, work.path("topics"), Run.once(work)))
     return TOPIC_TABLES.at(work.path("topics")).read(spark).select("msg_id", "topic", "event_key", "payload")
 
@@ -67,7 +68,7 @@ def route_events_on_arrival(
 def event_routing_live_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route the stored events by the rules of their time and return each with the rule that decided."""
     work = Workspace(spark, "route_events_on_arrival")
-    sources = stored(data_dir, "event_feed"), stored(data_dir, "route_rules")
+    sources = backlog(work, data_dir, "event_feed"), stored(data_dir, "route_rules")
     wait_for(route_events_on_arrival(spark, *sources, work.path("topics"), work.path("quarantine"), Run.once(work)))
     return TOPIC_TABLES.at(work.path("topics")).read(spark).select("msg_id", "topic", "event_key", "rule_id")
 

@@ -10,6 +10,7 @@ import hashlib
 import re
 from collections.abc import Iterable
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -21,12 +22,12 @@ from clickmill.operators.aggregates import Figures
 from clickmill.operators.lookup import lookup_join
 from clickmill.sinks.append import AppendTable
 from clickmill.sinks.fan_out import quarantining
-from clickmill.sources.shop import stored
 from clickmill.sources.source import Source
+from clickmill.streaming.replay import backlog
 from clickmill.streaming.run import Run, wait_for
 from clickmill.workspace import Workspace
 
-_COMMON = "msg_id BIGINT, key STRING, uid STRING, _overflow MAP<STRING, STRING>"
+_COMMON = "msg_id BIGINT, key STRING, uid STRING"
 _COLUMNS = AppendTable("member_name STRING, column_name STRING")
 _PLAIN_NAME = re.compile(r"[a-z][a-z0-9]*(_[a-z0-9]+)*")
 _USAGE = {"filled_rows": "count(*)", "first_msg_id": "min(msg_id)", "last_msg_id": "max(msg_id)"}
@@ -40,23 +41,14 @@ def column_name(member: str) -> str:
     return f"{stem}__{hashlib.sha256(member.encode()).hexdigest()[:12]}"
 
 
-def load_wide_events(
-    spark: SparkSession, event_feed: Source, output: str, quarantine: str, run: Run, max_columns: int = 10_000
-) -> StreamingQuery:
-    """Append each event as one row with a text column per member, adding columns as members appear.
-
-    A client that puts ids into member names would make the table unusable. So once it has `max_columns`,
-    further members are kept in the map `_overflow`.
-    """
+def load_wide_events(spark: SparkSession, event_feed: Source, output: str, quarantine: str, run: Run) -> StreamingQuery:
+    """Append each event as one row with a text column per member, adding columns as members appear, however many."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         with quarantining(batch, quarantine, batch_id) as events:
-            columns, is_full = _assign_columns(events, output, max_columns)
+            columns = _assign_columns(events, output)
             cells = (f"{MEMBERS}[{literal(member)}] AS {quoted(column)}" for member, column in columns.items())
-            rest = F.map_filter(MEMBERS, lambda name, value: value.isNotNull() & ~name.isin(list(columns)))
-            with_rest = events.withColumn("_overflow", rest if is_full else F.lit(None))
-            rows = with_rest.selectExpr("msg_id", "key", "uid", "_overflow", *cells)
-            _rows(output, columns.values()).write(rows, batch_id)
+            _rows(output, columns.values()).write(events.selectExpr("msg_id", "key", "uid", *cells), batch_id)
 
     return run.each_batch(with_member_texts(event_feed.stream(spark)), write)
 
@@ -79,34 +71,27 @@ def describe_wide_events(spark: SparkSession, table: str) -> DataFrame:
     marks = "".join(f", IF({quoted(column)} IS NULL, NULL, '{column}')" for column in columns)
     cells = events.selectExpr("msg_id", f"explode(split(concat_ws(' '{marks}), ' ')) AS column_name")
     names = _COLUMNS.at(f"{table}/columns").read(spark)
-    in_columns = lookup_join(Figures(("column_name",), _USAGE).of(cells), names, ["column_name"], "inner")
-    entries = events.selectExpr("msg_id", "explode(map_keys(_overflow)) AS member_name")
-    usage = in_columns.unionByName(Figures(("member_name",), _USAGE).of(entries), allowMissingColumns=True)
+    usage = lookup_join(Figures(("column_name",), _USAGE).of(cells), names, ["column_name"], "inner")
     return usage.select("member_name", "column_name", *_USAGE)
 
 
 def event_wide_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the stored events into a wide table and describe its columns."""
     work = Workspace(spark, "load_wide_events")
-    feed = stored(data_dir, "event_feed")
+    feed = backlog(work, data_dir, "event_feed")
     wait_for(load_wide_events(spark, feed, work.path("events"), work.path("quarantine"), Run.once(work)))
     return describe_wide_events(spark, work.path("events"))
 
 
-def _assign_columns(events: DataFrame, path: str, max_columns: int) -> tuple[dict[str, str], bool]:
-    """Return the columns that `events` fill, and whether the table is full. Frequent new members come first."""
+def _assign_columns(events: DataFrame, path: str) -> dict[str, str]:
+    """Return the columns that `events` fill, and list the new ones. A schema takes all names in one place."""
     spark = events.sparkSession
-    known = member_columns(spark, path)
-    filled = events.select(F.explode(MEMBERS)).where("value IS NOT NULL").groupBy("key").count()
-    ranked = filled.orderBy(~F.col("key").isin(list(known)), F.desc("count"), "key")
-    members = [row.key for row in ranked.take(max_columns)]
-    new, room = [member for member in members if member not in known], max(max_columns - len(known), 0)
-    if added := {member: column_name(member) for member in new[:room]}:
-        entries = ", ".join(f"({literal(member)}, {literal(column)})" for member, column in added.items())
-        listed = spark.sql(f"SELECT inline(array({entries})) AS (member_name, column_name)")
-        _COLUMNS.at(f"{path}/columns").append(listed)
-    known |= added
-    return {member: known[member] for member in members if member in known}, len(known) >= max_columns
+    filled = events.select(F.explode(MEMBERS)).where("value IS NOT NULL").select("key").distinct()
+    columns = {member: column_name(member) for (member,) in sorted(filled.collect())}
+    if added := columns.items() - member_columns(spark, path).items():
+        listed = pa.table(list(zip(*sorted(added), strict=True)), names=["member_name", "column_name"])
+        _COLUMNS.at(f"{path}/columns").append(spark.createDataFrame(listed).coalesce(1))
+    return columns
 
 
 def _rows(path: str, columns: Iterable[str]) -> AppendTable:

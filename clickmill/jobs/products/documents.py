@@ -11,8 +11,9 @@ from clickmill.operators.dedup import keep_last
 from clickmill.sinks.append import AppendTable
 from clickmill.sinks.fan_out import QUARANTINE, quarantining
 from clickmill.sinks.keyed import DELETED, KeyedTable
-from clickmill.sources.shop import JSON_FEED, stored
+from clickmill.sources.shop import JSON_FEED
 from clickmill.sources.source import Source
+from clickmill.streaming.replay import backlog
 from clickmill.streaming.run import Run, wait_for
 from clickmill.workspace import Workspace
 
@@ -50,7 +51,7 @@ def parse_products(spark: SparkSession, product_docs: Source, output: str, quara
 def product_json_parse_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse the stored product documents and return their columns."""
     work = Workspace(spark, "parse_products")
-    documents = stored(data_dir, "product_docs")
+    documents = backlog(work, data_dir, "product_docs")
     wait_for(parse_products(spark, documents, work.path("products"), work.path("quarantine"), Run.once(work)))
     return PARSED_PRODUCTS.at(work.path("products")).read(spark)
 
@@ -70,7 +71,7 @@ def validate_products(
 def product_json_validate_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the stored product documents and return each with its verdict, from the two outputs."""
     work = Workspace(spark, "validate_products")
-    documents = stored(data_dir, "product_docs")
+    documents = backlog(work, data_dir, "product_docs")
     wait_for(validate_products(spark, documents, work.path("accepted"), work.path("quarantine"), Run.once(work)))
     accepted = ACCEPTED_DOCUMENTS.at(work.path("accepted")).read(spark)
     refused = QUARANTINE.at(work.path("quarantine")).read(spark)
@@ -103,5 +104,5 @@ def store_products(spark: SparkSession, product_docs: Source, store: str, run: R
 def product_store_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill the product store from the stored documents and return it."""
     work = Workspace(spark, "store_products")
-    wait_for(store_products(spark, stored(data_dir, "product_docs"), work.path("store"), Run.once(work)))
+    wait_for(store_products(spark, backlog(work, data_dir, "product_docs"), work.path("store"), Run.once(work)))
     return PRODUCT_STORE.at(work.path("store")).read(spark).drop("msg_id")

@@ -3,22 +3,28 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from clickmill.functions.times import DAY, SECOND, arrival_day, interval_text, micros
+from clickmill.functions.times import DAY, SECOND, arrival_day, interval_text, micros, millis
 from clickmill.jobs.measures import SIGNED_IN
 from clickmill.operators.dedup import keep_last
 from clickmill.operators.ordered import OrderedScan, earlier_max, running_max, running_sum
 from clickmill.sinks.append import AppendTable
 from clickmill.sinks.declared import by_name
-from clickmill.sinks.keyed import Expiry, KeyedTable
+from clickmill.sinks.keyed import KeyedTable
 from clickmill.sources.shop import stored
 from clickmill.sources.source import Source
 from clickmill.streaming.live import first_rows
-from clickmill.streaming.run import STATE_RETENTION, Run, wait_for
+from clickmill.streaming.replay import backlog
+from clickmill.streaming.run import ALLOWED_DISORDER, STATE_RETENTION, Run, wait_for
+from clickmill.streaming.side_by_side import each_batch_of_both
+from clickmill.streaming.stretches import stretches
 from clickmill.workspace import Workspace
 
 FIRST_VISITS = AppendTable(
@@ -55,7 +61,8 @@ def keep_first_visits(
 def first_visit_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return each user's first stored action of every day."""
     work = Workspace(spark, "keep_first_visits")
-    wait_for(keep_first_visits(spark, stored(data_dir, "app_actions"), work.path("visits"), Run.once(work)))
+    actions = backlog(work, data_dir, "app_actions", "arrived_at")
+    wait_for(keep_first_visits(spark, actions, work.path("visits"), Run.once(work)))
     return FIRST_VISITS.at(work.path("visits")).read(spark)
 
 
@@ -80,24 +87,24 @@ def last_action_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def number_actions(
     spark: SparkSession, app_actions: Source, output: str, run: Run, idle: dt.timedelta = STATE_RETENTION
 ) -> StreamingQuery:
-    """Append each action with its number among the user's actions. After `idle` without any, counting starts anew."""
-    numbered = NUMBERED_ACTIONS.at(output)
-    latest = KeyedTable(numbered.schema, ("user_id",), expiry=Expiry("arrived_at", idle)).at(f"{run.checkpoint}/users")
+    """Append each action with its number among the user's actions. After `idle` without any, counting starts anew.
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        known = latest.read(session, before=batch_id, keys=batch.select("user_id"))
-        numbered.write(_counted_on(known, batch, idle), batch_id)
-        written = numbered.read_batches(session, [batch_id])
-        latest.write(keep_last(written, latest.key, ["arrived_at", "msg_id"]), batch_id)
+    The state store only says where each user of a batch stood before it, and forgets idle users. The numbering
+    itself is an ordered scan, which all tasks share even for a crawler.
+    """
+
+    def write(batch: DataFrame, known: DataFrame, batch_id: int) -> None:
+        NUMBERED_ACTIONS.at(output).write(_counted_on(known, batch, idle), batch_id)
 
-    return run.each_batch(app_actions.stream(spark).where(SIGNED_IN).select("msg_id", "user_id", "arrived_at"), write)
+    actions = app_actions.stream(spark).where(SIGNED_IN).select("msg_id", "user_id", "arrived_at")
+    return each_batch_of_both(run, actions, _counts_so_far(actions, idle), write)
 
 
 def idle_state_action_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return the stored actions with their running number per user."""
     work = Workspace(spark, "number_actions")
-    wait_for(number_actions(spark, stored(data_dir, "app_actions"), work.path("actions"), Run.once(work)))
+    actions = backlog(work, data_dir, "app_actions", "arrived_at")
+    wait_for(number_actions(spark, actions, work.path("actions"), Run.once(work)))
     return NUMBERED_ACTIONS.at(work.path("actions")).read(spark).drop("arrived_at")
 
 
@@ -130,10 +137,43 @@ def fire_timers(
 def boundary_timer_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return the ten-second timers that the stored actions fire."""
     work = Workspace(spark, "fire_timers")
-    wait_for(fire_timers(spark, stored(data_dir, "app_actions"), work.path("firings"), Run.once(work)))
+    actions = backlog(work, data_dir, "app_actions", "arrived_at")
+    wait_for(fire_timers(spark, actions, work.path("firings"), Run.once(work)))
     return FIRINGS.at(work.path("firings")).read(spark)
 
 
+def _counts_so_far(actions: DataFrame, idle: dt.timedelta) -> DataFrame:
+    """Emit, for each remembered user with actions in a batch, their last numbered action before that batch."""
+    gap, slack = micros(idle), millis(ALLOWED_DISORDER)
+
+    def count_on(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        arrivals = [row for part in parts for row in zip(part["first"], part["last"], part["rows"], strict=True)]
+        if state.hasTimedOut:
+            state.remove()
+            return
+        known = state.getOption
+        count, since, latest = known or (0, 0, -(2**63))
+        for first, last, rows in sorted(arrivals):
+            count, since = (rows, first) if first - latest >= gap else (count + rows, since)
+            latest = max(latest, last)
+        state.update((count, since, latest))
+        # The watermark lags by the idle time, so it passes a user's last action when they have been idle that long.
+        state.setTimeoutTimestamp(max(latest // 1000 + slack, state.getCurrentWatermarkMs() + 1))
+        if known:
+            yield pd.DataFrame([(*key, *known)], columns=["user_id", "running_count", "since", "latest"])
+
+    by_user = stretches(actions, "user_id", idle).withWatermark("event_time", interval_text(idle)).groupBy("key")
+    counts = "running_count BIGINT, since BIGINT, latest BIGINT"
+    return by_user.applyInPandasWithState(
+        count_on, f"user_id BIGINT, {counts}", counts, "append", GroupStateTimeout.EventTimeTimeout
+    ).selectExpr(
+        "user_id",
+        "running_count",
+        "timestamp_micros(since) AS counting_since",
+        "timestamp_micros(latest) AS arrived_at",
+    )
+
+
 def _counted_on(known: DataFrame, actions: DataFrame, idle: dt.timedelta) -> DataFrame:
     """Number `actions`, going on from each user's last `known` action, which is scanned before them."""
     rows = actions.withColumn("is_new", F.lit(True)).unionByName(known, allowMissingColumns=True)

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
+import re
+from collections import defaultdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,9 +16,10 @@ from clickmill.jobs.sites import primary_rows
 from clickmill.jobs.weblog.records import CLICK_PARAMS, TRACKING_HOST, click_records
 from clickmill.operators.aggregates import Figures
 from clickmill.operators.lookup import lookup_join
+from clickmill.sinks.append import AppendTable
 from clickmill.sinks.daily import DailyTable, Days
 from clickmill.sources.shop import stored
-from clickmill.sources.source import Source
+from clickmill.sources.source import ARRIVAL_FOLDER, Source
 from clickmill.workspace import Workspace
 
 DETAIL = DailyTable("day DATE, ts BIGINT, " + ", ".join(f"{param.column} {param.type}" for param in CLICK_PARAMS))
@@ -24,6 +28,8 @@ REPORT = DailyTable(
 )
 
 _FIGURES = Figures(("day", "site_id"), ACTIONS | PAY_ACTIONS, VISITORS)
+# Which days' clicks an arrival folder of the archive holds, for one `state` of its files.
+_CONTENTS = AppendTable("state STRING, days ARRAY<DATE>")
 
 
 def build_daily_report(
@@ -39,12 +45,15 @@ def build_daily_report(
     """Write the cleaned clicks and the site report for a range of days, by default all that occur.
 
     A line counts for the day of its own time, however late it arrived, and identical lines count once.
-    A rerun replaces its days and no others.
+    A rerun replaces its days and no others. Of an archive, only the folders that hold those days are read.
     """
     days = Days(first_day or dt.date.min, last_day or dt.date.max)
     named_days = days if first_day or last_day else None
+    log = access_log.read(spark)
+    if named_days and ARRIVAL_FOLDER in log.columns:
+        log = log.where(F.col(ARRIVAL_FOLDER).isin(folders_holding(log, days, host, f"{detail}/arrivals")))
     # A line's digest stands for it in the shuffle that removes its copies.
-    log = access_log.read(spark).withColumn("digest", F.expr("unhex(sha2(log_line, 256))"))
+    log = log.withColumn("digest", F.expr("unhex(sha2(log_line, 256))"))
     clicks = with_event_day(click_records(log, host, keep=["digest"]).drop("tss")).where(days.include()).distinct()
     written = DETAIL.at(detail).replace_days(clicks, named_days)
     figures = _FIGURES.of(DETAIL.at(detail).read(spark).where(F.col("day").isin(written)))
@@ -52,6 +61,25 @@ def build_daily_report(
     REPORT.at(report).replace_days(lookup_join(figures, sites, ["site_id"]), named_days)
 
 
+def folders_holding(archive: DataFrame, days: Days, host: str, index: str) -> list[dt.date]:
+    """Return the arrival days whose folders hold clicks of `days`, however late those came.
+
+    A folder is read once after each change of its files, and what it holds is noted at `index`.
+    """
+    spark, contents, files = archive.sparkSession, _CONTENTS.at(index), defaultdict(list)
+    for path in sorted(archive.inputFiles()):
+        files[dt.date.fromisoformat(re.findall(f"/{ARRIVAL_FOLDER}=([^/]+)/", path)[-1])].append(path)
+    folders = {hashlib.sha256(repr((host, paths)).encode()).hexdigest(): day for day, paths in files.items()}
+    if new := folders.keys() - {state for (state,) in contents.read(spark).select("state").collect()}:
+        states = F.create_map(*(F.lit(item) for state in new for item in (folders[state], state)))
+        lines = archive.withColumn("state", states[F.col(ARRIVAL_FOLDER)]).where("state IS NOT NULL")
+        found = with_event_day(click_records(lines, host, keep=["state"])).select("state", "day")
+        listed = found.unionByName(spark.range(1).select(F.explode(F.map_values(states)).alias("state")), True)
+        contents.append(listed.groupBy("state").agg(F.collect_set("day").alias("days")))
+    holding = contents.read(spark).select("state", F.explode("days").alias("day")).where(days.include()).select("state")
+    return sorted(folders[state] for (state,) in holding.distinct().collect() if state in folders)
+
+
 def next_day_batch_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the site report for all days of the stored log and return it."""
     work = Workspace(spark, "build_daily_report")

@@ -15,7 +15,9 @@ from clickmill.jobs.measures import NOT_STAFF
 from clickmill.jobs.sites import SITE_COLUMNS, VALID_SITE_ID, primary_rows, site_changes
 from clickmill.jobs.widening.clicks import decode_clicks
 from clickmill.operators.dedup import keep_last
+from clickmill.operators.intervals import least_in_force
 from clickmill.operators.lookup import lookup_join
+from clickmill.plans.reuse import cached
 from clickmill.sinks.append import AppendTable
 from clickmill.sinks.keyed import DELETED, KeyedTable
 from clickmill.sinks.topic import publish_upserts
@@ -27,7 +29,7 @@ from clickmill.workspace import Workspace
 
 _SITE_VERSION = f"mapping_id BIGINT, {SITE_COLUMNS}, {CHANGE_ORDER_SCHEMA}"
 _SITE_HISTORY = AppendTable(f"{_SITE_VERSION}, arrived_at TIMESTAMP, {DELETED} BOOLEAN")
-_SITE_COPIES = AppendTable(f"{SITE_COLUMNS}, since BIGINT, until BIGINT")
+_SITE_COPIES = AppendTable(f"{SITE_COLUMNS}, since BIGINT")
 _CHANGED_SITES = KeyedTable(_SITE_VERSION, ("mapping_id",), CHANGE_ORDER)
 _ALWAYS, _FOREVER = -(2**63), 2**63 - 1
 
@@ -96,8 +98,8 @@ def widen_from_cached_sites(
             history.write(changes, batch_id)
             copies.write(_loaded_periods(site_zones.read(session), history.read(session), reload_every), batch_id)
         periods = copies.read_batches(session, copies.batch_ids(session)[-1:])
-        loaded = "unix_micros(loaded_at) >= since AND unix_micros(loaded_at) < until"
-        CACHED_LOOKUPS.at(output).write(lookup_join(actions, periods, ["site_id"], "left", loaded), batch_id)
+        with cached(_as_loaded(actions.select("site_id", "loaded_at").distinct(), periods)) as sites:
+            CACHED_LOOKUPS.at(output).write(lookup_join(actions, sites, ["site_id", "loaded_at"]), batch_id)
 
     loaded_at = floor_time("arrived_at", reload_every).alias("loaded_at")
     actions = app_actions.stream(spark).select("msg_id", "site_id", loaded_at)
@@ -165,7 +167,7 @@ def _with_changes(site_zones: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def _loaded_periods(site_zones: DataFrame, changes: DataFrame, reload_every: dt.timedelta) -> DataFrame:
-    """Return each site's primary row for the reloads from `since` until before `until`, in epoch microseconds."""
+    """Return each site's primary row from the reload `since` on, in epoch microseconds; nulls while it has none."""
     arrival = "unix_micros(arrived_at)"
     next_reload = F.expr(f"coalesce({arrival} + pmod(-{arrival}, {micros(reload_every)}), {_ALWAYS})")
     version = F.struct(*CHANGE_ORDER, DELETED, "site_id", "site_name", "zone_id")
@@ -179,11 +181,12 @@ def _loaded_periods(site_zones: DataFrame, changes: DataFrame, reload_every: dt.
         .groupBy("row.site_id", "loaded", "dropped")
         .agg(F.min(F.struct("mapping_id", "row.site_name", "row.zone_id")).alias("row"))
     )
-    # However often a site is changed, it has at most one turn per reload, and one life from any turn to another.
-    turns = (
-        lives.selectExpr("site_id", "explode(array(loaded, dropped)) AS since")
-        .distinct()
-        .withColumn("until", F.lead("since").over(Window.partitionBy("site_id").orderBy("since")))
-    )
-    rivals = turns.join(lives, "site_id").where("loaded <= since AND since < dropped")
-    return rivals.groupBy("site_id", "since", "until").agg(F.min("row").alias("row")).select("*", "row.*")
+    return least_in_force(lives, "site_id", "loaded", "dropped", "row").select("site_id", "since", "row.*")
+
+
+def _as_loaded(reloads: DataFrame, periods: DataFrame) -> DataFrame:
+    """Give each site and `loaded_at` the columns of its period. A site has one row per reload at most on each side."""
+    starts = periods.selectExpr("site_id", "since", "struct(site_name, zone_id) AS row")
+    timeline = starts.unionByName(reloads.withColumn("since", F.unix_micros("loaded_at")), allowMissingColumns=True)
+    current = F.last("row", ignorenulls=True).over(Window.partitionBy("site_id").orderBy("since"))
+    return timeline.withColumn("row", current).where("loaded_at IS NOT NULL").select("site_id", "loaded_at", "row.*")

@@ -43,9 +43,9 @@ def keep_spaced(
 ) -> DataFrame:
     """Keep a row unless one with the same key was kept less than `gap` before it.
 
-    Returns the three named columns and `has_copies`, which is false for a key's only row. Dropped rows
-    don't extend the gap, so each kept row depends on the one kept before. A pass walks the earliest
-    rows of every key in order. Keys with more rows go into another pass, from where their gap ends.
+    Returns the three named columns. Dropped rows don't extend the gap, so each kept row depends on the one
+    kept before. A pass walks the earliest rows of every key in order. Keys with more rows go into another
+    pass, from where their gap ends.
     """
     rows = rows.select(key, time, row_id)
     place = F.row_number().over(Window.partitionBy(key).orderBy(time, row_id))
@@ -62,7 +62,7 @@ def keep_spaced(
             .selectExpr(key, f"{walk} AS kept", "size(earliest) AS seen"),
             unfinished=f"seen = {rows_per_pass}",
         )
-        passes.append(walked.selectExpr(key, "inline(kept)", f"seen > {0 if passes else 1} AS has_copies"))
+        passes.append(walked.selectExpr(key, "inline(kept)"))
         if not counts["unfinished"]:
             return reduce(DataFrame.unionByName, passes)
         unfinished = walked.where(F.col("seen") == rows_per_pass).selectExpr(key, f"{reopens} AS _reopens")

@@ -10,7 +10,7 @@ import datetime as dt
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickmill.functions.numbers import floor_div_sql
@@ -45,7 +45,7 @@ class IntervalJoin:
         """Join two streams on event time. Rows are forgotten once no row within `disorder` can match them.
 
         A live batch lies in few buckets, so the right rows of the `hot_keys` are salted as well. The state is
-        laid out by them: after a change, rows from before it may miss their match.
+        laid out by them and by the interval, so a job must `pin` both to its checkpoint.
         """
         is_hot = F.col(self.key).isin(*hot_keys)
         left = self._in_reach(_on_clock(left, self.left_time, "_left_clock", disorder))
@@ -97,6 +97,25 @@ def mark_followed(
     return joined.select(*rows.columns, followed.alias(output))
 
 
+def least_in_force(spans: DataFrame, key: str, start: str, end: str, value: str) -> DataFrame:
+    """Return, `since` each time at which a span of a key starts or ends, the least `value` of the spans then in force.
+
+    Times are not paired with spans. The times of a key are numbered, a span is cut into aligned blocks of 1, 2, 4, ...
+    numbers, and a time asks only the one block of each size that holds it.
+    """
+    own = Window.partitionBy(key)
+    times = spans.selectExpr(key, f"explode(array({start}, {end})) AS since").distinct()
+    times = times.withColumns({"place": F.row_number().over(own.orderBy("since")), "places": F.count("*").over(own)})
+    levels = F.expr("explode(sequence(0, int(log2(places)) + 1))")
+    numbered = spans.join(times.toDF(key, start, "low", "places"), [key, start])
+    numbered = numbered.join(times.drop("places").toDF(key, end, "high"), [key, end]).withColumn("level", levels)
+    inner = numbered.withColumns({"low": F.expr("((low - 1) >> level) + 1"), "high": F.expr("(high >> level) - 1")})
+    blocks = inner.where("low <= high").withColumn("block", F.explode(F.array("low", "high")))
+    least = blocks.groupBy(key, "level", "block").agg(F.min(value).alias(value))
+    asked = times.withColumn("level", levels).withColumn("block", F.expr("place >> level"))
+    return asked.join(least, [key, "level", "block"], "left").groupBy(key, "since").agg(F.min(value).alias(value))
+
+
 def _on_clock(rows: DataFrame, time: str, clock: str, disorder: dt.timedelta) -> DataFrame:
     """The clock is a second ahead, because Spark's first watermark is the epoch and a row on it counts as late."""
     timed = rows.where(plausible_seconds(time)).withColumn(clock, F.expr(f"timestamp_seconds({time} + 1)"))

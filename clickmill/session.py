@@ -11,12 +11,10 @@ from pyspark.sql import SparkSession
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _settings_lock = threading.RLock()
 
-# The JVM never compiles a longer method, and a stage with dozens of parsed columns would make one.
-SHORT_METHODS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
-
 # Settings that only make the jobs faster. Streams use them too, unless their session has chosen otherwise.
 TUNING = {
-    **SHORT_METHODS,
+    # The JVM never compiles a longer method, and a stage with dozens of parsed columns would make one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Spark's default type for timestamps has no statistics, so files could not be skipped by time.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Batches are cached only while they are written, which doesn't repay compressing them.
@@ -42,6 +40,14 @@ def build_session(
     return spark
 
 
+def private_session(spark: SparkSession, values: Mapping[str, str]) -> SparkSession:
+    """Return a session with the catalog and settings of `spark`, and `values`. Its views and changes stay its own."""
+    session = spark.newSession()
+    for key, value in (dict(spark.conf.getAll.items() - session.conf.getAll.items()) | dict(values)).items():
+        session.conf.set(key, value)
+    return session
+
+
 def is_local(spark: SparkSession) -> bool:
     """Tell whether all of Spark runs in one process."""
     return spark.sparkContext.master.partition("[")[0] == "local"

@@ -1,4 +1,4 @@
-"""An append-only table of files, written exactly once and visible only in whole batches."""
+"""An append-only table of files, written exactly once."""
 
 from __future__ import annotations
 
@@ -24,7 +24,9 @@ class AppendTable:
 
     Declare it once, without a path, and place it with `at`. A stream with this one output uses Spark's
     file sink. Any other writes `batch=<id>` folders, which also loaders other than Spark see only when
-    complete. A table belongs to one checkpoint, because batch ids start again with a new one.
+    complete. With partitions that holds for each partition's share of a batch: the shares appear one after
+    the other, and a retry brings any that are missing. A table belongs to one checkpoint, because batch ids
+    start again with a new one.
     """
 
     schema: str

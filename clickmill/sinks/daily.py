@@ -47,7 +47,7 @@ class DailyTable:
         """Replace the days that occur in `rows` and return them. Any other of the given `days` is emptied."""
         root = Location(rows.sparkSession, self.path)
         with staged(root, f"{_LOAD}{max(root.numbers(_LOAD), default=-1) + 1}") as load:
-            by_name(rows, self.schema).write.partitionBy("day").parquet(load.path)
+            by_name(rows, self.schema).hint("rebalance", "day").write.partitionBy("day").parquet(load.path)
             written = _days_in(load)
             for day in self._current_folders(root):
                 if days and days.first <= day <= days.last:

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import fcntl
+import sys
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickmill.formats.json_records import may_exceed_parser_sql
 from clickmill.plans.reuse import cached
 from clickmill.sinks.append import AppendTable
-from clickmill.sinks.declared import BatchWriter
+from clickmill.sinks.declared import BatchWriter, pass_over
 
 QUARANTINE = AppendTable("msg_id BIGINT, arrived_at TIMESTAMP, reason STRING, text STRING")
 
@@ -27,14 +31,18 @@ def fan_out(*writers: BatchWriter) -> BatchWriter:
 
 
 def print_batch(batch: DataFrame, batch_id: int) -> None:
-    """Show the first rows of a batch on standard output, as Spark's console sink does."""
-    print(f"Batch {batch_id}")
-    batch.show(truncate=80)
+    """Print every record whole, as one line of JSON, on the standard output of the executor that has it."""
+    record = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
+    pass_over(batch.select(F.concat(F.lit(f"{batch_id}> "), record, F.lit("\n"))).mapInArrow(_print_lines, "n INT"))
 
 
 def undecodable(messages: DataFrame, text: str = "payload") -> DataFrame:
-    """Return the messages whose `parsed` is false as rows for the quarantine, with their original text."""
-    return messages.where("NOT parsed").selectExpr("msg_id", "arrived_at", "'undecodable' AS reason", f"{text} AS text")
+    """Return the messages whose `parsed` is false as rows for the quarantine, with their original text.
+
+    Those that may be well-formed, but too large or too deep for the parser, get a reason of their own.
+    """
+    reason = f"IF({may_exceed_parser_sql(text)}, 'beyond_parser_limits', 'undecodable') AS reason"
+    return messages.where("NOT parsed").selectExpr("msg_id", "arrived_at", reason, f"{text} AS text")
 
 
 @contextmanager
@@ -56,3 +64,13 @@ def quarantining(
             table.append(undecodable(messages))
         else:
             table.write(undecodable(messages), batch_id)
+
+
+def _print_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        # The tasks of an executor share its output.
+        fcntl.lockf(sys.stdout, fcntl.LOCK_EX)
+        sys.stdout.buffer.write("".join(batch[0].to_pylist()).encode())
+        sys.stdout.flush()
+        fcntl.lockf(sys.stdout, fcntl.LOCK_UN)
+    return iter(())

@@ -1,7 +1,8 @@
 """A table with a primary key, kept as plain Parquet folders of changed rows.
 
 A batch writes only the rows it changes, and a read takes the newest row of each key. It stands in
-for an upsert topic or a key-value store, and needs nothing but Spark.
+for an upsert topic or a key-value store, and needs nothing but Spark. Old batches are merged into
+files that each hold a range of keys, and a stream removes the folders of its own that were merged.
 """
 
 from __future__ import annotations
@@ -19,8 +20,8 @@ from clickmill.formats.json_records import encode_json
 from clickmill.functions.times import EXACT_TIMESTAMPS, micros
 from clickmill.operators.dedup import keep_last
 from clickmill.operators.lookup import rows_with_keys
-from clickmill.plans.reuse import cached
 from clickmill.sinks.declared import STAGING, by_name, no_rows, pass_over, staged
+from clickmill.sinks.reclaim import OwnFolders
 from clickmill.sinks.topic import is_message_stream
 from clickmill.storage import Location
 from clickmill.workspace import saved
@@ -89,7 +90,7 @@ class KeyedTable:
             return
         if self.expiry is None:
             self._merge_older(spark, root, spans, batch_id)
-        elif len(spans) >= _MERGE_FACTOR:
+        elif len(spans) > 1:
             self._drop_expired(spark, root, spans)
         deleted = F.coalesce(DELETED, F.lit(False)) if DELETED in rows.columns else F.lit(False)
         stamped = rows.withColumns({DELETED: deleted, _WRITTEN_IN: F.lit(batch_id)})
@@ -153,7 +154,7 @@ class KeyedTable:
         return max((span.last for span in self._spans(Location(spark, self.path), before)), default=None)
 
     def superseded_folders(self, spark: SparkSession) -> list[str]:
-        """List the folders that were merged into others. Retention tooling may remove them."""
+        """List the merged folders that are left, such as those of earlier runs. Retention tooling may remove them."""
         root = Location(spark, self.path)
         needed = {span.folder for span in self._spans(root)}
         return [f"{self.path}/{name}" for name in root.names(_PREFIX) if name not in needed]
@@ -174,34 +175,41 @@ class KeyedTable:
     def _newest(self, spark: SparkSession, spans: Sequence[_Span], keys: DataFrame | None = None) -> DataFrame:
         if not spans:
             return no_rows(spark, self._stored_schema)
-        rows = spark.read.schema(self._stored_schema).parquet(*(f"{self.path}/{span.folder}" for span in spans))
+        rows = self._stored(spark, spans)
         if keys is not None:
             rows = rows_with_keys(rows, keys)
         return rows if len(spans) == 1 else self._winners(rows)
 
+    def _stored(self, spark: SparkSession, spans: Sequence[_Span]) -> DataFrame:
+        return spark.read.schema(self._stored_schema).parquet(*(f"{self.path}/{span.folder}" for span in spans))
+
     def _winners(self, rows: DataFrame) -> DataFrame:
         return keep_last(rows, self.key, [*self.version, _WRITTEN_IN])
 
     def _merge_older(self, spark: SparkSession, root: Location, spans: Sequence[_Span], batch_id: int) -> None:
         """Merge finished blocks of 16, 256, ... batches: reads stay short and a row is rewritten rarely."""
-        blocks: dict[_Span, list[_Span]] = defaultdict(list)
+        blocks: dict[int, list[_Span]] = defaultdict(list)
         for span in spans:
             width = 1
             while (span.first // (width * _MERGE_FACTOR) + 1) * width * _MERGE_FACTOR <= batch_id:
                 width *= _MERGE_FACTOR
-            first = span.first // width * width
-            blocks[_Span(first, first + width - 1)].append(span)
-        for block, parts in blocks.items():
+            blocks[span.first // width * width].append(span)
+        for parts in blocks.values():
             if len(parts) > 1:
-                self._publish(self._newest(spark, parts), root, block)
+                self._replace(parts, self._newest(spark, parts), root)
 
     def _drop_expired(self, spark: SparkSession, root: Location, spans: Sequence[_Span]) -> None:
-        """Rewrite the whole table, which expiry keeps bounded, without its expired rows."""
-        with cached(self._newest(spark, spans)) as rows:
-            time = F.unix_micros(self.expiry.column)
-            horizon = rows.agg(F.max(time) - micros(self.expiry.after)).first()[0]
-            self._publish(rows.where(time >= F.lit(horizon)), root, _Span(spans[0].first, spans[-1].last))
+        """Rewrite the table without its expired rows, once some are overdue by a quarter or its folders are many."""
+        time, after = F.unix_micros(self.expiry.column), micros(self.expiry.after)
+        oldest, newest = (end or 0 for end in self._stored(spark, spans).agg(F.min(time), F.max(time)).first())
+        if newest - oldest > after + after // 4 or len(spans) >= _MERGE_FACTOR:
+            self._replace(spans, self._newest(spark, spans).where(time >= newest - after), root)
+
+    def _replace(self, parts: Sequence[_Span], rows: DataFrame, root: Location) -> None:
+        """Publish `rows` for all `parts`. The name ends with a batch that was really written, as `last_batch` needs."""
+        self._publish(rows.repartitionByRange(*self.key), root, _Span(parts[0].first, parts[-1].last), parts)
 
-    def _publish(self, rows: DataFrame, root: Location, span: _Span) -> None:
+    def _publish(self, rows: DataFrame, root: Location, span: _Span, replacing: Sequence[_Span] = ()) -> None:
         with staged(root, span.folder) as attempt:
             rows.sortWithinPartitions(*self.key).write.parquet(attempt.path)
+        OwnFolders.current().published(root / span.folder, (root / part.folder for part in replacing))

@@ -28,7 +28,7 @@ def is_message_stream(location: str) -> bool:
 def connector(location: str) -> tuple[str, dict[str, str]]:
     """Name Spark's connector for a message stream, with its options."""
     if location == CONSOLE:
-        return "console", {"truncate": "false"}
+        return "console", {"truncate": "false", "numRows": str(2**31 - 1)}
     topic, brokers = kafka_address(location)
     return "kafka", {"topic": topic, **brokers}
 
@@ -46,7 +46,7 @@ def publish_upserts(records: DataFrame, batch_id: int, location: str) -> None:
     A null value deletes its key. A batch has at most one record per key, so sending it again does no harm.
     """
     if is_message_stream(location):
-        _send(records, location)
+        send(records, location)
     else:
         UPSERT_RECORDS.at(location).write(records, batch_id)
 
@@ -72,7 +72,7 @@ class Topic:
     def write(self, messages: DataFrame, batch_id: int) -> None:
         """Publish one batch."""
         if is_message_stream(self.location):
-            _send(self.records(messages), self.location)
+            send(self.records(messages), self.location)
         else:
             _LINES.at(self.location).write(self._lines(messages), batch_id)
 
@@ -88,6 +88,7 @@ class Topic:
         return with_writer(messages, self.writers).withColumn("line", to_line())
 
 
-def _send(records: DataFrame, location: str) -> None:
+def send(records: DataFrame, location: str) -> None:
+    """Hand records with a `key` and a `value` to the connector of a message stream."""
     name, options = connector(location)
     records.write.format(name).options(**options).mode("append").save()

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -12,28 +15,40 @@ from clickmill.sources.source import Source
 
 LINES_SCHEME = "lines:"
 
+# No split has more lines than bytes, but the first also reads the line at byte 0.
+_FIRST_ID = "shiftrightunsigned(xxhash64(_metadata.file_path), 2) + 2 * _metadata.file_block_start"
+
 
 @dataclass(frozen=True)
 class LineSource(Source):
     """Every line is a message and fills the schema's last column. Compressed files are read as they are.
 
-    `arrived_at` is the time at which the file was written. `msg_id` is a hash of the file and the line, so it
-    is the same on every read, but says nothing about order, and equal lines of one file share it.
+    `arrived_at` is the time at which the file was written. `msg_id` starts at a 62-bit hash of the file and rises
+    with every line, so it tells equal lines apart and orders those of one file.
     """
 
     format: str = "text"
 
     def read(self, spark: SparkSession, end: dt.datetime | None = None) -> DataFrame:
-        return self._within(self._messages(spark.read.options(**self.options).text(self.location)), end)
+        return self._messages(spark.read.options(**self.options).text(self.location), end)
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        lines = spark.readStream.options(**self.options).text(self._stream_path(spark))
-        return self._within(self._messages(lines), None)
+        return self._messages(spark.readStream.options(**self.options).text(self._stream_path(spark)), None)
+
+    def _messages(self, lines: DataFrame, end: dt.datetime | None) -> DataFrame:
+        def count_on(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            """Add to each line's id, which is that of its split so far, the number of lines before it there."""
+            split, passed = -1, 0
+            for batch in filter(len, batches):
+                splits, places = batch["msg_id"].to_numpy(), np.arange(len(batch))
+                before = places - np.maximum.accumulate(np.where(np.diff(splits, prepend=split), places, -passed))
+                split, passed = splits[-1], before[-1] + 1
+                yield batch.set_column(0, batch.field(0), pa.array(splits + before))
 
-    def _messages(self, lines: DataFrame) -> DataFrame:
         declared = StructType.fromDDL(self.schema)
-        return lines.selectExpr(
-            "xxhash64(_metadata.file_path, value) AS msg_id",
+        messages = lines.selectExpr(
+            f"{_FIRST_ID} AS msg_id",
             "_metadata.file_modification_time AS arrived_at",
             f"make_valid_utf8(value) AS {declared.names[-1]}",
-        ).to(declared)
+        )
+        return self._within(messages, end).mapInArrow(count_on, messages.schema).to(declared)

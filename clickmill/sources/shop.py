@@ -29,6 +29,10 @@ SCHEMAS = {
     "exam_results": "student_id BIGINT, score1 DOUBLE, score2 DOUBLE",
     "site_zones": "mapping_id BIGINT, site_id BIGINT, site_name STRING, zone_id BIGINT, zone_name STRING",
     "route_rules": "rule_id BIGINT, event_key STRING, topic STRING, enabled BOOLEAN, published_at TIMESTAMP",
+    "schema_versions": (
+        "schema_id BIGINT, topic STRING, version BIGINT, members ARRAY<STRUCT<name:STRING,type:STRING>>, "
+        "valid_from TIMESTAMP"
+    ),
 }
 
 _TEXT_FEEDS = {"access_log", "action_feed", "event_feed", "binlog_feed", "product_docs"}
@@ -36,16 +40,21 @@ _TEXT_FEEDS = {"access_log", "action_feed", "event_feed", "binlog_feed", "produc
 
 def declare(name: str, location: str) -> Source:
     """Declare the named table as Parquet files, `lines:<text files>`, `kafka://<brokers>/<topic>` or by JDBC."""
+    if location.startswith("jdbc:"):
+        return DatabaseSource(location, SCHEMAS[name], options={"dbtable": name})
+    return locate(location, SCHEMAS[name], is_text=name in _TEXT_FEEDS)
+
+
+def locate(location: str, schema: str, *, is_text: bool) -> Source:
+    """Declare any feed in files or on a broker. It `is_text` if its last column holds messages still to be parsed."""
     if location.startswith(LINES_SCHEME):
-        if name not in _TEXT_FEEDS:
-            raise ValueError(f"{name} has typed columns and cannot be read from lines of text")
-        return LineSource(location.removeprefix(LINES_SCHEME), SCHEMAS[name])
+        if not is_text:
+            raise ValueError(f"typed columns cannot be read from the lines of text at {location}")
+        return LineSource(location.removeprefix(LINES_SCHEME), schema)
     if location.startswith(KAFKA_SCHEME):
         topic, brokers = kafka_address(location)
-        return KafkaSource(topic, SCHEMAS[name], options=brokers)
-    if location.startswith("jdbc:"):
-        return DatabaseSource(location, SCHEMAS[name], options={"dbtable": name})
-    return Source(location, SCHEMAS[name], rebalance_by="msg_id" if name in _TEXT_FEEDS else None)
+        return KafkaSource(topic, schema, options=brokers)
+    return Source(location, schema, rebalance_by="msg_id" if is_text else None)
 
 
 def stored(data_dir: str, name: str) -> Source:

@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from clickmill.functions.times import utc_day
 from clickmill.storage import Location
 
+# The column of an archived feed's folders: the UTC date of `arrived_at`.
+ARRIVAL_FOLDER = "day"
+
 _RATE_LIMITS = {"maxfilespertrigger", "maxbytespertrigger", "maxoffsetspertrigger"}
 # Spark gives a task at least 4 MB of a file, but much less compressed text is worth a task of parsing.
 _SMALLEST_SPLIT_BYTES = 4 << 20
@@ -25,8 +28,9 @@ class Source:
     """Files with a declared schema. A folder that keeps receiving files serves as a topic.
 
     Without `start`, reading begins with the earliest message. Time bounds apply to `arrived_at` and are
-    pushed to the scan. `rebalance_by` names a column by which a lone file is spread over the cores if it
-    is too small to be split among them. Progress is not part of a source: it lives in a run's checkpoint.
+    pushed to the scan, which skips the other days' folders of an archive. `rebalance_by` names a column by
+    which a lone file is spread over the cores if it is too small to be split among them. Progress is not
+    part of a source: it lives in a run's checkpoint.
     """
 
     location: str
@@ -74,7 +78,13 @@ class Source:
     def _within(self, rows: DataFrame, end: dt.datetime | None) -> DataFrame:
         if self.start is not None:
             rows = rows.where(F.col("arrived_at") >= self.start)
-        return rows if end is None else rows.where(F.col("arrived_at") < end)
+        if end is not None:
+            rows = rows.where(F.col("arrived_at") < end)
+        if ARRIVAL_FOLDER in rows.columns and (self.start or end):
+            first = self.start.astimezone(dt.UTC).date() if self.start else dt.date.min
+            last = (end.astimezone(dt.UTC) - dt.timedelta.resolution).date() if end else dt.date.max
+            rows = rows.where(f"{ARRIVAL_FOLDER} >= DATE'{first}' AND {ARRIVAL_FOLDER} <= DATE'{last}'")
+        return rows
 
     def _rebalanced(self, rows: DataFrame) -> DataFrame:
         spark = rows.sparkSession

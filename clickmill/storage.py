@@ -42,6 +42,17 @@ class Location:
         """Return the size in bytes if this is a single file, else None."""
         return self._files.getFileStatus(self._path).getLen() if self._files.isFile(self._path) else None
 
+    def total_size(self) -> int:
+        """Return the bytes of the file, or of all files below the folder."""
+        return self._files.getContentSummary(self._path).getLength()
+
+    def modified(self) -> float:
+        """Return the time of the last change in epoch seconds."""
+        return self._files.getFileStatus(self._path).getModificationTime() / 1000
+
+    def set_modified(self, seconds: float) -> None:
+        self._files.setTimes(self._path, round(seconds * 1000), -1)
+
     def read_text(self) -> str:
         stream = self._files.open(self._path)
         try:
@@ -78,7 +89,7 @@ class Location:
             raise OSError(f"could not publish {self.path} as {target.path}")
 
     def remove(self) -> None:
-        """Remove the folder. Only for scratch folders that the caller created itself."""
+        """Remove the folder. Only for folders that the caller created itself in this run."""
         self._files.delete(self._path, True)
 
     def _java(self, class_name: str) -> JavaClass:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from clickmill.operators.aggregates import Figures
 from clickmill.sinks.append import AppendTable
 from clickmill.sinks.keyed import KeyedTable
+from clickmill.sinks.reclaim import OwnFolders
 from clickmill.streaming.run import Run
 
 
@@ -29,6 +30,7 @@ class CountBuffer:
         self._max_rows = max_rows
         self._held = AppendTable(f"{store.schema}, input_rows BIGINT").at(f"{run.checkpoint}/held")
         self._passing_on = threading.Lock()
+        self._folders = OwnFolders(run.reader_grace)
 
     def consume(self, stream: DataFrame, max_delay: dt.timedelta) -> None:
         """Run until the stream ends. Counts are passed on after `max_rows` or `max_delay`, and at the end."""
@@ -49,7 +51,7 @@ class CountBuffer:
 
     def pass_on(self, min_rows: int = 0) -> None:
         """Add the held counts to the store, if they stand for at least `min_rows` input rows."""
-        with self._passing_on:
+        with self._passing_on, self._folders.writing():
             done = self._store.last_batch(self._spark)
             pending = [batch_id for batch_id in self._held.batch_ids(self._spark) if done is None or batch_id > done]
             if not pending:

@@ -19,7 +19,7 @@ from clickmill.sinks.keyed import KeyedTable
 from clickmill.streaming.run import Run
 
 _DAY_START = "_day_start"
-_IS_NEW = "min(_batch_time) = max(_batch_time) AS is_new"
+IS_NEW = "min(_batch_time) = max(_batch_time) AS is_new"
 
 
 def keep_current(figures: Figures, stream: DataFrame, table: KeyedTable, run: Run) -> StreamingQuery:
@@ -33,11 +33,16 @@ def forgetting_old_days(stream: DataFrame, retention: dt.timedelta | None) -> Da
     """Let figures by `day` forget a day once it is over by at least `retention`; without one, they never do.
 
     Rows of a forgotten day are dropped. So are rows dated after tomorrow, which would make every real day old.
+    The stream's progress counts both, as `too_old` and `too_new` of the observed metric `beyond_retention`.
     """
     if retention is None:
         return stream
     day_start = F.timestamp_micros(F.unix_date("day").cast("bigint") * micros(DAY))
-    believable = stream.withColumn(_DAY_START, day_start).where(day_start <= shifted("arrived_at", DAY))
+    too_old = shifted(day_start, retention + DAY) <= F.col("arrived_at")
+    too_new = day_start > shifted("arrived_at", DAY)
+    counts = F.count_if(too_old).alias("too_old"), F.count_if(too_new).alias("too_new")
+    counted = stream.observe("beyond_retention", *counts)
+    believable = counted.withColumn(_DAY_START, day_start).where(~too_new & ~too_old)
     return believable.withWatermark(_DAY_START, interval_text(retention + 2 * DAY))
 
 
@@ -47,7 +52,7 @@ def figure_states(figures: Figures, stream: DataFrame) -> DataFrame:
     if not figures.distinct:
         return stream.groupBy(*keys).agg(*figures.total_columns())
     members = with_batch_time(figures.members(stream))
-    return members.groupBy(*keys, "measure", "member").agg(*figures.total_columns(), F.expr(_IS_NEW))
+    return members.groupBy(*keys, "measure", "member").agg(*figures.total_columns(), F.expr(IS_NEW))
 
 
 def store_figures(figures: Figures, states: DataFrame, batch_id: int, table: KeyedTable) -> None:
@@ -66,7 +71,7 @@ def first_rows(stream: DataFrame, keys: Sequence[str | Column], order: Sequence[
     No row is ever revised. If one of the keys has a watermark, keys are forgotten as it passes.
     """
     first = F.min_by(F.struct(*stream.columns), F.struct(*order)).alias("row")
-    return with_batch_time(stream).groupBy(*keys).agg(first, F.expr(_IS_NEW)).where("is_new").select("row.*")
+    return with_batch_time(stream).groupBy(*keys).agg(first, F.expr(IS_NEW)).where("is_new").select("row.*")
 
 
 def with_batch_time(stream: DataFrame) -> DataFrame:

@@ -1,37 +1,65 @@
-"""Dropping messages that the broker delivers again, with a memory that expires."""
+"""Dropping messages that the broker delivers again, with a memory that expires.
+
+Spark's state store knows the digest of every recent payload, combined before the shuffle, and reports the few that
+occur twice. Only those are looked at further. Spark's `dropDuplicatesWithinWatermark` is not used, because it keeps
+any one copy of a batch and forgets at no exact time.
+"""
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
+from clickmill.functions.times import interval_text
 from clickmill.operators.dedup import keep_spaced
 from clickmill.operators.lookup import lookup_join
+from clickmill.sinks.declared import BatchWriter
 from clickmill.sinks.keyed import Expiry, KeyedTable
+from clickmill.streaming.live import IS_NEW, with_batch_time
+from clickmill.streaming.run import ALLOWED_DISORDER, Run
+from clickmill.streaming.side_by_side import each_batch_of_both
 from clickmill.workspace import scratch
 
 
-@contextmanager
-def without_redeliveries(batch: DataFrame, batch_id: int, retention: dt.timedelta, path: str) -> Iterator[DataFrame]:
-    """Offer the messages of `batch` whose payload wasn't kept less than `retention` before they arrived.
+def each_batch_without_redeliveries(
+    run: Run, messages: DataFrame, retention: dt.timedelta, write: BatchWriter
+) -> StreamingQuery:
+    """Start handing `write` the messages whose payload wasn't kept less than `retention` before they arrived."""
+    # When each repeated payload was last kept. A dropped copy can outlast that by two windows in the state store.
+    expiry = Expiry("arrived_at", 3 * retention)
+    last_kept = KeyedTable("digest BINARY, arrived_at TIMESTAMP", ("digest",), expiry=expiry)
+    last_kept = last_kept.at(f"{run.checkpoint}/repeated-payloads")
+
+    def write_kept(batch: DataFrame, repeats: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        earlier = repeats.where("NOT is_new").drop("is_new")
+        if last_kept.last_batch(spark, before=batch_id) is not None:
+            known = last_kept.read(spark, before=batch_id, keys=earlier.select("digest"))
+            beside = earlier.join(known.withColumnRenamed("arrived_at", "kept_at"), "digest", "left")
+            earlier = known.unionByName(beside.where("kept_at IS NULL OR arrived_at > kept_at").drop("kept_at"))
+        copies = lookup_join(batch.drop("payload"), repeats.select("digest"), ["digest"], "left_semi")
+        with scratch(spark, "redeliveries") as workspace:
+            sightings = copies.unionByName(earlier, allowMissingColumns=True)
+            kept = keep_spaced(sightings, "digest", "arrived_at", "msg_id", retention, workspace).groupBy("digest")
+            last_kept.write(kept.agg(F.max("arrived_at").alias("arrived_at")), batch_id)
+            # At most one id for each stretch of `retention` that the batch spans.
+            marked = lookup_join(batch, kept.agg(F.collect_list("msg_id").alias("kept_ids")), ["digest"])
+            fresh = marked.where("kept_ids IS NULL OR array_contains(kept_ids, msg_id)")
+            write(fresh.select(*messages.columns), batch_id)
+
+    hashed = messages.withColumn("digest", F.expr("coalesce(unhex(sha2(payload, 256)), X'')"))
+    return each_batch_of_both(run, hashed, _repeats(hashed, retention), write_kept, "update")
+
+
+def _repeats(messages: DataFrame, retention: dt.timedelta) -> DataFrame:
+    """Report each digest that occurs twice in a window, with its first arrival there and whether that `is_new`.
 
-    Digests of the kept payloads are remembered at `path`. Only digests are shuffled, and the payloads stay
-    where they are as long as the repeated ones are few. Spark's `dropDuplicatesWithinWatermark` is not
-    used, because it keeps any one copy of a batch and forgets at no exact time.
+    The windows overlap by half, so any two messages less than `retention` apart share one.
     """
-    schema = "digest BINARY, arrived_at TIMESTAMP"
-    memory = KeyedTable(schema, ("digest",), expiry=Expiry("arrived_at", retention)).at(path)
-    messages = batch.withColumn("digest", F.expr("coalesce(unhex(sha2(payload, 256)), X'')"))
-    remembered = memory.read(batch.sparkSession, before=batch_id, keys=messages.select("digest"))
-    sightings = messages.select("digest", "arrived_at", "msg_id").unionByName(remembered, allowMissingColumns=True)
-    with scratch(batch.sparkSession, "redeliveries") as workspace:
-        kept = keep_spaced(sightings, "digest", "arrived_at", "msg_id", retention, workspace)
-        memory.write(kept.groupBy("digest").agg(F.max("arrived_at").alias("arrived_at")), batch_id)
-        # At most one id for each stretch of `retention` that the batch spans.
-        repeated = kept.where("has_copies").groupBy("digest").agg(F.collect_list("msg_id").alias("kept_ids"))
-        marked = lookup_join(messages, repeated, ["digest"])
-        yield marked.where("kept_ids IS NULL OR array_contains(kept_ids, msg_id)").select(*batch.columns)
+    timed = with_batch_time(messages).withWatermark("arrived_at", interval_text(ALLOWED_DISORDER))
+    windows = timed.groupBy("digest", F.window("arrived_at", interval_text(2 * retention), interval_text(retention)))
+    seen = windows.agg(F.count("*").alias("copies"), F.min(F.unix_micros("arrived_at")).alias("first"), F.expr(IS_NEW))
+    return seen.where("copies > 1").selectExpr("digest", "timestamp_micros(first) AS arrived_at", "is_new")

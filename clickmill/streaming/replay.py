@@ -2,13 +2,46 @@
 
 from __future__ import annotations
 
+import math
+import time
 from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from clickmill.sinks.append import AppendTable
+from clickmill.sources.shop import stored
 from clickmill.sources.source import Source
+from clickmill.storage import Location
+from clickmill.workspace import Workspace
+
+# The session setting for the most stored bytes in one batch of a backlog. By default each core gets 128 MB.
+BATCH_BYTES_SETTING = "spark.clickmill.backlog.bytesPerBatch"
+
+_BYTES_PER_CORE = 128 << 20
+
+
+def backlog(work: Workspace, data_dir: str, name: str, ordered_by: str | None = None) -> Source:
+    """Declare a stored table as a stream that comes in batches of bounded size.
+
+    Its files are in no order. So for a job with a clock, a table beyond one batch is first copied to files that
+    follow each other in the column `ordered_by`. Then no row is late, and state is freed on the way.
+    """
+    spark, history = work.spark, stored(data_dir, name)
+    cores = spark.sparkContext.defaultParallelism
+    limit = int(spark.conf.get(BATCH_BYTES_SETTING, str(cores * _BYTES_PER_CORE)))
+    batches = math.ceil(Location(spark, history.location).total_size() / limit)
+    if batches <= 1:
+        return history
+    if ordered_by is None:
+        return history.with_options(maxBytesPerTrigger=limit)
+    topic = Location(spark, work.path(f"{name}-in-order"))
+    history.unparsed().read(spark).repartitionByRange(batches * cores, ordered_by).write.parquet(topic.path)
+    # A stream takes files in the order of their times.
+    files, now = topic.names("part-"), time.time()
+    for age, file in enumerate(sorted(files, key=lambda file: -int(file.split("-")[1]))):
+        (topic / file).set_modified(now - age / 1000)
+    return Source(topic.path, history.schema).with_options(maxFilesPerTrigger=cores)
 
 
 def replay_in_parts(spark: SparkSession, history: Source, topic: str, parts: int) -> Iterator[Source]:

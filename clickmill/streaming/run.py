@@ -11,11 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from clickmill.functions.times import CALENDAR_END_SECONDS, HOUR, MINUTE, SECOND, interval_text
-from clickmill.session import TUNING, exclusive_settings, not_yet_set, settings, shuffle_partitions
+from clickmill.session import TUNING, exclusive_settings, is_local, not_yet_set, settings, shuffle_partitions
 from clickmill.sinks.append import AppendTable
 from clickmill.sinks.declared import BatchWriter
+from clickmill.sinks.reclaim import OwnFolders
 from clickmill.sources.source import Source
 from clickmill.storage import Location
+from clickmill.streaming.upkeep import finish_upkeep, start_leased
 from clickmill.workspace import Workspace
 
 # How far event times may run out of order, and how long idle state is kept, unless a job is told otherwise.
@@ -31,7 +33,7 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
-# On a local disk Spark's default checkpoint writer starts several processes for every file, and the
+# On one machine's disk Spark's default checkpoint writer starts several processes for every file, and the
 # file system keeps checksums of its own.
 _LOCAL_DISK_SETTINGS = {
     "spark.sql.streaming.checkpointFileManagerClass": (
@@ -57,13 +59,16 @@ class Run:
     """One streaming job's identity and pace.
 
     The checkpoint outlives the run, and starting the job with it again resumes without losing or
-    doubling rows. A second run with the name or the checkpoint of an active one is refused.
+    doubling rows. A second run with the checkpoint of an active one is refused, in whatever process, and
+    so is one with its name if the two share `spark.checkpoint.dir`. Files that the run has written and
+    then merged into others are removed after `reader_grace`.
     """
 
     checkpoint: str
     name: str | None = None
     interval: dt.timedelta = 30 * SECOND
     until: Until = Until.STOPPED
+    reader_grace: dt.timedelta = 15 * MINUTE
 
     @classmethod
     def once(cls, workspace: Workspace, until: Until = Until.DRAINED) -> Run:
@@ -74,22 +79,28 @@ class Run:
         """Describe one of several streams of a job, with progress of its own."""
         return replace(self, checkpoint=f"{self.checkpoint}/{name}", name=self.name and f"{self.name}_{name}")
 
+    def pin(self, spark: SparkSession, name: str, value: object) -> None:
+        """Record a choice by which the checkpoint's state is laid out, and refuse to resume with another."""
+        file = Location(spark, self.checkpoint) / f"pinned/{name}"
+        if not file.exists():
+            file.create_text(str(value))
+        elif (pinned := file.read_text()) != str(value):
+            raise ValueError(f"{self.checkpoint} was started with {name} {pinned}, not {value}; take a new one")
+
     def stream_on_clock(
         self, spark: SparkSession, source: Source, prepare: Callable[[DataFrame], DataFrame], delay: dt.timedelta
     ) -> DataFrame:
         """Stream `prepare(source)` with a watermark on its `event_time` column that lags by `delay`.
 
-        A draining run takes the rest of the input in one batch, together with a marker beyond all
-        believable times. The marker moves the watermark past every window but its own, so it is
-        never emitted.
+        A draining run ends with a marker beyond all believable times. The marker moves the watermark past
+        every window but its own, so it is never emitted. A source that limits its batches is worked off
+        first, at that pace; any other comes in one batch with the marker.
         """
-        marker = Location(spark, self.checkpoint) / "end-of-input"
-        if self.until is Until.DRAINED:
-            source = source.unthrottled()
-            if not marker.exists():
-                marker.create_text(str(2 * CALENDAR_END_SECONDS))
-        elif marker.exists():
+        marker = self._end_marker(spark)
+        if self.until is not Until.DRAINED and marker.exists():
             raise ValueError(f"{self.checkpoint} was drained, so every further row would be late; take a new one")
+        if self.until is Until.DRAINED and source == source.unthrottled():
+            self._mark_end(spark)
         end = spark.readStream.text(f"{marker.path}*").selectExpr("timestamp_seconds(bigint(value)) AS event_time")
         rows = prepare(source.stream(spark)).unionByName(end, allowMissingColumns=True)
         return rows.withWatermark("event_time", interval_text(delay))
@@ -102,10 +113,11 @@ class Run:
         """Start handing each batch of `stream` to `write`, which must tolerate getting a batch again."""
         spark = stream.sparkSession
         adaptive = {"spark.sql.adaptive.enabled": spark.conf.get("spark.sql.adaptive.enabled")}
+        folders = OwnFolders(self.reader_grace)
 
         def write_batch(batch: DataFrame, batch_id: int) -> None:
             # Spark turns adaptive execution off for stateful streams; the writer's batch work can use it.
-            with settings(batch.sparkSession, adaptive):
+            with settings(batch.sparkSession, adaptive), folders.writing():
                 write(batch, batch_id)
 
         return self.launch(spark, stream.writeStream.outputMode(mode).foreachBatch(write_batch))
@@ -123,14 +135,34 @@ class Run:
             writer = writer.trigger(processingTime=interval_text(self.interval))
         else:
             writer = writer.trigger(availableNow=True)
-        with exclusive_settings(spark, self._settings(spark, emits_on_clock)):
-            return writer.start()
+        if emits_on_clock and self.until is Until.DRAINED and not self._end_marker(spark).exists():
+            wait_for(self._start(spark, writer, emits_on_clock))
+            self._mark_end(spark)
+        return self._start(spark, writer, emits_on_clock)
+
+    def _start(self, spark: SparkSession, writer: DataStreamWriter, emits_on_clock: bool) -> StreamingQuery:
+        leased = [f"{self.checkpoint}/leases"]
+        if self.name and (shared := spark.conf.get("spark.checkpoint.dir", None)):
+            leased.append(f"{shared}/job-names/{self.name}")
+
+        def start() -> StreamingQuery:
+            with exclusive_settings(spark, self._settings(spark, emits_on_clock)):
+                return writer.start()
+
+        return start_leased(start, [Location(spark, path) for path in leased])
+
+    def _end_marker(self, spark: SparkSession) -> Location:
+        return Location(spark, self.checkpoint) / "end-of-input"
+
+    def _mark_end(self, spark: SparkSession) -> None:
+        if not self._end_marker(spark).exists():
+            self._end_marker(spark).create_text(str(2 * CALENDAR_END_SECONDS))
 
     def _settings(self, spark: SparkSession, emits_on_clock: bool) -> dict[str, str]:
         defaults = dict(TUNING)
         if spark.conf.get(_STATE_STORE, None) is None:
             defaults |= _STATE_SETTINGS
-        if Location(spark, self.checkpoint).is_on_local_disk:
+        if is_local(spark) and Location(spark, self.checkpoint).is_on_local_disk:
             defaults |= _LOCAL_DISK_SETTINGS
         return {
             **not_yet_set(spark, defaults),
@@ -149,3 +181,4 @@ def wait_for(*queries: StreamingQuery) -> None:
     finally:
         for query in queries:
             query.stop()
+        finish_upkeep()

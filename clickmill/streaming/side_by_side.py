@@ -1,4 +1,4 @@
-"""Two streams under one checkpoint, so that a batch of facts always meets the same dimension changes."""
+"""Two streams under one checkpoint, so that a batch of facts always meets the same changes or state."""
 
 from __future__ import annotations
 
@@ -12,7 +12,11 @@ from clickmill.streaming.run import Run
 
 
 def each_batch_of_both(
-    run: Run, facts: DataFrame, changes: DataFrame, write: Callable[[DataFrame, DataFrame, int], None]
+    run: Run,
+    facts: DataFrame,
+    changes: DataFrame,
+    write: Callable[[DataFrame, DataFrame, int], None],
+    mode: str = "append",
 ) -> StreamingQuery:
     """Start handing each batch's facts, changes and id to `write`."""
     renamed = {name: f"_change_{name}" for name in changes.columns}
@@ -25,4 +29,4 @@ def each_batch_of_both(
             new_changes = batch.where("NOT _is_fact").select(*renamed.values()).toDF(*renamed)
             write(batch.where("_is_fact").select(*facts.columns), new_changes, batch_id)
 
-    return run.each_batch(both, write_batch)
+    return run.each_batch(both, write_batch, mode)

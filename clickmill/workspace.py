@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import atexit
 import itertools
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -19,7 +21,7 @@ from clickmill.storage import Location
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that every executor can reach, as named by `spark.checkpoint.dir`.
 
-    A temporary folder stands in only when the setting is absent and Spark runs on one machine.
+    Only if the setting is absent and Spark runs on one machine does a temporary folder stand in, until Python exits.
     """
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if folder:
@@ -31,7 +33,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 @cache
 def _local_folder() -> str:
-    return "file://" + tempfile.mkdtemp(prefix="clickmill-")
+    folder = tempfile.mkdtemp(prefix="clickmill-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return f"file://{folder}"
 
 
 class Workspace:

@@ -35,6 +35,13 @@ def test_either_side_waits_for_its_match_over_a_restart(match, hot_tids):
     assert labels == ["100 : 1", "200 : 2", "300 : 3", "500 : 5"]
 
 
+def test_resuming_with_other_hot_ids_is_refused(match):
+    match([(1, second) for second in range(40)], hot_tids=(1,))
+    with pytest.raises(ValueError, match="was started with hot_tids"):
+        match(conversions=[(1, 50)])
+    assert len(match(hot_tids=(1,))[0]) == 40
+
+
 def test_rows_within_the_allowed_disorder_match_and_old_ones_are_forgotten(match):
     match([(1, second) for second in range(50)] + [(2, 9221), (9, 10_000)], [(8, 10_000)])
     match()

@@ -1,4 +1,5 @@
 import datetime as dt
+import time
 from collections import Counter, defaultdict
 
 import pytest
@@ -89,8 +90,19 @@ def test_a_window_is_appended_once_when_it_closes_and_then_forgotten(spark, tabl
         counts_after(30)
 
 
+def test_the_running_board_sees_a_new_site(spark, tables, work, live_run):
+    sources = tables.add("app_actions", [view()]), tables.add("site_zones")
+    query = boards.feed_zone_board(spark, *sources, work.path("board"), live_run)
+    query.processAllAvailable()
+    tables.add("site_zones", [{"site_id": 1, "zone_id": 3}])
+    time.sleep(3)
+    tables.add("app_actions", [view()] * 2)
+    query.processAllAvailable()
+    assert values(boards.ZONE_BOARD.at(work.path("board")).read(spark), "zone_id", "actions") == [(None, 1), (3, 2)]
+
+
 def test_a_retention_closes_old_days_and_a_wrong_clock_closes_none(spark, tables, work, run):
-    site_zones, remembered = tables.add("site_zones"), []
+    site_zones, remembered, dropped = tables.add("site_zones"), [], []
     wrong_clock = view() | {"ts": ms(days=900)}
     batches = (
         [view(), wrong_clock],
@@ -103,6 +115,8 @@ def test_a_retention_closes_old_days_and_a_wrong_clock_closes_none(spark, tables
         query = boards.feed_zone_board(spark, tables.add("app_actions", batch), site_zones, work.path("b"), run, HOUR)
         wait_for(query)
         remembered.append(state_rows(query))
+        dropped.append(tuple(query.lastProgress.observedMetrics["beyond_retention"]))
+    assert dropped == [(0, 1), (0, 0), (0, 0), (0, 0), (1, 0)]
     assert remembered == [2, 4, 7, 4, 4]
     assert values(boards.ZONE_BOARD.at(work.path("b")).read(spark), "day", "actions", "visitors") == [
         (at().date(), 2, 2),

@@ -1,3 +1,4 @@
+import json
 import time
 from collections import Counter, defaultdict
 
@@ -6,6 +7,7 @@ from pyspark.sql import functions as F
 
 from clickmill.jobs.delivery import database, declarations, exports, numbering, shards
 from clickmill.session import settings
+from clickmill.sinks import fan_out
 from clickmill.sinks.database import DatabaseTable
 from clickmill.streaming.run import wait_for
 from tests.support.tables import at, message, values
@@ -56,13 +58,34 @@ def test_no_exported_file_has_more_rows_than_allowed(spark, tables, work, run):
         assert values(spark.read.text(work.path(output)).groupBy(F.input_file_name()).count(), "count") == [5, 10, 10]
 
 
-def test_inserted_messages_carry_their_time_and_are_printed_too(spark, tables, work, run, capsys):
-    texts, url, started = ["hello", "x" * 100_000], database.embedded_database(spark), time.time()
+def test_inserted_messages_carry_their_time_and_are_all_printed_whole(spark, tables, work, run, capfd, monkeypatch):
+    # What executors print cannot be captured, so their printing is done here.
+    frames = type(spark.range(0))
+    monkeypatch.setattr(frames, "mapInArrow", lambda rows, show, _: list(show(rows.toArrow().to_batches())))
+    monkeypatch.setattr(fan_out, "pass_over", list)
+    texts = sorted(["x" * 100_000, *(f"{number} {'家' * 200}" for number in range(99))])
+    url, started = database.embedded_database(spark), time.time()
     wait_for(database.insert_messages(spark, tables.add("action_feed", map(message, texts)), url, work.name, run))
     rows = values(DatabaseTable(url, work.name, database.MESSAGES).read(spark, "value"))
     assert [row[:2] for row in rows] == [(text, 1) for text in texts]
     assert all(started <= insert_time / 1000 <= time.time() for _, _, insert_time in rows)
-    assert "hello" in capsys.readouterr().out
+    printed = (json.loads(line.removeprefix("0> ")) for line in capfd.readouterr().out.splitlines())
+    assert sorted(tuple(record.values()) for record in printed) == rows
+
+
+def test_streams_are_sharded_by_key_or_evenly_over_restarts(spark, tables, work, run):
+    for hours in ((2, 1), (4, 3)):
+        rows = [{"msg_id": hour, "site_id": 7, "arrived_at": at(hours=hour)} for hour in hours]
+        actions = tables.add("app_actions", rows)
+        log = tables.add("access_log", [{"shard": 3}] * 400)
+        wait_for(
+            shards.keep_sharding_by_key(spark, actions, work.path("keyed"), run.part("keyed")),
+            shards.keep_rebalancing_log(spark, log, work.path("even"), run.part("even")),
+        )
+    positions = values(shards.list_key_positions(spark, work.path("keyed")), "msg_id", "position")
+    assert positions == [(n, n) for n in range(1, 5)]
+    loads = Counter(values(shards.REBALANCED_LOG.at(work.path("even")).read(spark), "writer"))
+    assert loads == pytest.approx(dict.fromkeys(range(4), 200), rel=0.25)
 
 
 def test_consumers_of_one_source_keep_their_own_progress(spark, tables, work, run):

@@ -1,15 +1,19 @@
 import datetime as dt
 import re
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import pytest
 
+from clickmill.functions.times import arrival_day
+from clickmill.jobs.dashboards import repair
 from clickmill.jobs.delivery.lake import archive_raw_feeds, archive_table
 from clickmill.jobs.weblog import cleaning, dated_clicks, layers, next_day, operations, records
 from clickmill.sinks.fan_out import QUARANTINE
+from clickmill.sources.shop import declare
 from clickmill.streaming.run import wait_for
 from tests.support.awkward import log_line
-from tests.support.tables import at, dicts, ms, values
+from tests.support.tables import at, dicts, ms, plan_of, values
 
 
 def visit(user, **time):
@@ -98,6 +102,43 @@ def test_a_rerun_from_the_archive_replaces_its_days_and_no_others(spark, tables,
     assert values(next_day.DETAIL.at(work.path("detail")).read(spark), "day") == [first, second, second]
 
 
+def archived(spark, source, name, folder):
+    source.read(spark).select("*", arrival_day()).write.partitionBy("day").parquet(str(folder))
+    return declare(name, str(folder))
+
+
+def spoil(source, day):
+    """Corrupt a day's files on purpose, so that any read of them fails."""
+    for file in Path(source.location, f"day={at(days=day).date()}").glob("*.parquet"):
+        file.write_bytes(b"x" * file.stat().st_size)
+
+
+def test_a_scan_and_a_replay_open_only_the_folders_of_their_days(spark, tables, tmp_path, work):
+    lines = tables.add("access_log", [visit(8, days=day) for day in range(3)])
+    log = archived(spark, lines, "access_log", tmp_path / "log")
+    rows = [{"ts": ms(days=day), "arrived_at": at(days=day)} for day in range(2)]
+    actions = archived(spark, tables.add("app_actions", rows), "app_actions", tmp_path / "actions")
+    for source, day in ((log, 0), (log, 2), (actions, 0)):
+        spoil(source, day)
+    found = operations.scan_raw_log(spark, log, at(days=1), at(days=2), "userid=8")
+    assert re.search(r"PartitionFilters: .*day#\d+ >= 2025-03-04.*day#\d+ <= 2025-03-04", plan_of(found))
+    assert values(found, "arrived_at") == [at(days=1)]
+    repair.replay_day(spark, actions, work.root, at(days=1).date())
+    assert values(repair.DAILY_SITE_FIGURES.at(work.root).read(spark), "actions") == [1]
+
+
+def test_a_one_day_report_skips_unrelated_folders_but_finds_a_line_a_week_late(spark, tables, sites, tmp_path, work):
+    lines = tables.add("access_log", [visit(8), visit(8, days=1), visit(9) | {"arrived_at": at(days=7)}])
+    log, outputs = archived(spark, lines, "access_log", tmp_path / "log"), (work.path("detail"), work.path("report"))
+    next_day.build_daily_report(spark, log, sites, *outputs, at(days=1).date(), at(days=1).date())
+    spoil(log, 1)
+    next_day.build_daily_report(spark, log, sites, *outputs, at().date(), at().date())
+    assert values(next_day.REPORT.at(work.path("report")).read(spark), "day", "actions") == [
+        (at().date(), 2),
+        (at(days=1).date(), 1),
+    ]
+
+
 @pytest.mark.parametrize("data", ["awkward_tables", "large_sample"])
 def test_response_time_percentiles_stand_close_to_their_rank(spark, request, data):
     tables, times = request.getfixturevalue(data), defaultdict(list)

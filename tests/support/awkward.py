@@ -229,6 +229,12 @@ def _route_rules() -> list[dict]:
     ]
 
 
+def _schema_versions() -> list[dict]:
+    listed = (("qty", "integer"), ("qty", "text"), (None, "text"), ("pay", "json"), ("twice", "number"), ("uid", None))
+    members = [{"name": name, "type": kind} for name, kind in listed]
+    return [{"schema_id": 99, "topic": "event_feed", "version": 99, "members": members, "valid_from": at(days=1)}]
+
+
 def _students() -> list[dict]:
     return [{"student_id": n, "age": age} for n, age in enumerate((19, 19, 20, None))]
 
@@ -248,6 +254,7 @@ _ROWS = {
     "product_docs": _product_docs,
     "ad_clicks": _ad_clicks,
     "ad_conversions": _ad_conversions,
+    "schema_versions": _schema_versions,
     "students": _students,
     "exam_results": _exam_results,
     "site_zones": _site_zones,

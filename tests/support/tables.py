@@ -25,6 +25,7 @@ _ARROW_TYPES = {
     "STRING": pa.string(),
     "BOOLEAN": pa.bool_(),
     "TIMESTAMP": pa.timestamp("us", "UTC"),
+    "ARRAY<STRUCT<name:STRING,type:STRING>>": pa.list_(pa.struct({"name": pa.string(), "type": pa.string()})),
 }
 
 

@@ -1,8 +1,10 @@
 """All payloads here are made up for the tests, the corrupted ones too."""
 
 import json
+import random
 
 import pytest
+from google.protobuf import descriptor_pool, message_factory
 
 from clickmill.formats import changelog, json_lines
 from clickmill.formats.delimited import decode_delimited
@@ -10,6 +12,9 @@ from clickmill.formats.event_json import EventFormat
 from clickmill.formats.json_records import decode_json, decode_members, encode_json
 from clickmill.formats.protobuf import ProtobufFormat
 from clickmill.formats.registry import SchemaRegistry
+from clickmill.sinks.declared import pass_over
+from clickmill.sinks.fan_out import undecodable
+from clickmill.streaming.run import wait_for
 from tests.support import models
 from tests.support.awkward import HIGHEST, LOWEST, NOT_OBJECTS, ODD_VALUES
 from tests.support.tables import at, change, dicts, message, values
@@ -43,6 +48,21 @@ def test_long_texts_are_read_whole(feed):
     ]
 
 
+def test_decoding_leaves_the_session_as_it_was(spark, feed):
+    assert values(decode_json(feed('{"a":1,"a":2}'), "a BIGINT"), "a") == [2]
+    assert values(spark.sql("""SELECT isnull(try_parse_json('{"a":1,"a":2}'))""")) == [True]
+
+
+def test_messages_beyond_the_parser_leave_a_trace(spark, tables, run):
+    deep, long = '{"table":"t","a":' + "[" * 1200 + "]" * 1200 + "}", '{"table":"t","a":' + "1" * 1100 + "}"
+    source = tables.add("binlog_feed", map(message, [deep, long, '{"table":"t"']))
+    reasons = values(undecodable(changelog.decode_statements(source.read(spark))), "reason")
+    assert reasons == ["beyond_parser_limits", "beyond_parser_limits", "undecodable"]
+    query = run.each_batch(changelog.table_changes(source.stream(spark), "t"), lambda batch, _: pass_over(batch))
+    wait_for(query)
+    assert tuple(query.lastProgress.observedMetrics["undecodable_t"]) == (3, 2)
+
+
 def test_a_type_without_a_json_reading_is_refused(feed):
     with pytest.raises(ValueError, match="cannot be declared as date"):
         decode_json(feed(), "day DATE")
@@ -125,6 +145,26 @@ def test_binary_messages_follow_the_wire_format_and_outlive_new_fields(spark):
     assert values(decoded) == [(1, {"n": -2, "added": None}), (2, None), (3, None)]
 
 
+def test_binary_messages_equal_those_of_the_protobuf_library(spark):
+    choices = {
+        "BIGINT": [0, -1, 127, 2**35, LOWEST, HIGHEST],
+        "INT": [1, -(2**31), 2**31 - 1],
+        "DOUBLE": [0.0, -1.5],
+        "BOOLEAN": [False, True],
+        "STRING": ["", "家" * 100],
+        "BINARY": [b"\xff\x00"],
+    }
+    chance, kinds = random.Random(1), list(choices) * 3
+    form = ProtobufFormat("M", ", ".join(f"f{number} {kind}" for number, kind in enumerate(kinds)))
+    made_up = [[chance.choice([None, *choices[kind]]) for kind in kinds] for _ in range(200)]
+    rows = spark.createDataFrame(made_up, form.schema)
+    file = descriptor_pool.DescriptorPool().AddSerializedFile(form.descriptor())
+    library = message_factory.GetMessageClass(file.message_types_by_name["M"])
+    for row in dicts(rows.coalesce(1).withColumn("m", form.encode()).withColumn("back", form.decode("m"))):
+        encoded, decoded = row.pop("m"), row.pop("back")
+        assert (encoded, decoded) == (library(**row).SerializeToString(), row)
+
+
 def test_a_message_is_decoded_by_the_schema_of_its_time(spark, tables, work):
     registry = SchemaRegistry(spark, work.root)
     assert [registry.register("t", "a BIGINT, b STRING") for _ in range(2)] == [1, 1]

@@ -1,4 +1,5 @@
 import datetime as dt
+import time
 
 import pytest
 from hypothesis import given, settings
@@ -50,6 +51,13 @@ def test_awkward_query_strings(spark):
     assert_all_parsers_follow_the_rules(spark, [*QUERY_STRINGS, "a=" + "x" * 200_000 + "&b=end"])
 
 
+def test_a_query_string_with_very_many_parameters_takes_no_quadratic_time(spark):
+    query_string.register_param_map(spark)
+    text, started = "&".join(f"p{number % 150_000}={number}" for number in range(200_000)), time.monotonic()
+    assert evaluate(spark, "query_params(x)['p7']", "STRING", [text]) == ["150007"]
+    assert time.monotonic() - started < 60
+
+
 @settings(max_examples=5, deadline=None, database=None)
 @given(st.lists(st.lists(FRAGMENTS, min_size=4, max_size=14).map("".join), min_size=40, max_size=40))
 def test_random_query_strings(spark, texts):

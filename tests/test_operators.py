@@ -16,7 +16,7 @@ from clickmill.operators.aggregates import salted_aggregate
 from clickmill.operators.dedup import keep_first, keep_last, keep_spaced
 from clickmill.operators.graph import chain_roots, connected_components
 from clickmill.operators.heavy_hitters import heavy_hitters
-from clickmill.operators.intervals import IntervalJoin, mark_followed
+from clickmill.operators.intervals import IntervalJoin, least_in_force, mark_followed
 from clickmill.operators.lookup import lookup_join, rows_with_keys
 from clickmill.operators.ordered import OrderedScan, as_of_join, earlier_max, running_max, running_sum
 from tests.support.awkward import HIGHEST, LOWEST
@@ -195,3 +195,17 @@ def test_the_model_learns_a_real_effect_and_ignores_noise(spark, work):
     scored = logistic.score(spark.createDataFrame(held_out, schema), features, work.path("model"))
     ideal = -sum(math.log(rates[group] if label else 1 - rates[group]) for group, _, label in held_out) / len(held_out)
     assert scored.agg(logistic.log_loss("label", "probability")).first()[0] < 1.01 * ideal
+
+
+def test_the_least_value_in_force_equals_that_of_all_pairs(spark):
+    chance = random.Random(7)
+    keys = [chance.choice([1, 1, n]) for n in range(200)]
+    spans = [(key, *sorted(chance.sample(range(300), 2)), chance.randrange(999)) for key in keys]
+    spans += [(-1, LOWEST, 0, 5), (-1, 7, HIGHEST, 6)]
+    expected = {
+        (key, time, min((n for own, start, end, n in spans if own == key and start <= time < end), default=None))
+        for key, *times, _ in spans
+        for time in times
+    }
+    table = spark.createDataFrame(spans, "key BIGINT, start BIGINT, end BIGINT, value BIGINT")
+    assert values(least_in_force(table, "key", "start", "end", "value")) == sorted(expected)

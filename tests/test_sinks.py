@@ -17,6 +17,7 @@ from clickmill.sinks.append import AppendTable
 from clickmill.sinks.daily import DailyTable, Days
 from clickmill.sinks.database import DatabaseTable
 from clickmill.sinks.keyed import Expiry, KeyedTable
+from clickmill.sinks.reclaim import OwnFolders
 from clickmill.sinks.topic import Topic, connector
 from clickmill.storage import Location
 from tests.support.tables import values
@@ -100,6 +101,35 @@ def test_expired_rows_are_forgotten(spark, work):
     assert values(table.read(spark), "id") == [13, 14, 15, 16]
 
 
+def test_a_steady_stream_keeps_its_folders_and_bytes_flat_and_spares_an_earlier_run(spark, work):
+    table = KeyedTable("id INT, seen TIMESTAMP", ("id",), expiry=Expiry("seen", 2 * HOUR)).at(work.root)
+    table.write(rows_of(spark, "id, seen", "0, timestamp_seconds(0)"), 0)
+    own, root, sizes = OwnFolders(grace=0 * HOUR), Location(spark, work.root), []
+    for hour in range(1, 50):
+        with own.writing():
+            table.write(rows_of(spark, "id, seen", f"{hour}, timestamp_seconds({hour * 3600})"), hour)
+        assert len(root.names("batches-")) <= 17
+        sizes.append(root.total_size())
+    assert max(sizes[30:]) <= 1.01 * max(sizes[15:30])
+    assert table.superseded_folders(spark) == [f"{work.root}/batches-{0:010d}-{0:010d}"]
+
+
+def test_replaced_folders_stay_for_their_readers(spark, work):
+    own, old, new = OwnFolders(grace=HOUR), Location(spark, work.path("old")), Location(spark, work.path("new"))
+    with own.writing():
+        old.ensure_folder()
+        own.published(old)
+        own.published(new, replacing=[old])
+    assert old.exists()
+
+
+def test_rows_expire_by_their_age_however_few_batches_there_were(spark, work):
+    table = KeyedTable("id INT, seen TIMESTAMP", ("id",), expiry=Expiry("seen", 30 * HOUR)).at(work.root)
+    for batch_id in range(3):
+        table.write(rows_of(spark, "id, seen", f"{batch_id}, timestamp_seconds({batch_id * 10 * 86_400})"), batch_id)
+    assert values(table.read(spark), "id") == [1, 2]
+
+
 def test_amounts_add_up_and_empty_rows_go(spark, work):
     table = KeyedTable("id INT, n BIGINT", ("id",)).at(work.root)
     for batch_id, rows in ((0, ["1, 2", "NULL, 3"]), (1, ["1, -2", "NULL, 1"]), (1, ["1, -2", "NULL, 1"])):

@@ -3,11 +3,13 @@ import gzip
 import pytest
 
 from clickmill.catalog import ensure_table
+from clickmill.jobs.binlog import changes, orders
 from clickmill.jobs.delivery.database import embedded_database
+from clickmill.session import settings
 from clickmill.sinks.append import AppendTable
 from clickmill.sources.shop import declare
 from clickmill.streaming.run import wait_for
-from tests.support.tables import at, message, ms, values
+from tests.support.tables import at, change, message, ms, values
 
 KAFKA_RECORD = "key BINARY, value BINARY, partition INT, offset BIGINT, timestamp TIMESTAMP"
 
@@ -34,6 +36,27 @@ def test_text_files_give_the_same_messages_as_a_batch_and_as_a_stream(spark, tmp
     assert spark.table(work.name).count() == 3
 
 
+def test_line_ids_rise_through_a_file_however_it_is_split(spark, tmp_path):
+    (tmp_path / "events").write_text("".join(f"{number // 3:04}\n" for number in range(900)))
+    small_parts = {"spark.sql.files.maxPartitionBytes": "1000", "spark.sql.execution.arrow.maxRecordsPerBatch": "70"}
+    with settings(spark, small_parts):
+        lines = dict(values(declare("event_feed", f"lines:{tmp_path}").read(spark), "msg_id", "payload"))
+    assert list(lines.values()) == (tmp_path / "events").read_text().split()
+
+
+def test_a_change_log_in_lines_keeps_its_order_and_loses_its_copies(spark, tmp_path, work, run):
+    pairs = [change("shop_order", kind, 1, {"id": number}) for number in range(20) for kind in ("INSERT", "DELETE")]
+    copies = [change("t", "INSERT", 1, {"id": 1})] * 3
+    (tmp_path / "log").write_text("\n".join(row["payload"] for row in pairs + copies))
+    feed = declare("binlog_feed", f"lines:{tmp_path}")
+    wait_for(
+        changes.extract_binlog(spark, feed, work.path("tables"), work.path("bad"), run.part("extract")),
+        orders.mirror_orders(spark, feed, work.path("orders"), run.part("mirror")),
+    )
+    assert changes.EXTRACTED.at(work.path("tables")).read(spark).where("table_name = 't'").count() == 1
+    assert orders.ORDER_MIRROR.at(work.path("orders")).read(spark).isEmpty()
+
+
 def test_time_bounds_become_broker_positions():
     source = declare("event_feed", "kafka://broker.example:9092/events")
     address = {"subscribe": "events", "kafka.bootstrap.servers": "broker.example:9092"}

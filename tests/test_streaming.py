@@ -12,6 +12,7 @@ from clickmill.operators.aggregates import Figures
 from clickmill.sinks.append import AppendTable
 from clickmill.sinks.fan_out import fan_out
 from clickmill.sinks.keyed import KeyedTable
+from clickmill.storage import Location
 from clickmill.streaming.buffer import CountBuffer
 from clickmill.streaming.cumulative import DaySoFar
 from clickmill.streaming.hopping import HoppingCounts
@@ -19,6 +20,8 @@ from clickmill.streaming.live import keep_current
 from clickmill.streaming.lookup_cache import LookupCache
 from clickmill.streaming.replay import replay_in_parts
 from clickmill.streaming.run import wait_for
+from clickmill.streaming.stretches import stretches
+from clickmill.streaming.upkeep import LEASE_TIME, Lease
 from tests.support.tables import at, values
 
 IDS = AppendTable("msg_id BIGINT")
@@ -34,6 +37,26 @@ def test_a_second_run_with_the_same_name_or_checkpoint_is_refused(spark, tables,
     assert first.isActive
 
 
+def test_a_run_of_another_process_is_respected_until_its_lease_runs_out(spark, tables, work, run):
+    stream, leases = tables.add("app_actions", [{}]).stream(spark), Location(spark, f"{run.checkpoint}/leases")
+    foreign = Lease(leases)
+    with pytest.raises(RuntimeError, match="already active"):
+        run.append(stream, IDS.at(work.path("ids")))
+    (leases / "lease-1").set_modified(time.time() - LEASE_TIME.total_seconds() - 1)
+    wait_for(run.append(stream, IDS.at(work.path("ids"))))
+    assert not foreign.renew()
+    assert Lease(leases).renew()
+
+
+def test_a_hot_key_sends_one_row_for_each_stretch(spark):
+    messages = spark.range(0, 7200, 1, 1).selectExpr("id AS msg_id", "timestamp_seconds(7199 - id) AS arrived_at")
+    combined = stretches(messages, F.lit(7), HOUR, small=F.when(F.col("msg_id") < 10, F.col("msg_id")))
+    assert values(combined, "first", "last", "key", "rows", "small") == [
+        (0, 3_599_000_000, 7, 3600, None),
+        (3_600_000_000, 7_199_000_000, 7, 3600, 9),
+    ]
+
+
 def test_starting_a_run_leaves_the_session_as_it_was(spark, tables, work, run):
     before = spark.conf.getAll
     wait_for(run.each_batch(tables.add("app_actions", [{}]).stream(spark), IDS.at(work.path("ids")).write))
@@ -108,6 +131,22 @@ def test_counts_are_held_over_a_restart_until_enough_rows_have_come(spark, count
     assert values(counts.read(spark)) == [(1, 16)]
 
 
+def test_a_crash_between_a_merge_and_the_next_bulk_loses_no_count(spark, counts, run, monkeypatch):
+    def crash_on_batch_17(folder, target, publish=Location.publish_as):
+        if target.path.endswith("0017"):
+            raise OSError("made-up crash")
+        publish(folder, target)
+
+    row = spark.range(0, 1, 1, 1).selectExpr("1 AS site_id")
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up crash"):
+        patch.setattr(Location, "publish_as", crash_on_batch_17)
+        for batch_id in range(18):
+            CountBuffer(spark, AUDIENCE, counts, run, max_rows=6).hold(row, batch_id)
+    assert counts.superseded_folders(spark)
+    CountBuffer(spark, AUDIENCE, counts, run, max_rows=6).hold(row, 17)
+    assert values(counts.read(spark)) == [(1, 18)]
+
+
 def test_held_counts_are_passed_on_in_time_while_the_stream_runs(spark, tables, counts, live_run):
     buffer = CountBuffer(spark, AUDIENCE, counts, live_run, max_rows=10)
     with ThreadPoolExecutor() as pool:
