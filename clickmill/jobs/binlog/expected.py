@@ -139,3 +139,15 @@ SELECT row_id, es, msg_id, row_index, CASE
 END AS problem, last_seen_value, former_value
 FROM followed WHERE problem IS NOT NULL
 """
+
+KEYED_MESSAGES = f"""
+WITH published AS (
+    SELECT * FROM (SELECT *, {integer("id", "element")} AS row_id FROM {changed_rows()})
+    WHERE table_name IS NOT NULL AND row_id IS NOT NULL AND es IS NOT NULL
+    QUALIFY es = max(es) OVER (PARTITION BY table_name, row_id ORDER BY arrived_at, msg_id, row_index)
+)
+SELECT msg_id, row_index, table_name, row_id, es,
+    CASE WHEN binlog_type <> 'DELETE' THEN {_as_map("element")} END AS row_values,
+    row_number() OVER (PARTITION BY table_name, row_id ORDER BY arrived_at, msg_id, row_index) AS key_position
+FROM published
+"""

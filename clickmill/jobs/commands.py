@@ -1,13 +1,14 @@
 """The jobs that the command line offers."""
 
 from clickmill.jobs.ads import attribution, propensity, traffic
-from clickmill.jobs.binlog import changes, continuity, orders, prices
+from clickmill.jobs.binlog import changes, continuity, orders, prices, upserts
 from clickmill.jobs.dashboards import audience, boards, repair, windows
 from clickmill.jobs.delivery import database, declarations, exports, lake, numbering, shards
-from clickmill.jobs.events import binary, layouts, registered, relay, routing, wide
+from clickmill.jobs.events import binary, layouts, registered, relay, routing, versioned, wide
 from clickmill.jobs.exams import scores
 from clickmill.jobs.products import documents
-from clickmill.jobs.users import behaviour, sharing, state
+from clickmill.jobs.scripts import running
+from clickmill.jobs.users import behaviour, handover, sharing, state, unpaid
 from clickmill.jobs.weblog import cleaning, dated_clicks, layers, next_day, operations, parameters
 from clickmill.jobs.widening import items, sites
 
@@ -37,10 +38,12 @@ COMMANDS = (
     registered.register_schema,
     registered.register_shop_schemas,
     registered.decode_registered,
+    versioned.decode_by_versions,
     changes.decode_binlog,
     changes.extract_binlog,
     changes.append_order_changes,
     changes.publish_order_changelog,
+    upserts.publish_keyed_changes,
     orders.mirror_orders,
     orders.total_orders_by_status,
     orders.feed_sales_board,
@@ -79,6 +82,8 @@ COMMANDS = (
     state.keep_last_actions,
     state.number_actions,
     state.fire_timers,
+    unpaid.alert_unpaid_orders,
+    handover.hand_over_user_totals,
     behaviour.cut_sessions,
     behaviour.count_funnel,
     behaviour.measure_retention,
@@ -102,7 +107,10 @@ COMMANDS = (
     lake.copy_conversions,
     lake.compare_copies,
     shards.shard_by_key,
+    shards.keep_sharding_by_key,
     shards.rebalance_log,
+    shards.keep_rebalancing_log,
     numbering.issue_numbers,
     scores.total_scores,
+    running.run_sql_script,
 )

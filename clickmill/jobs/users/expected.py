@@ -109,3 +109,33 @@ TIMER_FIRINGS = f"""
 SELECT DISTINCT user_id, {floored(ARRIVAL_MILLIS, 10_000)} + INTERVAL 10 SECOND AS fire_at, 123 AS payload
 FROM app_actions WHERE user_id IS NOT NULL
 """
+
+USER_TOTALS = """
+WITH actions AS (
+    SELECT *, epoch_us(arrived_at) AS arrival, max(epoch_us(arrived_at)) OVER () // 86400000000 * 86400000000 AS cut
+    FROM app_actions
+)
+SELECT user_id, count(*) AS actions, count(*) FILTER (arrival >= cut) AS live_actions,
+    count(DISTINCT merchandise_id) FILTER (event_type = 'view' AND merchandise_id > 0) AS viewed_items,
+    make_timestamp(min(arrival)) AS first_seen, make_timestamp(max(arrival)) AS last_seen
+FROM actions WHERE user_id > 0 GROUP BY user_id
+"""
+
+UNPAID_ORDERS = """
+WITH steps AS (
+    SELECT *, epoch_us(arrived_at) AS arrival,
+        arrival - lag(arrival) OVER (PARTITION BY order_id ORDER BY arrived_at, msg_id) >= 30 * 3600000000 AS is_afresh
+    FROM app_actions WHERE order_id > 0 AND event_type IN ('order', 'pay')
+),
+lives AS (
+    SELECT *, count(*) FILTER (is_afresh) OVER (PARTITION BY order_id ORDER BY arrived_at, msg_id) AS life FROM steps
+),
+timers AS (
+    SELECT *, arrival + 1800000000 AS due FROM lives WHERE event_type = 'order'
+    QUALIFY row_number() OVER (PARTITION BY order_id, life ORDER BY arrived_at, msg_id) = 1
+)
+SELECT msg_id, order_id, user_id, site_id, make_timestamp(due) AS due_at FROM timers t
+WHERE NOT EXISTS (
+    FROM lives p WHERE p.event_type = 'pay' AND p.order_id = t.order_id AND p.life = t.life AND p.arrival < t.due
+)
+"""

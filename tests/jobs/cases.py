@@ -14,7 +14,9 @@ from clickmill.jobs.exams import expected as exams_sql
 from clickmill.jobs.exams import scores
 from clickmill.jobs.products import documents
 from clickmill.jobs.products import expected as products_sql
-from clickmill.jobs.users import behaviour, sharing, state
+from clickmill.jobs.scripts import expected as scripts_sql
+from clickmill.jobs.scripts import running
+from clickmill.jobs.users import behaviour, handover, sharing, state, unpaid
 from clickmill.jobs.users import expected as users_sql
 from clickmill.jobs.weblog import cleaning, dated_clicks, layers, next_day, operations, parameters, records
 from clickmill.jobs.weblog import expected as weblog_sql
@@ -96,4 +98,7 @@ EXPECTED = {
     sites.site_lookup_job: widening_sql.NAMED_CLICKS,
     sites.cached_site_lookup: widening_sql.SITES_AS_LAST_LOADED,
     sites.widen_upsert_job: widening_sql.SITES_AS_REVISED,
+    handover.archive_to_live_handover_job: users_sql.USER_TOTALS,
+    running.streaming_sql_script_job: scripts_sql.CAMPAIGN_ZONES,
+    unpaid.unpaid_order_alert_job: users_sql.UNPAID_ORDERS,
 }

@@ -1,8 +1,11 @@
+import pytest
+
 from clickmill.functions.times import HOUR
-from clickmill.jobs.binlog import changes, orders
+from clickmill.jobs.binlog import changes, expected, orders, upserts
 from clickmill.sinks.fan_out import QUARANTINE
 from clickmill.streaming.run import wait_for
-from tests.support.tables import change, message, ms, values
+from tests.support.duck import assert_matches_sql, connect
+from tests.support.tables import change, message, ms, state_rows, values
 
 
 def test_each_source_table_gets_a_folder_with_all_its_columns(spark, tables, work, run):
@@ -33,3 +36,36 @@ def test_a_refund_leaves_the_zone_that_counted_it_although_its_site_has_moved(sp
 
     assert board_after(1, "paid") == [(1, 1, 1, 50)]
     assert board_after(2, "refunded") == []
+
+
+def test_payloads_are_forgotten_and_dropped_copies_extend_nothing(spark, tables, work, run):
+    others = [change("other", "INSERT", number) for number in range(50)]
+    for hour in (0, 20, 40, 60, 75, 200, 201):
+        copy = change("t", "INSERT", 1, {"id": 1}, hours=hour) | {"msg_id": 1000 + hour}
+        feed = tables.add("binlog_feed", [copy, *others])
+        query, others = changes.extract_binlog(spark, feed, work.path("out"), work.path("bad"), run), []
+        wait_for(query)
+    assert values(changes.EXTRACTED.at(work.path("out")).read(spark), "msg_id") == [1000, 1040, 1075, 1200]
+    assert state_rows(query) == 2
+
+
+@pytest.mark.parametrize("data", ["awkward_tables", "sample"])
+@pytest.mark.usefixtures("as_if_huge")
+def test_a_key_keeps_its_shard_and_its_order_without_stale_changes(spark, request, data):
+    folder = request.getfixturevalue(data).folder
+    messages = upserts.keyed_change_topic_job(spark, folder)
+    assert assert_matches_sql(messages.drop("shard").toArrow(), connect(folder), expected.KEYED_MESSAGES)
+    placed = set(values(messages, "table_name", "row_id", "shard"))
+    assert len(placed) == len({row[:2] for row in placed})
+    assert len(placed) < 200 or {row[2] for row in placed} == set(range(12))
+
+
+def test_a_deletion_is_a_null_value_and_the_layout_cannot_change(spark, tables, work, run):
+    rows = [change("t", kind, es, {"a": 1, "b": 2}) for kind, es in (("INSERT", 1), ("DELETE", 3), ("UPDATE", 2))]
+    arguments = spark, tables.add("binlog_feed", rows), work.path("topic"), work.path("bad"), run, ("a", "b")
+    wait_for(upserts.publish_keyed_changes(*arguments))
+    key = '{"table":"t","row":{"a":1,"b":2}}'
+    published = upserts.KEYED_CHANGES.at(work.path("topic")).read(spark)
+    assert values(published, "es", "key", "row_values") == [(1, key, [("a", "1"), ("b", "2")]), (3, key, None)]
+    with pytest.raises(ValueError, match="was started with layout"):
+        upserts.publish_keyed_changes(*arguments, shards=6)

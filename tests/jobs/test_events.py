@@ -2,12 +2,13 @@
 
 import json
 from collections import defaultdict
+from decimal import Decimal
 
 import pytest
 
 from clickmill.formats.registry import SchemaRegistry
 from clickmill.jobs.delivery import exports
-from clickmill.jobs.events import binary, layouts, registered, relay, routing, wide
+from clickmill.jobs.events import binary, layouts, registered, relay, routing, versioned, wide
 from clickmill.sinks.fan_out import QUARANTINE
 from clickmill.sinks.topic import Topic
 from clickmill.storage import Location
@@ -77,23 +78,72 @@ def test_the_map_holds_every_free_member_as_text(spark, awkward_tables, events):
             assert_is_text_of(text, event[name])
 
 
-@pytest.mark.parametrize("max_columns", [5, 10_000])
-def test_the_wide_table_holds_and_lists_every_member(spark, awkward_tables, events, work, run, max_columns):
+def test_the_wide_table_holds_and_lists_every_member(spark, awkward_tables, events, work, run):
     feed, table, filled = awkward_tables.source("event_feed"), work.path("wide"), defaultdict(list)
-    wait_for(wide.load_wide_events(spark, feed, table, work.path("bad"), run, max_columns))
+    wait_for(wide.load_wide_events(spark, feed, table, work.path("bad"), run))
     columns = wide.member_columns(spark, table)
     for row, event in rows_with_their_events(wide.read_wide_events(spark, table), events, key="key"):
-        cells = {name: row[column] for name, column in columns.items()} | dict(row["_overflow"] or ())
+        cells = {name: row[column] for name, column in columns.items()}
         for name in cells.keys() | free_members(event):
             assert_is_text_of(cells.get(name), event.get(name))
             if event.get(name) is not None:
                 filled[name].append(row["msg_id"])
-    assert len({column.lower() for column in columns.values()}) == min(max_columns, len(filled))
+    assert len({column.lower() for column in columns.values()}) == len(filled)
     assert values(wide.describe_wide_events(spark, table)) == [
         (name, columns.get(name), len(ids), ids[0], ids[-1]) for name, ids in sorted(filled.items())
     ]
 
 
+def test_each_of_very_many_members_gets_a_column(spark, tables, work):
+    names = [f"{prefix}{number}" for prefix in "mM" for number in range(5001)]
+    events = layouts.with_member_texts(tables.add("event_feed", [message(dict.fromkeys(names, 1))]).read(spark))
+    columns = wide._assign_columns(events, work.root)
+    assert len({columns[name].lower() for name in names}) == len(names)
+    assert wide.member_columns(spark, work.root) == columns
+
+
+def test_numbers_of_any_length_keep_their_value_and_type(spark, tables):
+    def exactly(text):
+        return json.loads(text, parse_float=lambda number: ("fraction", Decimal(number)))
+
+    numbers = {"a": "1234567890" * 4 + "123", "b": "9007199254740993.0", "c": "1e400", "d": "-" + "7" * 1100}
+    numbers["e"] = "1E-999"
+    members = "".join(f'"{name}": {number} ,' for name, number in numbers.items())
+    payload = f'{{"uid":{numbers["a"]},{members}"f":[{numbers["b"]},{{"g":1e400}},2.0],"h":"1e400,"}}'
+    tables.add("event_feed", map(message, [payload, "{1e400:1}", '{"a":01e400}']))
+    event = exactly(payload)
+
+    ((uid, others),) = values(relay.event_json_relay_job(spark, tables.folder), "uid", "others")
+    assert (uid, exactly(others)) == (numbers["a"], free_members(event))
+    assert list(map(exactly, values(exports.json_batch_export(spark, tables.folder), "document"))) == [event]
+    (ext,) = map(dict, values(layouts.event_map_layout(spark, tables.folder), "ext"))
+    assert (exactly(ext.pop("f")), ext) == (event["f"], numbers | {"h": "1e400,"})
+    rows = layouts.event_key_value_layout(spark, tables.folder).where("kind = 'number'")
+    assert values(rows, "member_name", "text_value", "number_value") == [
+        (name, number if name in "ad" else None, float(number)) for name, number in numbers.items()
+    ]
+
+
+def test_a_schema_version_takes_effect_while_the_job_runs(spark, tables, work, live_run):
+    def register(version, **types):
+        members = [{"name": name, "type": kind} for name, kind in types.items()]
+        entry = {"schema_id": version, "topic": "event_feed", "version": version, "members": members}
+        return tables.add("schema_versions", [entry | {"valid_from": at(hours=version)}])
+
+    event = {"a": "7", "b": 1.5, "c": [1], "d": None}
+    sources = tables.add("event_feed", [message(event), message(event, hours=1)]), register(1, a="integer", b="integer")
+    query = versioned.decode_by_versions(spark, *sources, work.path("out"), work.path("bad"), live_run)
+    query.processAllAvailable()
+    register(2, a="text", b="number", c="json", d="boolean")
+    tables.add("event_feed", [message(event, hours=2)])
+    query.processAllAvailable()
+    assert values(versioned.VERSIONED_RECORDS.at(work.path("out")).read(spark).drop("msg_id")) == [
+        (None, "{}", [], ["a", "b", "c"]),
+        (1, '{"a":7}', ["b"], ["c"]),
+        (2, '{"a":"7","b":1.5,"c":[1]}', [], []),
+    ]
+
+
 def test_binary_events_are_smaller_and_lose_nothing(spark, awkward_tables, events):
     rows = dicts(binary.event_protobuf_transcode(spark, awkward_tables.folder).withColumnRenamed("event_key", "key"))
     assert sum(row.pop("message_bytes") for row in rows) < 0.8 * sum(row.pop("json_bytes") for row in rows)

@@ -9,12 +9,13 @@ from urllib.parse import urlparse
 
 import pytest
 
-from clickmill.jobs.binlog import changes, orders
+from clickmill.jobs.binlog import changes, orders, upserts
 from clickmill.jobs.dashboards import boards, repair, windows
 from clickmill.jobs.delivery import database, exports, lake
-from clickmill.jobs.events import binary, relay, routing, wide
+from clickmill.jobs.events import binary, relay, routing, versioned, wide
 from clickmill.jobs.products import documents
-from clickmill.jobs.users import state
+from clickmill.jobs.scripts import running
+from clickmill.jobs.users import state, unpaid
 from clickmill.jobs.weblog import cleaning, dated_clicks, layers
 from clickmill.jobs.widening import items, sites
 from clickmill.sources.shop import SCHEMAS
@@ -66,6 +67,10 @@ STREAMED_FEEDS = {
     sites.site_lookup_job: ["action_feed"],
     sites.cached_site_lookup: ["app_actions", "binlog_feed"],
     sites.widen_upsert_job: ["app_actions", "binlog_feed"],
+    upserts.keyed_change_topic_job: ["binlog_feed"],
+    running.streaming_sql_script_job: ["action_feed"],
+    unpaid.unpaid_order_alert_job: ["app_actions"],
+    versioned.live_schema_decode: ["event_feed"],
 }
 
 # The stops fall inside a day, an hour and a minute, so that windows and state are cut in two.

@@ -1,7 +1,12 @@
-from clickmill.functions.times import HOUR
-from clickmill.jobs.users import state
+import datetime as dt
+import time
+
+import pytest
+
+from clickmill.functions.times import HOUR, SECOND
+from clickmill.jobs.users import handover, state, unpaid
 from clickmill.streaming.run import Run, wait_for
-from tests.support.tables import at, state_rows, values
+from tests.support.tables import Tables, at, state_rows, values
 
 
 def test_a_timer_fires_once_when_the_clock_reaches_it(spark, tables, work, run):
@@ -34,3 +39,60 @@ def test_every_action_renews_the_idle_time(spark, tables, work, run):
         wait_for(state.number_actions(spark, source, work.path("actions"), run, idle=HOUR))
     numbered = values(state.NUMBERED_ACTIONS.at(work.path("actions")).read(spark), "counting_since", "running_count")
     assert numbered == [(at(), 1), (at(), 2), (at(), 3), (at(minutes=178), 1), (at(minutes=178), 2)]
+
+
+def test_idle_users_are_released(spark, tables, work, run):
+    remembered = []
+    for users, hour in ((range(1, 21), 0), ([1], 29), ([1], 31), ([1], 32)):
+        source = tables.add("app_actions", [{"user_id": user, "arrived_at": at(hours=hour)} for user in users])
+        query = state.number_actions(spark, source, work.path("actions"), run)
+        wait_for(query)
+        remembered.append(state_rows(query))
+    assert remembered == [20, 20, 20, 1]
+
+
+def step(kind, order, **arrival):
+    return {"event_type": kind, "order_id": order, "arrived_at": at(**arrival)}
+
+
+def test_an_alert_comes_once_when_it_is_due_and_its_order_is_forgotten_later(spark, tables, work, run):
+    def alerts_after(*actions):
+        query = unpaid.alert_unpaid_orders(spark, tables.add("app_actions", actions), work.path("alerts"), run)
+        wait_for(query)
+        return values(unpaid.ALERTS.at(work.path("alerts")).read(spark), "order_id", "due_at"), state_rows(query)
+
+    just_in_time = {"minutes": 31, "microseconds": -1}
+    placed = [step("order", number, minutes=1) for number in (1, 2, 3, 4)]
+    assert alerts_after(step("pay", 1), *placed, step("order", 4, minutes=9), step("pay", 2, **just_in_time)) == ([], 4)
+    due = [(3, at(minutes=31)), (4, at(minutes=31))]
+    assert alerts_after(step("pay", 3, minutes=31)) == (due, 4)
+    again = [(1, at(hours=30, minutes=31))]
+    assert alerts_after(step("order", 1, hours=30, minutes=1), step("view", 0, hours=31)) == (again + due, 1)
+
+
+def test_the_wall_clock_raises_alerts_on_a_quiet_stream(spark, tables, work, live_run):
+    now, alerts = dt.datetime.now(dt.UTC), unpaid.ALERTS.at(work.path("alerts"))
+    actions = tables.add("app_actions", [step("order", 1) | {"arrived_at": now}])
+    unpaid.alert_unpaid_orders(spark, actions, alerts.path, live_run, 5 * SECOND, unpaid.Clock.WALL)
+    deadline = time.monotonic() + 90
+    while alerts.read(spark).isEmpty() and time.monotonic() < deadline:
+        time.sleep(0.3)
+    assert values(alerts.read(spark), "due_at") == [now + 5 * SECOND] <= [dt.datetime.now(dt.UTC)]
+
+
+def test_the_topic_takes_over_from_the_archive_at_the_cut(spark, tables, tmp_path, work, run):
+    def views(*items_and_hours):
+        viewed = {"user_id": 1, "event_type": "view"}
+        return [viewed | {"merchandise_id": item, "arrived_at": at(hours=hour)} for item, hour in items_and_hours]
+
+    def totals_after(archive, rows, cut=at(hours=3)):
+        wait_for(handover.hand_over_user_totals(spark, archive, tables.add("app_actions", rows), cut, totals.path, run))
+        return values(totals.read(spark))
+
+    totals = handover.USER_TOTALS.at(work.path("totals"))
+    archive = Tables(tmp_path / "archive").add("app_actions", views((5, 1), (6, 2), (7, 3))).location
+    assert totals_after(archive, views((6, 2), (7, 3))) == [(1, 3, 1, 3, at(hours=1), at(hours=3))]
+    assert values(totals.read(spark, before=1)) == [(1, 2, 0, 2, at(hours=1), at(hours=2))]
+    assert totals_after("/no/longer/needed", views((5, 4), (8, 5))) == [(1, 5, 3, 4, at(hours=1), at(hours=5))]
+    with pytest.raises(ValueError, match="was started with cut"):
+        totals_after(archive, [], at(hours=4))
