@@ -15,28 +15,34 @@ from collections.abc import Iterator
 import numpy as np
 
 from clickmill.llm.batches import chunks
-from clickmill.llm.spill import SpillingQueue, Spool, Tape
+from clickmill.llm.spill import SpillingQueue, Spool, Tape, stable_order
 
 # A suffix in the queue: twice its first symbol, plus one if it was sorted before this scan; its place; how often its
 # first symbol repeats; its common prefix with the suffix before it; and the key of the suffix one place earlier.
 _KEY, _PLACE, _RUN, _COMMON, _EARLIER = range(5)
 _BLOCK = 1 << 16
-_NEVER = np.iinfo(np.int64).max
+_MAX_SYMBOLS = 4 * 10**9
 
 
 def suffix_array(text: np.ndarray, alphabet: int, spool: Spool) -> tuple[np.ndarray, np.ndarray]:
     """Return the places of all suffixes in rising order, and the length of each one's common prefix with the last.
 
-    The symbols of `text` are integers from 0 to below `alphabet`.
+    The symbols of `text` are integers from 0 to below `alphabet`, and there are fewer than 4 billion.
     """
+    if len(text) >= _MAX_SYMBOLS:
+        raise ValueError("the text is too long for a rank and a symbol to share a key; cut it into shards")
     if not len(text):
-        return spool.zeros(0), spool.zeros(0)
+        return np.zeros(0, np.int32), np.zeros(0, np.int32)
     return _induce(text, alphabet, *_sorted_valleys(text, alphabet, spool), spool)
 
 
+def _index_type(text: np.ndarray) -> type:
+    return np.int32 if len(text) < 1 << 29 else np.int64
+
+
 def _valleys(text: np.ndarray, spool: Spool) -> np.ndarray:
     """Return the places after a fall whose next change of symbol is a rise."""
-    found, changes, falls = Tape(spool), np.zeros(0, np.int64), np.zeros(0, bool)
+    found, changes, falls = Tape(spool, _index_type(text)), np.zeros(0, np.int64), np.zeros(0, bool)
     for part in chunks(len(text) - 1, _BLOCK):
         symbols, following = text[part], text[1:][part]
         differ = np.flatnonzero(symbols != following)
@@ -50,12 +56,15 @@ def _sorted_valleys(text: np.ndarray, alphabet: int, spool: Spool) -> tuple[np.n
     """Like `suffix_array`, for the valleys alone."""
     valleys = _valleys(text, spool)
     if len(valleys) < 2:
-        return valleys, spool.zeros(len(valleys))
-    names, name_count, order = _name_stretches(text, alphabet, valleys, spool)
-    shared_names = spool.zeros(len(valleys))
+        return valleys, np.zeros_like(valleys)
+    names = _rank_stretches(text, alphabet, valleys, spool)
+    name_count = _close_gaps(names, spool)
+    order, shared_names, places, common = (spool.zeros(len(valleys), valleys.dtype) for _ in range(4))
     if name_count < len(valleys):
         order, shared_names = suffix_array(names, name_count, spool)
-    places, common = spool.zeros(len(valleys)), spool.zeros(len(valleys))
+    else:
+        for part in chunks(len(valleys), _BLOCK):
+            order[names[part]] = np.arange(part.start, part.stop)
     places[0] = valleys[order[0]]
     for part in chunks(len(valleys) - 1, _BLOCK):
         before, own, shared = order[part], order[1:][part], shared_names[1:][part]
@@ -64,34 +73,54 @@ def _sorted_valleys(text: np.ndarray, alphabet: int, spool: Spool) -> tuple[np.n
     return places, common
 
 
-def _name_stretches(
-    text: np.ndarray, alphabet: int, valleys: np.ndarray, spool: Spool
-) -> tuple[np.ndarray, int, np.ndarray]:
-    """Rank the stretches from each valley to the next. Return the ranks, their count, and the valleys in that order."""
-    numbers, lengths = spool.zeros(len(text)), spool.zeros(len(valleys))
-    for part in chunks(len(valleys), _BLOCK):
-        numbers[valleys[part]] = np.arange(part.start, part.stop) + 1
-        # The last stretch takes in the end of the text, so it equals no other.
-        ends = np.append(valleys[1:][part], len(text))[: part.stop - part.start]
-        lengths[part] = ends + 1 - valleys[part]
-    roughly_sorted, _ = _induce(text, alphabet, valleys, None, spool)
-    names, order, name_count, last = spool.zeros(len(valleys)), Tape(spool), 0, len(valleys) - 1
-    for part in chunks(len(text), _BLOCK):
-        own = numbers[roughly_sorted[part]]
-        own = own[own > 0] - 1
-        if len(own):
-            before = np.append(last, own[:-1])
-            wanted = np.where(lengths[own] == lengths[before], lengths[own], 0)
-            is_new = _common_prefix(text, valleys[before], valleys[own], wanted) < lengths[own]
-            names[own] = name_count + np.cumsum(is_new) - 1
-            name_count, last = name_count + int(is_new.sum()), own[-1]
-            order.append(own)
-    return names, name_count, order.finish()
-
-
-def _common_prefix(text: np.ndarray, one: np.ndarray, other: np.ndarray, most: np.ndarray | int = _NEVER) -> np.ndarray:
+def _rank_stretches(text: np.ndarray, alphabet: int, valleys: np.ndarray, spool: Spool) -> np.ndarray:
+    """Count, for the stretch from each valley to the next, those that are smaller.
+
+    They go through a queue again and again, keyed by their rank so far and as many further symbols as fit.
+    """
+    ranks, bits, over = spool.zeros(len(valleys), valleys.dtype), (alphabet + 1).bit_length(), alphabet + 1
+    width = (63 - len(valleys).bit_length()) // bits
+    unfinished, depth = range(len(valleys)), 0
+    while len(unfinished):
+        queue = SpillingQueue(spool, np.int64, columns=2)
+        for part in chunks(len(unfinished), _BLOCK):
+            own = unfinished[part] if depth else np.arange(part.start, part.stop)
+            keys, starts = ranks[own].astype(np.int64), valleys[own] + depth
+            lasts = np.where(own + 1 < len(valleys), valleys.take(own + 1, mode="clip"), len(text))
+            for places in (starts + step for step in range(width)):
+                # The end of the text precedes all symbols. A stretch that is over goes on rising, so it follows all.
+                symbols = (text.take(places, mode="clip").astype(np.int64) + 1) * (places < len(text))
+                keys = keys << bits | np.where(places > lasts, over, symbols)
+            queue.push(np.column_stack([keys, own]))
+        going_on, last_key, passed, group, subgroup = Tape(spool, valleys.dtype), -1, 0, [0], [0]
+        while len(queue.peek()):
+            keys, own = queue.pop(len(queue.peek())).T
+            places, former = passed + np.arange(len(keys)), np.append(last_key, keys) >> bits * width
+            group = np.maximum.accumulate(np.where(np.diff(former), places, group[-1]))
+            subgroup = np.maximum.accumulate(np.where(np.diff(keys, prepend=last_key), places, subgroup[-1]))
+            ranks[own] = former[1:] + subgroup - group
+            going_on.append(own[keys % (1 << bits) != over])
+            last_key, passed = keys[-1], passed + len(keys)
+        unfinished, depth = going_on.finish(), depth + width
+    return ranks
+
+
+def _close_gaps(ranks: np.ndarray, spool: Spool) -> int:
+    """Renumber `ranks` from 0 without gaps, and return how many different ones there are."""
+    numbers, count = spool.zeros(len(ranks), ranks.dtype), 0
+    for part in chunks(len(ranks), _BLOCK):
+        numbers[ranks[part]] = 1
+    for part in chunks(len(ranks), _BLOCK):
+        numbers[part] = count + np.cumsum(numbers[part])
+        count = int(numbers[part.stop - 1])
+    for part in chunks(len(ranks), _BLOCK):
+        ranks[part] = numbers[ranks[part]] - 1
+    return count
+
+
+def _common_prefix(text: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
     """Compare pairs of suffixes symbol by symbol. Only for pairs that soon differ."""
-    room = np.minimum(len(text) - np.maximum(one, other), most)
+    room = len(text) - np.maximum(one, other)
     common, equal, step = np.zeros(len(one), np.int64), np.flatnonzero(room > 0), 0
     while len(equal):
         equal = equal[text[one[equal] + step] == text[other[equal] + step]]
@@ -102,26 +131,26 @@ def _common_prefix(text: np.ndarray, one: np.ndarray, other: np.ndarray, most: n
 
 
 def _induce(
-    text: np.ndarray, alphabet: int, valleys: np.ndarray, common: np.ndarray | None, spool: Spool
+    text: np.ndarray, alphabet: int, valleys: np.ndarray, common: np.ndarray, spool: Spool
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Order all suffixes given the order of the valleys. Without their `common` prefixes, none are worked out."""
-    upwards = _Scan(text, alphabet, spool, descending=False, measures=common is not None)
+    """Order all suffixes given the order and the `common` prefixes of the valleys."""
+    upwards = _Scan(text, alphabet, spool, descending=False)
     # The end of the text is the smallest suffix, and sends in the last symbol.
     upwards.push(np.array([len(text) - 1]), 1, 0, is_sorted=False)
     for part in chunks(len(valleys), _BLOCK):
         runs = _common_prefix(text, valleys[part], valleys[part] + 1) + 1
-        upwards.push(valleys[part], runs, 0 if common is None else common[part], is_sorted=True)
-    falling = Tape(spool, columns=3)
+        upwards.push(valleys[part], runs, common[part], is_sorted=True)
+    falling = Tape(spool, valleys.dtype, columns=3)
     for suffixes in upwards:
-        falling.append(suffixes[suffixes[:, _KEY] & 1 == 0, _PLACE:_EARLIER])
+        falling.append(suffixes.compress(suffixes[:, _KEY] & 1 == 0, axis=0)[:, _PLACE:_EARLIER])
     falling.append(np.zeros((1, 3)))
 
     # Turning an order around makes each common prefix that of the neighbour.
-    downwards = _Scan(text, alphabet, spool, descending=True, measures=common is not None)
+    downwards = _Scan(text, alphabet, spool, descending=True)
     places, runs, shared = falling.finish()[::-1].T
     for part in chunks(len(places) - 1, _BLOCK):
         downwards.push(places[1:][part], runs[1:][part], shared[part], is_sorted=True)
-    order, prefixes = Tape(spool), Tape(spool)
+    order, prefixes = Tape(spool, valleys.dtype), Tape(spool, valleys.dtype)
     for suffixes in downwards:
         order.append(suffixes[:, _PLACE])
         prefixes.append(suffixes[:, _COMMON])
@@ -132,13 +161,14 @@ def _induce(
 class _Scan:
     """One pass over the suffixes in order, in which each induces the one before it unless that is already past."""
 
-    def __init__(self, text: np.ndarray, alphabet: int, spool: Spool, *, descending: bool, measures: bool) -> None:
+    def __init__(self, text: np.ndarray, alphabet: int, spool: Spool, *, descending: bool) -> None:
         self._text, self._alphabet, self._descending = text, alphabet, descending
-        self._queue = SpillingQueue(spool, columns=5)
-        self._prefixes = _Prefixes(alphabet, spool) if measures else None
+        self._type = _index_type(text)
+        self._queue = SpillingQueue(spool, self._type, columns=5)
+        self._prefixes = _Prefixes(spool.zeros(alphabet, self._type))
 
     def push(self, places: np.ndarray, runs: np.ndarray | int, common: np.ndarray | int, *, is_sorted: bool) -> None:
-        rows = np.empty((len(places), 5), np.int64)
+        rows = np.empty((len(places), 5), self._type)
         rows[:, _KEY] = self._keys(places) + is_sorted
         rows[:, _PLACE], rows[:, _RUN], rows[:, _COMMON] = places, runs, common
         rows[:, _EARLIER] = np.where(places > 0, self._keys(places - 1), -1)
@@ -147,20 +177,21 @@ class _Scan:
     def __iter__(self) -> Iterator[np.ndarray]:
         while len(front := self._queue.peek()):
             # All suffixes can leave together up to the first that one of their induced ones has to precede.
-            induces = front[:, _EARLIER] >= front[:, _KEY]
-            lowest_induced = np.minimum.accumulate(np.where(induces, front[:, _EARLIER], _NEVER))
-            suffixes = self._queue.pop(1 + np.count_nonzero(lowest_induced[:-1] >= front[1:, _KEY]))
-            chosen = np.flatnonzero(induces[: len(suffixes)])
-            chosen = chosen[np.argsort(suffixes[chosen, _EARLIER], kind="stable")]
-            common = self._prefixes.advance(suffixes, chosen) if self._prefixes else 0
+            keys, earlier = front[:, _KEY].copy(), front[:, _EARLIER].copy()
+            induces = earlier >= keys
+            lowest_induced = np.minimum.accumulate(np.where(induces, earlier, 2 * self._alphabet))
+            suffixes = self._queue.pop(1 + np.count_nonzero(lowest_induced[:-1] >= keys[1:]))
+            (chosen,) = induces[: len(suffixes)].nonzero()
+            chosen = chosen.take(stable_order(earlier.take(chosen)))
+            common = self._prefixes.advance(suffixes, chosen)
             sources = suffixes.take(chosen, axis=0)
-            runs = np.where(sources[:, _EARLIER] == sources[:, _KEY], sources[:, _RUN] + 1, 1)
+            runs = sources[:, _RUN] * (sources[:, _EARLIER] == sources[:, _KEY]) + 1
             self.push(sources[:, _PLACE] - 1, runs, common, is_sorted=False)
             yield suffixes
 
     def _keys(self, places: np.ndarray) -> np.ndarray:
-        symbols = self._text[places].astype(np.int64)
-        return 2 * (self._alphabet - 1 - symbols if self._descending else symbols)
+        keys = np.multiply(self._text.take(places), 2, dtype=self._type)
+        return 2 * (self._alphabet - 1) - keys if self._descending else keys
 
 
 class _Prefixes:
@@ -170,31 +201,32 @@ class _Prefixes:
     the least common prefix among all suffixes that left the queue between their sources.
     """
 
-    def __init__(self, alphabet: int, spool: Spool) -> None:
+    def __init__(self, zero_for_each_symbol: np.ndarray) -> None:
         self._passed = 0
-        self._last = np.full((1, 5), -2)
-        self._after_last_source = spool.zeros(alphabet)
+        self._after_last_source = zero_for_each_symbol
+        self._last = np.full((1, 5), -2, zero_for_each_symbol.dtype)
         # The ranks and values of the common prefixes so far that are less than all later ones.
-        self._low_ranks, self._lows = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self._low_ranks, self._lows = np.zeros(0, np.int64), zero_for_each_symbol[:0]
 
     def advance(self, suffixes: np.ndarray, sources: np.ndarray) -> np.ndarray:
         """Settle the common prefixes of the next `suffixes`. Return those induced by `sources`, ordered by symbol."""
         # A suffix whose key differs from its neighbour's shares a run of their first symbol at most.
-        before = np.concatenate([self._last, suffixes[:-1]])
-        keys, keys_before = suffixes[:, _KEY], before[:, _KEY]
-        runs = np.minimum(suffixes[:, _RUN], before[:, _RUN]) * (keys >> 1 == keys_before >> 1)
-        suffixes[:, _COMMON] = np.where(keys == keys_before, suffixes[:, _COMMON], runs)
-
-        symbols, after = suffixes[sources, _EARLIER] >> 1, self._passed + sources + 1
-        since, repeats = self._after_last_source[symbols], symbols[1:] == symbols[:-1]
-        since[1:][repeats] = after[:-1][repeats]
-        np.maximum.at(self._after_last_source, symbols, after)
+        known = np.concatenate([self._last, suffixes])
+        (seams,) = (known[:-1, _KEY] != suffixes[:, _KEY]).nonzero()
+        before, own = known.take(seams, axis=0), suffixes.take(seams, axis=0)
+        is_same_symbol = own[:, _KEY] >> 1 == before[:, _KEY] >> 1
+        suffixes[seams, _COMMON] = np.minimum(own[:, _RUN], before[:, _RUN]) * is_same_symbol
+
+        symbols, after = suffixes[:, _EARLIER].take(sources) >> 1, sources + (self._passed + 1)
+        since = self._after_last_source.take(symbols)
+        np.copyto(since[1:], after[:-1], where=symbols[1:] == symbols[:-1])
+        np.maximum.at(self._after_last_source, symbols, after.astype(since.dtype))
         values = np.concatenate([self._lows, suffixes[:, _COMMON]])
-        ranks = np.concatenate([self._low_ranks, self._passed + np.arange(len(suffixes))])
-        starts = np.searchsorted(self._low_ranks, since) + np.maximum(since - self._passed, 0)
-        induced = 1 + _range_minima(values, starts, len(self._lows) + sources + 1)
+        starts = self._low_ranks.searchsorted(since) + np.maximum(since - self._passed, 0)
+        induced = 1 + _range_minima(values, starts, sources + (len(self._lows) + 1))
 
-        is_low = np.append(values[:-1] < np.minimum.accumulate(values[::-1])[-2::-1], True)
+        ranks = np.concatenate([self._low_ranks, np.arange(self._passed, self._passed + len(suffixes))])
+        is_low = np.concatenate([values[:-1] < np.minimum.accumulate(values[::-1])[-2::-1], [True]])
         self._low_ranks, self._lows = ranks[is_low], values[is_low]
         self._passed, self._last = self._passed + len(suffixes), suffixes[-1:]
         return induced
@@ -208,4 +240,5 @@ def _range_minima(values: np.ndarray, starts: np.ndarray, stops: np.ndarray) ->
         half = 1 << (level - 1)
         np.minimum(table[level - 1, :-half], table[level - 1, half:], out=table[level, :-half])
     levels = np.frexp(stops - starts)[1] - 1
-    return np.minimum(table[levels, starts], table[levels, stops - (1 << levels)]).astype(np.int64)
+    rows = levels * len(values)
+    return np.minimum(table.take(rows + starts), table.take(rows + stops - (1 << levels))).astype(values.dtype)

@@ -8,8 +8,8 @@ from typing import BinaryIO
 
 import numpy as np
 
-# The rows that the queue reads from one run at a time.
-_BLOCK_ROWS = 2048
+# The most rows that the queue reads from one run at a time.
+_BLOCK_ROWS = 1 << 14
 
 
 @dataclass(frozen=True)
@@ -20,7 +20,7 @@ class Spool:
     """
 
     folder: str | None = None
-    memory_bytes: int = 16 << 20
+    memory_bytes: int = 32 << 20
 
     def spills(self, size: int) -> bool:
         return self.folder is not None and size > self.memory_bytes
@@ -28,7 +28,7 @@ class Spool:
     def new_file(self) -> BinaryIO:
         return tempfile.TemporaryFile(dir=self.folder)
 
-    def zeros(self, length: int, dtype: type = np.int64) -> np.ndarray:
+    def zeros(self, length: int, dtype: type) -> np.ndarray:
         if not self.spills(length * np.dtype(dtype).itemsize):
             return np.zeros(length, dtype)
         with self.new_file() as file:
@@ -38,7 +38,7 @@ class Spool:
 class Tape:
     """An array that is written block by block. With `columns`, its blocks are tables."""
 
-    def __init__(self, spool: Spool, dtype: type = np.int64, columns: int | None = None) -> None:
+    def __init__(self, spool: Spool, dtype: type, columns: int | None = None) -> None:
         self._spool = spool
         self._empty = np.zeros((0, columns) if columns else 0, dtype)
         self._blocks: list[np.ndarray] = []
@@ -70,16 +70,18 @@ class SpillingQueue:
     spool. Only a block from the head of each run is in use at a time.
     """
 
-    def __init__(self, spool: Spool, columns: int) -> None:
+    def __init__(self, spool: Spool, dtype: type, columns: int) -> None:
         self._spool = spool
-        self._front = np.zeros((0, columns), np.int64)
+        self._front = np.zeros((0, columns), dtype)
+        # Rows that are pushed early are sorted into the front, so it holds only a few times what is popped at once.
+        self._bulk = _BLOCK_ROWS
         self._runs: list[np.ndarray] = []
         self._pending: list[np.ndarray] = []
         self._pending_bytes = 0
 
     def push(self, rows: np.ndarray) -> None:
         if len(self._front) and (is_early := rows[:, 0] < self._front[-1, 0]).any():
-            self._front, rows = _merged([self._front, rows[is_early]]), rows[~is_early]
+            self._front, rows = _merged([self._front, rows.compress(is_early, 0)]), rows.compress(~is_early, 0)
         self._pending.append(rows)
         self._pending_bytes += rows.nbytes
         if self._pending_bytes > self._spool.memory_bytes:
@@ -89,11 +91,12 @@ class SpillingQueue:
         """Return some of the lowest rows in order; none only if the queue is empty."""
         if not len(self._front):
             self._refill()
-        return self._front[: 2 * _BLOCK_ROWS]
+        return self._front[: 2 * self._bulk]
 
     def pop(self, count: int) -> np.ndarray:
         """Take the first `count` of the rows that `peek` showed."""
         rows, self._front = self._front[:count], self._front[count:]
+        self._bulk = min((3 * self._bulk + 2 * count) // 4 + 1, _BLOCK_ROWS)
         return rows
 
     def _seal(self) -> None:
@@ -104,7 +107,7 @@ class SpillingQueue:
             parts.insert(0, self._runs.pop())
         run = _merged(parts)
         if self._spool.spills(size):
-            tape = Tape(self._spool, columns=run.shape[1])
+            tape = Tape(self._spool, run.dtype, run.shape[1])
             tape.append(run)
             run = tape.finish()
         self._runs.append(run)
@@ -114,16 +117,28 @@ class SpillingQueue:
         """Take from every run the rows that precede the first row of any run's second block."""
         if self._pending:
             self._seal()
-        ends = [(run[_BLOCK_ROWS - 1, 0], age) for age, run in enumerate(self._runs) if len(run) > _BLOCK_ROWS]
-        bound, bounding = min(ends, default=(np.iinfo(np.int64).max, len(self._runs)))
+        row_bytes = self._front.itemsize * self._front.shape[1]
+        block = min(self._spool.memory_bytes // (row_bytes * max(len(self._runs), 1)) + 1, self._bulk)
+        ends = [(run[block - 1, 0], age) for age, run in enumerate(self._runs) if len(run) > block]
+        bound, bounding = min(ends, default=(np.iinfo(self._front.dtype).max, len(self._runs)))
         heads, rests = [self._front], []
         for age, run in enumerate(self._runs):
-            count = np.searchsorted(run[:_BLOCK_ROWS, 0], bound, "right" if age <= bounding else "left")
+            count = run[:block, 0].searchsorted(bound, "right" if age <= bounding else "left")
             heads.append(run[:count])
             rests.append(run[count:])
         self._front, self._runs = _merged(heads), [rest for rest in rests if len(rest)]
 
 
+def stable_order(keys: np.ndarray) -> np.ndarray:
+    """Like a stable `argsort`. Keys of 32 bits are sorted with their places attached, which is several times faster."""
+    if keys.itemsize > 4:
+        return keys.argsort(kind="stable")
+    packed = keys.astype(np.int64) << 32
+    packed |= np.arange(len(keys))
+    packed.sort()
+    return packed & 0xFFFFFFFF
+
+
 def _merged(parts: list[np.ndarray]) -> np.ndarray:
     rows = np.concatenate(parts)
-    return rows.take(np.argsort(rows[:, 0], kind="stable"), axis=0)
+    return rows.take(stable_order(rows[:, 0]), axis=0)

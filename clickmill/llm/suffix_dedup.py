@@ -3,13 +3,12 @@
 A byte is repeated if it lies in a window of `min_bytes` that also starts earlier: in a document with a smaller id, or
 before it in its own. Windows never cross documents. The work is cut so that no task needs more than its shard:
 
-1. Texts are cut into fragments such that equal windows have the same anchor. A fragment whose anchor occurs nowhere
-   else cannot repeat, so only anchors are shuffled until that is known.
-2. Fragments with the very same bytes are combined into their first one, before the shuffle.
-3. The rest is sharded by anchor. A shard's suffix array, built by external induced sorting, shows its equal windows.
-   An anchor that too many different fragments share is first split up by cutting those again with longer anchors.
-
-Hashes only route and rule out. A byte is removed only after equal bytes were seen.
+1. Texts are cut into fragments such that equal windows have the same anchor.
+2. Copies of a fragment are combined into the first one, by its anchor and a 64-bit digest. A fragment that is then
+   alone with its anchor can repeat nothing. No text is shuffled for this.
+3. All other fragments are sharded by anchor. A shard's suffix array and common prefixes, built by external induced
+   sorting, show its equal windows. An anchor that too many fragments share is first split up, by cutting those again
+   with longer anchors.
 """
 
 from __future__ import annotations
@@ -25,8 +24,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
-from clickmill.llm.batches import binaries, by_bytes, chunks, flat, offsets_of, owners_of, ranges
+from clickmill.llm.batches import binaries, by_bytes, chunks, flat, numbered, offsets_of, owners_of, ranges
 from clickmill.llm.corpus import IDENTITY, identity, releasing_shuffles, text_bytes, whole_rows
 from clickmill.llm.fragments import cut_fragments
 from clickmill.llm.induced_sort import suffix_array
@@ -39,7 +39,7 @@ _PLACE = [*IDENTITY, "start"]
 _PLACE_SCHEMA = "doc_key long, text_key long, start long"
 _FRAGMENTS_AT_ONCE = 1 << 13
 _SUFFIXES_AT_ONCE = 1 << 18
-_ANCHOR_BATCH_BYTES = 16 << 20
+_ANCHOR_BATCH_BYTES = 8 << 20
 
 
 @dataclass(frozen=True)
@@ -55,9 +55,9 @@ class SuffixDedup:
     """
 
     min_bytes: int = 100
-    shard_bytes: int = 16 << 20
+    shard_bytes: int = 2 << 20
     crowd: int = 512
-    memory_bytes: int = 8 << 20
+    memory_bytes: int = 32 << 20
     spill_folder: str | None = None
 
     def __post_init__(self) -> None:
@@ -86,10 +86,12 @@ class SuffixDedup:
         """Return the identity and the rising, maximal `spans` of each document that has repeated bytes."""
         spark = docs.sparkSession
         texts = docs.select(*identity(), F.lit(0).cast("long").alias("start"), text_bytes().alias("text"))
-        anchor_lengths = sorted({math.ceil(self.min_bytes * share) for share in (0.32, 0.75, 1)})
+        anchor_lengths = sorted({math.ceil(self.min_bytes * share) for share in (0.5, 0.8, 1)})
         with scratch(spark, "suffix_shards") as work, releasing_shuffles(spark):
-            spool, found = Spool(self.spill_folder or _mounted_folder(work), self.memory_bytes), []
-            passages = texts.join(work.save(self._starts_of_shared_anchors(texts, anchor_lengths[0])), IDENTITY)
+            spool = Spool(self.spill_folder or _mounted_folder(work), self.memory_bytes)
+            shared = work.save(self._shared_anchors(texts, anchor_lengths[0]))
+            found = [shared.select(*IDENTITY, F.inline("copies"))]
+            passages = texts.join(shared.where("size(wanted) > 0").drop("copies"), IDENTITY)
             for anchor_bytes in anchor_lengths:
                 fragments = work.save(self._fragments(passages, anchor_bytes))
                 firsts, copies = _combine_copies(fragments, work)
@@ -100,24 +102,32 @@ class SuffixDedup:
                 passages = crowded.select(*_PLACE, "text", F.lit(None).cast("array<long>").alias("wanted"))
             return Workspace(spark, "repeated_spans").save(_merged(reduce(DataFrame.unionByName, found)))
 
-    def _starts_of_shared_anchors(self, texts: DataFrame, anchor_bytes: int) -> DataFrame:
-        """List, by document, the `wanted` starts of the fragments whose anchor is that of another fragment too.
-
-        Only a batch's first fragment with an anchor goes to that anchor's task. Later ones are known to share it and
-        are salted, so a passage that many documents have overloads no task.
-        """
+    def _shared_anchors(self, texts: DataFrame, anchor_bytes: int) -> DataFrame:
+        """List, by document, the spans of fragments that are `copies`, and the starts of those `wanted` in a shard."""
 
-        def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in by_bytes(batches, _ANCHOR_BATCH_BYTES):
-                cut = cut_fragments(batch["text"], self.min_bytes, anchor_bytes)
-                salts = np.arange(1, len(cut.anchors) + 1, dtype=np.int32)
-                salts[np.unique(cut.anchors, return_index=True)[1]] = 0
-                owners = batch.select(IDENTITY).take(cut.owners).columns
-                yield pa.record_batch([*owners, cut.starts, cut.anchors, salts], [*_PLACE, "anchor", "salt"])
-
-        found = texts.mapInArrow(anchors, f"{_PLACE_SCHEMA}, anchor long, salt int")
-        counted = found.withColumn("batches", F.count("*").over(Window.partitionBy("anchor", "salt")))
-        return counted.where("salt > 0 OR batches > 1").groupBy(*IDENTITY).agg(F.collect_list("start").alias("wanted"))
+                yield _described_fragments(batch, self.min_bytes, anchor_bytes)
+
+        schema = f"{_PLACE_SCHEMA}, length int, anchor long, digest long, salt int, is_copy boolean, is_mixed boolean"
+        anchor, place = Window.partitionBy("anchor", "salt"), F.struct(*_PLACE)
+        shared = texts.mapInArrow(describe, schema).withColumn("batches", F.count("*").over(anchor))
+        in_order = anchor.orderBy("digest", *_PLACE)
+        whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        follows_equal = F.lag("digest").over(in_order).eqNullSafe(F.col("digest"))
+        has_rival = F.max("is_mixed").over(whole) | (F.min("digest").over(whole) < F.max("digest").over(whole))
+        judged = shared.where("batches > 1 OR is_copy OR is_mixed").withColumns(
+            {"is_copy": F.col("is_copy") | follows_equal & (F.lag(place).over(in_order) < place), "is_mixed": has_rival}
+        )
+        return (
+            judged.where("is_copy OR is_mixed")
+            .repartition(*IDENTITY)
+            .groupBy(*IDENTITY)
+            .agg(
+                F.expr("collect_list(struct(start, start + length AS stop)) FILTER (WHERE is_copy) AS copies"),
+                F.expr("collect_list(start) FILTER (WHERE NOT is_copy) AS wanted"),
+            )
+        )
 
     def _fragments(self, passages: DataFrame, anchor_bytes: int) -> DataFrame:
         """Cut out the fragments that start at a passage's `wanted` places, or all if that is null."""
@@ -138,17 +148,20 @@ class SuffixDedup:
 
         return passages.mapInArrow(fragments, f"{_PLACE_SCHEMA}, anchor long, text binary")
 
-    def _contested(self, firsts: DataFrame, may_split: bool, work: Workspace) -> tuple[DataFrame, int, DataFrame | None]:
+    def _contested(
+        self, firsts: DataFrame, may_split: bool, work: Workspace
+    ) -> tuple[DataFrame, int, DataFrame | None]:
         """Return the distinct fragments that share an anchor and their count; apart, any with a crowded anchor."""
         is_crowded = (F.col("count") > self.crowd) & F.lit(may_split)
         shared = firsts.groupBy("anchor").count().where("count > 1").select("anchor", is_crowded.alias("is_crowded"))
         shared, anchors = work.save_counted(shared, count="true")
         marked = lookup_join(firsts, shared, ["anchor"], "inner", dimension_rows=anchors["count"])
         marked, counts = work.save_counted(marked, crowded="is_crowded", other="NOT is_crowded")
-        return marked.where("NOT is_crowded"), counts["other"], marked.where("is_crowded") if counts["crowded"] else None
+        crowded = marked.where("is_crowded") if counts["crowded"] else None
+        return marked.where("NOT is_crowded"), counts["other"], crowded
 
     def _repeats_by_shard(self, fragments: DataFrame, count: int, spool: Spool) -> DataFrame:
-        needed = math.ceil(2 * self.min_bytes * count / self.shard_bytes)
+        needed = math.ceil(self.min_bytes * count / self.shard_bytes)
         shards = fragments.repartition(max(needed, fragments.sparkSession.sparkContext.defaultParallelism), "anchor")
 
         def repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -166,6 +179,29 @@ def _mounted_folder(work: Workspace) -> str | None:
     return urlparse(folder.qualified).path
 
 
+def _described_fragments(batch: pa.RecordBatch, window: int, anchor_bytes: int) -> pa.RecordBatch:
+    """Describe a batch's fragments, and what the batch alone shows: which is a copy, and whose anchor is mixed.
+
+    One fragment stands for each anchor and goes to that anchor's task. All others are settled, and are salted so
+    that a passage which many documents have overloads no task.
+    """
+    _, documents = np.unique(np.column_stack(batch.select(IDENTITY).columns), axis=0, return_index=True)
+    batch = batch.take(documents)
+    (data, offsets), cut = flat(batch["text"]), cut_fragments(batch["text"], window, anchor_bytes)
+    places = offsets[cut.owners] + cut.starts
+    contents = map(data.tobytes().__getitem__, map(slice, places.tolist(), (places + cut.lengths).tolist()))
+    digests = np.fromiter(map(xxh3_64_intdigest, contents), np.uint64).view(np.int64)
+    _, leaders, anchors = np.unique(cut.anchors, return_index=True, return_inverse=True)
+    salts, is_copy = np.arange(1, len(places) + 1, dtype=np.int32), np.ones(len(places), bool)
+    salts[leaders] = 0
+    originals = np.unique(anchors << 32 | numbered(digests)[1], return_index=True)[1]
+    is_copy[originals] = False
+    is_mixed = np.bincount(anchors[originals], minlength=len(leaders))[anchors] > 1
+    owners = batch.select(IDENTITY).take(cut.owners).columns
+    columns = [*owners, cut.starts, cut.lengths.astype(np.int32), cut.anchors, digests, salts, is_copy, is_mixed]
+    return pa.record_batch(columns, [*_PLACE, "length", "anchor", "digest", "salt", "is_copy", "is_mixed"])
+
+
 def _combine_copies(fragments: DataFrame, work: Workspace) -> tuple[DataFrame, DataFrame]:
     """Return the first of all fragments with the same bytes, and the spans of the others."""
     grouped = fragments.groupBy("anchor", "text").agg(F.min(F.struct(*_PLACE)).alias("place"))
@@ -176,7 +212,7 @@ def _combine_copies(fragments: DataFrame, work: Workspace) -> tuple[DataFrame, D
 
 def _repeats_in_shard(batches: Iterator[pa.RecordBatch], window: int, spool: Spool) -> Iterator[pa.RecordBatch]:
     """Yield the spans of repeated windows in fragments that come in the order of the corpus."""
-    text, layout, size = Tape(spool, np.uint8), Tape(spool, columns=len(_PLACE) + 2), 0
+    text, layout, size = Tape(spool, np.uint8), Tape(spool, np.int64, len(_PLACE) + 2), 0
     is_window = Tape(spool, np.bool_)
     for batch in batches:
         data, offsets = flat(batch["text"])
@@ -196,7 +232,9 @@ def _repeats_in_shard(batches: Iterator[pa.RecordBatch], window: int, spool: Spo
         yield pa.record_batch([*(key[owners] for key in keys), starts, starts + lengths], [*_PLACE, "stop"])
 
 
-def _later_windows(order: np.ndarray, common: np.ndarray, is_window: np.ndarray, window: int, spool: Spool) -> np.ndarray:
+def _later_windows(
+    order: np.ndarray, common: np.ndarray, is_window: np.ndarray, window: int, spool: Spool
+) -> np.ndarray:
     """Mark all windows but the first in each run of suffixes that agree for the length of a window."""
     is_repeat, open_first = spool.zeros(len(order), np.bool_), np.zeros(0, np.int64)
     for part in chunks(len(order), _SUFFIXES_AT_ONCE):
