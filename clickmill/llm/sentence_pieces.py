@@ -134,7 +134,7 @@ class PieceModel:
 
 
 class SentencePieces:
-    """Column functions for the model in a file. Only this process reads the file; a model it can't follow is refused."""
+    """Column functions for the model in a file, which executors need not have. Other kinds of model are refused."""
 
     def __init__(self, spark: SparkSession, model_file: Path) -> None:
         content = model_file.read_bytes()
@@ -151,6 +151,21 @@ class SentencePieces:
 
         return text_function(prepare, "array<int>")(valid_text(text))
 
+    def round_trip(self, text: Column | str, begin: bool = False, end: bool = False) -> Column:
+        """Return a struct of a text's `ids` and those as `decoded`. Unlike two steps, that takes one Python worker."""
+        content = self._content
+
+        def prepare():
+            model = PieceModel(content.value)
+
+            def there_and_back(texts: pa.Array) -> pa.Array:
+                ids = model.encode(texts, begin, end)
+                return pa.StructArray.from_arrays([ids, model.decode(ids)], ["ids", "decoded"])
+
+            return there_and_back
+
+        return text_function(prepare, "ids array<int>, decoded string")(valid_text(text))
+
     def decode(self, ids: Column | str) -> Column:
         """Return the text of an array of ids. Null ids are skipped, and a null array gives an empty text."""
         content = self._content
