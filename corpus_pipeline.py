@@ -14,7 +14,7 @@ from clickmill.llm.decontamination import Decontamination
 from clickmill.llm.pieces import tokenizer_file
 from clickmill.llm.quality import drop_repetitive
 from clickmill.llm.queries import PIECE_MODEL
-from clickmill.llm.sentence_pieces import SentencePieces, encode_documents
+from clickmill.llm.sentence_pieces import SentencePieces
 from clickmill.llm.simhash import SimHash
 from clickmill.llm.suffix_dedup import SuffixDedup
 from clickmill.workspace import Workspace
@@ -46,8 +46,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def encode_pieces(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Return `doc_id`, the SentencePiece `ids` with an end id, `n_tokens`, and a digest of the ids as decoded."""
     pieces = SentencePieces(spark, tokenizer_file(PIECE_MODEL))
-    return encode_documents(docs, pieces).select(
-        "*", F.size("ids").cast("long").alias("n_tokens"), F.sha2(pieces.decode("ids"), 256).alias("decoded_sha256")
+    return docs.select("doc_id", pieces.round_trip("text", end=True).alias("pieces")).selectExpr(
+        "doc_id", "pieces.ids", "bigint(size(pieces.ids)) AS n_tokens", "sha2(pieces.decoded, 256) AS decoded_sha256"
     )
 
 
