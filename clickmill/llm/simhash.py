@@ -111,7 +111,7 @@ class SimHash:
         ones = variants.where("NOT is_set OR is_first").selectExpr(*_BUCKET, "fingerprint AS one", "is_set AS was_set")
         others = variants.where("is_set OR is_first").selectExpr(*_BUCKET, "fingerprint AS other", "is_set")
         pairs = ones.join(others.hint("merge"), _BUCKET).where("IF(was_set = is_set, one < other, is_set)")
-        return pairs.where(f"bit_count(one ^ other) <= {self.max_distance}").select("one", "other")
+        return pairs.where(f"bit_count(one ^ other) BETWEEN 1 AND {self.max_distance}").select("one", "other")
 
     def _fingerprints(self, texts: pa.Array) -> pa.Array:
         majorities = np.zeros((len(texts), _BITS), bool)
@@ -129,10 +129,11 @@ class SimHash:
 
 
 def _segments(members: DataFrame, count: int) -> DataFrame:
-    """Deal the bits outside the mask `known` to `count` masks `bits`. `segment` is one of them together with `known`."""
+    """Deal the bits outside the mask `known` to `count` masks `bits`. `segment` joins one of those with `known`."""
     free = f"filter(transform(sequence(0, {_BITS - 1}), n -> shiftleft(1L, n)), bit -> bit & known = 0)"
     dealt = f"aggregate(filter(free, (bit, n) -> n % {count} = number), 0L, (bits, bit) -> bits | bit)"
-    numbered = members.selectExpr("*", f"{free} AS free").selectExpr("*", f"explode(sequence(0, {count - 1})) AS number")
+    with_free = members.selectExpr("*", f"{free} AS free")
+    numbered = with_free.selectExpr("*", f"explode(sequence(0, {count - 1})) AS number")
     segments = numbered.selectExpr("fingerprint", "known", f"{dealt} AS bits")
     return segments.selectExpr("fingerprint", "bits", "known | bits AS segment")
 
