@@ -229,11 +229,12 @@ def _fit_margin(examples: np.ndarray, signs: np.ndarray, cost: float) -> np.ndar
 def _fit_curve(inputs: np.ndarray, is_toxic: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """Fit a logistic curve to Platt's softened labels, which keep it from becoming a step."""
     targets = np.where(is_toxic, 1 - 1 / (is_toxic.sum() + 2), 1 / ((~is_toxic).sum() + 2))
-    curve = np.zeros(inputs.shape[1])
+    # All weights but the last are drawn towards 0, so that evidence which never varied in training counts for nothing.
+    curve, penalty = np.zeros(inputs.shape[1]), np.diag([*np.ones(inputs.shape[1] - 1), 1e-6])
     for _ in range(_NEWTON_STEPS):
         chances = _logistic(inputs @ curve)
-        curvature = (inputs.T * weights * chances * (1 - chances)) @ inputs + 1e-6 * np.eye(len(curve))
-        step = np.linalg.solve(curvature, inputs.T @ (weights * (targets - chances)))
+        curvature = (inputs.T * weights * chances * (1 - chances)) @ inputs + penalty
+        step = np.linalg.solve(curvature, inputs.T @ (weights * (targets - chances)) - penalty @ curve)
         curve += step / max(np.abs(step).max() / 2, 1)
     return curve
 

@@ -23,12 +23,14 @@ LABELS = "doc_id long, toxic int"
 def labelled_texts():
     chance = random.Random(1)
     insults = [chance.choice(INSULTS) if number % 4 == 0 else "" for number in range(240)]
-    return [(f"{prose(n, 9)}. {prose(-n, 4)} {insult} {prose(n + 999, 5)}.", bool(insult)) for n, insult in enumerate(insults)]
+    texts = (f"{prose(n, 9)}. {prose(-n, 4)} {insult} {prose(n + 999, 5)}." for n, insult in enumerate(insults))
+    return list(zip(texts, map(bool, insults), strict=True))
 
 
 @pytest.fixture(scope="module")
 def model():
-    texts, is_toxic = zip(*labelled_texts(), strict=True)
+    long_and_clean = [(prose(2000 + number, 2000), False) for number in range(10)]
+    texts, is_toxic = zip(*labelled_texts(), *long_and_clean, strict=True)
     return SvmTraining(landmarks=32).fit(pa.array(texts), np.array(is_toxic), np.ones(len(texts)))
 
 
