@@ -73,13 +73,15 @@ class Decontamination:
         texts = docs.select("doc_id", *identity(), valid_text().alias("text"))
         items = benchmark.select("item_id", valid_text().alias("text"))
         fields = [*texts.drop("text").schema, items.schema["item_id"], *T.StructType.fromDDL(_MATCH_SCHEMA)]
-        return reduce(DataFrame.union, (self._scan(texts, block, T.StructType(fields)) for block in self._blocks(items)))
+        scans = (self._scan(texts, block, T.StructType(fields)) for block in self._blocks(items))
+        return reduce(DataFrame.union, scans)
 
     def drop_contaminated(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         """Return, unchanged, the rows that hold no item."""
         found = self.matches(docs, benchmark).select(*IDENTITY).distinct()
         found, counts = Workspace(docs.sparkSession, "contaminated").save_counted(found, docs="true")
-        return lookup_join(whole_rows(docs), found, IDENTITY, "left_anti", dimension_rows=counts["docs"]).select("row.*")
+        clean = lookup_join(whole_rows(docs), found, IDENTITY, "left_anti", dimension_rows=counts["docs"])
+        return clean.select("row.*")
 
     def window_size(self, item_words: int) -> int:
         """Return the largest size on the ladder that fits into what a match must keep of an item with changed ends."""

@@ -69,11 +69,12 @@ def _coordinate(docs: DataFrame, dimension: Column | str) -> Column:
 def _widths(ranges: Sequence[float]) -> Column:
     """Aggregate the extent of points along each dimension, as a share of its range."""
     extents = (F.max(F.col("point")[axis]) - F.min(F.col("point")[axis]) for axis in range(len(ranges)))
-    return F.array(*(F.coalesce(extent / (whole or 1), F.lit(0.0)) for extent, whole in zip(extents, ranges)))
+    shares = (extent / (whole or 1) for extent, whole in zip(extents, ranges, strict=True))
+    return F.array(*(F.coalesce(share, F.lit(0.0)) for share in shares))
 
 
 def _split(points: DataFrame, ranges: Sequence[float], node_count: int, work: Workspace) -> DataFrame:
-    """Move every point to one of its node's two children. With an odd number of leaves, bytes are shared as they are."""
+    """Move every point to one of its node's two children, which share its bytes in proportion to their leaves."""
     nodes = points.groupBy("shard").agg(F.sum("size").alias("node_bytes"), _widths(ranges).alias("widths"))
     nodes = nodes.selectExpr("shard", "node_bytes", "int(array_position(widths, array_max(widths))) - 1 AS axis")
     in_nodes = lookup_join(points, nodes, ["shard"], dimension_rows=node_count)

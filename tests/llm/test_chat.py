@@ -59,7 +59,8 @@ def test_any_turns_are_read_back_exactly(spark, template):
 def test_an_endless_conversation_is_cut_into_parts(spark):
     turns = spark.range(1000).selectExpr("1 AS conv_id", "id AS turn", "'user' AS role", "'a' AS text")
     parts = format_chats(turns, turns_per_part=100)
-    assert values(parts.select("part", F.size(ChatTemplate().read_turns(F.col("text"))))) == [(n, 100) for n in range(10)]
+    counted = parts.select("part", F.size(ChatTemplate().read_turns(F.col("text"))))
+    assert values(counted) == [(n, 100) for n in range(10)]
 
 
 @pytest.mark.parametrize("changes", [{"escape": "<"}, {"body": "<turn>s"}, {"closing": "<a<"}, {"separator": "\n"}])

@@ -42,7 +42,8 @@ def test_copies_are_found_through_case_punctuation_and_small_changes(spark):
     item = prose(20, 60).split()
     changed_end, changed_middle = [*item[:-4], *prose(21, 4).split()], [*item[:30], "other", *item[31:]]
     passages = [item, [f"«{word.upper().replace('SS', 'ß')}»," for word in item], changed_end, changed_middle]
-    rows = [(n, " ".join([prose(n, 8190), *words, "end"])) for n, words in enumerate([*passages, item[::-1], item[:40]])]
+    passages += [item[::-1], item[:40]]
+    rows = [(n, " ".join([prose(n, 8190), *words, "end"])) for n, words in enumerate(passages)]
     rows += [(6, " ".join(item[:57])), (7, " ".join(item[:30])), (8, " ".join(item[30:]))]
     found = Decontamination().matches(frame(spark, rows).coalesce(1).sort("doc_id"), items(spark, " ".join(item)))
     assert values(found, "doc_id", "first_word", "n_words", "similarity") == [

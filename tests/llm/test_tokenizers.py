@@ -63,7 +63,8 @@ def merged_one_by_one(text, scores):
 def test_batches_are_balanced_by_bytes():
     texts = ["x" * size for size in (0, 68, 68, 68, 5000, 168, 68, 0)]
     batches = [pa.record_batch({"text": pa.array(part, pa.string())}) for part in (texts[:2], [], texts[2:])]
-    assert [batch["text"].to_pylist() for batch in by_bytes(batches, 200)] == [texts[:3], texts[3:5], texts[5:6], texts[6:]]
+    regrouped = [batch["text"].to_pylist() for batch in by_bytes(batches, 200)]
+    assert regrouped == [texts[:3], texts[3:5], texts[5:6], texts[6:]]
 
 
 def test_a_full_memo_forgets_but_stays_right():
