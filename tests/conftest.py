@@ -24,6 +24,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "true",
         "spark.driver.memory": "8g",
+        "spark.executorEnv.PYTHONPATH": str(Path(__file__).resolve().parents[1]),
     }
     # A task may fail once, so that tests can lose one.
     session = build_session("tests", "local[*,2]", options)
