@@ -22,7 +22,7 @@ from clickmill.sources.shop import stored
 from clickmill.sources.source import Source
 from clickmill.streaming.live import first_rows
 from clickmill.streaming.replay import backlog
-from clickmill.streaming.run import ALLOWED_DISORDER, STATE_RETENTION, Run, wait_for
+from clickmill.streaming.run import ALLOWED_DISORDER, STATE_RETENTION, Clock, Run, wait_for
 from clickmill.streaming.side_by_side import each_batch_of_both
 from clickmill.streaming.stretches import stretches
 from clickmill.workspace import Workspace
@@ -116,15 +116,23 @@ def fire_timers(
     every: dt.timedelta = 10 * SECOND,
     payload: int = 123,
     disorder: dt.timedelta = dt.timedelta(),
+    clock: Clock = Clock.ARRIVAL,
 ) -> StreamingQuery:
     """Fire one timer per user at the next multiple of `every` after any of their actions.
 
-    The clock is the arrival time of the stream, less `disorder` where shards are read unevenly. Rows without
-    a user only move it on. A pending timer is an open window: it fires once at its end and is then forgotten.
+    The clock is the arrival time of the stream, less `disorder` where shards are read unevenly, or the time at
+    which a row is processed. Rows without a user only move it on. A pending timer is an open window: it fires
+    once at its end and is then forgotten.
     """
-    arrivals = run.stream_on_clock(
-        spark, app_actions, lambda actions: actions.selectExpr("user_id", "arrived_at AS event_time"), disorder
-    )
+    run.check_clock(clock)
+
+    def timed(actions: DataFrame) -> DataFrame:
+        if clock is Clock.ARRIVAL:
+            return actions.selectExpr("user_id", "arrived_at AS event_time")
+        ticks = spark.readStream.format("rate").load().selectExpr("bigint(NULL) AS user_id")
+        return actions.select("user_id").union(ticks).withColumn("event_time", F.current_timestamp())
+
+    arrivals = run.stream_on_clock(spark, app_actions, timed, disorder)
     firings = (
         arrivals.groupBy("user_id", F.window("event_time", interval_text(every)))
         .agg(F.count("user_id").alias("times_set"))

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import enum
 from collections.abc import Iterator
 from dataclasses import astuple, dataclass
 
@@ -17,7 +16,7 @@ from clickmill.functions.times import MINUTE, micros
 from clickmill.sinks.append import AppendTable
 from clickmill.sources.source import Source
 from clickmill.streaming.replay import backlog
-from clickmill.streaming.run import STATE_RETENTION, Run, Until, wait_for
+from clickmill.streaming.run import STATE_RETENTION, Clock, Run, wait_for
 from clickmill.streaming.stretches import stretches
 from clickmill.workspace import Workspace
 
@@ -27,15 +26,6 @@ _NEVER = 2**62
 ALERTS = AppendTable(f"{_ORDER}, due_at TIMESTAMP")
 
 
-class Clock(enum.StrEnum):
-    """What tells that an alert is due."""
-
-    ARRIVAL = "arrival"
-    """The latest arrival of any action, so that a replay raises the same alerts as the live run."""
-    WALL = "wall"
-    """The time of day, so that alerts are raised on a quiet stream too."""
-
-
 def alert_unpaid_orders(
     spark: SparkSession,
     app_actions: Source,
@@ -51,8 +41,7 @@ def alert_unpaid_orders(
     """
     if wait > retention:
         raise ValueError("orders would be forgotten before their alerts are due")
-    if clock is Clock.WALL and run.until is not Until.STOPPED:
-        raise ValueError("the wall clock never ends, so the job must run until it is stopped")
+    run.check_clock(clock)
     timers = _Timers(micros(wait), micros(retention), clock)
     if clock is Clock.WALL:
         parts, timeout = _order_stretches(app_actions.stream(spark), retention), GroupStateTimeout.ProcessingTimeTimeout

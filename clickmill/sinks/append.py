@@ -74,9 +74,13 @@ class AppendTable:
             return no_rows(spark, self.schema)
         return by_name(self.as_source(spark).read(spark), self.schema)
 
+    def batch_folder(self, batch_id: int) -> str:
+        """Return where a table without partitions has a batch."""
+        return f"{self.path}/{_BATCH}{batch_id}"
+
     def read_batches(self, spark: SparkSession, batch_ids: Iterable[int]) -> DataFrame:
         """Read some batches of a table without partitions."""
-        folders = [f"{self.path}/{_BATCH}{batch_id}" for batch_id in batch_ids]
+        folders = [self.batch_folder(batch_id) for batch_id in batch_ids]
         return spark.read.format(self.format).schema(self.schema).options(**self.options).load(folders)
 
     def stream(self, spark: SparkSession) -> DataFrame:

@@ -207,9 +207,10 @@ class KeyedTable:
 
     def _replace(self, parts: Sequence[_Span], rows: DataFrame, root: Location) -> None:
         """Publish `rows` for all `parts`. The name ends with a batch that was really written, as `last_batch` needs."""
-        self._publish(rows.repartitionByRange(*self.key), root, _Span(parts[0].first, parts[-1].last), parts)
+        self._publish(rows.repartitionByRange(*self.key), root, _Span(parts[0].first, parts[-1].last))
+        OwnFolders.current().replaced(root / part.folder for part in parts)
 
-    def _publish(self, rows: DataFrame, root: Location, span: _Span, replacing: Sequence[_Span] = ()) -> None:
+    def _publish(self, rows: DataFrame, root: Location, span: _Span) -> None:
         with staged(root, span.folder) as attempt:
             rows.sortWithinPartitions(*self.key).write.parquet(attempt.path)
-        OwnFolders.current().published(root / span.folder, (root / part.folder for part in replacing))
+        OwnFolders.current().published(root / span.folder)

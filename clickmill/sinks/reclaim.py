@@ -42,10 +42,13 @@ class OwnFolders:
                 folder.remove()
                 del self._replaced[folder]
 
-    def published(self, folder: Location, replacing: Iterable[Location] = ()) -> None:
-        """Note a folder that the run has just made, and the folders that it makes needless."""
-        for former in replacing:
-            if former.path in self._in_use:
-                self._in_use.remove(former.path)
-                self._replaced[former] = time.monotonic()
+    def published(self, folder: Location) -> None:
+        """Note a folder that the run has just made."""
         self._in_use.add(folder.path)
+
+    def replaced(self, folders: Iterable[Location]) -> None:
+        """Note that `folders` are needless now. Those that the run didn't make are left alone."""
+        for folder in folders:
+            if folder.path in self._in_use:
+                self._in_use.remove(folder.path)
+                self._replaced[folder] = time.monotonic()

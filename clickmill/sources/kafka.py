@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BinaryType, StructType
 
 from clickmill.plans.reuse import with_column_once
 from clickmill.sources.source import Source
@@ -29,7 +29,7 @@ class KafkaSource(Source):
     """`location` is the topic; `options` name the brokers, as in `kafka.bootstrap.servers`.
 
     `msg_id`, `arrived_at`, `shard` and `msg_key` come from the broker. If the schema has one other column,
-    it takes the message text. If it has several, they are members of the message, a JSON object.
+    it takes the message, as text or as bytes. If it has several, they are members of the message, a JSON object.
     """
 
     format: str = "kafka"
@@ -66,7 +66,7 @@ class KafkaSource(Source):
         body = StructType([field for field in declared if field.name not in columns])
         text = F.make_valid_utf8(F.col("value").cast("string"))
         if len(body) == 1:
-            columns[body.names[0]] = text
+            columns[body.names[0]] = F.col("value") if body[0].dataType == BinaryType() else text
         else:
             records = with_column_once(records, "body", F.from_json(text, body))
             columns |= {name: F.col("body")[name] for name in body.names}

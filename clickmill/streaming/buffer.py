@@ -12,6 +12,7 @@ from clickmill.operators.aggregates import Figures
 from clickmill.sinks.append import AppendTable
 from clickmill.sinks.keyed import KeyedTable
 from clickmill.sinks.reclaim import OwnFolders
+from clickmill.storage import Location
 from clickmill.streaming.run import Run
 
 
@@ -46,7 +47,11 @@ class CountBuffer:
     def hold(self, rows: DataFrame, batch_id: int) -> None:
         """Take in one batch."""
         counted = rows.groupBy(*self._counts.keys).agg(*self._counts.total_columns(), F.count("*").alias("input_rows"))
-        self._held.write(counted, batch_id)
+        folder = self._held_folder(batch_id)
+        with self._passing_on:
+            if not folder.exists():
+                self._held.write(counted, batch_id)
+                self._folders.published(folder)
         self.pass_on(self._max_rows)
 
     def pass_on(self, min_rows: int = 0) -> None:
@@ -62,3 +67,7 @@ class CountBuffer:
             names = list(self._counts.totals)
             bulk = held.groupBy(*self._counts.keys).agg(*(F.sum(name).alias(name) for name in names))
             self._store.add(bulk, pending[-1], names)
+            self._folders.replaced(map(self._held_folder, pending))
+
+    def _held_folder(self, batch_id: int) -> Location:
+        return Location(self._spark, self._held.batch_folder(batch_id))

@@ -39,10 +39,10 @@ class LookupCache:
         now = dt.datetime.now(dt.UTC)
         keys = facts.select(*self._key)
         fresh = self._entries.read(spark, before=batch_id, keys=keys).where(F.col("fetched_at") > now - self._expiry)
-        with cached(keys.distinct().join(fresh, self._key, "left_anti")) as missing:
+        with cached(fresh), cached(keys.distinct().join(fresh, self._key, "left_anti")) as missing:
             fetched = by_name(self._fetch(missing), self._row).withColumn("found", F.lit(True))
             answers = fetched.unionByName(missing.withColumn("found", F.lit(False)), allowMissingColumns=True)
-            self._entries.write(keep_last(answers, self._key, ["found"]).withColumn("fetched_at", F.lit(now)), batch_id)
-        is_first = self._entries.last_batch(spark, before=batch_id) is None
-        entries = self._entries.read(spark, keys=None if is_first else keys)
-        return lookup_join(facts, entries.drop("fetched_at"), self._key)
+            new = keep_last(answers, self._key, ["found"]).withColumn("fetched_at", F.lit(now))
+            # Storing the hits too keeps all that the batch needs in one folder, so the cache is searched only once.
+            self._entries.write(new.unionByName(fresh), batch_id)
+        return lookup_join(facts, self._entries.written_in(spark, batch_id).drop("fetched_at"), self._key)

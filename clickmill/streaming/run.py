@@ -54,6 +54,15 @@ class Until(enum.StrEnum):
     """Like CAUGHT_UP, but the input is over for good: open windows close and pending timers fire."""
 
 
+class Clock(enum.StrEnum):
+    """What tells a job that a timer is due."""
+
+    ARRIVAL = "arrival"
+    """The latest arrival of any message, so that a replay fires the same timers as the live run."""
+    WALL = "wall"
+    """The time of day, so that timers fire on a quiet stream too."""
+
+
 @dataclass(frozen=True)
 class Run:
     """One streaming job's identity and pace.
@@ -87,6 +96,10 @@ class Run:
         elif (pinned := file.read_text()) != str(value):
             raise ValueError(f"{self.checkpoint} was started with {name} {pinned}, not {value}; take a new one")
 
+    def check_clock(self, clock: Clock) -> None:
+        if clock is Clock.WALL and self.until is not Until.STOPPED:
+            raise ValueError("the wall clock never ends, so the job must run until it is stopped")
+
     def stream_on_clock(
         self, spark: SparkSession, source: Source, prepare: Callable[[DataFrame], DataFrame], delay: dt.timedelta
     ) -> DataFrame:

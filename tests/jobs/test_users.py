@@ -5,7 +5,7 @@ import pytest
 
 from clickmill.functions.times import HOUR, SECOND
 from clickmill.jobs.users import handover, state, unpaid
-from clickmill.streaming.run import Run, wait_for
+from clickmill.streaming.run import Clock, Run, wait_for
 from tests.support.tables import Tables, at, state_rows, values
 
 
@@ -70,14 +70,24 @@ def test_an_alert_comes_once_when_it_is_due_and_its_order_is_forgotten_later(spa
     assert alerts_after(step("order", 1, hours=30, minutes=1), step("view", 0, hours=31)) == (again + due, 1)
 
 
+def first_rows_of(spark, table):
+    deadline = time.monotonic() + 90
+    while table.read(spark).isEmpty() and time.monotonic() < deadline:
+        time.sleep(0.3)
+    return table.read(spark)
+
+
+def test_the_wall_clock_fires_timers_on_a_quiet_stream(spark, tables, work, live_run):
+    actions, firings = tables.add("app_actions", [{"user_id": 1}] * 2), state.FIRINGS.at(work.path("firings"))
+    state.fire_timers(spark, actions, firings.path, live_run, every=2 * SECOND, clock=Clock.WALL)
+    assert values(first_rows_of(spark, firings), "user_id", "payload") == [(1, 123)]
+
+
 def test_the_wall_clock_raises_alerts_on_a_quiet_stream(spark, tables, work, live_run):
     now, alerts = dt.datetime.now(dt.UTC), unpaid.ALERTS.at(work.path("alerts"))
     actions = tables.add("app_actions", [step("order", 1) | {"arrived_at": now}])
-    unpaid.alert_unpaid_orders(spark, actions, alerts.path, live_run, 5 * SECOND, unpaid.Clock.WALL)
-    deadline = time.monotonic() + 90
-    while alerts.read(spark).isEmpty() and time.monotonic() < deadline:
-        time.sleep(0.3)
-    assert values(alerts.read(spark), "due_at") == [now + 5 * SECOND] <= [dt.datetime.now(dt.UTC)]
+    unpaid.alert_unpaid_orders(spark, actions, alerts.path, live_run, 5 * SECOND, Clock.WALL)
+    assert values(first_rows_of(spark, alerts), "due_at") == [now + 5 * SECOND] <= [dt.datetime.now(dt.UTC)]
 
 
 def test_the_topic_takes_over_from_the_archive_at_the_cut(spark, tables, tmp_path, work, run):

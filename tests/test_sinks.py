@@ -115,11 +115,11 @@ def test_a_steady_stream_keeps_its_folders_and_bytes_flat_and_spares_an_earlier_
 
 
 def test_replaced_folders_stay_for_their_readers(spark, work):
-    own, old, new = OwnFolders(grace=HOUR), Location(spark, work.path("old")), Location(spark, work.path("new"))
+    own, old = OwnFolders(grace=HOUR), Location(spark, work.path("old"))
     with own.writing():
         old.ensure_folder()
         own.published(old)
-        own.published(new, replacing=[old])
+        own.replaced([old])
     assert old.exists()
 
 

@@ -7,7 +7,7 @@ from clickmill.jobs.binlog import changes, orders
 from clickmill.jobs.delivery.database import embedded_database
 from clickmill.session import settings
 from clickmill.sinks.append import AppendTable
-from clickmill.sources.shop import declare
+from clickmill.sources.shop import declare, locate
 from clickmill.streaming.run import wait_for
 from tests.support.tables import at, change, message, ms, values
 
@@ -75,6 +75,7 @@ def test_broker_records_take_the_shape_of_their_feed(spark):
         (2 * 65536 + 4, at(), 4, None, None),
     ]
     assert values(declare("ad_conversions", "kafka://b/t").messages(records), "tid") == [None, 5]
+    assert values(locate("kafka://b/t", "message BINARY", is_text=False).messages(records)) == [None, b'{"tid":5}']
 
 
 def test_a_database_dimension_is_read_as_it_is_now(spark, tables, work):

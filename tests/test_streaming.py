@@ -131,6 +131,13 @@ def test_counts_are_held_over_a_restart_until_enough_rows_have_come(spark, count
     assert values(counts.read(spark)) == [(1, 16)]
 
 
+def test_held_counts_are_removed_once_they_are_passed_on(spark, counts, run):
+    buffer = CountBuffer(spark, AUDIENCE, counts, replace(run, reader_grace=0 * SECOND), max_rows=8)
+    for batch_id in range(3):
+        buffer.hold(spark.range(4).selectExpr("1 AS site_id"), batch_id)
+    assert Location(spark, f"{run.checkpoint}/held").names("batch") == ["batch=2"]
+
+
 def test_a_crash_between_a_merge_and_the_next_bulk_loses_no_count(spark, counts, run, monkeypatch):
     def crash_on_batch_17(folder, target, publish=Location.publish_as):
         if target.path.endswith("0017"):
