@@ -1,7 +1,7 @@
 """Rejecting repetitive documents by the share of their characters that lie in repeated n-grams and lines.
 
 Every document is measured on its own, so nothing is shuffled. Words are runs of anything but ASCII white space, and
-characters are the code points in words. A null text has no words. Repeated rows are judged alike.
+characters are the code points in words. A null text has no words. Repeated rows are assessed alike.
 """
 
 from __future__ import annotations
@@ -71,7 +71,7 @@ def repetition(text: Column | str, rules: RepetitionRules) -> Column:
     return text_function(lambda: lambda texts: _measure(texts, rules), fields, 1 << 19)(valid_text(text))
 
 
-def judge_quality(docs: DataFrame, rules: RepetitionRules = RepetitionRules()) -> DataFrame:
+def assess_quality(docs: DataFrame, rules: RepetitionRules = RepetitionRules()) -> DataFrame:
     """Return each row's `doc_id`, its counts, `base_failed` and `kept`."""
     measures = F.col("measures")
     return docs.select("doc_id", repetition("text", rules).alias("measures")).select(

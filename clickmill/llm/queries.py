@@ -13,7 +13,7 @@ from clickmill.llm.corpus import IDENTITY, identity, read_table, spread, text_by
 from clickmill.llm.decontamination import Decontamination
 from clickmill.llm.pieces import tokenizer_file
 from clickmill.llm.ppm import PpmScorer
-from clickmill.llm.quality import judge_quality
+from clickmill.llm.quality import assess_quality
 from clickmill.llm.sentence_pieces import SentencePieces, encode_documents
 from clickmill.llm.sharding import place_documents
 from clickmill.llm.simhash import SimHash
@@ -73,9 +73,9 @@ def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how repetitive each document is, and say whether it is kept."""
-    judged = judge_quality(_documents(spark, data_dir))
+    assessed = assess_quality(_documents(spark, data_dir))
     leading = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
-    return judged.select(*leading, *judged.drop(*leading).columns)
+    return assessed.select(*leading, *assessed.drop(*leading).columns)
 
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@ import random
 from collections import Counter
 
 from clickmill.llm import queries
-from clickmill.llm.quality import RepetitionRules, drop_repetitive, judge_quality
+from clickmill.llm.quality import RepetitionRules, drop_repetitive, assess_quality
 from tests.llm.support import ODD_ROWS, frame, in_order, prose, words_of
 from tests.support.tables import plan_of, values
 
@@ -39,7 +39,7 @@ def assert_measured(result, rows):
 def test_odd_and_repetitive_texts_are_measured_exactly(spark):
     chance = random.Random(1)
     rows = ODD_ROWS + [(n, "".join(chance.choices(["a ", "éb ", "\n", "#\t"], k=n % 90))) for n in range(100, 300)]
-    assert_measured(judge_quality(frame(spark, rows)), rows)
+    assert_measured(assess_quality(frame(spark, rows)), rows)
 
 
 def test_each_rule_at_its_edge(spark):
@@ -56,8 +56,8 @@ def test_each_rule_at_its_edge(spark):
         "\n".join([prose(n, 20) for n in range(6)] + ["ad"] * 4): (False, True),
         "\n".join([prose(n, 20) for n in range(6)] + ["ad"] * 5): (False, False),
     }
-    judged = values(judge_quality(frame(spark, enumerate(cases)), lenient), "doc_id", "base_failed", "kept")
-    assert [row[1:] for row in judged] == list(cases.values())
+    assessed = values(assess_quality(frame(spark, enumerate(cases)), lenient), "doc_id", "base_failed", "kept")
+    assert [row[1:] for row in assessed] == list(cases.values())
 
 
 def test_the_filter_keeps_rows_unchanged_and_measures_once(odd_docs, work):
@@ -68,7 +68,7 @@ def test_the_filter_keeps_rows_unchanged_and_measures_once(odd_docs, work):
 
 
 def test_no_documents(no_docs):
-    assert judge_quality(no_docs).isEmpty()
+    assert assess_quality(no_docs).isEmpty()
 
 
 def test_the_sample(spark, corpus_dir, corpus):
