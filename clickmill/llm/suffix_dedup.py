@@ -111,16 +111,18 @@ class SuffixDedup:
 
         schema = f"{_PLACE_SCHEMA}, length int, anchor long, digest long, salt int, is_copy boolean, is_mixed boolean"
         anchor, place = Window.partitionBy("anchor", "salt"), F.struct(*_PLACE)
-        shared = texts.mapInArrow(describe, schema).withColumn("batches", F.count("*").over(anchor))
+        # In sorted order a retried task makes the same batches, and so sends every fragment the same way.
+        described = texts.sortWithinPartitions(*IDENTITY).mapInArrow(describe, schema)
+        shared = described.withColumn("batches", F.count("*").over(anchor))
         in_order = anchor.orderBy("digest", *_PLACE)
         whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         follows_equal = F.lag("digest").over(in_order).eqNullSafe(F.col("digest"))
         has_rival = F.max("is_mixed").over(whole) | (F.min("digest").over(whole) < F.max("digest").over(whole))
-        judged = shared.where("batches > 1 OR is_copy OR is_mixed").withColumns(
+        compared = shared.where("batches > 1 OR is_copy OR is_mixed").withColumns(
             {"is_copy": F.col("is_copy") | follows_equal & (F.lag(place).over(in_order) < place), "is_mixed": has_rival}
         )
         return (
-            judged.where("is_copy OR is_mixed")
+            compared.where("is_copy OR is_mixed")
             .repartition(*IDENTITY)
             .groupBy(*IDENTITY)
             .agg(
