@@ -78,7 +78,7 @@ class Keys:
 
         schema = T.StructType([*texts.select(*IDENTITY).schema, *table.drop("uses").schema.toNullable()])
         parts = workspace.save(texts.select(*IDENTITY, "text").mapInArrow(look_up, schema))
-        joined = parts.select(*IDENTITY, "key").join(tail.hint("shuffle_hash"), "key")
+        joined = parts.select(*IDENTITY, "key").join(tail.hint("merge"), "key")
         # A row that the input repeats has added to its document's sums each time, and has left one null key each time.
         totals = ((F.sum(name) / F.count_if(F.isnull("key"))).alias(name) for name in values)
         return parts.where("key IS NULL").unionByName(joined).groupBy(*IDENTITY).agg(*totals)
