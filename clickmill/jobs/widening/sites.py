@@ -37,7 +37,7 @@ NAMED_CLICKS = AppendTable(
     "msg_id BIGINT, tss STRING, user_id BIGINT, event_type STRING, site_id BIGINT, site_name STRING"
 )
 CACHED_LOOKUPS = AppendTable("msg_id BIGINT, site_id BIGINT, loaded_at TIMESTAMP, site_name STRING, zone_id BIGINT")
-WIDENED_ACTIONS = KeyedTable(f"msg_id BIGINT, user_id BIGINT, {SITE_COLUMNS}", ("msg_id",))
+WIDENED_ACTIONS = KeyedTable(f"msg_id BIGINT, user_id BIGINT, {SITE_COLUMNS}", ("msg_id",), clustered_by=("site_id",))
 
 
 def look_up_site_names(

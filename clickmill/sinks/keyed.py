@@ -55,13 +55,15 @@ class KeyedTable:
     """Rows that are inserted, replaced and deleted by `key`; null is a key like any other.
 
     The row with the greatest `version` wins, then the one written last. Deletions are remembered, so a
-    stale row cannot bring a key back. Declare the table once, without a path, and place it with `at`.
+    stale row cannot bring a key back. Files are laid out by `clustered_by` and then the key, so that reads
+    by those columns skip most. Declare the table once, without a path, and place it with `at`.
     """
 
     schema: str
     key: tuple[str, ...]
     version: tuple[str, ...] = ()
     expiry: Expiry | None = None
+    clustered_by: tuple[str, ...] = ()
     path: str = ""
 
     def at(self, path: str) -> Self:
@@ -207,10 +209,11 @@ class KeyedTable:
 
     def _replace(self, parts: Sequence[_Span], rows: DataFrame, root: Location) -> None:
         """Publish `rows` for all `parts`. The name ends with a batch that was really written, as `last_batch` needs."""
-        self._publish(rows.repartitionByRange(*self.key), root, _Span(parts[0].first, parts[-1].last))
+        ranges = rows.repartitionByRange(*self.clustered_by, *self.key)
+        self._publish(ranges, root, _Span(parts[0].first, parts[-1].last))
         OwnFolders.current().replaced(root / part.folder for part in parts)
 
     def _publish(self, rows: DataFrame, root: Location, span: _Span) -> None:
         with staged(root, span.folder) as attempt:
-            rows.sortWithinPartitions(*self.key).write.parquet(attempt.path)
+            rows.sortWithinPartitions(*self.clustered_by, *self.key).write.parquet(attempt.path)
         OwnFolders.current().published(root / span.folder)
