@@ -38,11 +38,11 @@ def place_documents(
     point = F.array(*(_coordinate(docs, dimension) for dimension in dimensions)).alias("point")
     spark = docs.sparkSession
     with scratch(spark, "kd_tree") as work, settings(spark, {MIN_ROWS_SETTING: "0"}):
-        points = work.save(docs.select("doc_id", *identity(), size, point))
+        # A node is known by its first shard, and has `leaves` of them.
+        points = work.save(docs.select("doc_id", *identity(), size, point, F.lit(0).alias("shard")))
         total, ranges = points.agg(F.sum("size"), _widths([1.0] * len(dimensions))).first()
         count = shards or max(math.ceil((total or 0) / target_bytes), 1)
-        # A node is known by its first shard, and has `leaves` of them.
-        points = points.withColumns({"shard": F.lit(0), "leaves": F.lit(count)})
+        points = points.withColumn("leaves", F.lit(count))
         for level in range((count - 1).bit_length()):
             points = _split(points, ranges, 2**level, work)
         slots = OrderedScan.of(points, ["shard"], IDENTITY).add(rank=running_sum(F.lit(1))).rows
