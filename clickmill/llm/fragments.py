@@ -39,7 +39,7 @@ def cut_fragments(texts: pa.Array, window: int, anchor_bytes: int) -> Fragments:
     is_cut[np.clip(np.concatenate([offsets, offsets - window + 1]), 0, count)] = True
     anchors, last_anchor, was_leaving = [np.zeros(0, np.uint64)], 0, True
     for part in chunks(count, _WINDOWS_AT_ONCE):
-        hashes = _sliding(_BYTE_HASHES.take(data[part.start : part.stop + window - 1]), anchor_bytes, _hash_pair)
+        hashes = _hashes(data[part.start : part.stop + window - 1], anchor_bytes)
         least = _sliding(hashes, window - anchor_bytes + 1, np.minimum)
         is_leaving = hashes[: len(least)] == least
         is_cut[part.start] |= was_leaving or last_anchor != least[0]
@@ -53,6 +53,19 @@ def cut_fragments(texts: pa.Array, window: int, anchor_bytes: int) -> Fragments:
     return Fragments(*(column[is_inside] for column in columns))
 
 
+def anchor_places(fragments: pa.Array, window: int, anchor_bytes: int) -> np.ndarray:
+    """Return where, in the bytes of all `fragments`, the substring starts that gives each one its anchor."""
+    data, offsets = flat(fragments)
+    places = offsets[:-1].copy()
+    for part in chunks(len(places), _WINDOWS_AT_ONCE // window + 1):
+        places[part] += _hashes(data[places[part] + np.arange(window)[:, None]], anchor_bytes).argmin(axis=0)
+    return places
+
+
+def _hashes(data: np.ndarray, width: int) -> np.ndarray:
+    return _sliding(_BYTE_HASHES.take(data), width, _hash_pair)
+
+
 def _sliding(values: np.ndarray, width: int, combine: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
     """Combine every `width` values in a row, from two halves that may overlap."""
     covered = 1

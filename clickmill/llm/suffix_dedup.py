@@ -28,7 +28,7 @@ from xxhash import xxh3_64_intdigest
 
 from clickmill.llm.batches import binaries, by_bytes, chunks, flat, numbered, offsets_of, owners_of, ranges
 from clickmill.llm.corpus import IDENTITY, identity, releasing_shuffles, text_bytes, whole_rows
-from clickmill.llm.fragments import cut_fragments
+from clickmill.llm.fragments import anchor_places, cut_fragments
 from clickmill.llm.induced_sort import suffix_array
 from clickmill.llm.spill import Spool, Tape
 from clickmill.operators.lookup import lookup_join
@@ -55,7 +55,7 @@ class SuffixDedup:
     """
 
     min_bytes: int = 100
-    shard_bytes: int = 2 << 20
+    shard_bytes: int = 4 << 20
     crowd: int = 512
     memory_bytes: int = 32 << 20
     spill_folder: str | None = None
@@ -86,7 +86,7 @@ class SuffixDedup:
         """Return the identity and the rising, maximal `spans` of each document that has repeated bytes."""
         spark = docs.sparkSession
         texts = docs.select(*identity(), F.lit(0).cast("long").alias("start"), text_bytes().alias("text"))
-        anchor_lengths = sorted({math.ceil(self.min_bytes * share) for share in (0.5, 0.8, 1)})
+        anchor_lengths = sorted({max(int(self.min_bytes * share), 1) for share in (0.5, 0.8, 1)})
         with scratch(spark, "suffix_shards") as work, releasing_shuffles(spark):
             spool = Spool(self.spill_folder or _mounted_folder(work), self.memory_bytes)
             shared = work.save(self._shared_anchors(texts, anchor_lengths[0]))
@@ -95,8 +95,11 @@ class SuffixDedup:
             for anchor_bytes in anchor_lengths:
                 fragments = work.save(self._fragments(passages, anchor_bytes))
                 firsts, copies = _combine_copies(fragments, work)
-                contested, count, crowded = self._contested(firsts, anchor_bytes < self.min_bytes, work)
-                found += [copies, self._repeats_by_shard(contested, count, spool)] if count else [copies]
+                found.append(copies)
+                if anchor_bytes == self.min_bytes:
+                    break
+                contested, count, crowded = self._contested(firsts, work)
+                found.append(self._repeats_by_shard(contested, count, anchor_bytes, spool))
                 if crowded is None:
                     break
                 passages = crowded.select(*_PLACE, "text", F.lit(None).cast("array<long>").alias("wanted"))
@@ -150,11 +153,9 @@ class SuffixDedup:
 
         return passages.mapInArrow(fragments, f"{_PLACE_SCHEMA}, anchor long, text binary")
 
-    def _contested(
-        self, firsts: DataFrame, may_split: bool, work: Workspace
-    ) -> tuple[DataFrame, int, DataFrame | None]:
+    def _contested(self, firsts: DataFrame, work: Workspace) -> tuple[DataFrame, int, DataFrame | None]:
         """Return the distinct fragments that share an anchor and their count; apart, any with a crowded anchor."""
-        is_crowded = (F.col("count") > self.crowd) & F.lit(may_split)
+        is_crowded = F.col("count") > self.crowd
         shared = firsts.groupBy("anchor").count().where("count > 1").select("anchor", is_crowded.alias("is_crowded"))
         shared, anchors = work.save_counted(shared, count="true")
         marked = lookup_join(firsts, shared, ["anchor"], "inner", dimension_rows=anchors["count"])
@@ -162,14 +163,14 @@ class SuffixDedup:
         crowded = marked.where("is_crowded") if counts["crowded"] else None
         return marked.where("NOT is_crowded"), counts["other"], crowded
 
-    def _repeats_by_shard(self, fragments: DataFrame, count: int, spool: Spool) -> DataFrame:
+    def _repeats_by_shard(self, fragments: DataFrame, count: int, anchor_bytes: int, spool: Spool) -> DataFrame:
         needed = math.ceil(self.min_bytes * count / self.shard_bytes)
         shards = fragments.repartition(max(needed, fragments.sparkSession.sparkContext.defaultParallelism), "anchor")
 
         def repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return _repeats_in_shard(batches, self.min_bytes, spool)
+            return _repeats_in_shard(batches, self.min_bytes, anchor_bytes, spool)
 
-        ordered = shards.select(*_PLACE, "text").sortWithinPartitions(*_PLACE)
+        ordered = shards.select(*_PLACE, "anchor", "text").sortWithinPartitions("anchor", *_PLACE)
         return ordered.mapInArrow(repeats, f"{_PLACE_SCHEMA}, stop long")
 
 
@@ -212,17 +213,24 @@ def _combine_copies(fragments: DataFrame, work: Workspace) -> tuple[DataFrame, D
     return firsts, spans.join(firsts.select(*_PLACE), _PLACE, "left_anti")
 
 
-def _repeats_in_shard(batches: Iterator[pa.RecordBatch], window: int, spool: Spool) -> Iterator[pa.RecordBatch]:
-    """Yield the spans of repeated windows in fragments that come in the order of the corpus."""
-    text, layout, size = Tape(spool, np.uint8), Tape(spool, np.int64, len(_PLACE) + 2), 0
-    is_window = Tape(spool, np.bool_)
-    for batch in batches:
-        data, offsets = flat(batch["text"])
-        text.append(data)
-        is_window.append(np.arange(len(data)) + window <= offsets[1:][owners_of(offsets)])
+def _repeats_in_shard(
+    batches: Iterator[pa.RecordBatch], window: int, anchor_bytes: int, spool: Spool
+) -> Iterator[pa.RecordBatch]:
+    """Yield the spans of repeated windows in fragments that come by anchor, and then in the order of the corpus.
+
+    Equal windows have their anchor at the same place, so its bytes are sorted as a single symbol.
+    """
+    text, is_window, layout = Tape(spool, np.int32), Tape(spool, np.bool_), Tape(spool, np.int64, len(_PLACE) + 2)
+    size, alphabet, last_anchor, short_window = 0, 257, 0, window - anchor_bytes + 1
+    for batch in filter(len, batches):
+        anchors = batch["anchor"].to_numpy()
+        names = alphabet - 1 + np.cumsum(np.diff(anchors, prepend=last_anchor) != 0)
+        symbols, offsets = _with_named_anchors(batch["text"], names, window, anchor_bytes)
+        text.append(symbols)
+        is_window.append(np.arange(len(symbols)) + short_window <= offsets[1:][owners_of(offsets)])
         layout.append(np.column_stack([*batch.select(_PLACE).columns, size + offsets[:-1], size + offsets[1:]]))
-        size += len(data)
-    is_repeat = _later_windows(*suffix_array(text.finish(), 256, spool), is_window.finish(), window, spool)
+        size, alphabet, last_anchor = size + len(symbols), int(names[-1]) + 1, anchors[-1]
+    is_repeat = _later_windows(*suffix_array(text.finish(), alphabet, spool), is_window.finish(), short_window, spool)
     fragments = layout.finish()
     for part in chunks(len(fragments), _FRAGMENTS_AT_ONCE):
         *keys, origins, firsts, ends = fragments[part].T
@@ -234,6 +242,17 @@ def _repeats_in_shard(batches: Iterator[pa.RecordBatch], window: int, spool: Spo
         yield pa.record_batch([*(key[owners] for key in keys), starts, starts + lengths], [*_PLACE, "stop"])
 
 
+def _with_named_anchors(
+    fragments: pa.Array, names: np.ndarray, window: int, anchor_bytes: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Like `flat`, with each fragment's one of `names` in place of the bytes of its anchor."""
+    (data, offsets), places = flat(fragments), anchor_places(fragments, window, anchor_bytes)
+    symbols = data.astype(np.int32)
+    symbols[places] = names
+    rests = places[:, None] + np.arange(1, anchor_bytes)
+    return np.delete(symbols, rests.ravel()), offsets - np.arange(len(offsets)) * (anchor_bytes - 1)
+
+
 def _later_windows(
     order: np.ndarray, common: np.ndarray, is_window: np.ndarray, window: int, spool: Spool
 ) -> np.ndarray:

@@ -95,15 +95,10 @@ def test_equal_windows_share_an_anchor_and_each_lies_in_one_fragment(monkeypatch
 
 def test_a_run_of_equal_windows_may_span_blocks(monkeypatch):
     monkeypatch.setattr(suffix_dedup, "_SUFFIXES_AT_ONCE", 2)
-    texts = [b"abz", b"aby", b"abx", b"qab", b"ab"]
-    batch = pa.record_batch({"doc_key": range(5), "text_key": [0] * 5, "start": [10] * 5, "text": texts})
-    (found,) = suffix_dedup._repeats_in_shard(iter([batch]), 2, Spool())
-    assert [(row["doc_key"], row["start"], row["stop"]) for row in found.to_pylist()] == [
-        (1, 10, 12),
-        (2, 10, 12),
-        (3, 11, 13),
-        (4, 10, 12),
-    ]
+    batch = pa.record_batch({"doc_key": range(5), "text_key": [0] * 5, "start": [10] * 5, "anchor": [1, 1, 1, 2, 2]})
+    batch = batch.append_column("text", pa.array([b"abcd"] * 3 + [b"wxyz"] * 2))
+    (found,) = suffix_dedup._repeats_in_shard(iter([batch[:2], batch[2:]]), 4, 2, Spool())
+    assert [tuple(row.values()) for row in found.to_pylist()] == [(doc_key, 0, 10, 14) for doc_key in (1, 2, 4)]
 
 
 def test_odd_rows_and_the_edges_of_a_window(spark):
