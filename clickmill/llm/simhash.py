@@ -8,6 +8,8 @@ members are indexed again by the bits that they don't yet share, which loses no
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 from itertools import islice, repeat
@@ -30,6 +32,7 @@ _BITS = 64
 _BUCKET = ["known", "value"]
 # The votes of so many shingles fit into one byte for each bit.
 _VOTES_AT_ONCE = 255
+_LINKS_PER_TASK = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -94,7 +97,10 @@ class SimHash:
         prints = results.save(docs.select("doc_id", *identity(), self.fingerprint("text").alias("fingerprint")))
         with scratch(docs.sparkSession, "simhash_links") as work:
             distinct = work.save(prints.groupBy("fingerprint").agg(F.min(document).alias("own")))
-            nodes = connected_components(self.links(distinct, work), work).toDF("fingerprint", "component")
+            links, counts = work.save_counted(self.links(distinct, work), links="true")
+            shares = links.repartition(max(math.ceil(counts["links"] / _LINKS_PER_TASK), 1))
+            stars = shares.mapInArrow(_as_stars, "one long, other long")
+            nodes = connected_components(stars, work).toDF("fingerprint", "component")
             linked = work.save(distinct.join(nodes, "fingerprint"))
             firsts = linked.groupBy("component").agg(F.min("own").alias("first"))
             labelled = lookup_join(linked.drop("own"), firsts, ["component"])
@@ -152,3 +158,16 @@ def _variants(segments: DataFrame) -> DataFrame:
             "IF(wildcard < 0, bits = wildcard, bits & (wildcard - 1) = 0) AS is_first",
         )
     )
+
+
+def _as_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace a task's bounded share of the links by stars that connect the same, which spares passes over all."""
+    ends = np.concatenate([np.zeros((0, 2), np.int64), *(np.column_stack(batch.columns) for batch in batches)])
+    nodes, links = np.unique(ends, return_inverse=True)
+    centres = np.arange(len(nodes))
+    while len(links := links[links[:, 0] != links[:, 1]]):
+        np.minimum.at(centres, links.max(axis=1), links.min(axis=1))
+        while not np.array_equal(onward := centres[centres], centres):
+            centres = onward
+        links = centres[links]
+    yield pa.record_batch({"one": nodes, "other": nodes[centres]})

@@ -2,10 +2,11 @@ import random
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from xxhash import xxh64_intdigest
 
-from clickmill.llm import queries
+from clickmill.llm import queries, simhash
 from clickmill.llm.simhash import SimHash
 from tests.llm.support import ODD_ROWS, in_order, lowered, words_of
 from tests.support.tables import values
@@ -61,6 +62,15 @@ def test_no_documents(no_docs):
     assert SimHash().components(no_docs).isEmpty()
 
 
-def test_the_sample(spark, corpus_dir, corpus):
+def test_a_long_chain_of_links_becomes_one_star():
+    chain = np.random.default_rng(1).permutation(5000) - 2500
+    links = pa.record_batch({"one": [*chain[1:], 9001], "other": [*chain[:-1], 9000]})
+    (stars,) = simhash._as_stars(iter([links[:10], links[10:]]))
+    assert stars["other"].to_pylist() == [-2500] * 5000 + [9000] * 2
+
+
+@pytest.mark.parametrize("links_per_task", [3, 1 << 20])
+def test_the_sample(spark, corpus_dir, corpus, monkeypatch, links_per_task):
+    monkeypatch.setattr(simhash, "_LINKS_PER_TASK", links_per_task)
     expected = [(doc_id, f"{bits:016x}", first) for doc_id, bits, first in components(corpus)]
     assert values(queries.near_copy_groups(spark, corpus_dir)) == expected
