@@ -5,7 +5,8 @@ smaller than both its neighbours in the text. Once the valleys are sorted, which
 most half the length, one scan upwards and one downwards put all other suffixes in place: a suffix that leaves the
 priority queue sends in the one that starts a symbol earlier, with its common-prefix length.
 
-Every step works on blocks. The queues and all arrays as long as the text live in a `Spool`.
+Every step works on blocks. The queues and all arrays as long as the text live in a `Spool`. The recursion ends
+once its text is short enough to be sorted in memory.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from clickmill.llm.spill import SpillingQueue, Spool, Tape, stable_order
 _KEY, _PLACE, _RUN, _COMMON, _EARLIER = range(5)
 _BLOCK = 1 << 16
 _MAX_SYMBOLS = 4 * 10**9
+_MEMORY_PER_SYMBOL = 100
 
 
 def suffix_array(text: np.ndarray, alphabet: int, spool: Spool) -> tuple[np.ndarray, np.ndarray]:
@@ -59,12 +61,11 @@ def _sorted_valleys(text: np.ndarray, alphabet: int, spool: Spool) -> tuple[np.n
         return valleys, np.zeros_like(valleys)
     names = _rank_stretches(text, alphabet, valleys, spool)
     name_count = _close_gaps(names, spool)
-    order, shared_names, places, common = (spool.zeros(len(valleys), valleys.dtype) for _ in range(4))
-    if name_count < len(valleys):
-        order, shared_names = suffix_array(names, name_count, spool)
+    if len(names) * _MEMORY_PER_SYMBOL <= spool.memory_bytes:
+        order, shared_names = _sorted_in_memory(names)
     else:
-        for part in chunks(len(valleys), _BLOCK):
-            order[names[part]] = np.arange(part.start, part.stop)
+        order, shared_names = suffix_array(names, name_count, spool)
+    places, common = (spool.zeros(len(valleys), valleys.dtype) for _ in range(2))
     places[0] = valleys[order[0]]
     for part in chunks(len(valleys) - 1, _BLOCK):
         before, own, shared = order[part], order[1:][part], shared_names[1:][part]
@@ -73,6 +74,21 @@ def _sorted_valleys(text: np.ndarray, alphabet: int, spool: Spool) -> tuple[np.n
     return places, common
 
 
+def _sorted_in_memory(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Like `suffix_array`, by ranking prefixes of 1, 2, 4, ... symbols until all differ."""
+    levels, ranks, distinct = [], text, 0
+    while distinct < len(text):
+        known = np.append(ranks + 1, 0).astype(np.int32)
+        following = known.take(np.arange(len(text)) + (1 << len(levels)), mode="clip")
+        pairs, ranks = np.unique(known[:-1].astype(np.int64) << 32 | following, return_inverse=True)
+        levels.append(known)
+        distinct = len(pairs)
+    order, common = np.argsort(ranks), np.zeros(len(text), np.int64)
+    for level, known in reversed(list(enumerate(levels))):
+        common[1:] += (known[order[:-1] + common[1:]] == known[order[1:] + common[1:]]) * (1 << level)
+    return order, common
+
+
 def _rank_stretches(text: np.ndarray, alphabet: int, valleys: np.ndarray, spool: Spool) -> np.ndarray:
     """Count, for the stretch from each valley to the next, those that are smaller.
 
