@@ -165,6 +165,7 @@ class ItemIndex:
         self._offsets = self._words.offsets(len(texts))
         self._item_shingles, self._similarity = cache(self._shingles_of), lru_cache(1 << 10)(self._compare)
         hashes, windows = word_hashes(self._words.values), {}
+        self._hashed_shingles = cache(lambda item: set(self._shingles(item, hashes[self._span(item)].tolist())))
         for start, length in zip(self._offsets.tolist(), np.diff(self._offsets).tolist(), strict=False):
             if size := rules.window_size(length):
                 (prints,) = window_fingerprints(hashes[start : start + length], [size])
@@ -177,10 +178,13 @@ class ItemIndex:
     def search(self, texts: pa.Array) -> list[Match]:
         """Return the best verified window for each text and item."""
         words = split_words(folded(texts), ALPHANUMERIC)
-        offsets, best = words.offsets(len(texts)).tolist(), {}
-        for text, item, start, distance in self._candidates(word_hashes(words.values), words.owners):
+        hashes, offsets, best = word_hashes(words.values), words.offsets(len(texts)).tolist(), {}
+        for text, item, start, distance in self._candidates(hashes, words.owners):
             stop = min(start + int(self._offsets[item + 1] - self._offsets[item]), offsets[text + 1])
             start = max(start, offsets[text])
+            # Equal shingles have equal hashes, so this spares reading the words of a window with similarity 0.
+            if self._hashed_shingles(item).isdisjoint(self._shingles(item, hashes[start:stop].tolist())):
+                continue
             similarity = self._similarity(item, tuple(words.values[start:stop].tolist()))
             if similarity >= self._rules.min_similarity:
                 match = Match(text, item, start - offsets[text], stop - start, distance, similarity)
@@ -204,14 +208,19 @@ class ItemIndex:
                 rows = np.unique(np.concatenate(found), axis=0)
                 yield from rows[np.diff(rows[:, :3], axis=0, prepend=-1).any(axis=1)].tolist()
 
-    def _shingles_of(self, item: int) -> tuple[int, Counter]:
-        words = self._words.values[self._offsets[item] : self._offsets[item + 1]].tolist()
-        size = min(self._rules.shingle_words, len(words))
-        return size, _weighted_shingles(words, size)
+    def _span(self, item: int) -> slice:
+        return slice(*self._offsets[item : item + 2].tolist())
+
+    def _shingles(self, item: int, words: Sequence) -> Iterator[tuple]:
+        """Cut `words` into shingles of the size that `item` has."""
+        size = min(self._rules.shingle_words, self._offsets[item + 1] - self._offsets[item])
+        return zip(*(words[skipped:] for skipped in range(size)), strict=False)
+
+    def _shingles_of(self, item: int) -> Counter:
+        return _weighted(self._shingles(item, self._words.values[self._span(item)].tolist()))
 
     def _compare(self, item: int, window: tuple[bytes, ...]) -> float:
-        size, own = self._item_shingles(item)
-        other = _weighted_shingles(window, size)
+        own, other = self._item_shingles(item), _weighted(self._shingles(item, window))
         shared = sum(min(own[shingle], other[shingle]) for shingle in own.keys() & other.keys())
         return shared / (own.total() + other.total() - shared)
 
@@ -235,6 +244,6 @@ def window_fingerprints(hashes: np.ndarray, sizes: Sequence[int]) -> Iterator[np
         yield np.packbits((totals[size:] - totals[:-size]).view(lane) > size // 2).view(np.uint64)
 
 
-def _weighted_shingles(words: Sequence[bytes], size: int) -> Counter:
-    counts = Counter(map(b" ".join, zip(*(words[skipped:] for skipped in range(size)), strict=False)))
+def _weighted(shingles: Iterator[tuple[bytes, ...]]) -> Counter:
+    counts = Counter(map(b" ".join, shingles))
     return Counter({shingle: count * len(shingle) for shingle, count in counts.items()})
