@@ -40,7 +40,10 @@ _BITS = 64
 _MAX_BLOCK_BITS = 16
 # Window sizes form a ladder with this ratio, so that few sizes serve items of all lengths.
 _SIZE_RATIO = 1.2
-_WINDOWS_AT_ONCE = 1 << 13
+_WINDOWS_AT_ONCE = 1 << 16
+_PAIRS_AT_ONCE = 1 << 18
+# The votes of so many words stay in a processor's cache.
+_VOTES_AT_ONCE = 1 << 12
 _MATCH_SCHEMA = "first_word long, n_words long, distance int, similarity double"
 _LETTER_HASHES = scrambled(np.arange(1 << 13))
 
@@ -130,27 +133,31 @@ class HammingIndex:
     """Finds all fingerprints within `radius` bits. Of radius // 2 + 1 blocks, one then differs by a bit at most."""
 
     def __init__(self, fingerprints: np.ndarray, radius: int) -> None:
-        self._fingerprints, self._radius = fingerprints, radius
-        self._width = min(_BITS // (radius // 2 + 1), _MAX_BLOCK_BITS)
+        self._radius, self._width = radius, min(_BITS // (radius // 2 + 1), _MAX_BLOCK_BITS)
         flips = np.append(0, 1 << np.arange(self._width))
         self._tables = []
         for block in range(radius // 2 + 1):
             keys = (self._block(fingerprints, block)[:, None] ^ flips).ravel()
             counts = np.bincount(keys, minlength=1 << self._width)
             entries = (np.argsort(keys) // len(flips)).astype(np.int32)
-            self._tables.append((counts > 0, offsets_of(counts).astype(np.int32), entries))
+            # Narrow offsets, and fingerprints stored in the order of their keys, keep a lookup in the cache.
+            offsets = offsets_of(counts).astype(np.min_scalar_type(len(keys)))
+            self._tables.append((counts > 0, offsets, entries, fingerprints[entries]))
 
     def within_radius(self, queries: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Yield, block by block, the numbers of queries and of fingerprints that are close, and their distances."""
-        for block, (is_used, offsets, entries) in enumerate(self._tables):
+        for block, (is_used, offsets, entries, listed) in enumerate(self._tables):
             keys = self._block(queries, block)
             asked = np.flatnonzero(is_used.take(keys))
-            starts = offsets[keys[asked]]
-            counts = offsets[keys[asked] + 1] - starts
-            asked, offered = np.repeat(asked, counts), entries[ranges(starts, counts)]
-            distances = np.bitwise_count(queries[asked] ^ self._fingerprints[offered])
-            close = np.flatnonzero(distances <= self._radius)
-            yield asked[close], offered[close], distances[close]
+            keys = keys.take(asked)
+            starts = offsets.take(keys).astype(np.int64)
+            counts = offsets[1:].take(keys) - starts
+            for part in _even_parts(counts, _PAIRS_AT_ONCE):
+                places = ranges(starts[part], counts[part])
+                distances = np.bitwise_count(np.repeat(queries.take(asked[part]), counts[part]) ^ listed.take(places))
+                if len(close := np.flatnonzero(distances <= self._radius)):
+                    askers = asked[part][np.searchsorted(counts[part].cumsum(), close, "right")]
+                    yield askers, entries[places[close]], distances[close]
 
     def _block(self, fingerprints: np.ndarray, block: int) -> np.ndarray:
         return fingerprints.view(np.int64) >> block * self._width & (1 << self._width) - 1
@@ -199,11 +206,10 @@ class ItemIndex:
             by_size = window_fingerprints(hashes[part.start : part.stop + max(self._indexes) - 1], list(self._indexes))
             for (size, (item_starts, index)), prints in zip(self._indexes.items(), by_size, strict=True):
                 for asked, offered, distances in index.within_radius(prints[:_WINDOWS_AT_ONCE]):
-                    if len(asked):
-                        starts, items = part.start + asked, self._words.owners[item_starts[offered]]
-                        aligned = starts - (item_starts[offered] - self._offsets[items])
-                        rows = np.column_stack([owners[starts], items, aligned, distances])
-                        found.append(rows[owners[starts] == owners[starts + size - 1]])
+                    starts, items = part.start + asked, self._words.owners[item_starts[offered]]
+                    aligned = starts - (item_starts[offered] - self._offsets[items])
+                    rows = np.column_stack([owners[starts], items, aligned, distances])
+                    found.append(rows[owners[starts] == owners[starts + size - 1]])
             if found:
                 rows = np.unique(np.concatenate(found), axis=0)
                 yield from rows[np.diff(rows[:, :3], axis=0, prepend=-1).any(axis=1)].tolist()
@@ -234,14 +240,27 @@ def word_hashes(words: pa.Array) -> np.ndarray:
     return scrambled(np.add.reduceat(_LETTER_HASHES.take(letters), offsets[:-1]))
 
 
-def window_fingerprints(hashes: np.ndarray, sizes: Sequence[int]) -> Iterator[np.ndarray]:
-    """Yield, for each size, the bits that are set in most hashes of every window of that many words."""
+def window_fingerprints(hashes: np.ndarray, sizes: Sequence[int]) -> list[np.ndarray]:
+    """Return, for each size, the bits that are set in most hashes of every window of that many words."""
     lane = np.min_scalar_type(max(sizes))
-    # Several counts share a machine word. Their running sums overflow into each other, but a window's counts fit.
-    votes = np.unpackbits(np.append(np.uint64(0), hashes).view(np.uint8)).astype(lane, copy=False)
-    totals = votes.view(np.uint64).reshape(len(hashes) + 1, -1).cumsum(axis=0)
-    for size in sizes:
-        yield np.packbits((totals[size:] - totals[:-size]).view(lane) > size // 2).view(np.uint64)
+    by_size = [np.empty(max(len(hashes) - size + 1, 0), np.uint64) for size in sizes]
+    for part in chunks(len(hashes), max(_VOTES_AT_ONCE, *sizes)):
+        voters = np.append(np.uint64(0), hashes[part.start : part.stop + max(sizes) - 1])
+        # Several counts share a machine word. Their running sums overflow into each other, but a window's counts fit.
+        votes = np.unpackbits(voters.view(np.uint8)).astype(lane, copy=False)
+        totals = votes.view(np.uint64).reshape(len(voters), -1).cumsum(axis=0)
+        for size, prints in zip(sizes, by_size, strict=True):
+            count = len(prints[part])
+            tallies = (totals[size : size + count] - totals[:count]).view(lane)
+            prints[part] = np.packbits(tallies > size // 2).view(np.uint64)
+    return by_size
+
+
+def _even_parts(counts: np.ndarray, limit: int) -> Iterator[slice]:
+    """Cover `counts` with slices whose sums exceed `limit` by less than one count."""
+    total = counts.sum()
+    cuts = np.searchsorted(counts.cumsum(), np.arange(limit, total, limit)).tolist() if total > limit else []
+    return map(slice, [0, *cuts], [*cuts, len(counts)])
 
 
 def _weighted(shingles: Iterator[tuple[bytes, ...]]) -> Counter:

@@ -1,11 +1,12 @@
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from clickmill.llm import queries
-from clickmill.llm.decontamination import Decontamination, HammingIndex, window_fingerprints
+from clickmill.llm.decontamination import Decontamination, HammingIndex, ItemIndex, window_fingerprints
 from tests.llm.support import ODD_ROWS, frame, in_order, prose
 from tests.support.tables import plan_of, values
 
@@ -29,6 +30,22 @@ def test_the_index_returns_exactly_the_fingerprints_within_its_radius(radius):
     assert found == set(zip(*np.nonzero(np.bitwise_count(asked[:, None] ^ stored) <= radius), strict=True))
 
 
+def test_a_crowded_key_is_compared_in_bounded_parts_and_loses_no_pair():
+    stored, asked = np.full(300, 5, np.uint64), np.full(2000, 4, np.uint64)
+    parts = list(HammingIndex(stored, 1).within_radius(asked))
+    assert max(len(distances) for *_, distances in parts) <= (1 << 18) + len(stored)
+    pairs = np.concatenate([askers * len(stored) + offered for askers, offered, _ in parts])
+    assert np.array_equal(np.sort(pairs), np.arange(len(asked) * len(stored)))
+
+
+@pytest.mark.parametrize("edge", [1 << 12, 1 << 16])
+def test_an_item_is_found_wherever_it_lies_across_the_parts_of_a_long_text(edge):
+    item, filler = prose(20, 30), prose(3, edge).split()
+    index = ItemIndex([item], Decontamination())
+    for start in (edge - 30, edge - 29, edge - 15, edge - 1, edge):
+        assert index.search(pa.array([" ".join([*filler[:start], item])])) == [(0, 0, start, 30, 0, 1)]
+
+
 @pytest.mark.parametrize("sizes", [[1, 4, 255], [300, 701]])
 def test_a_window_has_the_bits_of_most_of_its_words(sizes):
     hashes = np.random.default_rng(1).integers(0, 2**64, 700, np.uint64) | np.uint64(0xFF)
