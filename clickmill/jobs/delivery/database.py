@@ -18,6 +18,14 @@ DATABASE_SETTING = "spark.clickmill.database.url"
 
 MESSAGES = "value STRING, total INT, insert_time BIGINT"
 
+# Spark's own clock stands still within a batch. This one moves, so ranges of the time split a large batch too.
+_NOW_MILLIS = "bigint(java_method('java.lang.System', 'currentTimeMillis'))"
+
+
+def message_table(url: str, name: str, job: str = "", connections: int = 16) -> DatabaseTable:
+    """Declare a table of messages, indexed by their insert time."""
+    return DatabaseTable(url, name, MESSAGES, job, {"numPartitions": str(connections)}, indexed="insert_time")
+
 
 def insert_messages(
     spark: SparkSession, action_feed: Source, url: str, table: str, run: Run, connections: int = 16
@@ -27,10 +35,10 @@ def insert_messages(
     The rows of one checkpoint become visible together. A failed commit is rolled back and stops the job,
     and the next run delivers that batch again.
     """
-    target = DatabaseTable(url, table, MESSAGES, run.checkpoint, {"numPartitions": str(connections)})
+    target = message_table(url, table, run.checkpoint, connections)
     target.create_if_absent(spark)
     messages = action_feed.unparsed().stream(spark)
-    rows = messages.selectExpr("payload AS value", "1 AS total", "unix_millis(current_timestamp()) AS insert_time")
+    rows = messages.selectExpr("payload AS value", "1 AS total", f"{_NOW_MILLIS} AS insert_time")
     return run.each_batch(rows, fan_out(target.write, print_batch))
 
 
@@ -39,7 +47,7 @@ def exactly_once_insert_job(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark, "messages")
     url = spark.conf.get(DATABASE_SETTING, None) or embedded_database(spark)
     wait_for(insert_messages(spark, backlog(work, data_dir, "action_feed"), url, work.name, Run.once(work)))
-    return DatabaseTable(url, work.name, MESSAGES).read(spark, "value").select("value", "total")
+    return message_table(url, work.name).read(spark).select("value", "total")
 
 
 def embedded_database(spark: SparkSession) -> str:

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from clickmill.jobs.delivery import database, declarations, exports, numbering, shards
 from clickmill.session import settings
 from clickmill.sinks import fan_out
-from clickmill.sinks.database import DatabaseTable
 from clickmill.streaming.run import wait_for
 from tests.support.tables import at, message, values
 
@@ -66,7 +65,7 @@ def test_inserted_messages_carry_their_time_and_are_all_printed_whole(spark, tab
     texts = sorted(["x" * 100_000, *(f"{number} {'家' * 200}" for number in range(99))])
     url, started = database.embedded_database(spark), time.time()
     wait_for(database.insert_messages(spark, tables.add("action_feed", map(message, texts)), url, work.name, run))
-    rows = values(DatabaseTable(url, work.name, database.MESSAGES).read(spark, "value"))
+    rows = values(database.message_table(url, work.name).read(spark))
     assert [row[:2] for row in rows] == [(text, 1) for text in texts]
     assert all(started <= insert_time / 1000 <= time.time() for _, _, insert_time in rows)
     printed = (json.loads(line.removeprefix("0> ")) for line in capfd.readouterr().out.splitlines())

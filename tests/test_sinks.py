@@ -172,13 +172,13 @@ def test_a_failed_commit_is_rolled_back_and_can_be_repeated(spark, work):
     table = replace(table, properties={"createTableColumnTypes": "text VARCHAR(9)"})
     with pytest.raises(Py4JJavaError, match="truncation"):
         table.write(spark.range(101).selectExpr("string(id) AS text"), 0)
-    assert table.read(spark, "text").isEmpty()
+    assert table.read(spark).isEmpty()
     rows = losing_a_task_once(spark.range(0, 100, 1, 2)).selectExpr("string(id) AS text")
     table.write(rows, 0)
     table.write(rows, 0)
-    assert values(table.read(spark, "text")) == sorted(map(str, range(100)))
+    assert values(table.read(spark)) == sorted(map(str, range(100)))
     replace(table, job="second").write(rows, 0)
-    assert table.read(spark, "text").count() == 200
+    assert table.read(spark).count() == 200
 
 
 def test_rows_that_a_lost_task_had_already_staged_are_not_doubled(spark, work, monkeypatch):
@@ -192,7 +192,19 @@ def test_rows_that_a_lost_task_had_already_staged_are_not_doubled(spark, work, m
 
     monkeypatch.setattr(DataFrameWriter, "jdbc", stage_twice)
     table.write(rows_of(spark, "text", "'a'", "'a'"), 0)
-    assert values(table.read(spark, "text")) == ["a", "a"]
+    assert values(table.read(spark)) == ["a", "a"]
+
+
+def test_texts_of_one_length_are_read_back_in_even_ranges_of_the_index(spark, work):
+    table = DatabaseTable(embedded_database(spark), work.name, "text STRING, place BIGINT", indexed="place")
+    for _ in range(2):
+        table.create_if_absent(spark)
+    assert table.read(spark).isEmpty()
+    rows = spark.range(800).selectExpr("'same' AS text", "nullif(id, 5) AS place")
+    table.write(rows, 0)
+    stored = table.read(spark)
+    assert set(stored.collect()) == set(rows.collect())
+    assert stored.rdd.glom().map(len).collect() == pytest.approx([100] * 8, abs=10)
 
 
 def test_a_catalog_table_is_loaded_by_name(spark, tables, work):
