@@ -10,6 +10,8 @@ from pyspark.sql import types as T
 from clickmill.functions.sql_text import quoted
 
 _SLOT_BYTES = 8
+# Beyond so many files for each core, measuring a table takes much longer than a look at its first rows.
+_FILES_PER_CORE = 16
 _UNITS = {"": 1, "k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40}
 
 
@@ -22,7 +24,7 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 def measured_bytes(rows: DataFrame, row_count: int | None = None) -> int:
     """Add up the uncompressed size of `rows`. That takes a pass, unless they are counted and of fixed width."""
-    fixed = _SLOT_BYTES * (len(rows.columns) + 1)
+    fixed = _fixed_bytes(rows)
     lengths = [f"coalesce({length}, 0)" for length in map(_length_sql, rows.schema) if length]
     if row_count is not None and not lengths:
         return fixed * row_count
@@ -30,9 +32,25 @@ def measured_bytes(rows: DataFrame, row_count: int | None = None) -> int:
 
 
 def fits_broadcast(rows: DataFrame, row_count: int | None = None) -> bool:
-    """Tell, by their `measured_bytes`, whether `rows` are within the session's broadcast limit."""
+    """Tell, by their `measured_bytes`, whether `rows` are within the session's broadcast limit.
+
+    A table of many files is read only until it shows more rows than the limit has room for.
+    """
     limit = broadcast_limit(rows.sparkSession)
-    return limit >= 0 and measured_bytes(rows, row_count) <= limit
+    if limit < 0:
+        return False
+    if row_count is None and _has_many_files(rows) and not rows.offset(limit // _fixed_bytes(rows)).isEmpty():
+        return False
+    return measured_bytes(rows, row_count) <= limit
+
+
+def _fixed_bytes(rows: DataFrame) -> int:
+    return _SLOT_BYTES * (len(rows.columns) + 1)
+
+
+def _has_many_files(rows: DataFrame) -> bool:
+    # The names stay in the JVM: Python would fetch them one by one.
+    return len(rows._jdf.inputFiles()) > _FILES_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
 
 
 def _length_sql(field: T.StructField) -> str | None:

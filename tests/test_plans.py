@@ -55,6 +55,22 @@ def test_a_dimension_is_broadcast_by_its_measured_size_and_not_its_files(spark,
     assert "BroadcastHashJoin" in plan_of(lookup_join(spark.range(10), dimension.where("id < 10"), ["id"]))
 
 
+def test_a_large_dimension_is_refused_without_reading_all_of_it(spark, work):
+    files = 17 * spark.sparkContext.defaultParallelism
+    stored, seen = work.save(spark.range(0, 100 * files, 1, files)), spark.sparkContext.accumulator(0)
+
+    def note(_):
+        seen.add(1)
+        return True
+
+    limits = {"spark.sql.autoBroadcastJoinThreshold": "1k", "spark.sql.files.maxPartitionBytes": "4m"}
+    with settings(spark, limits):
+        assert not fits_broadcast(stored.where(F.udf(note, "boolean")("id")))
+        assert fits_broadcast(stored.where("id < 64"))
+        assert not fits_broadcast(stored.where("id < 65"))
+    assert seen.value <= 100
+
+
 def test_filters_and_columns_reach_both_scans_of_a_join(spark, sample):
     plan = plan_of(scores.weighted_score_job(spark, sample.folder))
     assert "LessThan(age,20)" in plan
