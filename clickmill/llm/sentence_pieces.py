@@ -30,34 +30,43 @@ _STRAY_BYTE = re.compile("[\udc80-\udcff]")
 _IDS_AT_ONCE = 1 << 20
 
 
+def unmet_demands(model: ModelProto) -> list[str]:
+    """List what a model lacks to be a `PieceModel`."""
+    training, normalising, kinds = model.trainer_spec, model.normalizer_spec, {piece.type for piece in model.pieces}
+    demands = {
+        "be of the merge type": training.model_type == TrainerSpec.BPE,
+        "fall back to bytes": training.byte_fallback,
+        "leave characters as they are": not normalising.precompiled_charsmap,
+        "keep all blanks": normalising.escape_whitespaces and not normalising.remove_extra_whitespaces,
+        "put blanks before words": not training.treat_whitespace_as_suffix,
+        "have no user-defined or unused pieces": kinds.isdisjoint({_Kind.USER_DEFINED, _Kind.UNUSED}),
+    }
+    return [demand for demand, is_met in demands.items() if not is_met]
+
+
 class PieceModel:
     """A model of the kind that language models use: merges, bytes for unknown characters, and no normalisation."""
 
     def __init__(self, content: bytes) -> None:
         self._model = ModelProto.FromString(content)
-        training, normalising = self._model.trainer_spec, self._model.normalizer_spec
-        self._kinds = np.array([piece.type for piece in self._model.pieces])
-        demands = {
-            "be of the merge type": training.model_type == TrainerSpec.BPE,
-            "fall back to bytes": training.byte_fallback,
-            "leave characters as they are": not normalising.precompiled_charsmap,
-            "keep all blanks": normalising.escape_whitespaces and not normalising.remove_extra_whitespaces,
-            "put blanks before words": not training.treat_whitespace_as_suffix,
-            "have no user-defined or unused pieces": not np.isin(self._kinds, [_Kind.USER_DEFINED, _Kind.UNUSED]).any(),
-        }
-        if unmet := [demand for demand, is_met in demands.items() if not is_met]:
+        if unmet := unmet_demands(self._model):
             raise ValueError(f"the model must {' and '.join(unmet)}")
-        self._prefix = " " if normalising.add_dummy_prefix else ""
+        self._kinds = np.array([piece.type for piece in self._model.pieces])
+        self._prefix = " " if self._model.normalizer_spec.add_dummy_prefix else ""
         self._texts = [piece.piece.replace(_BLANK, " ") for piece in self._model.pieces]
         self._ids = {self._texts[n]: n for n in np.flatnonzero(self._kinds == _Kind.NORMAL).tolist()}
         self._byte_ids = {int(self._texts[n][1:-1], 16): n for n in np.flatnonzero(self._kinds == _Kind.BYTE).tolist()}
         self._piece_ids = Memo(self._encode_pieces, _IDS)
 
-    def encode(self, texts: pa.Array, begin: bool = False, end: bool = False) -> pa.Array:
-        """Return the ids of each text, after the model's `begin` id and before its `end` id if those are asked for."""
+    def cut(self, texts: pa.Array) -> Parts:
+        """Put the model's opening blank before each text, and cut it wherever no token can reach across."""
         texts = pc.replace_substring(texts.cast(pa.string()), _BLANK, " ")
         texts = pc.if_else(pc.equal(texts, ""), texts, pc.binary_join_element_wise(self._prefix, texts, ""))
-        pieces = cut_pieces(texts, self._boundaries)
+        return cut_pieces(texts, self._boundaries)
+
+    def encode(self, texts: pa.Array, begin: bool = False, end: bool = False) -> pa.Array:
+        """Return the ids of each text, after the model's `begin` id and before its `end` id if those are asked for."""
+        pieces = self.cut(texts)
         encoded = self._piece_ids(pieces.values)
         ids = encoded.flatten().to_numpy()
         offsets = offsets_of(encoded.value_lengths().to_numpy())[pieces.offsets(len(texts))]

@@ -9,6 +9,7 @@ from __future__ import annotations
 import json
 import os
 import string
+from functools import partial
 from itertools import pairwise
 from pathlib import Path
 
@@ -17,14 +18,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
+from sentencepiece.sentencepiece_model_pb2 import ModelProto
 from tokenizers import Tokenizer
 
-from clickmill.llm.batches import WHITESPACE, byte_class, offsets_of, text_function
+from clickmill.llm.batches import WHITESPACE, Parts, byte_class, offsets_of, text_function
 from clickmill.llm.corpus import text_bytes, valid_text
 from clickmill.llm.pieces import Memo, cut_pieces
+from clickmill.llm.sentence_pieces import PieceModel, unmet_demands
 
 _BATCH_BYTES = 4 << 20
 _LAST_SPACE = 0x3000
+_NO_BOUNDARIES = np.zeros((256, 256), bool)
 
 
 def token_count(spark: SparkSession, text: Column | str, vocabulary: Path) -> Column:
@@ -61,9 +65,7 @@ class JsonCounter:
         self._lengths = Memo(self._encode, pa.int32())
 
     def __call__(self, texts: pa.Array) -> pa.Array:
-        pieces = cut_pieces(texts, self._boundaries)
-        tokens_before = offsets_of(self._lengths(pieces.values).to_numpy())
-        return pa.array(np.diff(tokens_before[pieces.offsets(len(texts))]))
+        return _tokens_by_text(cut_pieces(texts, self._boundaries), self._lengths, len(texts))
 
     def _encode(self, pieces: pa.Array) -> pa.Array:
         encodings = self._tokenizer.encode_batch_fast(pieces.view(pa.string()).tolist(), add_special_tokens=False)
@@ -71,13 +73,29 @@ class JsonCounter:
 
 
 class ModelCounter:
-    """Counts by the `sentencepiece` library. It treats the start of a text specially, so texts stay whole."""
+    """Counts by the `sentencepiece` library. Texts are split for a `PieceModel`, and stay whole for other kinds."""
 
     def __init__(self, content: bytes) -> None:
-        self._processor = SentencePieceProcessor(model_proto=content)
+        model = ModelProto.FromString(content)
+        if unmet_demands(model):
+            self._cut = partial(cut_pieces, boundaries=_NO_BOUNDARIES)
+        else:
+            self._cut = PieceModel(content).cut
+            # Only a text's first piece gets the opening blank, and has it already.
+            model.normalizer_spec.add_dummy_prefix = False
+        self._processor = SentencePieceProcessor(model_proto=model.SerializeToString())
+        self._lengths = Memo(self._encode, pa.int32())
 
     def __call__(self, texts: pa.Array) -> pa.Array:
-        return pa.array(map(len, self._processor.encode(texts.tolist(), num_threads=1)), pa.int64())
+        return _tokens_by_text(self._cut(texts), self._lengths, len(texts))
+
+    def _encode(self, pieces: pa.Array) -> pa.Array:
+        return pa.array(map(len, self._processor.encode(pieces.view(pa.string()).tolist(), num_threads=1)), pa.int32())
+
+
+def _tokens_by_text(pieces: Parts, lengths: Memo, texts: int) -> pa.Array:
+    tokens_before = offsets_of(lengths(pieces.values).to_numpy())
+    return pa.array(np.diff(tokens_before[pieces.offsets(texts)]))
 
 
 def safe_boundaries(description: dict) -> np.ndarray:
@@ -90,7 +108,7 @@ def safe_boundaries(description: dict) -> np.ndarray:
     is_byte_level = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
     looks_around = any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
     if not is_byte_level or splitter["add_prefix_space"] or description.get("normalizer") or looks_around:
-        return np.zeros((256, 256), bool)
+        return _NO_BOUNDARIES
     spaces = filter(str.isspace, map(chr, range(_LAST_SPACE + 1)))
     may_end_space = np.isin(np.arange(256), [space.encode()[-1] for space in spaces])
     boundaries = np.outer(~may_end_space, WHITESPACE)

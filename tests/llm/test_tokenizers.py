@@ -17,7 +17,7 @@ from clickmill.llm.batches import by_bytes
 from clickmill.llm.pieces import Memo, tokenizer_file
 from clickmill.llm.prefix_table import PrefixTable
 from clickmill.llm.sentence_pieces import PieceModel, SentencePieces, encode_documents
-from clickmill.llm.token_counts import JsonCounter, count_tokens
+from clickmill.llm.token_counts import JsonCounter, ModelCounter, count_tokens
 from tests.llm.support import ODD_ROWS, in_order
 from tests.support.tables import values
 
@@ -52,6 +52,13 @@ def byte_counter():
     return JsonCounter(tokenizer_file(queries.BYTE_VOCABULARY).read_bytes())
 
 
+@cache
+def model_counter_and_library(squeezes_blanks):
+    model = ModelProto.FromString(tokenizer_file(queries.PIECE_MODEL).read_bytes())
+    model.normalizer_spec.remove_extra_whitespaces = squeezes_blanks
+    return ModelCounter(model.SerializeToString()), SentencePieceProcessor(model_proto=model.SerializeToString())
+
+
 def merged_one_by_one(text, scores):
     parts = list(text)
     while options := [(-scores[a + b], place) for place, (a, b) in enumerate(pairwise(parts)) if a + b in scores]:
@@ -88,6 +95,13 @@ def test_splitting_changes_no_count(texts):
     assert counts == list(map(library_counter(queries.BYTE_VOCABULARY), texts))
 
 
+@many_examples
+@given(TEXTS, st.booleans())
+def test_a_piece_model_counts_alike_whether_or_not_it_can_be_split(texts, squeezes_blanks):
+    counter, library = model_counter_and_library(squeezes_blanks)
+    assert counter(pa.array(texts, pa.string())).to_pylist() == [len(library.encode(text)) for text in texts]
+
+
 @pytest.mark.parametrize("name", [queries.BYTE_VOCABULARY, "word_bpe_49k.json", queries.PIECE_MODEL])
 def test_odd_rows_are_counted_as_their_library_does(odd_docs, name):
     counts = [(n, len((text or "").encode()), library_counter(name)(text or "")) for n, text in ODD_ROWS]
