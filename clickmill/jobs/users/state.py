@@ -3,13 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterator
 
-import pandas as pd
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from clickmill.functions.times import DAY, SECOND, arrival_day, interval_text, micros, millis
 from clickmill.jobs.measures import SIGNED_IN
@@ -20,11 +18,12 @@ from clickmill.sinks.declared import by_name
 from clickmill.sinks.keyed import KeyedTable
 from clickmill.sources.shop import stored
 from clickmill.sources.source import Source
+from clickmill.streaming.buckets import STATE_BUCKETS, advance_in_buckets
 from clickmill.streaming.live import first_rows
 from clickmill.streaming.replay import backlog
 from clickmill.streaming.run import ALLOWED_DISORDER, STATE_RETENTION, Clock, Run, wait_for
 from clickmill.streaming.side_by_side import each_batch_of_both
-from clickmill.streaming.stretches import stretches
+from clickmill.streaming.stretches import in_spells, latest_of_key, stretches
 from clickmill.workspace import Workspace
 
 FIRST_VISITS = AppendTable(
@@ -85,19 +84,24 @@ def last_action_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def number_actions(
-    spark: SparkSession, app_actions: Source, output: str, run: Run, idle: dt.timedelta = STATE_RETENTION
+    spark: SparkSession,
+    app_actions: Source,
+    output: str,
+    run: Run,
+    idle: dt.timedelta = STATE_RETENTION,
+    buckets: int = STATE_BUCKETS,
 ) -> StreamingQuery:
     """Append each action with its number among the user's actions. After `idle` without any, counting starts anew.
 
     The state store only says where each user of a batch stood before it, and forgets idle users. The numbering
-    itself is an ordered scan, which all tasks share even for a crawler.
+    itself is an ordered scan, which all tasks share even for a crawler. The users share `buckets` rows of state.
     """
 
     def write(batch: DataFrame, known: DataFrame, batch_id: int) -> None:
         NUMBERED_ACTIONS.at(output).write(_counted_on(known, batch, idle), batch_id)
 
     actions = app_actions.stream(spark).where(SIGNED_IN).select("msg_id", "user_id", "arrived_at")
-    return each_batch_of_both(run, actions, _counts_so_far(actions, idle), write)
+    return each_batch_of_both(run, actions, _counts_so_far(run, actions, idle, buckets), write)
 
 
 def idle_state_action_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,35 +154,27 @@ def boundary_timer_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return FIRINGS.at(work.path("firings")).read(spark)
 
 
-def _counts_so_far(actions: DataFrame, idle: dt.timedelta) -> DataFrame:
+def _counts_so_far(run: Run, actions: DataFrame, idle: dt.timedelta, buckets: int) -> DataFrame:
     """Emit, for each remembered user with actions in a batch, their last numbered action before that batch."""
     gap, slack = micros(idle), millis(ALLOWED_DISORDER)
 
-    def count_on(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        arrivals = [row for part in parts for row in zip(part["first"], part["last"], part["rows"], strict=True)]
-        if state.hasTimedOut:
-            state.remove()
-            return
-        known = state.getOption
-        count, since, latest = known or (0, 0, -(2**63))
-        for first, last, rows in sorted(arrivals):
-            count, since = (rows, first) if first - latest >= gap else (count + rows, since)
-            latest = max(latest, last)
-        state.update((count, since, latest))
+    def count_on(known: np.ndarray, arrivals: np.ndarray, watermark: int) -> tuple[np.ndarray, np.ndarray]:
+        is_back = np.isin(known["key"], arrivals["key"])
+        rows, starts = in_spells(known[is_back], arrivals, gap)
+        spells = rows[starts]
+        spells["rows"] = np.add.reduceat(rows["rows"], starts)
+        spells["last"] = np.maximum.reduceat(rows["last"], starts)
         # The watermark lags by the idle time, so it passes a user's last action when they have been idle that long.
-        state.setTimeoutTimestamp(max(latest // 1000 + slack, state.getCurrentWatermarkMs() + 1))
-        if known:
-            yield pd.DataFrame([(*key, *known)], columns=["user_id", "running_count", "since", "latest"])
-
-    by_user = stretches(actions, "user_id", idle).withWatermark("event_time", interval_text(idle)).groupBy("key")
-    counts = "running_count BIGINT, since BIGINT, latest BIGINT"
-    return by_user.applyInPandasWithState(
-        count_on, f"user_id BIGINT, {counts}", counts, "append", GroupStateTimeout.EventTimeTimeout
-    ).selectExpr(
-        "user_id",
-        "running_count",
-        "timestamp_micros(since) AS counting_since",
-        "timestamp_micros(latest) AS arrived_at",
+        spells["wake"] = np.maximum(spells["last"] // 1000 + slack, watermark + 1) + 1
+        waiting = known[~is_back & (known["wake"] > watermark)]
+        return np.concatenate([waiting, spells[np.unique(latest_of_key(spells))]]), known[is_back]
+
+    parts = stretches(actions, "user_id", idle).withWatermark("event_time", interval_text(idle))
+    return advance_in_buckets(run, parts, count_on, buckets=buckets).selectExpr(
+        "key AS user_id",
+        "rows AS running_count",
+        "timestamp_micros(first) AS counting_since",
+        "timestamp_micros(last) AS arrived_at",
     )
 
 

@@ -3,27 +3,25 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterator
-from dataclasses import astuple, dataclass
+from dataclasses import dataclass
 
-import pandas as pd
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from clickmill.functions.times import MINUTE, micros
 from clickmill.sinks.append import AppendTable
 from clickmill.sources.source import Source
+from clickmill.streaming.buckets import STATE_BUCKETS, advance_in_buckets
 from clickmill.streaming.replay import backlog
 from clickmill.streaming.run import STATE_RETENTION, Clock, Run, wait_for
-from clickmill.streaming.stretches import stretches
+from clickmill.streaming.stretches import in_spells, latest_of_key, stretches
 from clickmill.workspace import Workspace
 
-_ORDER = "msg_id BIGINT, order_id BIGINT, user_id BIGINT, site_id BIGINT"
 _NEVER = 2**62
 
-ALERTS = AppendTable(f"{_ORDER}, due_at TIMESTAMP")
+ALERTS = AppendTable("msg_id BIGINT, order_id BIGINT, user_id BIGINT, site_id BIGINT, due_at TIMESTAMP")
 
 
 def alert_unpaid_orders(
@@ -34,26 +32,33 @@ def alert_unpaid_orders(
     wait: dt.timedelta = 30 * MINUTE,
     clock: Clock = Clock.ARRIVAL,
     retention: dt.timedelta = STATE_RETENTION,
+    buckets: int = STATE_BUCKETS,
 ) -> StreamingQuery:
     """Append an alert for each order that has no payment `wait` after its first order action arrived.
 
     A payment counts even if it overtakes its order. An order is forgotten after `retention` without an action.
+    The orders that are remembered share `buckets` rows of state.
     """
     if wait > retention:
         raise ValueError("orders would be forgotten before their alerts are due")
     run.check_clock(clock)
-    timers = _Timers(micros(wait), micros(retention), clock)
     if clock is Clock.WALL:
-        parts, timeout = _order_stretches(app_actions.stream(spark), retention), GroupStateTimeout.ProcessingTimeTimeout
+        parts, lag = _order_stretches(app_actions.stream(spark), retention), dt.timedelta()
     else:
-        parts = run.stream_on_clock(spark, app_actions, lambda actions: _order_stretches(actions, retention), retention)
-        timeout = GroupStateTimeout.EventTimeTimeout
-    state = "last BIGINT, ordered BIGINT, paid BIGINT, details STRING, is_settled BOOLEAN"
+        # The watermark lags by the retention, so that no action that can still matter is dropped as late.
+        lag = retention
+        parts = run.stream_on_clock(spark, app_actions, lambda actions: _order_stretches(actions, retention), lag)
     # Naming the time keeps Spark from filtering before the clock has seen all actions.
-    orders = parts.where("key > 0 OR event_time IS NULL").groupBy("key")
-    fired = orders.applyInPandasWithState(timers.advance, "details STRING, due BIGINT", state, "append", timeout)
-    alerts = fired.select(F.from_json("details", _ORDER).alias("order"), F.timestamp_micros("due").alias("due_at"))
-    return run.append(alerts.select("order.*", "due_at"), ALERTS.at(output), emits_on_clock=True)
+    orders = parts.where("key > 0 OR event_time IS NULL").drop("rows").withColumn("is_settled", F.lit(0))
+    timers = _Timers(micros(wait), micros(retention), micros(lag))
+    alerts = advance_in_buckets(run, orders, timers.advance, clock, buckets).selectExpr(
+        "order_message AS msg_id",
+        "key AS order_id",
+        "IF(has_user = 1, user_id, NULL) AS user_id",
+        "IF(has_site = 1, site_id, NULL) AS site_id",
+        f"timestamp_micros(ordered + {timers.wait}) AS due_at",
+    )
+    return run.append(alerts, ALERTS.at(output), emits_on_clock=True)
 
 
 def unpaid_order_alert_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,75 +73,48 @@ def _order_stretches(actions: DataFrame, retention: dt.timedelta) -> DataFrame:
     """Combine each order's actions. All other actions are combined under the key 0, and only move the clock."""
     is_order, is_pay = F.col("event_type") == "order", F.col("event_type") == "pay"
     arrival = F.unix_micros("arrived_at")
+    placing = {
+        "ordered": arrival,
+        "order_message": F.col("msg_id"),
+        "user_id": F.expr("coalesce(user_id, 0)"),
+        "has_user": F.expr("int(user_id IS NOT NULL)"),
+        "site_id": F.expr("coalesce(site_id, 0)"),
+        "has_site": F.expr("int(site_id IS NOT NULL)"),
+    }
     return stretches(
         actions,
         F.when((is_order | is_pay) & (F.col("order_id") > 0), F.col("order_id")).otherwise(0),
         retention,
-        ordered=F.when(is_order, arrival),
         paid=F.when(is_pay, arrival),
-        order_message=F.when(is_order, F.col("msg_id")),
-        details=F.when(is_order, F.to_json(F.struct("msg_id", "order_id", "user_id", "site_id"))),
-    ).fillna(dict.fromkeys(["ordered", "paid", "order_message"], _NEVER))
-
-
-@dataclass
-class _Order:
-    """What is remembered of an order. Times are epoch microseconds."""
-
-    last: int = -_NEVER
-    ordered: int = _NEVER
-    paid: int = _NEVER
-    details: str | None = None
-    is_settled: bool = False
+        **{name: F.when(is_order, value) for name, value in placing.items()},
+    ).fillna(dict.fromkeys(placing, 0) | {"ordered": _NEVER, "paid": _NEVER})
 
 
 @dataclass(frozen=True)
 class _Timers:
-    """The life of an order's state. Spans are microseconds."""
+    """The life of the orders' state. Spans are microseconds, and `lag` is how far Spark's clock is behind."""
 
     wait: int
     retention: int
-    clock: Clock
-
-    def advance(self, key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        columns = ["first", "last", "paid", "ordered", "order_message", "details"]
-        arrivals = [row for part in parts for row in zip(*(part[name] for name in columns), strict=True)]
-        orders = self._take_in(_Order(*state.getOption or ()), [] if state.hasTimedOut else arrivals)
-        now, current, alerts = self._now(state), orders[-1], []
-        for order in orders:
-            due = order.ordered + self.wait
-            if not order.is_settled and due <= max(now, current.last):
-                order.is_settled = True
-                if order.paid >= due:
-                    alerts.append((order.details, due))
-        wake = current.last + self.retention
-        if not current.is_settled and current.paid >= current.ordered + self.wait:
-            wake = current.ordered + self.wait
-        if wake <= now:
-            state.remove()
-        else:
-            state.update(astuple(current))
-            if self.clock is Clock.WALL:
-                state.setTimeoutDuration(-((now - wake) // 1000))
-            else:
-                state.setTimeoutTimestamp(max((wake - self.retention - 1) // 1000, 1))
-        if alerts:
-            yield pd.DataFrame(alerts, columns=["details", "due"])
-
-    def _now(self, state: GroupState) -> int:
-        if self.clock is Clock.WALL:
-            return state.getCurrentProcessingTimeMs() * 1000
-        # The watermark lags by the retention, so that no action that can still matter is dropped as late.
-        return state.getCurrentWatermarkMs() * 1000 + self.retention
-
-    def _take_in(self, known: _Order, arrivals: list[tuple]) -> list[_Order]:
-        """Return the order with its new actions, and a fresh one after each pause in which it was forgotten."""
-        orders, placed_by = [known], -_NEVER
-        for first, last, paid, ordered, message, details in sorted(arrivals, key=lambda arrival: arrival[0]):
-            if first - orders[-1].last >= self.retention:
-                orders.append(_Order())
-            order = orders[-1]
-            order.last, order.paid = max(order.last, last), min(order.paid, paid)
-            if not order.is_settled and (ordered, message) < (order.ordered, placed_by):
-                order.ordered, placed_by, order.details = ordered, message, details
+    lag: int
+
+    def advance(self, known: np.ndarray, arrivals: np.ndarray, clock_ms: int) -> tuple[np.ndarray, np.ndarray]:
+        """Return the orders to remember, and those whose alerts have fallen due."""
+        orders, now = self._take_in(known, arrivals), clock_ms * 1000 + self.lag
+        current, due = latest_of_key(orders), orders["ordered"] + self.wait
+        is_unpaid = (orders["is_settled"] == 0) & (orders["paid"] >= due)
+        is_due = due <= np.maximum(now, orders["last"][current])
+        orders["is_settled"] |= is_due
+        wake = np.where(is_unpaid & ~is_due, due, orders["last"] + self.retention)
+        orders["wake"] = -((self.lag - wake) // 1000)
+        return orders[(current == np.arange(len(orders))) & (wake > now)], orders[is_unpaid & is_due]
+
+    def _take_in(self, known: np.ndarray, arrivals: np.ndarray) -> np.ndarray:
+        """Return each order with its new actions, and a fresh one after each pause in which it was forgotten."""
+        rows, starts = in_spells(known, arrivals, self.retention)
+        spell = np.searchsorted(starts, np.arange(len(rows)), side="right")
+        orders = rows[np.lexsort((rows["order_message"], rows["ordered"], spell))[starts]]
+        orders["last"] = np.maximum.reduceat(rows["last"], starts)
+        orders["paid"] = np.minimum.reduceat(rows["paid"], starts)
+        orders["is_settled"] = rows["is_settled"][starts]
         return orders

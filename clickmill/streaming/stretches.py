@@ -6,6 +6,7 @@ import datetime as dt
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -40,3 +41,21 @@ def stretches(messages: DataFrame, key: Column | str, gap: dt.timedelta, **first
 
     schema = T.StructType([*narrow.drop("msg_id").schema.toNullable(), *T.StructType.fromDDL("last long, rows long")])
     return narrow.mapInArrow(combine, schema).withColumn("event_time", F.timestamp_micros("last"))
+
+
+def in_spells(known: np.ndarray, arrivals: np.ndarray, gap: int) -> tuple[np.ndarray, np.ndarray]:
+    """Sort records of stretches by key and time, with a key's `known` one before its `arrivals`.
+
+    Also return the places at which a spell starts: with each key, and after each pause of `gap` microseconds.
+    """
+    rows = np.concatenate([known, arrivals[np.argsort(arrivals["first"])]])
+    rows = rows[np.argsort(rows["key"], kind="stable")]
+    latest = pd.Series(rows["last"]).groupby(rows["key"], sort=False).cummax().to_numpy()
+    is_start = np.ones(len(rows), bool)
+    is_start[1:] = (rows["key"][1:] != rows["key"][:-1]) | (rows["first"][1:] - latest[:-1] >= gap)
+    return rows, np.flatnonzero(is_start)
+
+
+def latest_of_key(spells: np.ndarray) -> np.ndarray:
+    """Return for each of the sorted `spells` the place of its key's last one."""
+    return np.searchsorted(spells["key"], spells["key"], side="right") - 1

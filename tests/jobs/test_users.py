@@ -70,6 +70,64 @@ def test_an_alert_comes_once_when_it_is_due_and_its_order_is_forgotten_later(spa
     assert alerts_after(step("order", 1, hours=30, minutes=1), step("view", 0, hours=31)) == (again + due, 1)
 
 
+def groups_updated(query):
+    return max(batch.stateOperators[0].numRowsUpdated for batch in query.recentProgress)
+
+
+def test_many_orders_are_advanced_in_few_groups(spark, tables, work):
+    placed = [step("order", number, seconds=number) for number in range(1, 5001)]
+    paid = [step("pay", number, seconds=number + 60) for number in range(2, 5001, 2)]
+    alerts = unpaid.ALERTS.at(work.path("alerts"))
+    query = unpaid.alert_unpaid_orders(spark, tables.add("app_actions", placed + paid), alerts.path, Run.once(work))
+    wait_for(query)
+    assert values(alerts.read(spark), "order_id", "due_at") == [(n, at(seconds=n + 1800)) for n in range(1, 5001, 2)]
+    assert groups_updated(query) < len(placed) / 4
+
+
+def test_many_users_are_advanced_in_few_groups(spark, tables, work, run):
+    users, numbered = range(1, 5001), state.NUMBERED_ACTIONS.at(work.path("actions"))
+    for hour in (0, 1):
+        source = tables.add("app_actions", [{"user_id": user, "arrived_at": at(hours=hour)} for user in users])
+        query = state.number_actions(spark, source, numbered.path, run)
+        wait_for(query)
+        assert groups_updated(query) < len(users) / 4
+    assert values(numbered.read(spark), "user_id", "running_count") == [(user, n) for user in users for n in (1, 2)]
+
+
+def state_bytes(spark, run):
+    stored = spark.read.format("statestore").load(run.checkpoint)
+    return stored.selectExpr("sum(length(value.groupState.records))").first()[0]
+
+
+def test_orders_that_share_a_bucket_have_their_own_timers(spark, tables, work, run):
+    def alerts_after(*actions, buckets=1):
+        source = tables.add("app_actions", actions)
+        wait_for(unpaid.alert_unpaid_orders(spark, source, work.path("alerts"), run, buckets=buckets))
+        return values(unpaid.ALERTS.at(work.path("alerts")).read(spark), "due_at", "order_id", "user_id", "site_id")
+
+    huge = 2**63 - 1
+    placed = [step("order", huge) | {"site_id": huge}, step("order", 2, minutes=10) | {"user_id": 0}]
+    repeated = step("order", huge) | {"user_id": 7, "site_id": 7}
+    due = [(at(minutes=30), huge, None, huge), (at(minutes=40), 2, 0, None), (at(hours=31), 2, None, None)]
+    assert alerts_after(*placed, repeated, step("pay", 3), step("pay", 4)) == []
+    four_orders = state_bytes(spark, run)
+    assert alerts_after(step("view", 0, minutes=30)) == due[:1]
+    assert alerts_after(step("order", 3, hours=29), step("order", 2, hours=30.5), step("view", 0, hours=31)) == due
+    assert state_bytes(spark, run) == four_orders / 2
+    with pytest.raises(ValueError, match="was started with buckets"):
+        alerts_after(buckets=2)
+
+
+def test_users_that_share_a_bucket_are_released_one_by_one(spark, tables, work, run):
+    sizes, numbered = [], state.NUMBERED_ACTIONS.at(work.path("actions"))
+    for visits in ([(1, 0), (2, 0), (3, 0), (4, 2), (1, 31)], [(1, 32)]):
+        source = tables.add("app_actions", [{"user_id": user, "arrived_at": at(hours=hour)} for user, hour in visits])
+        wait_for(state.number_actions(spark, source, numbered.path, run, buckets=1))
+        sizes.append(state_bytes(spark, run))
+    assert sizes[1] == sizes[0] / 2
+    assert values(numbered.read(spark).where("user_id = 1"), "running_count") == [1, 1, 2]
+
+
 def first_rows_of(spark, table):
     deadline = time.monotonic() + 90
     while table.read(spark).isEmpty() and time.monotonic() < deadline:
