Make SimHash variants after the shuffle instead of before it

Symptom: The shuffle of SimHash near-dedup (op3, near_copy_groups) grew faster than the corpus: 57 MB for 0.10 GB and 376 MB for 0.51 GB, a power of 1.18.
Evidence: Each distinct fingerprint went to the link join as 66 one-bit variants. At 0.51 GB that was 15.6 million rows and 350 of the 376 MB, and its three stages took 33 of 50 JVM CPU seconds.
Fix: Send a segment once per 16-bit block, keyed by the rest of the segment, and make and join its variants where it lands. Both sides of the join share that one shuffle. Crowded buckets are still taken out before it, so a group stays bounded, and twice the tasks even out the coarser key.
Effect: at 0.6 GB of input CPU 396 -> 437 s, shuffle 0.61 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.65 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 201 -> 69 MB; at 6 GB of input CPU 1829 -> 1447 s, shuffle 5.96 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 6.53 -> 6.53 GB, longest task 27 -> 25 s, peak JVM execution memory of a task 201 -> 101 MB; with hot keys, at 0.6 GB of input CPU 356 -> 369 s, shuffle 0.49 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.22 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 117 -> 69 MB.

@@ -4,6 +4,9 @@ Two fingerprints within k bits, cut into k // 2 + 1 segments, have a segment tha
 distinct fingerprint is indexed under each of its segments with each one bit left out, and an equality join on those
 variants finds all links. Copies share a fingerprint and are joined as one. A crowded bucket is not joined: its
 members are indexed again by the bits that they don't yet share, which loses no link.
+
+The variants are not shuffled. Those whose wildcards lie in one block of the fingerprint agree on the rest of their
+segment, so a segment is sent once for each block, by that rest, and its variants are made and joined where it lands.
 """
 
 from __future__ import annotations
@@ -24,12 +27,19 @@ from clickmill.llm.batches import chunks, text_function
 from clickmill.llm.corpus import IDENTITY, identity, text_bytes, whole_rows
 from clickmill.operators.graph import connected_components
 from clickmill.operators.lookup import lookup_join
-from clickmill.session import shuffle_partitions
+from clickmill.session import settings, shuffle_partitions
 from clickmill.workspace import Workspace, scratch
 
 _SEED = 42
 _BITS = 64
-_BUCKET = ["known", "value"]
+# Wider blocks shuffle fewer rows, but more segments must meet in one task: with two segments, up to 2 ** 8 now.
+_BLOCK_BITS = 16
+_BLOCK = f"shiftleft({(1 << _BLOCK_BITS) - 1}L, block_start)"
+_SEGMENT = ["segment", "bits", "shared"]
+# `value` leads, because it alone decides most comparisons of the join's sort.
+_BUCKET = ["value", "wildcard", "route"]
+# By default Spark shuffles both sides of a join again if they are dealt by only one of its keys.
+_JOIN_AS_DEALT = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
 # The votes of so many shingles fit into one byte for each bit.
 _VOTES_AT_ONCE = 255
 _LINKS_PER_TASK = 1 << 20
@@ -74,21 +84,22 @@ class SimHash:
         return kept.dropDuplicates(IDENTITY).select("row.*")
 
     def links(self, fingerprints: DataFrame, workspace: Workspace) -> DataFrame:
-        """Return, as `one` and `other`, every linked pair of the distinct values of the saved column `fingerprint`."""
-        segment_count = self.max_distance // 2 + 1
+        """Save, as `one` and `other`, every linked pair of the distinct values of the saved column `fingerprint`."""
+        spark, segment_count = fingerprints.sparkSession, self.max_distance // 2 + 1
         members, free_bits, found = fingerprints.select("fingerprint", F.lit(0).cast("long").alias("known")), _BITS, []
         while True:
             # The rows are about to multiply, so even a small file is worth dealing out.
-            members = members.repartition(shuffle_partitions(members.sparkSession), "fingerprint", "known")
+            members = members.repartition(shuffle_partitions(spark), "fingerprint", "known")
             segments = _segments(members, segment_count)
-            crowded, counts = workspace.save_counted(self._crowded_buckets(segments), buckets="true")
+            crowded, counts = workspace.save_counted(self._crowded_buckets(segments), segments="true")
             # Segments of one bit have nothing left to tell members apart.
-            if not counts["buckets"] or free_bits < 2 * segment_count:
-                return reduce(DataFrame.union, found, self._verified(_variants(segments)))
-            marked = crowded.withColumn("is_crowded", F.lit(True))
-            variants = lookup_join(_variants(segments), marked, _BUCKET, dimension_rows=counts["buckets"])
-            found.append(self._verified(variants.where("is_crowded IS NULL")))
-            members = workspace.save(variants.where("is_crowded").select("fingerprint", "known").distinct())
+            if not counts["segments"] or free_bits < 2 * segment_count:
+                with settings(spark, _JOIN_AS_DEALT):
+                    return workspace.save(reduce(DataFrame.union, found, self._verified(_blocks(segments))))
+            marked = lookup_join(segments, crowded, _SEGMENT, dimension_rows=counts["segments"])
+            found.append(self._verified(_blocks(marked, "bits ^ coalesce(crowded_bits, 0)")))
+            members = _variants(_blocks(marked, "crowded_bits")).select("fingerprint", "known")
+            members = workspace.save(members.distinct())
             free_bits -= (free_bits - 1) // segment_count
 
     def _grouped(self, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -97,8 +108,8 @@ class SimHash:
         prints = results.save(docs.select("doc_id", *identity(), self.fingerprint("text").alias("fingerprint")))
         with scratch(docs.sparkSession, "simhash_links") as work:
             distinct = work.save(prints.groupBy("fingerprint").agg(F.min(document).alias("own")))
-            links, counts = work.save_counted(self.links(distinct, work), links="true")
-            shares = links.repartition(max(math.ceil(counts["links"] / _LINKS_PER_TASK), 1))
+            links = self.links(distinct, work)
+            shares = links.repartition(max(math.ceil(links.count() / _LINKS_PER_TASK), 1))
             stars = shares.mapInArrow(_as_stars, "one long, other long")
             nodes = connected_components(stars, work).toDF("fingerprint", "component")
             linked = work.save(distinct.join(nodes, "fingerprint"))
@@ -108,15 +119,19 @@ class SimHash:
             return prints, results.save(groups.selectExpr("fingerprint", "first.*", "first = own AS is_first"))
 
     def _crowded_buckets(self, segments: DataFrame) -> DataFrame:
-        shared = F.expr("fingerprint & segment").alias("fingerprint")
-        crowded = segments.groupBy("segment", "bits", shared).count().where(F.col("count") > self.crowd)
-        return _variants(crowded).select(*_BUCKET).distinct()
+        """Give each crowded segment, and each one bit away, the wildcards of its crowded buckets as `crowded_bits`."""
+        crowded = segments.groupBy(*_SEGMENT).count().where(F.col("count") > self.crowd)
+        buckets = _variants(_blocks(crowded.withColumnRenamed("shared", "fingerprint")))
+        sharing = buckets.withColumn("shared", F.expr("explode(array(value, value | wildcard))"))
+        return sharing.groupBy(*_SEGMENT).agg(F.bit_or("wildcard").alias("crowded_bits"))
 
-    def _verified(self, variants: DataFrame) -> DataFrame:
+    def _verified(self, blocks: DataFrame) -> DataFrame:
         """Join the members of a bucket that differ in its wildcard, and equal segments under their first variant."""
-        ones = variants.where("NOT is_set OR is_first").selectExpr(*_BUCKET, "fingerprint AS one", "is_set AS was_set")
-        others = variants.where("is_set OR is_first").selectExpr(*_BUCKET, "fingerprint AS other", "is_set")
-        pairs = ones.join(others.hint("merge"), _BUCKET).where("IF(was_set = is_set, one < other, is_set)")
+        variants = _variants(_routed(blocks))
+        ones = variants.where("NOT is_set OR is_first").selectExpr(*_BUCKET, "fingerprint AS one")
+        others = variants.where("is_set OR is_first").selectExpr(*_BUCKET, "fingerprint AS other")
+        once = "IF((one ^ other) & wildcard = 0, one < other, other & wildcard <> 0)"
+        pairs = ones.join(others.hint("merge"), _BUCKET).where(once)
         return pairs.where(f"bit_count(one ^ other) BETWEEN 1 AND {self.max_distance}").select("one", "other")
 
     def _fingerprints(self, texts: pa.Array) -> pa.Array:
@@ -135,23 +150,43 @@ class SimHash:
 
 
 def _segments(members: DataFrame, count: int) -> DataFrame:
-    """Deal the bits outside the mask `known` to `count` masks `bits`. `segment` joins one of those with `known`."""
+    """Deal the bits outside the mask `known` to `count` masks `bits`.
+
+    `segment` joins one of those with `known`, and `shared` is what the fingerprint has under it.
+    """
     free = f"filter(transform(sequence(0, {_BITS - 1}), n -> shiftleft(1L, n)), bit -> bit & known = 0)"
     dealt = f"aggregate(filter(free, (bit, n) -> n % {count} = number), 0L, (bits, bit) -> bits | bit)"
     with_free = members.selectExpr("*", f"{free} AS free")
     numbered = with_free.selectExpr("*", f"explode(sequence(0, {count - 1})) AS number")
     segments = numbered.selectExpr("fingerprint", "known", f"{dealt} AS bits")
-    return segments.selectExpr("fingerprint", "bits", "known | bits AS segment")
+    masked = segments.selectExpr("fingerprint", "bits", "known | bits AS segment")
+    return masked.selectExpr("*", "fingerprint & segment AS shared")
+
+
+def _blocks(segments: DataFrame, wildcards: str = "bits") -> DataFrame:
+    """Repeat a segment for each block that holds bits of the SQL mask `wildcards`, with those bits."""
+    starts = segments.selectExpr("*", f"explode(sequence(0, {_BITS - 1}, {_BLOCK_BITS})) AS block_start")
+    blocks = starts.withColumn("wildcards", F.expr(f"({wildcards}) & {_BLOCK}")).where("wildcards <> 0")
+    return blocks.select("fingerprint", "bits", "segment", "block_start", "wildcards")
+
+
+def _routed(blocks: DataFrame) -> DataFrame:
+    """Deal out blocks by their `route`: a hash of the rest of the segment, on which a bucket's members agree."""
+    rest = f"segment ^ (bits & {_BLOCK})"
+    route = F.expr(f"xxhash64({rest}, fingerprint & ({rest}))")
+    # The rows multiply after the shuffle, so Spark must not merge partitions that look small. Routes hold many buckets
+    # and load tasks less evenly than those would, which twice the usual number of tasks makes up for.
+    return blocks.repartition(2 * shuffle_partitions(blocks.sparkSession), route).withColumn("route", route)
 
 
-def _variants(segments: DataFrame) -> DataFrame:
-    """Leave out each of a segment's `bits` in turn. The mask that remains and the bits under it name a bucket."""
-    wildcards = F.explode(F.array(*(F.shiftleft(F.lit(1).cast("long"), n) for n in range(_BITS))))
+def _variants(blocks: DataFrame) -> DataFrame:
+    """Leave out each of a block's `wildcards` in turn. The mask that remains and the bits under it name a bucket."""
     return (
-        segments.withColumn("wildcard", wildcards)
-        .where("wildcard & bits <> 0")
+        blocks.selectExpr("*", f"explode(sequence(0, {_BLOCK_BITS - 1})) AS place")
+        .selectExpr("*", "shiftleft(1L, block_start + place) AS wildcard")
+        .where("wildcard & wildcards <> 0")
         .selectExpr(
-            "fingerprint",
+            "*",
             "segment ^ wildcard AS known",
             "fingerprint & (segment ^ wildcard) AS value",
             "fingerprint & wildcard <> 0 AS is_set",

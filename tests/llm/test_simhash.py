@@ -9,7 +9,7 @@ from xxhash import xxh64_intdigest
 from clickmill.llm import queries, simhash
 from clickmill.llm.simhash import SimHash
 from tests.llm.support import ODD_ROWS, in_order, lowered, words_of
-from tests.support.tables import values
+from tests.support.tables import shuffled_rows, values
 
 
 def fingerprint(text):
@@ -46,6 +46,33 @@ def test_all_close_fingerprints_are_linked_however_crowded_their_segments(spark,
     assert set(map(frozenset, links)) == {frozenset(map(signed, pair)) for pair in close}
 
 
+@pytest.mark.parametrize("crowd", [1024, 20])
+def test_a_fingerprint_is_shuffled_once_per_block_and_not_once_per_variant(spark, work, monkeypatch, crowd):
+    chance, save, shuffled = random.Random(1), work.save, []
+    centre = chance.getrandbits(64)
+    near = {centre ^ 1 << bit for bit in range(64)}
+    prints = near | {chance.getrandbits(64) for _ in range(5000)}
+    saved = save(spark.createDataFrame([(signed(bits),) for bits in prints], "fingerprint long"))
+
+    def save_measured(rows):
+        if rows.columns == ["one", "other"]:
+            shuffled.append(shuffled_rows(rows))
+        return save(rows)
+
+    monkeypatch.setattr(work, "save", save_measured)
+    links = work.save(SimHash(crowd=crowd).links(saved, work))
+    assert set(map(frozenset, values(links))) == set(map(frozenset, combinations(map(signed, near), 2)))
+    assert len(prints) < sum(shuffled) < 16 * len(prints)
+
+
+@pytest.mark.usefixtures("as_if_huge")
+def test_crowded_buckets_need_no_broadcast(spark, work):
+    prints = [0, *(signed(1 << bit) for bit in range(64))]
+    saved = work.save(spark.createDataFrame([(bits,) for bits in (*prints, None)], "fingerprint long"))
+    links = values(SimHash(crowd=20).links(saved, work))
+    assert set(map(frozenset, links)) == set(map(frozenset, combinations(prints, 2)))
+
+
 @pytest.mark.usefixtures("as_if_huge")
 def test_odd_rows(odd_docs):
     expected = in_order((doc_id, signed(bits), first) for doc_id, bits, first in components(ODD_ROWS))

@@ -5,11 +5,12 @@ from __future__ import annotations
 import datetime as dt
 import itertools
 import json
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -98,3 +99,24 @@ def state_rows(query: StreamingQuery) -> int:
 def plan_of(result: DataFrame) -> str:
     """Return the physical plan, with the filters and columns of its scans in full."""
     return result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
+
+
+def executed_steps(result: DataFrame, name: str) -> list[JavaObject]:
+    """Collect a result, and return the steps of the plan that ran which are called `name`. Reused ones count once."""
+
+    def below(step: JavaObject) -> Iterator[JavaObject]:
+        yield step
+        if step.nodeName() == "AdaptiveSparkPlan":
+            yield from below(step.executedPlan())
+        elif step.nodeName().endswith("QueryStage"):
+            yield from below(step.plan())
+        for place in range(step.children().size()):
+            yield from below(step.children().apply(place))
+
+    result.collect()
+    return [step for step in below(result._jdf.queryExecution().executedPlan()) if step.nodeName() == name]
+
+
+def shuffled_rows(result: DataFrame) -> int:
+    """Collect a result, and count the rows that its shuffles wrote."""
+    return sum(step.metrics().apply("shuffleRecordsWritten").value() for step in executed_steps(result, "Exchange"))
