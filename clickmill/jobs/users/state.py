Number user actions from the batch as one table

Symptom: idle_state_action_counts scanned each cached batch six times and computed parts of it twice.
Evidence: The batch was split into actions and remembered counts, then united again, so the count, the sample and the numbering each read it twice. Two stages raced to fill the cache, and the second ran source or state partitions again.
Fix: each_batch_of_both can hand over both streams as one marked table with shared columns, and the numbering scans that table as it is.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 427 -> 445 s, shuffle 0.27 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 5.59 -> 2.36 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 982 -> 814 s, shuffle 1.62 -> 1.62 GB, spill 0.00 -> 0.00 GB, read 33.43 -> 14.15 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 532 -> 538 s, shuffle 0.30 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 5.63 -> 2.38 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -97,11 +97,11 @@ def number_actions(
     itself is an ordered scan, which all tasks share even for a crawler. The users share `buckets` rows of state.
     """
 
-    def write(batch: DataFrame, known: DataFrame, batch_id: int) -> None:
-        NUMBERED_ACTIONS.at(output).write(_counted_on(known, batch, idle), batch_id)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        NUMBERED_ACTIONS.at(output).write(_counted_on(batch, idle), batch_id)
 
     actions = app_actions.stream(spark).where(SIGNED_IN).select("msg_id", "user_id", "arrived_at")
-    return each_batch_of_both(run, actions, _counts_so_far(run, actions, idle, buckets), write)
+    return each_batch_of_both(run, actions, _counts_so_far(run, actions, idle, buckets), write, marked_by="is_new")
 
 
 def idle_state_action_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -178,9 +178,8 @@ def _counts_so_far(run: Run, actions: DataFrame, idle: dt.timedelta, buckets: in
     )
 
 
-def _counted_on(known: DataFrame, actions: DataFrame, idle: dt.timedelta) -> DataFrame:
-    """Number `actions`, going on from each user's last `known` action, which is scanned before them."""
-    rows = actions.withColumn("is_new", F.lit(True)).unionByName(known, allowMissingColumns=True)
+def _counted_on(rows: DataFrame, idle: dt.timedelta) -> DataFrame:
+    """Number each action that `is_new`, going on from its user's last known one, which is scanned before it."""
     start = f"""IF(previous IS NULL OR unix_micros(arrived_at) - previous >= {micros(idle)},
         struct(place, coalesce(running_count, 1) AS count, coalesce(counting_since, arrived_at) AS since), NULL)"""
     scan = (

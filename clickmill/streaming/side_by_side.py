@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from clickmill.plans.reuse import cached
+from clickmill.sinks.declared import BatchWriter
 from clickmill.streaming.run import Run
 
 
@@ -15,18 +16,28 @@ def each_batch_of_both(
     run: Run,
     facts: DataFrame,
     changes: DataFrame,
-    write: Callable[[DataFrame, DataFrame, int], None],
+    write: Callable[[DataFrame, DataFrame, int], None] | BatchWriter,
     mode: str = "append",
+    *,
+    marked_by: str | None = None,
 ) -> StreamingQuery:
-    """Start handing each batch's facts, changes and id to `write`."""
-    renamed = {name: f"_change_{name}" for name in changes.columns}
-    both = facts.selectExpr("*", "true AS _is_fact").unionByName(
-        changes.withColumnsRenamed(renamed).selectExpr("*", "false AS _is_fact"), allowMissingColumns=True
+    """Start handing each batch's facts, changes and id to `write`.
+
+    With `marked_by` it gets both as one table, in which that column is true for the facts and columns of one name
+    are shared. A pass over this table reads the batch once, where a union of the two parts would read it twice.
+    """
+    is_fact = marked_by or "_is_fact"
+    renamed = {} if marked_by else {name: f"_change_{name}" for name in changes.columns}
+    both = facts.selectExpr("*", f"true AS {is_fact}").unionByName(
+        changes.withColumnsRenamed(renamed).selectExpr("*", f"false AS {is_fact}"), allowMissingColumns=True
     )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            new_changes = batch.where("NOT _is_fact").select(*renamed.values()).toDF(*renamed)
-            write(batch.where("_is_fact").select(*facts.columns), new_changes, batch_id)
+            if marked_by:
+                write(batch, batch_id)
+            else:
+                new_changes = batch.where(f"NOT {is_fact}").select(*renamed.values()).toDF(*renamed)
+                write(batch.where(is_fact).select(*facts.columns), new_changes, batch_id)
 
     return run.each_batch(both, write_batch, mode)

@@ -5,8 +5,9 @@ import pytest
 
 from clickmill.functions.times import HOUR, SECOND
 from clickmill.jobs.users import handover, state, unpaid
+from clickmill.sinks.append import AppendTable
 from clickmill.streaming.run import Clock, Run, wait_for
-from tests.support.tables import Tables, at, state_rows, values
+from tests.support.tables import Tables, at, executed_steps, state_rows, values
 
 
 def test_a_timer_fires_once_when_the_clock_reaches_it(spark, tables, work, run):
@@ -41,6 +42,30 @@ def test_every_action_renews_the_idle_time(spark, tables, work, run):
     assert numbered == [(at(), 1), (at(), 2), (at(), 3), (at(minutes=178), 1), (at(minutes=178), 2)]
 
 
+def test_numbering_scans_its_batch_once(spark, tables, work, run, monkeypatch):
+    scans, write = [], AppendTable.write
+
+    def write_measured(table, rows, batch_id):
+        scans.append(len(executed_steps(rows, "InMemoryTableScan")))
+        write(table, rows, batch_id)
+
+    monkeypatch.setattr(AppendTable, "write", write_measured)
+    for _ in range(2):
+        wait_for(state.number_actions(spark, tables.add("app_actions", [{"user_id": 1}]), work.path("actions"), run))
+    assert scans == [1, 1]
+
+
+@pytest.mark.usefixtures("as_if_huge")
+def test_late_and_repeated_actions_count_on_and_those_without_a_user_do_not(spark, tables, work, run):
+    late = {"msg_id": 7, "user_id": 1, "arrived_at": at(minutes=1)}
+    first = {"msg_id": 9, "user_id": 1, "arrived_at": at(minutes=2)}
+    for actions in ([first], [{"user_id": None}, {"user_id": 0}], [late, late, late | {"msg_id": None}]):
+        wait_for(state.number_actions(spark, tables.add("app_actions", actions), work.path("actions"), run))
+    numbered = state.NUMBERED_ACTIONS.at(work.path("actions")).read(spark)
+    assert values(numbered, "running_count", "msg_id") == [(1, 9), (2, None), (3, 7), (4, 7)]
+    assert set(values(numbered, "counting_since")) == {at(minutes=2)}
+
+
 def test_idle_users_are_released(spark, tables, work, run):
     remembered = []
     for users, hour in ((range(1, 21), 0), ([1], 29), ([1], 31), ([1], 32)):
