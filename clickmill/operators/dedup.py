@@ -40,12 +40,16 @@ def keep_spaced(
     gap: dt.timedelta,
     workspace: Workspace,
     rows_per_pass: int = _ROWS_PER_PASS,
+    *,
+    by_key: bool = False,
 ) -> DataFrame:
     """Keep a row unless one with the same key was kept less than `gap` before it.
 
     Returns the three named columns. Dropped rows don't extend the gap, so each kept row depends on the one
     kept before. A pass walks the earliest rows of every key in order. Keys with more rows go into another
     pass, from where their gap ends.
+
+    With `by_key` it returns one saved row per key instead, whose array `kept` holds the other two columns.
     """
     rows = rows.select(key, time, row_id)
     place = F.row_number().over(Window.partitionBy(key).orderBy(time, row_id))
@@ -62,11 +66,17 @@ def keep_spaced(
             .selectExpr(key, f"{walk} AS kept", "size(earliest) AS seen"),
             unfinished=f"seen = {rows_per_pass}",
         )
-        passes.append(walked.selectExpr(key, "inline(kept)"))
+        passes.append(walked.select(key, "kept"))
         if not counts["unfinished"]:
-            return reduce(DataFrame.unionByName, passes)
+            break
         unfinished = walked.where(F.col("seen") == rows_per_pass).selectExpr(key, f"{reopens} AS _reopens")
         rows = workspace.save(lookup_join(rows, unfinished, [key], "left_semi", f"unix_micros({time}) >= _reopens"))
+    kept = reduce(DataFrame.unionByName, passes)
+    if not by_key:
+        return kept.selectExpr(key, "inline(kept)")
+    if len(passes) == 1:
+        return kept
+    return workspace.save(kept.groupBy(key).agg(F.flatten(F.collect_list("kept")).alias("kept")))
 
 
 def _keep(

@@ -35,18 +35,17 @@ def each_batch_without_redeliveries(
 
     def write_kept(batch: DataFrame, repeats: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        earlier = repeats.where("NOT is_new").drop("is_new")
+        sightings = lookup_join(batch.drop("payload"), repeats.select("digest"), ["digest"], "left_semi")
+        # Every batch writes to `last_kept`, so without one there nothing can have been seen earlier.
         if last_kept.last_batch(spark, before=batch_id) is not None:
+            earlier = repeats.where("NOT is_new").drop("is_new")
             known = last_kept.read(spark, before=batch_id, keys=earlier.select("digest"))
-            beside = earlier.join(known.withColumnRenamed("arrived_at", "kept_at"), "digest", "left")
-            earlier = known.unionByName(beside.where("kept_at IS NULL OR arrived_at > kept_at").drop("kept_at"))
-        copies = lookup_join(batch.drop("payload"), repeats.select("digest"), ["digest"], "left_semi")
+            sightings = sightings.unionByName(_since_last_kept(known, earlier), allowMissingColumns=True)
         with scratch(spark, "redeliveries") as workspace:
-            sightings = copies.unionByName(earlier, allowMissingColumns=True)
-            kept = keep_spaced(sightings, "digest", "arrived_at", "msg_id", retention, workspace).groupBy("digest")
-            last_kept.write(kept.agg(F.max("arrived_at").alias("arrived_at")), batch_id)
+            kept = keep_spaced(sightings, "digest", "arrived_at", "msg_id", retention, workspace, by_key=True)
+            last_kept.write(kept.selectExpr("digest", "array_max(kept.arrived_at) AS arrived_at"), batch_id)
             # At most one id for each stretch of `retention` that the batch spans.
-            marked = lookup_join(batch, kept.agg(F.collect_list("msg_id").alias("kept_ids")), ["digest"])
+            marked = lookup_join(batch, kept.selectExpr("digest", "kept.msg_id AS kept_ids"), ["digest"])
             fresh = marked.where("kept_ids IS NULL OR array_contains(kept_ids, msg_id)")
             write(fresh.select(*messages.columns), batch_id)
 
@@ -54,6 +53,13 @@ def each_batch_without_redeliveries(
     return each_batch_of_both(run, hashed, _repeats(hashed, retention), write_kept, "update")
 
 
+def _since_last_kept(known: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Return the `known` arrival at which each digest was last kept, and its `earlier` sightings since then."""
+    sightings = known.withColumn("is_kept", F.lit(True)).unionByName(earlier.withColumn("is_kept", F.lit(False)))
+    beside = sightings.selectExpr("*", "max(IF(is_kept, arrived_at, NULL)) OVER (PARTITION BY digest) AS kept_at")
+    return beside.where("is_kept OR kept_at IS NULL OR arrived_at > kept_at").select("digest", "arrived_at")
+
+
 def _repeats(messages: DataFrame, retention: dt.timedelta) -> DataFrame:
     """Report each digest that occurs twice in a window, with its first arrival there and whether that `is_new`.
 

@@ -3,9 +3,10 @@ import pytest
 from clickmill.functions.times import HOUR
 from clickmill.jobs.binlog import changes, expected, orders, upserts
 from clickmill.sinks.fan_out import QUARANTINE
+from clickmill.streaming import redelivery
 from clickmill.streaming.run import wait_for
 from tests.support.duck import assert_matches_sql, connect
-from tests.support.tables import change, message, ms, state_rows, values
+from tests.support.tables import change, executed_steps, message, ms, state_rows, values
 
 
 def test_each_source_table_gets_a_folder_with_all_its_columns(spark, tables, work, run):
@@ -49,6 +50,35 @@ def test_payloads_are_forgotten_and_dropped_copies_extend_nothing(spark, tables,
     assert state_rows(query) == 2
 
 
+def test_repeated_payloads_are_read_and_grouped_once_per_batch(spark, tables, run, monkeypatch):
+    scans, shuffles, keep_spaced = [], [], redelivery.keep_spaced
+
+    def keep_measured(sightings, *arguments, **options):
+        scans.append(len(executed_steps(sightings, "Scan parquet")))
+        return keep_spaced(sightings, *arguments, **options)
+
+    def write(fresh, batch_id):
+        shuffles.append(len(executed_steps(fresh, "Exchange")))
+
+    monkeypatch.setattr(redelivery, "keep_spaced", keep_measured)
+    for _ in range(2):
+        feed = tables.add("binlog_feed", [message("again")] * 2)
+        wait_for(redelivery.each_batch_without_redeliveries(run, feed.stream(spark), HOUR, write))
+    assert (scans, shuffles) == ([0, 1], [0, 0])
+
+
+@pytest.mark.usefixtures("as_if_huge")
+def test_redeliveries_of_null_and_empty_payloads_and_of_repeated_ids(spark, tables, run):
+    def write(fresh, batch_id):
+        kept.append(values(fresh, "msg_id"))
+
+    kept, first = [], [(1, None, 0), (2, None, 1), (3, "", 0), (4, "a", 0), (4, "a", 0), (None, "b", 0)]
+    for batch in (first, [(5, None, 59), (6, None, 60), (7, "", 59), (None, "a", 59)]):
+        feed = tables.add("binlog_feed", [message(text, minutes=minute) | {"msg_id": n} for n, text, minute in batch])
+        wait_for(redelivery.each_batch_without_redeliveries(run, feed.stream(spark), HOUR, write))
+    assert kept == [[None, 1, 3, 4, 4], [6]]
+
+
 @pytest.mark.parametrize("data", ["awkward_tables", "sample"])
 @pytest.mark.usefixtures("as_if_huge")
 def test_a_key_keeps_its_shard_and_its_order_without_stale_changes(spark, request, data):

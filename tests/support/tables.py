@@ -114,7 +114,7 @@ def executed_steps(result: DataFrame, name: str) -> list[JavaObject]:
             yield from below(step.children().apply(place))
 
     result.collect()
-    return [step for step in below(result._jdf.queryExecution().executedPlan()) if step.nodeName() == name]
+    return [step for step in below(result._jdf.queryExecution().executedPlan()) if step.nodeName().strip() == name]
 
 
 def shuffled_rows(result: DataFrame) -> int:

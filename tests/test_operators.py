@@ -63,6 +63,15 @@ def test_dropped_rows_do_not_extend_the_gap(spark, work, rows_per_pass):
     assert values(keep_spaced(table, "key", "time", "id", 90 * SECOND, work, rows_per_pass), "id") == sorted(expected)
 
 
+@pytest.mark.parametrize("rows_per_pass", [3, 1000])
+def test_spaced_rows_come_by_key_without_a_further_shuffle(spark, work, rows_per_pass):
+    rows = [*((n, 1, at(seconds=60 * n)) for n in range(5)), (7, None, at()), (7, None, at()), (None, 2, at())]
+    table = spark.createDataFrame(rows, "id BIGINT, key BIGINT, time TIMESTAMP")
+    kept = keep_spaced(table, "key", "time", "id", 90 * SECOND, work, rows_per_pass, by_key=True)
+    assert values(kept.selectExpr("key", "sort_array(kept.id) AS ids")) == [(None, [7]), (1, [0, 2, 4]), (2, [None])]
+    assert "Exchange" not in plan_of(kept)
+
+
 @pytest.mark.usefixtures("at_any_size")
 def test_an_ordered_scan_equals_a_plain_window(spark):
     rows = spark.createDataFrame([*skewed_rows(3000, 3), (-1, 1, None, 5)], ROW)
